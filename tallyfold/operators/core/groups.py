@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.tallyfold.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 65_536
+# With this many probes, the size of a group at the limit is known to about 6 percent.
+PROBES_PER_FULL_GROUP = 256
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -19,9 +21,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def probe_rows(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, float]:
+    """A thin draw of some columns, from which to estimate group sizes, and how many rows each probe stands for.
+
+    Estimates only choose between equally exact ways of computing a group, so they never affect a result.
+    """
+    weight = max(1.0, max_group_rows(rows.sparkSession) / PROBES_PER_FULL_GROUP)
+    return rows.select(*dict.fromkeys(columns)).sample(1 / weight, seed=0), weight
+
+
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of the groups that are too large for one task."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    probes, weight = probe_rows(rows, keys)
+    sizes = probes.groupBy(*keys).agg((F.count("*") * weight).alias("_size"))
     return sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size")
 
 

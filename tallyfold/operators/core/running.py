@@ -9,13 +9,12 @@ plain window, wherever the cuts fall.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyfold.operators.core.groups import max_group_rows, shuffle_partitions
+from tallyfold.operators.core.groups import max_group_rows, probe_rows, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 65_536
@@ -79,17 +78,18 @@ def order_ranges(rows: DataFrame, column: str, *groupings: Sequence[str]) -> Col
     balance the work and have no effect on any result.
     """
     spark = rows.sparkSession
-    sizes = [rows.groupBy(*keys).agg(F.count("*").alias("_size")).select("_size") for keys in groupings]
-    largest, counted = reduce(DataFrame.union, sizes).agg(F.max("_size"), F.sum("_size")).first()
-    if not largest or largest <= max_group_rows(spark):
+    probes, weight = probe_rows(rows, [column, *[key for keys in groupings for key in keys]])
+    group_ids = F.array(*[F.xxhash64(F.lit(number), *keys) for number, keys in enumerate(groupings)])
+    sizes = probes.select(F.explode(group_ids).alias("group")).groupBy("group").count()
+    largest, n_probes = sizes.agg(F.max("count"), F.sum("count") / len(groupings)).first()
+    if not largest or largest * weight <= max_group_rows(spark):
         return None
 
-    n_rows = counted // len(groupings)
     n_ranges = min(RANGES_PER_TASK * shuffle_partitions(spark), MAX_RANGES)
-    probes = rows.select(column).sample(min(1.0, n_ranges * PROBES_PER_RANGE / n_rows), seed=0)
-    stride = max(1, min(PROBES_PER_RANGE, n_rows // n_ranges))
+    stride = max(1, min(PROBES_PER_RANGE, int(n_probes // n_ranges)))
+    bounded = probes.sample(min(1.0, n_ranges * stride / n_probes), seed=1)
     picked = F.filter(F.sort_array(F.collect_list(column)), lambda _, index: index % stride == stride - 1)
-    n_cuts, text = probes.agg(F.size(picked), F.to_json(picked)).first()
+    n_cuts, text = bounded.agg(F.size(picked), F.to_json(picked)).first()
     cuts = F.from_json(F.lit(text), ArrayType(rows.schema[column].dataType))
 
     def bisect(passed: Column, step: Column) -> Column:

@@ -15,11 +15,13 @@ import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from tallyfold.functions.arrays import array_sum, let
+from tallyfold.functions.batches import from_matrix, list_offsets
 from tallyfold.functions.numbers import snap_to_zero
 from tallyfold.operators.core.groups import heavy_groups, join_groups
 from tallyfold.operators.core.quantiles import QUARTILES, exact_quantiles
@@ -27,6 +29,8 @@ from tallyfold.workspace import materialize
 
 NUMERIC_STATISTICS = ("mean", "max", "min", "sum", "count", "std", "skew", "median", "range", "iqr")
 GENERAL_STATISTICS = ("nunique", "first", "last")
+# What the numeric statistics of a series follow from; m2 and m3 are central moments. Null for an empty series.
+SUMMARY_TYPE = "struct<n: bigint, sum: double, min: double, max: double, m2: double, m3: double, quantiles: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -149,9 +153,15 @@ class _Aggregation:
         groups = rows.repartition(*self.keys).groupBy(*self.keys)
         if not self.units:
             return groups.agg(*aggregates)
+        probabilities = self.probabilities
+
+        @F.arrow_udf(f"array<{SUMMARY_TYPE}>")
+        def summarise(series: pa.Array) -> pa.Array:
+            offsets = list_offsets(series.value_lengths().to_numpy())
+            return pa.ListArray.from_arrays(offsets, summarise_sorted(series.flatten(), probabilities))
+
         lists = F.array(*[F.sort_array(F.collect_list(value)) for value in self._series()])
-        gathered = groups.agg(*aggregates, lists.alias("_summaries"))
-        return gathered.withColumn("_summaries", F.transform("_summaries", self._summary_of_sorted))
+        return groups.agg(*aggregates, lists.alias("_summaries")).withColumn("_summaries", summarise("_summaries"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Summarise groups of any size through partial aggregates."""
@@ -162,7 +172,7 @@ class _Aggregation:
         observed = rows.select(*self.keys, F.posexplode(F.array(*self._series())).alias("_series", "_observed"))
         moments = observed.groupBy(*series_keys).agg(
             F.count(value).alias("n"),
-            F.coalesce(F.sum(value), F.lit(0.0)).alias("sum"),
+            F.sum(value).alias("sum"),
             F.min(value).alias("min"),
             F.max(value).alias("max"),
             F.var_pop(value).alias("m2"),
@@ -210,41 +220,38 @@ class _Aggregation:
             for name, (column, statistic) in self.direct.items()
         ]
 
-    def _summary_of_sorted(self, values: Column) -> Column:
-        n = F.size(values).cast("long")
-
-        def quantile(probability: Column) -> Column:
-            place = (n - 1) * probability
-            below, above = F.get(values, F.floor(place).cast("int")), F.get(values, F.ceil(place).cast("int"))
-            return below + (above - below) * (place - F.floor(place))
 
-        def with_total(total: Column) -> Column:
-            def with_mean(mean: Column) -> Column:
-                squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-                cubes = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean) * (x - mean))
-                return F.struct(
-                    n.alias("n"),
-                    total.alias("sum"),
-                    F.get(values, 0).alias("min"),
-                    F.try_element_at(values, F.lit(-1)).alias("max"),
-                    F.try_divide(squares, n).alias("m2"),
-                    F.try_divide(cubes, n).alias("m3"),
-                    F.transform(F.lit(self.probabilities), quantile).alias("quantiles"),
-                )
-
-            return let(F.try_divide(total, n), with_mean)
-
-        return let(array_sum(values), with_total)
+def summarise_sorted(lists: pa.ListArray, probabilities: Sequence[float]) -> pa.StructArray:
+    """The ``SUMMARY_TYPE`` of each sorted list. Spark would walk the lists with interpreted lambdas, far more slowly."""
+    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+    filled = sizes > 0
+    n, starts = sizes[filled], (np.cumsum(sizes) - sizes)[filled]
+    totals = np.add.reduceat(values, starts)
+    centred = values - np.repeat(totals / n, n)
+    squares = centred * centred
+    places = (n - 1)[:, None] * np.array(probabilities)
+    below, above = (values[starts[:, None] + edge(places).astype(np.int64)] for edge in (np.floor, np.ceil))
+    fields = {
+        "n": n,
+        "sum": totals,
+        "min": values[starts],
+        "max": values[starts + n - 1],
+        "m2": np.add.reduceat(squares, starts) / n,
+        "m3": np.add.reduceat(squares * centred, starts) / n,
+        "quantiles": from_matrix(below + (above - below) * (places % 1)),
+    }
+    summaries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return summaries.take(pa.array(np.cumsum(filled) - 1, mask=~filled))
 
 
 def _statistics_of(summary: Column, unit: Column) -> Column:
     """The named statistics of one series, back in the unit of its column."""
-    n, quantiles = summary["n"], summary["quantiles"]
+    n, quantiles = F.coalesce(summary["n"], F.lit(0)), summary["quantiles"]
     scaled = {
         "mean": F.try_divide(summary["sum"], n),
         "max": summary["max"],
         "min": summary["min"],
-        "sum": summary["sum"],
+        "sum": F.coalesce(summary["sum"], F.lit(0.0)),
         "std": F.when(n > 1, F.sqrt(summary["m2"] * n / (n - 1))),
         "median": quantiles[1],
         "range": summary["max"] - summary["min"],

@@ -17,6 +17,9 @@ from tallyfold.operators.core.statistics import NUMERIC_STATISTICS, Rule, aggreg
 from tallyfold.operators.purchases.periods import Period, filter_period, is_between
 from tallyfold.operators.purchases.sales import customer_lines
 
+# A window lies strictly between the first midnights of two days.
+Bounds = tuple[date, date]
+
 # Each running sum with the column it adds and the key it runs within.
 RUNNING_TOTALS = {
     f"cumsum_{amount}_by_{label}": (amount, key)
@@ -46,9 +49,10 @@ def row_differences(lines: DataFrame) -> DataFrame:
     return with_series(lines, DIFFERENCES)
 
 
-def with_series(lines: DataFrame, wanted: Collection[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``order_ts`` and the wanted running totals and differences, starting afresh in each group of ``within``.
+def with_series(lines: DataFrame, wanted: Collection[str], windows: Sequence[Bounds] | None = None) -> DataFrame:
+    """Add ``order_ts`` and the wanted running totals and differences.
 
+    With ``windows``, each line is copied into every ``window`` that holds it, and the series start afresh in each.
     Lines without a customer count in product and order sums; their customer sums and differences are null.
     """
     outputs = {"product_id": {}, "order_id": {}, "customer_id": {}}
@@ -58,36 +62,37 @@ def with_series(lines: DataFrame, wanted: Collection[str], within: Sequence[str]
             outputs[key][name] = total(F.col(amount))
         elif name in DIFFERENCES:
             outputs["customer_id"][name] = previous(F.col(DIFFERENCES[name]))
-    scans = [Scan([key, *within], values) for key, values in outputs.items() if values]
-    lines = lines.withColumn("order_ts", epoch_seconds("order_date"))
-    if not scans:
-        return lines
-
-    ranges = order_ranges(lines, "line_no", *[scan.keys for scan in scans])
+    keys = [key for key, values in outputs.items() if values]
+
+    rows = spread_scan(lines, "line_no") if len(windows or ()) > 1 else lines
+    rows = rows.withColumn("order_ts", epoch_seconds("order_date"))
+    if windows:
+        rows = _in_windows(rows, windows)
+    if not keys:
+        return rows
+    scans = [Scan([key, "window"] if windows else [key], outputs[key]) for key in keys]
+    ranges = order_ranges(lines, "line_no", *[[key] for key in keys])
     has_customer = F.col("customer_id").isNotNull()
     per_customer = {
         name: F.when(has_customer, F.col(DIFFERENCES[name]) - F.col(name) if name in DIFFERENCES else F.col(name))
         for name in outputs["customer_id"]
     }
-    return run_scans(lines, ["line_no"], scans, ranges).withColumns(per_customer)
+    return run_scans(rows, ["line_no"], scans, ranges).withColumns(per_customer)
 
 
-def features_by_window(log: DataFrame, windows: Sequence[tuple[date, date]], rule: Rule, prefix: str = "") -> DataFrame:
+def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, prefix: str = "") -> DataFrame:
     """The rule's statistics per ``window`` (an index into ``windows``) and customer with a line in it.
 
-    Each line is copied into the windows that hold it, so the number of scans and shuffles is the same for one
-    window as for dozens.
+    All windows are computed together, so there are as many scans and shuffles for one window as for dozens.
     """
     starts, ends = zip(*windows)
-    lines = spread_scan(filter_period(log, min(starts), max(ends)), "line_no")
-    holding = F.array(*[F.when(is_between(start, end), index) for index, (start, end) in enumerate(windows)])
-    copies = lines.select("*", F.explode(holding).alias("window")).where(F.col("window").isNotNull())
-    series = customer_lines(with_series(copies, rule, within=["window"]))
+    lines = filter_period(log, min(starts), max(ends))
+    series = customer_lines(with_series(lines, rule, windows))
     # Sums of running sums grow with the square of a customer's lines and would overflow an integer.
     counts = [name for name, kind in series.dtypes if name in RUNNING_TOTALS and kind == "bigint"]
     series = series.withColumns({name: F.col(name).cast("double") for name in counts})
-    keys = ["customer_id", "window"]
-    return aggregate_features(series, keys, rule, prefix, order_by="line_no", members=customer_lines(copies))
+    members = _in_windows(customer_lines(lines), windows)
+    return aggregate_features(series, ["customer_id", "window"], rule, prefix, order_by="line_no", members=members)
 
 
 def fixed_window_features(
@@ -103,3 +108,8 @@ def window_features(
 ) -> DataFrame:
     """The rule's statistics per customer over one look-back period before ``month``."""
     return fixed_window_features(log, month, *period.bounds(month), rule, prefix)
+
+
+def _in_windows(lines: DataFrame, windows: Sequence[Bounds]) -> DataFrame:
+    holding = F.array(*[F.when(is_between(start, end), index) for index, (start, end) in enumerate(windows)])
+    return lines.select("*", F.explode(holding).alias("window")).where(F.col("window").isNotNull())

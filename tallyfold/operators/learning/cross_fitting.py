@@ -19,9 +19,10 @@ FEATURE_VALUES_PER_TASK = 8_000_000
 
 @dataclass(frozen=True)
 class FoldModels:
-    """The model of each fold, or None where the other folds had no rows."""
+    """The model of each fold, or None where the other folds had no rows, and the array they take as ``inputs``."""
 
     models: Sequence[Model | None]
+    inputs: Column
 
     def held_out(self, rows: DataFrame) -> DataFrame:
         """Add the class ``probabilities`` from the model that did not see the row's ``fold``."""
@@ -36,7 +37,7 @@ class FoldModels:
         return scored.select(*rows.columns, (sum(chances) / len(chances)).alias("probability"))
 
     def _score(self, rows: DataFrame) -> tuple[DataFrame, dict[int, Column]]:
-        scored, probabilities = rows.withColumn("_vector", array_to_vector("features")), {}
+        scored, probabilities = rows.withColumn("_vector", array_to_vector(self.inputs)), {}
         for fold, model in enumerate(self.models):
             if model is not None:
                 scored = model.transform(scored)
@@ -49,14 +50,16 @@ def positive_probability(probabilities: Column) -> Column:
     return F.coalesce(1.0 - probabilities[0], F.lit(0.5))
 
 
-def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int) -> FoldModels:
+def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int, inputs: Column | None = None) -> FoldModels:
     """Fit ``estimator`` once per fold to rows of ``features`` (an array), ``label`` and ``fold``.
 
-    An estimator that can stop early watches the held-out fold to decide when.
+    ``inputs`` may recode the features for the models. An estimator that can stop early watches the held-out fold to
+    decide when.
     """
+    inputs = F.col("features") if inputs is None else inputs
     value_counts = dict(train.groupBy("fold").agg(F.sum(F.size("features"))).collect())
     tasks = max(1, math.ceil(sum(value_counts.values()) / FEATURE_VALUES_PER_TASK))
-    examples = train.select(array_to_vector("features").alias("_vector"), "label", "fold").repartition(tasks).persist()
+    examples = train.select(array_to_vector(inputs).alias("_vector"), "label", "fold").repartition(tasks).persist()
 
     def fit(fold: int) -> Model | None:
         if not value_counts.keys() - {fold}:
@@ -71,6 +74,6 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int) -> FoldM
     try:
         examples.count()
         with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            return FoldModels(list(pool.map(inheritable_thread_target(train.sparkSession)(fit), range(folds))))
+            return FoldModels(list(pool.map(inheritable_thread_target(train.sparkSession)(fit), range(folds))), inputs)
     finally:
         examples.unpersist()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators.sessions import describe_sequences, event_sequences, scale_events
-from tallyfold.sources.sinks import write_table
+from tallyfold.sources.sinks import store
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import output_folder
 
@@ -16,4 +16,4 @@ def scaled_ui_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_event_sequences(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write each session's three padded event sequences with all their measures, and return a summary of each."""
     folder = f"{output_folder(spark, output_dir, 'event_sequences')}/sequences"
-    return describe_sequences(write_table(event_sequences(read_table(spark, data_dir, "ui_events")), folder))
+    return describe_sequences(store(event_sequences(read_table(spark, data_dir, "ui_events")), folder))

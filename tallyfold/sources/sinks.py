@@ -19,10 +19,15 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     logger.info("Wrote %s", folder)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table and return a scan of what was written."""
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table."""
     rows.write.partitionBy(*partition_by).parquet(folder)
     logger.info("Wrote %s", folder)
+
+
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table and return a scan of what was written."""
+    write_table(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -68,4 +73,4 @@ def write_mask_submission(masks: DataFrame, folder: str, partition_by: Sequence[
 
 def write_logits(scores: DataFrame, folder: str) -> DataFrame:
     """Store pixel scores so that each fold can be read alone, and return a scan of them."""
-    return write_table(scores, folder, partition_by=["fold"])
+    return store(scores, folder, partition_by=["fold"])
