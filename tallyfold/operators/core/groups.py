@@ -1,14 +1,50 @@
-"""Group sizes, joins on group keys, and control over parallelism."""
+"""Finding the groups that are too large for one task, joining on group keys, and control over parallelism."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.workspace import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.tallyfold.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 65_536
 # With this many probes, the size of a group at the limit is known to about 6 percent.
 PROBES_PER_FULL_GROUP = 256
+# The column that marks the rows of a heavy group.
+HEAVY = "_heavy"
+
+
+class Groups:
+    """The groups of a table under some keys, and which of them are heavy: larger than ``max_group_rows``.
+
+    Sizes are estimated from a thin random probe of the keys. They only choose between equally exact ways of computing
+    a group, so they never affect a result. The methods apply to any table with the same groups.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        limit = max_group_rows(rows.sparkSession)
+        share = min(1.0, PROBES_PER_FULL_GROUP / limit)
+        sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+        heavy = sizes.where(F.col("_size") > limit)
+        self.heavy_rows = heavy.agg(F.sum("_size")).first()[0] or 0
+        self._heavy_keys = materialize(heavy.select(*keys, F.lit(True).alias(HEAVY))) if self.heavy_rows else None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Set the column ``HEAVY``."""
+        if not self.heavy_rows or not self.keys:
+            return rows.withColumn(HEAVY, F.lit(self.heavy_rows > 0))
+        return join_groups(rows.drop(HEAVY), self._heavy_keys, self.keys, "left").fillna(False, [HEAVY])
+
+    def only_heavy(self, rows: DataFrame) -> DataFrame:
+        """The marked rows of the heavy groups."""
+        return self.mark(rows).where(HEAVY)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The marked rows, with those of each light group next to each other. Heavy groups stay spread out."""
+        light = self.mark(rows).where(~F.col(HEAVY)).repartition(*self.keys).sortWithinPartitions(*self.keys)
+        return light.union(self.only_heavy(rows)) if self.heavy_rows else light
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,22 +57,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def probe_rows(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, float]:
-    """A thin draw of some columns, from which to estimate group sizes, and how many rows each probe stands for.
-
-    Estimates only choose between equally exact ways of computing a group, so they never affect a result.
-    """
-    weight = max(1.0, max_group_rows(rows.sparkSession) / PROBES_PER_FULL_GROUP)
-    return rows.select(*dict.fromkeys(columns)).sample(1 / weight, seed=0), weight
-
-
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task."""
-    probes, weight = probe_rows(rows, keys)
-    sizes = probes.groupBy(*keys).agg((F.count("*") * weight).alias("_size"))
-    return sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size")
-
-
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys the way ``groupBy`` compares them: a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

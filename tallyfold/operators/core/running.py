@@ -1,20 +1,20 @@
 """Running sums, records, row numbers and previous values that do not put a large group into one task.
 
-A plain window sorts each group in a single task. When a group is too large for that, the order column is cut into
-ranges. Each (group, range) is summarised by a partial aggregate, a small window over those summaries gives every
-range what came before it, and that carry enters the range as an extra first row. The result is exactly that of the
-plain window, wherever the cuts fall.
+A plain window sorts each group in a single task. A heavy group is therefore cut into ranges of the order column.
+Each range is summarised by a partial aggregate, a small window over those summaries gives every range what came before
+it, and that carry enters the range as an extra first row. The result is exactly that of the plain window, wherever
+the cuts fall.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyfold.operators.core.groups import max_group_rows, probe_rows, shuffle_partitions
+from tallyfold.operators.core.groups import HEAVY, Groups, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 65_536
@@ -29,13 +29,11 @@ class Running:
     combine: Callable[[Column], Column]
     inclusive: bool = True
 
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        """Accumulate ``value`` over an ordered window."""
-        return self.combine(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1))
-
     def summary(self, order: Column) -> Column:
         """The aggregate that stands for a whole range of rows."""
-        return F.max_by(self.value, order) if self.combine is F.last else self.combine(self.value)
+        if self.combine is _last_present:
+            return F.max_by(self.value, F.when(F.isnotnull(self.value), order))
+        return self.combine(self.value)
 
 
 def total(value: Column) -> Running:
@@ -59,44 +57,8 @@ def lowest(value: Column, inclusive: bool = True) -> Running:
 
 
 def previous(value: Column) -> Running:
-    """The value of the row before, null on the first."""
-    return Running(value, F.last, inclusive=False)
-
-
-@dataclass(frozen=True)
-class Scan:
-    """The running values wanted for one way of grouping the rows, by output column."""
-
-    keys: Sequence[str]
-    outputs: Mapping[str, Running]
-
-
-def order_ranges(rows: DataFrame, column: str, *groupings: Sequence[str]) -> Column | None:
-    """An expression that numbers ranges of ``column`` in rising order, or None if no group needs splitting.
-
-    The cut points come from a bounded probe of the column, as in Spark's own range partitioning. They only
-    balance the work and have no effect on any result.
-    """
-    spark = rows.sparkSession
-    probes, weight = probe_rows(rows, [column, *[key for keys in groupings for key in keys]])
-    group_ids = F.array(*[F.xxhash64(F.lit(number), *keys) for number, keys in enumerate(groupings)])
-    sizes = probes.select(F.explode(group_ids).alias("group")).groupBy("group").count()
-    largest, n_probes = sizes.agg(F.max("count"), F.sum("count") / len(groupings)).first()
-    if not largest or largest * weight <= max_group_rows(spark):
-        return None
-
-    n_ranges = min(RANGES_PER_TASK * shuffle_partitions(spark), MAX_RANGES)
-    stride = max(1, min(PROBES_PER_RANGE, int(n_probes // n_ranges)))
-    bounded = probes.sample(min(1.0, n_ranges * stride / n_probes), seed=1)
-    picked = F.filter(F.sort_array(F.collect_list(column)), lambda _, index: index % stride == stride - 1)
-    n_cuts, text = bounded.agg(F.size(picked), F.to_json(picked)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(rows.schema[column].dataType))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)
-
-    steps = [2**power for power in range(int(math.log2(n_cuts + 1)), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    """The last non-null value before this row."""
+    return Running(value, _last_present, inclusive=False)
 
 
 def running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **outputs: Running) -> DataFrame:
@@ -104,46 +66,71 @@ def running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **out
 
     The input is read more than once, so materialize it first if it is costly.
     """
-    return run_scans(rows, order_by, [Scan(keys, outputs)], order_ranges(rows, order_by[0], keys))
-
-
-def run_scans(rows: DataFrame, order_by: Sequence[str], scans: Sequence[Scan], ranges: Column | None) -> DataFrame:
-    """Add the running values of several groupings, split at ``ranges`` (see ``order_ranges``).
-
-    When split, the rows are shuffled by range alone, so all groupings share a single, evenly filled shuffle.
-    """
-    if ranges is None:
-        for scan in scans:
-            window = Window.partitionBy(*scan.keys).orderBy(*order_by)
-            rows = rows.withColumns({name: run.over(run.value, window) for name, run in scan.outputs.items()})
-        return rows
-
-    ranged = rows.withColumn("_range", ranges)
-    carries = {f"_carry{number}": scan for number, scan in enumerate(scans)}
-    seeded = ranged.withColumn("_is_row", F.lit(True))
-    for carry, scan in carries.items():
-        seeded = seeded.unionByName(_carry_rows(ranged, order_by, scan, carry), allowMissingColumns=True)
-
-    shared_keys = [key for key in scans[0].keys if all(key in scan.keys for scan in scans)]
-    seeded = seeded.repartition("_range", *shared_keys)
-    for carry, scan in carries.items():
-        is_carry = F.col(carry).isNotNull()
-        window = Window.partitionBy(*scan.keys, "_range").orderBy("_is_row", is_carry, *order_by)
-        values = {name: F.when(is_carry, F.col(carry)[name]).otherwise(run.value) for name, run in scan.outputs.items()}
-        seeded = seeded.withColumns({name: run.over(values[name], window) for name, run in scan.outputs.items()})
-    return seeded.where("_is_row").drop("_is_row", "_range", *carries)
-
-
-def _carry_rows(ranged: DataFrame, order_by: Sequence[str], scan: Scan, carry: str) -> DataFrame:
-    """One row for each range of a group but its first, holding what the earlier ranges add up to."""
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
-    summaries = ranged.groupBy(*scan.keys, "_range").agg(
-        *[run.summary(order).alias(name) for name, run in scan.outputs.items()]
-    )
-    earlier = Window.partitionBy(*scan.keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*[run.combine(F.col(name)).over(earlier).alias(name) for name, run in scan.outputs.items()])
-    return (
-        summaries.select(*scan.keys, "_range", carried.alias(carry), F.count("*").over(earlier).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
-        .select(*scan.keys, "_range", carry, F.lit(False).alias("_is_row"))
-    )
+    return OrderedGroups(rows, keys, order_by).accumulate(rows, outputs).drop(HEAVY)
+
+
+class OrderedGroups(Groups):
+    """Groups whose rows have an order, and the ranges of that order into which the heavy ones are cut."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+        super().__init__(rows, keys)
+        self.order_by = list(order_by)
+        self.range_number = self._cut(self.only_heavy(rows)) if self.heavy_rows else F.lit(0)
+
+    def accumulate(self, rows: DataFrame, outputs: Mapping[str, Running], source: DataFrame | None = None) -> DataFrame:
+        """Add running values. The result is marked and clustered like that of ``Groups.clustered``.
+
+        ``source`` may name a cheaper table with the same rows and the outputs' inputs, from which to take the carries.
+        """
+        if not self.heavy_rows:
+            return _add_windows(self.mark(rows), self.keys, self.order_by, outputs)
+        ranged = self.mark(rows).withColumn("_range", F.when(F.col(HEAVY), self.range_number))
+        carries = self._carries(rows if source is None else source, outputs)
+        seeded = ranged.withColumn("_is_row", F.lit(True)).unionByName(carries, allowMissingColumns=True)
+        is_row = F.col("_is_row")
+        seeded_outputs = {
+            name: Running(F.when(is_row, run.value).otherwise(F.col(f"_carry.{name}")), run.combine, run.inclusive)
+            for name, run in outputs.items()
+        }
+        result = _add_windows(seeded, [*self.keys, "_range"], ["_is_row", *self.order_by], seeded_outputs)
+        return result.where(is_row).drop("_is_row", "_range", "_carry")
+
+    def _carries(self, rows: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
+        """One row for each range of each heavy group, holding what the group's earlier ranges add up to."""
+        order = F.col(self.order_by[0]) if len(self.order_by) == 1 else F.struct(*self.order_by)
+        ranges = self.only_heavy(rows).groupBy(*self.keys, self.range_number.alias("_range"))
+        summaries = ranges.agg(*[run.summary(order) for run in outputs.values()]).toDF(*self.keys, "_range", *outputs)
+        earlier = {name: Running(F.col(name), run.combine, inclusive=False) for name, run in outputs.items()}
+        carried = _add_windows(summaries, self.keys, ["_range"], earlier)
+        return carried.select(*self.keys, "_range", F.struct(*outputs).alias("_carry"), F.lit(False).alias("_is_row"))
+
+    def _cut(self, heavy: DataFrame) -> Column:
+        """Number ranges of the first order column, at cut points from a bounded probe as in range partitioning."""
+        column = self.order_by[0]
+        n_ranges = min(RANGES_PER_TASK * shuffle_partitions(heavy.sparkSession), MAX_RANGES)
+        stride = max(1, min(PROBES_PER_RANGE, int(self.heavy_rows // n_ranges)))
+        probes = heavy.select(column).sample(min(1.0, n_ranges * stride / self.heavy_rows), seed=0)
+        picked = F.filter(F.sort_array(F.collect_list(column)), lambda _, index: index % stride == stride - 1)
+        n_cuts, text = probes.agg(F.size(picked), F.to_json(picked)).first()
+        cuts = F.from_json(F.lit(text), ArrayType(heavy.schema[column].dataType))
+
+        def bisect(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)
+
+        steps = [2**power for power in range(int(math.log2(n_cuts + 1)), -1, -1)]
+        return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
+def _add_windows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    if keys:
+        # Left to itself, Spark would compute the windows' inputs first and shuffle and sort them along with the rows.
+        rows = rows.repartition(*keys).sortWithinPartitions(*keys, *order_by)
+    ordered = Window.partitionBy(*keys).orderBy(*order_by)
+    frames = {inclusive: ordered.rowsBetween(Window.unboundedPreceding, inclusive - 1) for inclusive in (True, False)}
+    return rows.withColumns({name: run.combine(run.value).over(frames[run.inclusive]) for name, run in outputs.items()})
+
+
+def _last_present(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)

@@ -12,25 +12,21 @@ aggregates and ``exact_quantiles`` instead, with the same results.
 """
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-from tallyfold.functions.batches import from_matrix, list_offsets
-from tallyfold.functions.numbers import snap_to_zero
-from tallyfold.operators.core.groups import heavy_groups, join_groups
+from tallyfold.functions.batches import to_matrix
+from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
 from tallyfold.operators.core.quantiles import QUARTILES, exact_quantiles
+from tallyfold.operators.core.summaries import NUMERIC_STATISTICS, Summariser
 from tallyfold.workspace import materialize
 
-NUMERIC_STATISTICS = ("mean", "max", "min", "sum", "count", "std", "skew", "median", "range", "iqr")
 GENERAL_STATISTICS = ("nunique", "first", "last")
-# What the numeric statistics of a series follow from; m2 and m3 are central moments. Null for an empty series.
-SUMMARY_TYPE = "struct<n: bigint, sum: double, min: double, max: double, m2: double, m3: double, quantiles: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -71,33 +67,142 @@ def feature_names(rule: Rule, prefix: str = "") -> list[str]:
     return [prefix + name for name in _features(rule)]
 
 
+def unit_of(kind: DataType) -> float:
+    """The factor that turns a decimal into whole units of its last digit, which doubles add without error; else 1."""
+    return 10.0**kind.scale if isinstance(kind, DecimalType) else 1.0
+
+
+def in_whole_units(column: str, unit: float) -> Column:
+    """A numeric column as a double, multiplied by its ``unit_of``."""
+    return F.expr(f"double(`{column}`)" if unit == 1 else f"rint(double(`{column}`) * {unit}D)")
+
+
 def aggregate_features(
-    rows: DataFrame,
-    keys: Sequence[str],
-    rule: Rule,
-    prefix: str = "",
-    order_by: str | None = None,
-    members: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], rule: Rule, prefix: str = "", order_by: str | None = None
 ) -> DataFrame:
     """One row per group with the rule's statistics, named by ``feature_names``.
 
-    Nulls and NaN are skipped. Without values ``sum`` and ``count`` are 0 and the other numeric statistics null.
-    ``std`` is the sample deviation; ``skew`` is bias-corrected, null under three values and 0 for constant ones.
-    ``first`` and ``last`` follow ``order_by``. ``members`` may name a cheaper table with the same rows per group,
-    on which to count the group sizes. A pandas or Arrow UDF receives a whole group by its nature, so prefer the
-    other kinds of statistic where groups can be huge.
+    Nulls, and NaN in numeric statistics, are skipped. Without values ``sum``, ``count`` and ``nunique`` are 0 and the
+    other named statistics null. ``std`` is the sample deviation; ``skew`` is bias-corrected, null under three values
+    and 0 for constant ones. ``first`` and ``last`` follow ``order_by``. A pandas or Arrow UDF receives a whole group by
+    its nature, so prefer the other kinds of statistic where groups can be huge.
+    """
+    groups = Groups(rows, keys)
+    return Aggregation(rule, prefix, order_by).apply(groups.clustered(rows), groups, rows)
+
+
+class Aggregation:
+    """A rule, ready to be applied to rows that are already clustered.
+
+    ``units`` gives the ``unit_of`` for double columns that hold decimal amounts, so that they too are summed exactly.
     """
-    plan = _Aggregation(rows, keys, rule, order_by)
-    heavy = heavy_groups(rows if members is None else members, keys)
-    if heavy.isEmpty():
-        groups = plan.gather(rows)
-    else:
-        heavy, rows = materialize(heavy), materialize(rows.select(*plan.inputs))
-        light_groups = plan.gather(join_groups(rows, heavy, keys, "left_anti"))
-        groups = light_groups.unionByName(plan.merge(join_groups(rows, heavy, keys, "left_semi")))
-    if plan.python_aggregates:
-        groups = join_groups(groups, rows.groupBy(*keys).agg(*plan.python_aggregates), keys)
-    return plan.finish(groups).toDF(*keys, *feature_names(rule, prefix))
+
+    def __init__(
+        self, rule: Rule, prefix: str = "", order_by: str | None = None, units: Mapping[str, float] | None = None
+    ):
+        self.prefix, self.order_by, self.units = prefix, order_by, units or {}
+        self.features = _features(rule)
+        self.general, self.custom, series, probabilities = {}, {}, [], list(QUARTILES)
+        for name, (column, statistic) in self.features.items():
+            if statistic in ("first", "last") and not order_by:
+                raise ValueError(f"The statistic {statistic!r} needs order_by.")
+            if statistic in GENERAL_STATISTICS:
+                self.general[name] = (column, statistic)
+            elif callable(statistic):
+                self.custom[name] = (column, statistic)
+            else:
+                series.append(column)
+                probabilities += getattr(statistic, "probabilities", ())
+        self.series = list(dict.fromkeys(series))
+        self.probabilities = list(dict.fromkeys(map(float, probabilities)))
+
+    def apply(self, clustered: DataFrame, groups: Groups, plain: DataFrame) -> DataFrame:
+        """Aggregate rows that ``groups`` has marked and clustered.
+
+        ``plain`` has the same rows before any shuffle. Spark's own aggregates read that if it has their columns.
+        """
+        keys, schema = groups.keys, clustered.schema
+
+        def source_of(statistics: Mapping[str, tuple[str, Statistic]]) -> DataFrame:
+            return plain if {column for column, _ in statistics.values()} <= set(plain.columns) else clustered
+
+        units = {f"_scaled_{name}": self.units.get(name) or unit_of(schema[name].dataType) for name in self.series}
+        summariser = Summariser(keys, units, self.probabilities, self.general, self.order_by)
+        result = self._summarise(clustered, summariser)
+        if groups.heavy_rows:
+            result = materialize(result)
+            heavy = self._merge_general(groups.only_heavy(source_of(self.general)), keys)
+            if self.series:
+                heavy = join_groups(heavy, _merge_series(result.where(HEAVY), summariser), keys)
+            result = result.where(~F.col(HEAVY)).unionByName(heavy, allowMissingColumns=True)
+        # Spark cannot mix Python aggregates with its own in one aggregation.
+        for in_python in (False, True):
+            chosen = {name: entry for name, entry in self.custom.items() if hasattr(entry[1], "evalType") == in_python}
+            if chosen:
+                aggregates = [statistic(F.col(column)).alias(name) for name, (column, statistic) in chosen.items()]
+                result = join_groups(result, source_of(chosen).groupBy(*keys).agg(*aggregates), keys)
+        return result.select(*keys, *self._outputs(schema)).toDF(*keys, *[self.prefix + name for name in self.features])
+
+    def _summarise(self, clustered: DataFrame, summariser: Summariser) -> DataFrame:
+        kinds = dict(clustered.dtypes)
+        inputs = [*summariser.keys, HEAVY]
+        outputs = {name: kinds[name] for name in inputs} | dict.fromkeys(["_statistics", "_values"], "array<double>")
+        for name, (column, statistic) in self.general.items():
+            inputs += [column] if statistic == "nunique" else [column, self.order_by]
+            outputs[name] = "bigint" if statistic == "nunique" else kinds[column]
+        scaled = [
+            in_whole_units(column, unit).alias(name)
+            for column, (name, unit) in zip(self.series, summariser.series.items())
+        ]
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in outputs.items())
+        return clustered.select(*dict.fromkeys(inputs), *scaled).mapInArrow(summariser, schema)
+
+    def _merge_general(self, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+        aggregates = {
+            "nunique": F.count_distinct,
+            "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
+            "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
+        }
+        general = [aggregates[statistic](F.col(column)).alias(name) for name, (column, statistic) in self.general.items()]
+        return heavy.groupBy(*keys).agg(F.lit(True).alias(HEAVY), *general)
+
+    def _outputs(self, schema: StructType) -> Iterator[Column | str]:
+        figures = [*NUMERIC_STATISTICS, *self.probabilities]
+
+        def figure(column: str, wanted: str | float) -> Column:
+            return F.expr(f"get(_statistics, {self.series.index(column) * len(figures) + figures.index(wanted)})")
+
+        for name, (column, statistic) in self.features.items():
+            if name in self.general or name in self.custom:
+                yield name
+            elif isinstance(statistic, QuantileStatistic):
+                yield statistic.finish(*[figure(column, probability) for probability in statistic.probabilities])
+            elif statistic == "count" or (statistic == "sum" and isinstance(schema[column].dataType, IntegralType)):
+                yield figure(column, statistic).cast("long")
+            else:
+                yield figure(column, statistic)
+
+
+def _merge_series(fragments: DataFrame, summariser: Summariser) -> DataFrame:
+    """The ``_statistics`` of heavy groups, from the values in their fragments."""
+    keys, n_series, value = summariser.keys, len(summariser.series), F.col("_observed")
+    observed = fragments.select(*keys, F.posexplode("_values").alias("_series", "_observed")).withColumns(
+        {"_series": F.col("_series") % n_series, "_observed": F.nanvl(value, F.lit(None))}
+    )
+    total, m2 = F.coalesce(F.sum(value), F.lit(0.0)), F.var_pop(value)
+    figures = F.array(F.count(value), total, F.min(value), F.max(value), m2, F.skewness(value) * F.pow(m2, 1.5))
+    moments = observed.groupBy(*keys, "_series").agg(figures.alias("_figures"))
+    quantiles = exact_quantiles(observed, [*keys, "_series"], "_observed", summariser.probabilities)
+    no_quantiles = F.array_repeat(F.lit(None), len(summariser.probabilities))
+    entry = F.struct("_series", F.concat("_figures", F.coalesce("quantiles", no_quantiles)).alias("summary"))
+
+    @F.arrow_udf("array<double>")
+    def finish(summaries: pa.Array) -> pa.Array:
+        return summariser.finish(to_matrix(summaries).reshape(len(summaries), n_series, -1).T)
+
+    series = join_groups(moments, quantiles, [*keys, "_series"], "left")
+    gathered = series.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list(entry))["summary"]).alias("_summaries"))
+    return gathered.select(*keys, finish("_summaries").alias("_statistics"))
 
 
 def _features(rule: Rule) -> dict[str, tuple[str, Statistic]]:
@@ -116,152 +221,3 @@ def _features(rule: Rule) -> dict[str, tuple[str, Statistic]]:
                 statistic = NamedStatistic(f"custom_{next(custom_numbers)}", statistic)
             features[f"{column}_{statistic.name}"] = (column, statistic.compute)
     return features
-
-
-class _Aggregation:
-    """A rule as Spark aggregates.
-
-    ``gather`` and ``merge`` give the same columns: the keys, the direct aggregates, and ``_summaries`` with one struct
-    per numeric series. Decimals are summarised in whole units of their last digit, which doubles add without error.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rule: Rule, order_by: str | None):
-        self.keys, self.order_by = list(keys), order_by
-        self.features = _features(rule)
-        self.inputs = list(dict.fromkeys([*keys, *rule, *([order_by] if order_by else [])]))
-        self.direct, self.python_aggregates, self.units = {}, [], {}
-        probabilities = list(QUARTILES)
-        for name, (column, statistic) in self.features.items():
-            kind = rows.schema[column].dataType
-            if statistic == "sum" and isinstance(kind, IntegralType):
-                self.direct[name] = (column, lambda value: F.coalesce(F.sum(value), F.lit(0)))
-            elif isinstance(statistic, QuantileStatistic) or statistic in NUMERIC_STATISTICS:
-                self.units[column] = 10.0**kind.scale if isinstance(kind, DecimalType) else 1.0
-                probabilities += getattr(statistic, "probabilities", ())
-            elif hasattr(statistic, "evalType"):
-                self.python_aggregates.append(statistic(F.col(column)).alias(name))
-            elif statistic in ("first", "last") and not order_by:
-                raise ValueError(f"The statistic {statistic!r} needs order_by.")
-            else:
-                self.direct[name] = (column, statistic)
-        self.probabilities = list(dict.fromkeys(float(probability) for probability in probabilities))
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Summarise groups of bounded size from their sorted values."""
-        aggregates = self._direct_aggregates(lambda value: F.size(F.collect_set(value)).cast("long"))
-        # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
-        groups = rows.repartition(*self.keys).groupBy(*self.keys)
-        if not self.units:
-            return groups.agg(*aggregates)
-        probabilities = self.probabilities
-
-        @F.arrow_udf(f"array<{SUMMARY_TYPE}>")
-        def summarise(series: pa.Array) -> pa.Array:
-            offsets = list_offsets(series.value_lengths().to_numpy())
-            return pa.ListArray.from_arrays(offsets, summarise_sorted(series.flatten(), probabilities))
-
-        lists = F.array(*[F.sort_array(F.collect_list(value)) for value in self._series()])
-        return groups.agg(*aggregates, lists.alias("_summaries")).withColumn("_summaries", summarise("_summaries"))
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Summarise groups of any size through partial aggregates."""
-        groups = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"), *self._direct_aggregates(F.count_distinct))
-        if not self.units:
-            return groups.drop("_size")
-        series_keys, value = [*self.keys, "_series"], F.col("_observed")
-        observed = rows.select(*self.keys, F.posexplode(F.array(*self._series())).alias("_series", "_observed"))
-        moments = observed.groupBy(*series_keys).agg(
-            F.count(value).alias("n"),
-            F.sum(value).alias("sum"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            F.var_pop(value).alias("m2"),
-            (F.skewness(value) * F.pow(F.var_pop(value), 1.5)).alias("m3"),
-        )
-        quantiles = exact_quantiles(observed, series_keys, "_observed", self.probabilities).drop("n")
-        entry = F.struct("_series", F.struct("n", "sum", "min", "max", "m2", "m3", "quantiles").alias("summary"))
-        summaries = join_groups(moments, quantiles, series_keys, "left").groupBy(*self.keys)
-        summaries = summaries.agg(F.sort_array(F.collect_list(entry))["summary"].alias("_summaries"))
-        return join_groups(groups.drop("_size"), summaries, self.keys)
-
-    def finish(self, groups: DataFrame) -> DataFrame:
-        """The keys and one column per feature."""
-        if self.units:
-            units = F.lit(list(self.units.values()))
-            groups = groups.withColumn("_statistics", F.zip_with("_summaries", units, _statistics_of))
-        places = {column: index for index, column in enumerate(self.units)}
-        outputs = []
-        for name, (column, statistic) in self.features.items():
-            if name in groups.columns:
-                outputs.append(name)
-            elif isinstance(statistic, QuantileStatistic):
-                quantiles = F.col("_statistics")[places[column]]["quantiles"]
-                arguments = [quantiles[self.probabilities.index(wanted)] for wanted in statistic.probabilities]
-                outputs.append(statistic.finish(*arguments))
-            else:
-                outputs.append(F.expr(f"_statistics[{places[column]}].{statistic}"))
-        return groups.select(*self.keys, *outputs)
-
-    def _series(self) -> list[Column]:
-        def whole_units(column: str, unit: float) -> Column:
-            value = F.col(column).cast("double")
-            return F.rint(value * unit) if unit != 1 else F.nanvl(value, F.lit(None))
-
-        return [whole_units(column, unit) for column, unit in self.units.items()]
-
-    def _direct_aggregates(self, count_distinct: Callable[[Column], Column]) -> list[Column]:
-        named = {
-            "nunique": count_distinct,
-            "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
-            "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
-        }
-        return [
-            (named[statistic] if isinstance(statistic, str) else statistic)(F.col(column)).alias(name)
-            for name, (column, statistic) in self.direct.items()
-        ]
-
-
-def summarise_sorted(lists: pa.ListArray, probabilities: Sequence[float]) -> pa.StructArray:
-    """The ``SUMMARY_TYPE`` of each sorted list. Spark would walk the lists with interpreted lambdas, far more slowly."""
-    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-    filled = sizes > 0
-    n, starts = sizes[filled], (np.cumsum(sizes) - sizes)[filled]
-    totals = np.add.reduceat(values, starts)
-    centred = values - np.repeat(totals / n, n)
-    squares = centred * centred
-    places = (n - 1)[:, None] * np.array(probabilities)
-    below, above = (values[starts[:, None] + edge(places).astype(np.int64)] for edge in (np.floor, np.ceil))
-    fields = {
-        "n": n,
-        "sum": totals,
-        "min": values[starts],
-        "max": values[starts + n - 1],
-        "m2": np.add.reduceat(squares, starts) / n,
-        "m3": np.add.reduceat(squares * centred, starts) / n,
-        "quantiles": from_matrix(below + (above - below) * (places % 1)),
-    }
-    summaries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return summaries.take(pa.array(np.cumsum(filled) - 1, mask=~filled))
-
-
-def _statistics_of(summary: Column, unit: Column) -> Column:
-    """The named statistics of one series, back in the unit of its column."""
-    n, quantiles = F.coalesce(summary["n"], F.lit(0)), summary["quantiles"]
-    scaled = {
-        "mean": F.try_divide(summary["sum"], n),
-        "max": summary["max"],
-        "min": summary["min"],
-        "sum": F.coalesce(summary["sum"], F.lit(0.0)),
-        "std": F.when(n > 1, F.sqrt(summary["m2"] * n / (n - 1))),
-        "median": quantiles[1],
-        "range": summary["max"] - summary["min"],
-        "iqr": quantiles[2] - quantiles[0],
-    }
-    corrected_skew = summary["m3"] / F.pow(summary["m2"], 1.5) * F.sqrt(n * (n - 1.0)) / (n - 2)
-    skew = F.when(n < 3, None).when(summary["min"] == summary["max"], 0.0).otherwise(snap_to_zero(corrected_skew))
-    return F.struct(
-        *[snap_to_zero(value / unit).alias(name) for name, value in scaled.items()],
-        n.alias("count"),
-        skew.alias("skew"),
-        F.transform(quantiles, lambda quantile: quantile / unit).alias("quantiles"),
-    )

@@ -1,0 +1,142 @@
+"""The part of rule-based aggregation that runs inside tasks: sorting and summarising many small groups at once.
+
+Spark's own exact quantiles and distinct counts keep an object buffer for every group and column. With sixteen series
+of a few rows each, those buffers cost many times more than the arithmetic, so NumPy does it, a batch at a time.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallyfold.functions.batches import list_offsets
+from tallyfold.functions.numbers import TOLERANCE
+from tallyfold.operators.core.groups import HEAVY
+
+NUMERIC_STATISTICS = ("mean", "max", "min", "sum", "count", "std", "skew", "median", "range", "iqr")
+
+
+@dataclass(frozen=True)
+class Summariser:
+    """Turns batches of rows that are clustered by ``keys`` into one row per group.
+
+    ``series`` maps the numeric columns to the factor they were scaled by, and ``probabilities`` begins with the
+    quartiles. An output row has the keys, ``HEAVY``, ``_statistics`` (see ``finish``) and the ``general`` statistics.
+    Heavy groups arrive in fragments, so their ``_values`` are passed on, row by row, to be merged by Spark.
+    """
+
+    keys: Sequence[str]
+    series: Mapping[str, float]
+    probabilities: Sequence[float]
+    general: Mapping[str, tuple[str, str]]
+    order_by: str | None
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = None
+        for batch in filter(len, batches):
+            rows = batch if pending is None else pa.concat_batches([pending, batch])
+            complete = len(rows) if rows[HEAVY][-1].as_py() else _group_starts(rows, self.keys)[-1]
+            pending = rows[complete:]
+            if complete:
+                yield self._summarise(rows[:complete])
+        if pending is not None and len(pending):
+            yield self._summarise(pending)
+
+    def finish(self, summaries: np.ndarray) -> pa.ListArray:
+        """One list per group that holds, series by series, the ``NUMERIC_STATISTICS`` and then the quantiles.
+
+        ``summaries`` is indexed by figure, series and group. The figures are the count, sum, minimum, maximum, second
+        and third central moment, and the quantiles.
+        """
+        n, total, low, high, m2, m3, *quantiles = summaries
+        units = np.array(list(self.series.values()))[:, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            skew = np.where(low == high, 0.0, m3 / m2**1.5 * np.sqrt(n * (n - 1)) / (n - 2))
+            statistics = {
+                "mean": total / n / units,
+                "max": high / units,
+                "min": low / units,
+                "sum": total / units,
+                "count": n,
+                "std": np.where(n > 1, np.sqrt(m2 * n / (n - 1)), np.nan) / units,
+                "skew": np.where(n > 2, skew, np.nan),
+                "median": quantiles[1] / units,
+                "range": (high - low) / units,
+                "iqr": (quantiles[2] - quantiles[0]) / units,
+            }
+        figures = np.array([*map(statistics.get, NUMERIC_STATISTICS), *(quantiles / units)]).T
+        flat = np.where(np.abs(figures) <= TOLERANCE, 0.0, figures).ravel()
+        offsets = list_offsets(np.full(len(figures), len(flat) // len(figures)))
+        return pa.ListArray.from_arrays(offsets, pa.array(flat, mask=np.isnan(flat)))
+
+    def _summarise(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        starts = _group_starts(rows, self.keys)
+        sizes = np.diff(starts, append=len(rows))
+        values = np.array([rows[name].to_numpy(zero_copy_only=False) for name in self.series]).reshape(-1, len(rows))
+        is_heavy = rows[HEAVY].to_numpy(zero_copy_only=False)
+        columns = {name: rows[name].take(starts) for name in (*self.keys, HEAVY)}
+        columns["_statistics"] = self.finish(_summaries(values, starts, sizes, self.probabilities))
+        passed_on = list_offsets(sizes * is_heavy[starts] * len(values))
+        columns["_values"] = pa.ListArray.from_arrays(passed_on, values[:, is_heavy].T.ravel())
+        group = np.repeat(np.arange(len(starts)), sizes)
+        for name, (column, statistic) in self.general.items():
+            if statistic == "nunique":
+                columns[name] = _count_distinct(rows[column], group)
+            else:
+                columns[name] = _end_value(rows[column], rows[self.order_by], group, statistic)
+        return pa.record_batch(columns)
+
+
+def _group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    codes = np.array([pc.dictionary_encode(rows[key], null_encoding="encode").indices for key in keys])
+    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+
+def _summaries(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, probabilities: Sequence[float]) -> np.ndarray:
+    """The summaries by figure, series and group. ``values`` has a row per series, with NaN for no value."""
+    ordered = _sort_within_groups(values, starts, sizes)
+    missing = np.isnan(ordered)
+    n = sizes - np.add.reduceat(missing, starts, axis=1, dtype=np.int64)
+    totals = np.add.reduceat(np.where(missing, 0.0, ordered), starts, axis=1)
+    divisor = np.maximum(n, 1)
+    centred = np.where(missing, 0.0, ordered - np.repeat(totals / divisor, sizes, axis=1))
+    squares = centred * centred
+    m2, m3 = (np.add.reduceat(powers, starts, axis=1) / divisor for powers in (squares, squares * centred))
+
+    def quantile(probability: float) -> np.ndarray:
+        place = (divisor - 1) * probability
+        below, above = (np.take_along_axis(ordered, starts + to(place).astype(int), 1) for to in (np.floor, np.ceil))
+        return below + (above - below) * (place % 1)
+
+    return np.array([n, totals, quantile(0), quantile(1), m2, m3, *map(quantile, probabilities)])
+
+
+def _sort_within_groups(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sort each series within each group, NaN last. Groups of similar size are padded to a block and sorted together."""
+    padded = np.pad(values, ((0, 0), (0, 1)), constant_values=np.nan)
+    widths = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
+    for width in np.unique(widths[widths > 1]):
+        chosen, steps = widths == width, np.arange(width)
+        places = np.where(steps < sizes[chosen, None], starts[chosen, None] + steps, -1)
+        padded[:, places] = np.sort(padded.take(places, axis=1))
+    return padded[:, :-1]
+
+
+def _count_distinct(column: pa.Array, group: np.ndarray) -> np.ndarray:
+    codes = pc.dictionary_encode(column).indices.fill_null(-1).to_numpy()
+    pairs = np.sort((group * len(column) + codes)[codes >= 0])
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(column), minlength=group[-1] + 1)
+
+
+def _end_value(column: pa.Array, order: pa.Array, group: np.ndarray, end: str) -> pa.Array:
+    """Each group's ``first`` or ``last`` non-null value by ``order``."""
+    present = pc.indices_nonzero(pc.and_(column.is_valid(), order.is_valid())).to_numpy()
+    places, owners = order.take(present).to_numpy(zero_copy_only=False), group[present]
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    ends = (np.minimum if end == "first" else np.maximum).reduceat(places, starts)
+    is_end = places == np.repeat(ends, np.diff(starts, append=len(places)))
+    chosen = np.full(group[-1] + 1, -1)
+    chosen[owners[is_end]] = present[is_end]
+    return column.take(pa.array(chosen, mask=chosen < 0))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import is_present
-from tallyfold.operators.core.running import Scan, highest, lowest, order_ranges, position, run_scans, running
+from tallyfold.operators.core.running import OrderedGroups, Running, highest, lowest, position, running
 from tallyfold.workspace import materialize
 
 SERIES = ("run_id", "head")
@@ -31,11 +31,11 @@ def early_stop_epochs(history: DataFrame, patience: int = 7, delta: float = 0.0)
     if delta < 0:
         raise ValueError("delta cannot be negative.")
     epochs = materialize(latest_results(history, ["score"]))
-    ranges = order_ranges(epochs, "epoch", SERIES)
+    series = OrderedGroups(epochs, SERIES, ["epoch"])
 
-    def scanned(rows: DataFrame, **outputs) -> DataFrame:
-        result = run_scans(rows, ["epoch"], [Scan(SERIES, outputs)], ranges)
-        return result if ranges is None else materialize(result)
+    def scanned(rows: DataFrame, **outputs: Running) -> DataFrame:
+        result = series.accumulate(rows, outputs)
+        return materialize(result) if series.heavy_rows else result
 
     score, saved = F.col("score"), F.col("saved")
     trace = scanned(epochs, place=position(), record=highest(score)).withColumn("saved", score == F.col("record"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.core.running import order_ranges
+from tallyfold.operators.core.running import OrderedGroups
 from tallyfold.workspace import materialize
 
 CLASS_COLUMNS = ("first_fine", "last_fine", "n_positive", "n_negative")
@@ -38,9 +38,9 @@ def coarse_classes(rows: DataFrame, fine_class: Column) -> DataFrame:
     """
     fine = rows.groupBy(fine_class.cast("long").alias("first_fine")).agg(*_label_counts())
     fine = classes = materialize(fine.withColumn("last_fine", F.col("first_fine")))
-    ranges = order_ranges(fine, "first_fine", [])
-    if ranges is not None:
-        classes = _merge_within(classes, ranges)
+    ordered = OrderedGroups(fine, [], ["first_fine"])
+    if ordered.heavy_rows:
+        classes = _merge_within(classes, ordered.range_number)
     totals = fine.agg(F.struct(*_label_totals())).scalar()
     merged = _merge_within(classes, F.lit(0)).withColumn("totals", totals).select("*", "totals.*")
     return merged.select("bin", *CLASS_COLUMNS, _weight_of_evidence().alias("woe"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import epoch_seconds
-from tallyfold.operators.core.groups import spread_scan
-from tallyfold.operators.core.running import Scan, order_ranges, previous, run_scans, total
-from tallyfold.operators.core.statistics import NUMERIC_STATISTICS, Rule, aggregate_features
+from tallyfold.operators.core.groups import HEAVY, Groups, spread_scan
+from tallyfold.operators.core.running import OrderedGroups, previous, total
+from tallyfold.operators.core.statistics import Aggregation, Rule, in_whole_units, unit_of
+from tallyfold.operators.core.summaries import NUMERIC_STATISTICS
 from tallyfold.operators.purchases.periods import Period, filter_period, is_between
 from tallyfold.operators.purchases.sales import customer_lines
 
@@ -28,6 +29,7 @@ RUNNING_TOTALS = {
 }
 # Each line-to-line change with the column it compares.
 DIFFERENCES = {f"{column}_diff": column for column in ("order_ts", "quantity", "price", "total")}
+AMOUNTS = {name: amount for name, (amount, _) in RUNNING_TOTALS.items()} | DIFFERENCES
 
 # 160 statistics per window.
 DEFAULT_RULE: Rule = {
@@ -49,50 +51,45 @@ def row_differences(lines: DataFrame) -> DataFrame:
     return with_series(lines, DIFFERENCES)
 
 
-def with_series(lines: DataFrame, wanted: Collection[str], windows: Sequence[Bounds] | None = None) -> DataFrame:
+def with_series(lines: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Add ``order_ts`` and the wanted running totals and differences.
 
-    With ``windows``, each line is copied into every ``window`` that holds it, and the series start afresh in each.
     Lines without a customer count in product and order sums; their customer sums and differences are null.
     """
-    outputs = {"product_id": {}, "order_id": {}, "customer_id": {}}
-    for name in wanted:
-        if name in RUNNING_TOTALS:
-            amount, key = RUNNING_TOTALS[name]
-            outputs[key][name] = total(F.col(amount))
-        elif name in DIFFERENCES:
-            outputs["customer_id"][name] = previous(F.col(DIFFERENCES[name]))
-    keys = [key for key, values in outputs.items() if values]
-
-    rows = spread_scan(lines, "line_no") if len(windows or ()) > 1 else lines
-    rows = rows.withColumn("order_ts", epoch_seconds("order_date"))
-    if windows:
-        rows = _in_windows(rows, windows)
-    if not keys:
-        return rows
-    scans = [Scan([key, "window"] if windows else [key], outputs[key]) for key in keys]
-    ranges = order_ranges(lines, "line_no", *[[key] for key in keys])
-    has_customer = F.col("customer_id").isNotNull()
-    per_customer = {
-        name: F.when(has_customer, F.col(DIFFERENCES[name]) - F.col(name) if name in DIFFERENCES else F.col(name))
-        for name in outputs["customer_id"]
-    }
-    return run_scans(rows, ["line_no"], scans, ranges).withColumns(per_customer)
+    rows = lines = lines.withColumn("order_ts", epoch_seconds("order_date"))
+    for key, names in _by_key(wanted).items():
+        rows = _add_series(OrderedGroups(lines, [key], ["line_no"]), rows, lines, names)
+    return rows.drop(HEAVY)
 
 
 def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, prefix: str = "") -> DataFrame:
     """The rule's statistics per ``window`` (an index into ``windows``) and customer with a line in it.
 
-    All windows are computed together, so there are as many scans and shuffles for one window as for dozens.
+    Each line is copied into the windows that hold it, so dozens of windows take the same three shuffles as one: by
+    product, by order and by customer, each only if the rule needs it. The aggregation reuses the last.
     """
     starts, ends = zip(*windows)
-    lines = filter_period(log, min(starts), max(ends))
-    series = customer_lines(with_series(lines, rule, windows))
-    # Sums of running sums grow with the square of a customer's lines and would overflow an integer.
-    counts = [name for name, kind in series.dtypes if name in RUNNING_TOTALS and kind == "bigint"]
-    series = series.withColumns({name: F.col(name).cast("double") for name in counts})
-    members = _in_windows(customer_lines(lines), windows)
-    return aggregate_features(series, ["customer_id", "window"], rule, prefix, order_by="line_no", members=members)
+    lines = filter_period(log, min(starts), max(ends)).withColumn("order_ts", epoch_seconds("order_date"))
+    # Amounts run as doubles of whole cents, which are as exact as decimals below 2**53 and much cheaper.
+    wanted = _by_key(rule)
+    units = {name: unit_of(lines.schema[AMOUNTS[name]].dataType) for names in wanted.values() for name in names}
+    lines = lines.withColumns({f"_{AMOUNTS[name]}": in_whole_units(AMOUNTS[name], unit) for name, unit in units.items()})
+    copies = _in_windows(lines, windows)
+    rows = _in_windows(spread_scan(lines, "line_no"), windows) if len(windows) > 1 else copies
+
+    keys = ["customer_id", "window"]
+    per_customer = wanted.pop("customer_id", None)
+    for key, names in wanted.items():
+        rows = _add_series(OrderedGroups(copies, [key, "window"], ["line_no"]), rows, copies, names, "_")
+    rows, copies = customer_lines(rows), customer_lines(copies)
+    if per_customer:
+        customers = OrderedGroups(copies, keys, ["line_no"])
+        rows = _add_series(customers, rows, copies, per_customer, "_")
+    else:
+        customers = Groups(copies, keys)
+        rows = customers.clustered(rows)
+    series = rows.withColumns({name: F.col(name) / unit for name, unit in units.items()})
+    return Aggregation(rule, prefix, "line_no", units).apply(series, customers, plain=copies)
 
 
 def fixed_window_features(
@@ -111,5 +108,24 @@ def window_features(
 
 
 def _in_windows(lines: DataFrame, windows: Sequence[Bounds]) -> DataFrame:
-    holding = F.array(*[F.when(is_between(start, end), index) for index, (start, end) in enumerate(windows)])
-    return lines.select("*", F.explode(holding).alias("window")).where(F.col("window").isNotNull())
+    holding = F.array(*[F.when(is_between(*bounds), index).otherwise(-1) for index, bounds in enumerate(windows)])
+    return lines.withColumn("window", F.explode(holding)).where(F.col("window") >= 0)
+
+
+def _by_key(wanted: Collection[str]) -> dict[str, list[str]]:
+    """The wanted series by the key they run within."""
+    key_of = {name: key for name, (_, key) in RUNNING_TOTALS.items()} | dict.fromkeys(DIFFERENCES, "customer_id")
+    keys = ("product_id", "order_id", "customer_id")
+    grouped = {key: [name for name in wanted if key_of.get(name) == key] for key in keys}
+    return {key: names for key, names in grouped.items() if names}
+
+
+def _add_series(
+    groups: OrderedGroups, rows: DataFrame, source: DataFrame, names: Sequence[str], amount_prefix: str = ""
+) -> DataFrame:
+    amounts = {name: F.col(amount_prefix + AMOUNTS[name]) for name in names}
+    outputs = {name: previous(amount) if name in DIFFERENCES else total(amount) for name, amount in amounts.items()}
+    values = {name: amount - F.col(name) if name in DIFFERENCES else F.col(name) for name, amount in amounts.items()}
+    has_key = F.col(groups.keys[0]).isNotNull()
+    accumulated = groups.accumulate(rows, outputs, source)
+    return accumulated.withColumns({name: F.when(has_key, value) for name, value in values.items()})

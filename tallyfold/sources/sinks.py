@@ -1,7 +1,7 @@
 """Writers. Each output is a folder of part files written in parallel; an existing output is never replaced."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     logger.info("Wrote %s", folder)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> None:
     """Write a Parquet table."""
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).options(**options or {}).parquet(folder)
     logger.info("Wrote %s", folder)
 
 
