@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.execute(statement).to_arrow_table()
 
 
-def query(statement: str, data_dir: str):
+def query(statement: str, data_dir: str) -> pd.DataFrame:
     """Run a statement that may list shared tables in a ``-- uses:`` line, and return a pandas frame."""
     return run_sql(with_shared_tables(statement), data_dir).to_pandas()
 
@@ -61,3 +62,8 @@ def pairwise_auc(labels, scores) -> float:
     """AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def read_csv_folder(folder: Path, **options) -> pd.DataFrame:
+    """All CSV part files of a written folder."""
+    return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.glob("*.csv"))], ignore_index=True)
