@@ -2,17 +2,15 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A fit is a long chain of short jobs, so several are submitted at once to keep the executors busy.
-CONCURRENT_FITS = 10
+from tallyfold.operators.learning.fitting import concurrently, training_table
+
 # Every task of every iteration ships its own gradients or histograms, so tasks should not be tiny.
 FEATURE_VALUES_PER_TASK = 8_000_000
 
@@ -57,9 +55,10 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int, inputs:
     decide when.
     """
     inputs = F.col("features") if inputs is None else inputs
-    value_counts = dict(train.groupBy("fold").agg(F.sum(F.size("features"))).collect())
+    table = training_table(train.select(inputs.alias("inputs"), "label", "fold"))
+    value_counts = dict(table.groupBy("fold").agg(F.sum(F.size("inputs"))).collect())
     tasks = max(1, math.ceil(sum(value_counts.values()) / FEATURE_VALUES_PER_TASK))
-    examples = train.select(array_to_vector(inputs).alias("_vector"), "label", "fold").repartition(tasks).persist()
+    examples = table.select(array_to_vector("inputs").alias("_vector"), "label", "fold").coalesce(tasks).persist()
 
     def fit(fold: int) -> Model | None:
         if not value_counts.keys() - {fold}:
@@ -73,7 +72,6 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int, inputs:
 
     try:
         examples.count()
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            return FoldModels(list(pool.map(inheritable_thread_target(train.sparkSession)(fit), range(folds))), inputs)
+        return FoldModels(concurrently(table.sparkSession, fit, range(folds)), inputs)
     finally:
         examples.unpersist()

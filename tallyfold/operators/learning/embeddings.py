@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.core.groups import shuffle_partitions
 from tallyfold.operators.core.running import position, running
+from tallyfold.operators.learning.fitting import training_table
 from tallyfold.operators.learning.splits import DEFAULT_SEED
 from tallyfold.operators.purchases.baskets import basket_segments
 from tallyfold.operators.purchases.sales import product_sales
@@ -83,7 +84,8 @@ def cluster_items(vectors: DataFrame, k: int = 7, seed: int = DEFAULT_SEED) -> D
     if vectors.isEmpty():
         return vectors.withColumn("cluster_id", F.lit(1))
     points = vectors.withColumn("_point", array_to_vector("vector"))
-    model = BisectingKMeans(featuresCol="_point", predictionCol="cluster_id", k=k, maxIter=10, seed=seed).fit(points)
+    learner = BisectingKMeans(featuresCol="_point", predictionCol="cluster_id", k=k, maxIter=10, seed=seed)
+    model = learner.fit(training_table(points.select("_point")))
     return model.transform(points).withColumn("cluster_id", F.col("cluster_id") + 1).drop("_point")
 
 

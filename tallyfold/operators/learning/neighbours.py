@@ -19,6 +19,7 @@ from tallyfold.functions.arrays import is_usable, unit_length
 from tallyfold.functions.batches import from_matrix, list_offsets, to_matrix
 from tallyfold.operators.core.groups import fan_out
 from tallyfold.operators.core.ranking import top_k
+from tallyfold.operators.learning.fitting import training_table
 from tallyfold.operators.learning.splits import DEFAULT_SEED
 from tallyfold.workspace import materialize
 
@@ -118,7 +119,7 @@ class _Search:
         n_cells = min(n_cells, MAX_CELLS)
         training = self.gallery.sample(min(1.0, n_cells * TRAINING_ROWS_PER_CELL / self.size), DEFAULT_SEED)
         points = training.select(array_to_vector(unit_length(F.col("vector"))).alias("features"))
-        model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=DEFAULT_SEED).fit(points)
+        model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=DEFAULT_SEED).fit(training_table(points))
         centres = self.gallery.sparkSession.sparkContext.broadcast(_unit_rows(np.array(model.clusterCenters())))
 
         @F.arrow_udf("struct<cell: int, closeness: double>")

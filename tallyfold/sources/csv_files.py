@@ -1,6 +1,6 @@
 """CSV files with a header: the purchase log and the small tables that go with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.core.running import running, total
@@ -41,11 +41,19 @@ def _read_declared(spark: SparkSession, path: str, fields: dict[str, str]) -> Da
     missing = [name for name in fields if name not in header]
     if any(name not in POSITION_FIELDS for name in missing):
         raise ValueError(f"{path} lacks the columns {missing}.")
-    schema = ", ".join(f"`{name}` {fields.get(name, 'string')}" for name in header)
-    rows = spark.read.schema(schema).options(**options, mode="FAILFAST", enforceSchema="false").csv(path)
+    # With a null marker that never occurs, only a bare empty field is null and a quoted one stays an empty text.
+    reader = spark.read.options(**options, mode="FAILFAST", enforceSchema="false", nullValue="\0")
+    texts = reader.schema(", ".join(f"`{name}` string" for name in header)).csv(path)
+    rows = texts.withColumns({name: _converted(name, kind) for name, kind in fields.items() if name in header})
     return (_number_rows(rows, missing[0]) if missing else rows).select(*fields)
 
 
+def _converted(name: str, kind: str) -> Column:
+    text = F.col(name)
+    malformed = F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD: {name} must be {kind}, not "), text))
+    return text if kind == "string" else F.when(text != "", F.coalesce(text.try_cast(kind), malformed))
+
+
 def _number_rows(scan: DataFrame, name: str) -> DataFrame:
     """Number rows from 1 by file name and place in the file, however the scan is split into tasks."""
     split = ["_file", "_start"]

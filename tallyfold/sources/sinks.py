@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.sources.csv_files import DIALECT
@@ -48,9 +48,7 @@ def append_new(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
 
 def write_report(rows: DataFrame, folder: str, what: str) -> None:
     """Store rows that a job sets aside, and log how many there are."""
-    observation = Observation()
-    rows.observe(observation, F.count("*").alias("n")).write.parquet(folder)
-    logger.info("%d %s, listed in %s", observation.get["n"], what, folder)
+    logger.info("%d %s", store(rows, folder).count(), what)
 
 
 def write_submission(template: DataFrame, predictions: DataFrame, key: str, folder: str) -> DataFrame:

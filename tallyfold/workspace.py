@@ -35,8 +35,8 @@ def output_folder(spark: SparkSession, requested: str | None, name: str) -> str:
     return f"{shared_folder(spark)}/tallyfold/results/{time_stamped(name)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, in the same session unless another is given.
 
     This cuts the lineage, and it tells the planner the true size, so that a join broadcasts the table only if it
     really is small. The table is made here under a random name and goes away when the application ends.
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (read_in or spark).read.schema(rows.schema).parquet(folder)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -19,7 +21,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def query(statement: str, data_dir: str) -> pd.DataFrame:
@@ -67,3 +69,22 @@ def pairwise_auc(labels, scores) -> float:
 def read_csv_folder(folder: Path, **options) -> pd.DataFrame:
     """All CSV part files of a written folder."""
     return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.glob("*.csv"))], ignore_index=True)
+
+
+def describe(values: pd.Series, statistic: str) -> float:
+    """One named statistic of a rule, computed by pandas."""
+    values = values.dropna()
+    if statistic in ("first", "last"):
+        return values.iloc[0 if statistic == "first" else -1] if len(values) else np.nan
+    if statistic == "range":
+        return values.max() - values.min()
+    if statistic == "iqr":
+        return values.quantile(0.75) - values.quantile(0.25)
+    return values.agg(statistic)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
