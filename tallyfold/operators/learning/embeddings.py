@@ -27,6 +27,9 @@ MIN_PRODUCT_LINES = 5
 SENTENCE_LENGTH = 2000
 # Word2Vec averages one model per task, and each needs enough lines to learn from.
 WORDS_PER_TASK = 50_000
+# Every two ALS blocks exchange factors, so there are only as many as the matrix needs.
+MIN_ALS_BLOCKS = 16
+PAIRS_PER_ALS_BLOCK = 2_000_000
 
 
 def item2vec(
@@ -70,10 +73,8 @@ def factorize_co_occurrence(
         return spark.createDataFrame([], VECTOR_SCHEMA)
     numbered = pairs.join(numbers.toDF("product_a", "a"), "product_a").join(numbers.toDF("product_b", "b"), "product_b")
     ratings = numbered.selectExpr("stack(2, a, b, b, a) AS (user, item)", "rating")
-    blocks = shuffle_partitions(spark)
-    model = ALS(rank=dim, maxIter=iterations, regParam=ridge, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed).fit(
-        ratings
-    )
+    blocks = max(min(spark.sparkContext.defaultParallelism, MIN_ALS_BLOCKS), pairs.count() // PAIRS_PER_ALS_BLOCK)
+    model = ALS(rank=dim, maxIter=iterations, regParam=ridge, seed=seed).setNumBlocks(blocks).fit(ratings)
     factors = model.userFactors.toDF("number", "left").join(model.itemFactors.toDF("number", "right"), "number")
     mean = F.zip_with("left", "right", lambda left, right: (left + right) / 2)
     return factors.join(numbers, "number").select("id", mean.alias("vector"))

@@ -16,6 +16,7 @@ MAX_MOUSE_PAUSE, MAX_KEY_PAUSE = 10, 1
 SCREEN_WIDTH, SCREEN_HEIGHT = 1200, 600
 MAX_MOVE, MOVE_UNIT = 256, 32
 
+STRETCH_EVENTS = 256
 SEQUENCE_KEY = ["session_id", "channel"]
 EVENT_KEY = [*SEQUENCE_KEY, "seq"]
 EVENT_FIELDS = ("event_type", "key_code", "interval_scaled", "x_scaled", "y_scaled", "dx_scaled", "dy_scaled")
@@ -30,10 +31,11 @@ def is_valid_event() -> Column:
 
 
 def scale_events(events: DataFrame) -> DataFrame:
-    """Each valid event once, with its measures scaled. A missing or non-finite measure is null, never a bound.
+    """Each valid event once, with its measures scaled. A missing or non-finite measure is null, never a bound."""
+    return _scaled_deliveries(events).dropDuplicates(EVENT_KEY)
 
-    Works on batches and streams alike.
-    """
+
+def _scaled_deliveries(events: DataFrame) -> DataFrame:
     is_mouse = F.col("channel") == "mouse"
 
     def pointer(name: str) -> Column:
@@ -41,7 +43,7 @@ def scale_events(events: DataFrame) -> DataFrame:
 
     seconds = finite_or_null(F.col("time_interval")) / 1000
     pause = F.when(is_mouse, clamp(seconds, 0, MAX_MOUSE_PAUSE)).otherwise(clamp(seconds, 0, MAX_KEY_PAUSE))
-    scaled = events.where(is_valid_event()).select(
+    return events.where(is_valid_event()).select(
         *EVENT_KEY,
         "event_type",
         F.when(F.col("channel") == "key_id", F.col("key_code")).alias("key_code"),
@@ -51,7 +53,6 @@ def scale_events(events: DataFrame) -> DataFrame:
         (clamp(pointer("diff_x"), -MAX_MOVE, MAX_MOVE) / MOVE_UNIT).alias("dx_scaled"),
         (clamp(pointer("diff_y"), -MAX_MOVE, MAX_MOVE) / MOVE_UNIT).alias("dy_scaled"),
     )
-    return scaled.dropDuplicates(EVENT_KEY)
 
 
 def event_sequences(events: DataFrame) -> DataFrame:
@@ -101,6 +102,36 @@ def describe_sequences(sequences: DataFrame) -> DataFrame:
     )
 
 
+def stretch_progress(events: DataFrame) -> DataFrame:
+    """Per sequence and ``stretch`` of ``seq`` numbers: its distinct valid events' count, ends and scaled duration.
+
+    This is a single aggregation, so it also runs on a stream. Copies of an event collapse before the shuffle, and no
+    state row holds more than one stretch, however long a session goes on.
+    """
+    stretch = F.expr(f"seq div {STRETCH_EVENTS}").alias("stretch")
+    seen = F.sort_array(F.collect_set(F.struct("seq", "event_type", "interval_scaled")))
+    return _scaled_deliveries(events).groupBy(*SEQUENCE_KEY, stretch).agg(seen.alias("seen")).select(
+        *SEQUENCE_KEY,
+        "stretch",
+        F.size("seen").alias("n_events"),
+        F.array_min("seen.seq").alias("first_seq"),
+        F.array_max("seen.seq").alias("last_seq"),
+        F.element_at("seen.event_type", -1).alias("last_event_type"),
+        array_sum(F.array_compact("seen.interval_scaled")).alias("scaled_duration"),
+    )
+
+
+def sequence_progress(stretches: DataFrame) -> DataFrame:
+    """Add up ``stretch_progress`` per sequence. ``n_missing`` counts the gaps between its first and last ``seq``."""
+    return stretches.groupBy(*SEQUENCE_KEY).agg(
+        F.sum("n_events").alias("n_events"),
+        F.max("last_seq").alias("last_seq"),
+        F.max_by("last_event_type", "last_seq").alias("last_event_type"),
+        (F.max("last_seq") - F.min("first_seq") - F.sum("n_events") + 1).alias("n_missing"),
+        F.sum("scaled_duration").alias("scaled_duration"),
+    )
+
+
 def session_labels(scores: DataFrame) -> DataFrame:
     """The ``label`` of each labelled session: the highest of its labels that are 0 or 1."""
     return scores.where(F.col("label").isin(0, 1)).groupBy("session_id").agg(F.max("label").alias("label"))

@@ -7,7 +7,7 @@ from tallyfold.functions.dates import year_month
 from tallyfold.functions.numbers import money
 from tallyfold.operators.purchases.labels import SPEND_THRESHOLD
 from tallyfold.operators.purchases.sales import customer_spend
-from tallyfold.operators.sessions import SEQUENCE_KEY, scale_events
+from tallyfold.operators.sessions import SEQUENCE_KEY, sequence_progress, stretch_progress
 from tallyfold.sources.exports import parse_export_lines, rejected_lines, valid_records
 from tallyfold.sources.tables import read_table, stream_table
 from tallyfold.streaming.runner import catch_up, keep_current
@@ -65,12 +65,6 @@ def stream_session_progress(
 
     An event that is delivered twice counts once, even if its copies arrive in different batches.
     """
-    events = scale_events(stream_table(spark, data_dir, "ui_events", files_per_batch))
-    progress = events.groupBy(*SEQUENCE_KEY).agg(
-        F.count("*").alias("n_events"),
-        F.max("seq").alias("last_seq"),
-        F.max_by("event_type", "seq").alias("last_event_type"),
-        (F.max("seq") - F.min("seq") - F.count("*") + 1).alias("n_missing"),
-        F.coalesce(F.sum("interval_scaled"), F.lit(0.0)).alias("scaled_duration"),
-    )
-    return keep_current(progress, SEQUENCE_KEY, output_folder(spark, output_dir, "session_progress"))
+    stretches = stretch_progress(stream_table(spark, data_dir, "ui_events", files_per_batch))
+    folder = output_folder(spark, output_dir, "session_progress")
+    return sequence_progress(keep_current(stretches, [*SEQUENCE_KEY, "stretch"], folder))
