@@ -59,6 +59,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys the way ``groupBy`` compares them: a null key matches a null key."""
+    if not keys:
+        raise ValueError("Give at least one group key; without one this would be a cross join.")
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -142,7 +142,9 @@ def class_balance(rows: DataFrame, class_counts: dict[str, int], unit: str) -> D
     ``class_counts`` maps each label column to its number of classes.
     """
     labels = rows.unpivot([unit], list(class_counts), "target", "label")
-    counted = labels.groupBy("target", "label").agg(F.count("*").alias("n_rows"), F.count_distinct(unit).alias("n_units"))
+    counted = labels.groupBy("target", "label").agg(
+        F.count("*").alias("n_rows"), F.count_distinct(unit).alias("n_units")
+    )
     grid = F.array(*[F.struct(F.lit(name), F.sequence(F.lit(0), F.lit(n - 1))) for name, n in class_counts.items()])
     every_label = (
         rows.sparkSession.range(1, numPartitions=1)

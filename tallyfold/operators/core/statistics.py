@@ -163,7 +163,9 @@ class Aggregation:
             "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
             "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
         }
-        general = [aggregates[statistic](F.col(column)).alias(name) for name, (column, statistic) in self.general.items()]
+        general = [
+            aggregates[statistic](F.col(column)).alias(name) for name, (column, statistic) in self.general.items()
+        ]
         return heavy.groupBy(*keys).agg(F.lit(True).alias(HEAVY), *general)
 
     def _outputs(self, schema: StructType) -> Iterator[Column | str]:

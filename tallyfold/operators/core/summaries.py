@@ -114,7 +114,7 @@ def _summaries(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, probab
 
 
 def _sort_within_groups(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sort each series within each group, NaN last. Groups of similar size are padded to a block and sorted together."""
+    """Sort each series within each group, NaN last. Groups of similar size are padded and sorted as one block."""
     padded = np.pad(values, ((0, 0), (0, 1)), constant_values=np.nan)
     widths = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
     for width in np.unique(widths[widths > 1]):

@@ -51,7 +51,8 @@ def label_smoothing_loss(smoothing: float = 0.1) -> Loss:
 
     def value(sums: Column) -> Column:
         true, others = F.sum(sums["true_nll"]), F.sum(sums["all_nll"] - sums["true_nll"])
-        return F.try_divide((1 - smoothing) * true + smoothing * F.try_divide(others, F.count("*") - 1), F.max(sums["n"]))
+        smoothed = (1 - smoothing) * true + smoothing * F.try_divide(others, F.count("*") - 1)
+        return F.try_divide(smoothed, F.max(sums["n"]))
 
     return Loss(_likelihood_terms(), value)
 
@@ -145,7 +146,9 @@ def jaccard_loss(
 
 def soft_iou_loss(mode: str = "multiclass", from_logits: bool = False) -> Loss:
     """One minus the soft intersection over union of all classes together. Evaluate it by image, then average."""
-    return Loss(_overlap_terms(mode, from_logits), lambda sums: 1 - F.try_divide(F.sum(sums["overlap"]), F.sum(_union(sums))))
+    return Loss(
+        _overlap_terms(mode, from_logits), lambda sums: 1 - F.try_divide(F.sum(sums["overlap"]), F.sum(_union(sums)))
+    )
 
 
 def focal_dice_loss() -> Loss:
@@ -186,10 +189,14 @@ def evaluate(
         losses = {name: named_loss(name) for name in losses}
 
     def summed(loss: Loss) -> Column:
-        return F.struct(*[F.sum(F.when(F.col("counts"), term).otherwise(0)).alias(name) for name, term in loss.terms.items()])
+        return F.struct(
+            *[F.sum(F.when(F.col("counts"), term).otherwise(0)).alias(name) for name, term in loss.terms.items()]
+        )
 
     per_class = _cells(rows, by, ignore_index).groupBy(*by, "class_id")
-    per_class = per_class.agg(F.count("*").alias("n_rows"), *[summed(loss).alias(name) for name, loss in losses.items()])
+    per_class = per_class.agg(
+        F.count("*").alias("n_rows"), *[summed(loss).alias(name) for name, loss in losses.items()]
+    )
     values = [loss.value(F.col(name)).alias(name) for name, loss in losses.items()]
     return per_class.groupBy(*by).agg(F.max("n_rows").alias("n"), *values)
 

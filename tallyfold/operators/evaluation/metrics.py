@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import binary_cross_entropy
 from tallyfold.functions.numbers import is_present, ratio
-from tallyfold.operators.core.groups import join_groups
 from tallyfold.operators.core.running import running, total
 from tallyfold.workspace import materialize
 
 
 def roc_auc(rows: DataFrame, by: Sequence[str] = (), label: str = "label", score: str = "probability") -> DataFrame:
-    """The exact ``auc`` over the ``n`` rows that have a label and a score. Ties count half; null without both labels."""
+    """The exact ``auc`` over the ``n`` rows with a label and a score. Ties count half; null without both labels."""
     return _ranked(_score_counts(rows, by, label, score), by).groupBy(*by).agg(_rows_used(), _auc())
 
 
@@ -91,7 +90,7 @@ def precision_recall_f1(correct: Column, true: Column, predicted: Column) -> lis
 
 
 def confusion_matrix(rows: DataFrame, n_classes: int, by: Sequence[str] = ()) -> DataFrame:
-    """The count ``n`` of each occurring pair of ``label`` and ``prediction``. Labels outside the classes are ignored."""
+    """The count ``n`` of each occurring pair of ``label`` and ``prediction``. Unknown labels are ignored."""
     labelled = rows.where(F.col("label").between(0, n_classes - 1))
     return labelled.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
 

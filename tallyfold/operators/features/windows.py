@@ -73,7 +73,9 @@ def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, pr
     # Amounts run as doubles of whole cents, which are as exact as decimals below 2**53 and much cheaper.
     wanted = _by_key(rule)
     units = {name: unit_of(lines.schema[AMOUNTS[name]].dataType) for names in wanted.values() for name in names}
-    lines = lines.withColumns({f"_{AMOUNTS[name]}": in_whole_units(AMOUNTS[name], unit) for name, unit in units.items()})
+    lines = lines.withColumns(
+        {f"_{AMOUNTS[name]}": in_whole_units(AMOUNTS[name], unit) for name, unit in units.items()}
+    )
     copies = _in_windows(lines, windows)
     rows = _in_windows(spread_scan(lines, "line_no"), windows) if len(windows) > 1 else copies
 

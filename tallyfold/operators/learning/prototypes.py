@@ -59,4 +59,6 @@ def angular_margin_logits(cosines: Column, true_index: Column, scale: float = 45
         turned = F.cos(F.acos(F.least(cosine, F.lit(1.0))) + margin)
         return F.when(cosine > -math.cos(margin), turned).otherwise(cosine - margin * math.sin(margin))
 
-    return F.transform(cosines, lambda value, index: scale * F.when(index == true_index, widened(value)).otherwise(value))
+    return F.transform(
+        cosines, lambda value, index: scale * F.when(index == true_index, widened(value)).otherwise(value)
+    )

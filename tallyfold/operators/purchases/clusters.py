@@ -10,14 +10,16 @@ from tallyfold.operators.purchases.sales import sales_by
 FIRST_SERVICE_CLUSTER = 8
 
 
-def assign_product_clusters(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add the ``cluster_id`` of each row's ``code``, or null if the map has none.
+def assign_product_clusters(rows: DataFrame, clusters: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the ``cluster_id`` of each row's ``code``. If the map has none it is null, or with ``strict`` an error.
 
     Where the map lists a product several times, its last row counts.
     """
     latest = clusters.groupBy(F.col("prod_id").alias("code")).agg(F.max_by("cluster_id", "row_no").alias("cluster_id"))
     service_number = F.array_position(F.lit(list(SERVICE_CODES)), F.col("code")).cast("int")
     cluster = F.when(service_number > 0, service_number - 1 + FIRST_SERVICE_CLUSTER).otherwise(F.col("cluster_id"))
+    if strict:
+        cluster = F.coalesce(cluster, F.raise_error(F.format_string("Product %s has no cluster.", "code")))
     return rows.join(latest, "code", "left").withColumn("cluster_id", cluster)
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyfold.functions.batches import to_matrix
 from tallyfold.functions.dates import month_start
 from tallyfold.functions.numbers import TOLERANCE, money, snap_to_zero
+from tallyfold.operators.core.groups import fan_out
 from tallyfold.operators.purchases.periods import is_before
 from tallyfold.operators.purchases.sales import customer_lines
 
 # Changepoints may lie in this leading share of a series, so that the last slope rests on several points.
 CHANGEPOINT_RANGE = 0.8
-FIT_SWEEPS = 200
+MAX_SWEEPS = 200
+BEND_TOLERANCE = 1e-5
 MIN_NOISE_VARIANCE = 1e-4
 
 
@@ -39,13 +41,17 @@ def resample_spend(log: DataFrame, month: str, days: int = 7, n: int = 10, half_
 
 
 def forecast_spend(series: DataFrame, horizon: int = 30) -> DataFrame:
-    """Fit a least-squares line to each customer's series: its ``slope`` per day, and as ``forecast`` the sum of its
-    values on the ``horizon`` days after the last point."""
+    """Fit a least-squares line to each customer's series.
+
+    ``slope`` is its change per day, and ``forecast`` the sum of its values on the ``horizon`` days after the series.
+    """
     day = F.unix_date("ds").cast("double")
     slope = F.coalesce(F.regr_slope("y", day), F.lit(0.0))
     days_to_middle_of_horizon = F.max(day) - F.avg(day) + (horizon + 1) / 2
     forecast = horizon * (F.avg("y") + snap_to_zero(slope) * days_to_middle_of_horizon)
-    return series.groupBy("customer_id").agg(snap_to_zero(slope).alias("slope"), snap_to_zero(forecast).alias("forecast"))
+    return series.groupBy("customer_id").agg(
+        snap_to_zero(slope).alias("slope"), snap_to_zero(forecast).alias("forecast")
+    )
 
 
 def forecast_with_changepoints(series: DataFrame, horizon: int = 30, flexibility: float = 0.5) -> DataFrame:
@@ -62,15 +68,15 @@ def forecast_with_changepoints(series: DataFrame, horizon: int = 30, flexibility
         return pa.StructArray.from_arrays(fitted, ["slope", "forecast", "n_changepoints"])
 
     points = F.sort_array(F.collect_list(F.struct(F.unix_date("ds").alias("day"), "y")))
-    gathered = series.groupBy("customer_id").agg(points.alias("points"))
+    gathered = fan_out(series, "customer_id").groupBy("customer_id").agg(points.alias("points"))
     return gathered.select("customer_id", fit("points.day", "points.y").alias("fit")).select("customer_id", "fit.*")
 
 
 def fit_bent_trends(days: np.ndarray, values: np.ndarray, horizon: int, flexibility: float) -> list[np.ndarray]:
     """The last slope, the forecast and the number of bends for each row of ``values``.
 
-    Time and values are scaled to at most 1. With the straight line projected out, the bends solve a lasso problem
-    whose penalty is the noise variance over ``flexibility``; coordinate descent updates both for all rows at once.
+    Time and values are scaled to at most 1. The bends are fitted to what a straight line cannot explain, and the line
+    then to what they leave.
     """
     span = max(float(days[-1] - days[0]), 1.0)
     time = (days - days[0]) / span
@@ -80,19 +86,31 @@ def fit_bent_trends(days: np.ndarray, values: np.ndarray, horizon: int, flexibil
     line, hinges = np.column_stack([np.ones_like(time), time]), np.maximum(time[:, None] - knots, 0)
     solve_line = np.linalg.pinv(line)
     curvature = hinges - line @ solve_line @ hinges
-
-    residual = scaled - scaled @ solve_line.T @ line.T
-    bends = np.zeros((len(values), len(knots)))
-    for _ in range(FIT_SWEEPS):
-        penalty = np.maximum((residual**2).mean(axis=1), MIN_NOISE_VARIANCE) / flexibility
-        for index, shape in enumerate(curvature.T):
-            pull = residual @ shape + bends[:, index] * (shape @ shape)
-            bend = np.sign(pull) * np.maximum(np.abs(pull) - penalty, 0) / (shape @ shape)
-            residual -= np.outer(bend - bends[:, index], shape)
-            bends[:, index] = bend
+    bends = _fit_bends(scaled - scaled @ solve_line.T @ line.T, curvature, flexibility)
 
     intercept, first_slope = solve_line @ (scaled - bends @ hinges.T).T
     middle_of_horizon = time[-1] + (horizon + 1) / 2 / span
     level = intercept + first_slope * middle_of_horizon + bends @ (middle_of_horizon - knots)
     last_slope = first_slope + bends.sum(axis=1)
     return [last_slope * scale / span, horizon * level * scale, (bends != 0).sum(axis=1, dtype=np.int32)]
+
+
+def _fit_bends(residual: np.ndarray, curvature: np.ndarray, flexibility: float) -> np.ndarray:
+    """Solve, for each row, a lasso problem whose penalty is the row's own noise variance over ``flexibility``.
+
+    Coordinate descent updates bends and variance in turn, for all rows at once. A row drops out when it has settled.
+    """
+    bends = np.zeros((len(residual), curvature.shape[1]))
+    unsettled = np.arange(len(residual))
+    for _ in range(MAX_SWEEPS):
+        current = bends[unsettled]
+        penalty = np.maximum((residual**2).mean(axis=1), MIN_NOISE_VARIANCE) / flexibility
+        for index, shape in enumerate(curvature.T):
+            pull = residual @ shape + current[:, index] * (shape @ shape)
+            bend = np.sign(pull) * np.maximum(np.abs(pull) - penalty, 0) / (shape @ shape)
+            residual = residual - np.outer(bend - current[:, index], shape)
+            current[:, index] = bend
+        moving = (np.abs(current - bends[unsettled]) > BEND_TOLERANCE).any(axis=1)
+        bends[unsettled] = current
+        unsettled, residual = unsettled[moving], residual[moving]
+    return bends

@@ -22,7 +22,7 @@ def known_customers(log: DataFrame, month: str, inclusive: bool = False) -> Data
 
 
 def spend_labels(log: DataFrame, month: str, threshold: float = SPEND_THRESHOLD) -> DataFrame:
-    """For each customer known before ``month``: their ``total`` in it, and ``label`` 1 if that exceeds the threshold."""
+    """For each customer known before ``month``: their ``total`` in it, and ``label`` 1 above the threshold."""
     lines = customer_lines(log).where(is_before(month, 1))
     totals = lines.groupBy("customer_id").agg(F.bool_or(is_before(month)).alias("known"), _total_in(month))
     return totals.where("known").select("customer_id", F.lit(month).alias("year_month"), *_labelled(threshold))

@@ -138,8 +138,11 @@ def session_labels(scores: DataFrame) -> DataFrame:
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """One array of ``features`` per session with a valid event: the pace and regularity of each channel and of the
-    pointer's path. Scripts are fast and even where people are slow and erratic. What a session lacks is -1."""
+    """One array of ``features`` per session with a valid event; what a session lacks is -1.
+
+    They describe the pace and regularity of each channel and of the pointer's path, since scripts tend to be fast and
+    even where people are slow and erratic.
+    """
     measures = []
     for channel in CHANNELS:
         in_channel = F.col("channel") == channel

@@ -59,7 +59,9 @@ def augment_photos(
     @F.arrow_udf("binary")
     def apply(pixels: pa.Array, heights: pa.Array, widths: pa.Array, changes: pa.Array) -> pa.Array:
         crops, step = centre_crops(pixels, heights, widths, crop), max(1, PIXELS_PER_STEP // crop**2)
-        parts = [apply_changes(crops[at : at + step], changes[at : at + step], hole) for at in range(0, len(crops), step)]
+        parts = [
+            apply_changes(crops[at : at + step], changes[at : at + step], hole) for at in range(0, len(crops), step)
+        ]
         return pa.array([image.tobytes() for image in np.ascontiguousarray(np.concatenate(parts)[..., ::-1])])
 
     drawn = photos.where(photo_problem(crop).isNull()).withColumn("changes", _draw(keys, settings, crop, hole, seed))
@@ -73,7 +75,9 @@ def _draw(keys: Sequence[str], settings: Augmentation, crop: int, hole: int, see
 
     def amounts(group: str, chance: float, **limits: float) -> list[Column]:
         applies = draw(group) < chance
-        return [F.when(applies, (2 * draw(name) - 1) * limit).otherwise(0.0).alias(name) for name, limit in limits.items()]
+        return [
+            F.when(applies, (2 * draw(name) - 1) * limit).otherwise(0.0).alias(name) for name, limit in limits.items()
+        ]
 
     def hole_edge(name: str) -> Column:
         edge = F.floor(draw(name) * (crop - hole + 1)).cast("int")

@@ -65,10 +65,8 @@ def combine_heads(scores: DataFrame, photos: DataFrame) -> DataFrame:
     The combinations are formed after the join with ``photos``, so they are never shuffled.
     """
     tasks = ("mask", "gender", "age")
-    checkpoints = [
-        F.collect_set(F.when(F.col("task") == task, F.struct("model", argmax(F.col("logits"))))).alias(f"{task}_outputs")
-        for task in tasks
-    ]
+    output = F.struct("model", argmax(F.col("logits")))
+    checkpoints = [F.collect_set(F.when(F.col("task") == task, output)).alias(f"{task}_outputs") for task in tasks]
     combined = photos.join(_complete(scores, tasks).groupBy("photo_id").agg(*checkpoints), "photo_id")
     for task in tasks:
         combined = combined.select("*", F.inline(f"{task}_outputs").alias(f"{task}_model", task))

@@ -56,14 +56,15 @@ def group_distances(
     ``tile_rows`` maps, and each two shards meet in a join key of their own.
     """
     n_shards = maps.groupBy(group).agg(F.ceil(F.count("*") / tile_rows).alias("n_shards"))
-    described = F.struct(
-        F.col(key).alias("key"), F.col(values).alias("map"), F.flatten(gram_matrix(F.col(values), channels)).alias("gram")
-    )
+    gram = F.flatten(gram_matrix(F.col(values), channels))
+    described = F.struct(F.col(key).alias("key"), F.col(values).alias("map"), gram.alias("gram"))
     sharded = maps.join(n_shards, group).withColumn("shard", F.pmod(F.xxhash64(key), "n_shards"))
     sharded = materialize(sharded.select(group, "shard", "n_shards", described.alias("item")))
 
     def side(name: str, own: str, other: str, partners: Column) -> DataFrame:
-        copies = sharded.select(group, F.col("shard").alias(own), F.explode(partners).alias(other), F.col("item").alias(name))
+        copies = sharded.select(
+            group, F.col("shard").alias(own), F.explode(partners).alias(other), F.col("item").alias(name)
+        )
         return fan_out(copies, group, "low", "high")
 
     left = side("x", "low", "high", F.sequence("shard", F.col("n_shards") - 1))

@@ -26,13 +26,17 @@ def outlined_images(documents: DataFrame) -> DataFrame:
     outlines = known.groupBy("file_id", "image_id").agg(F.collect_list(outline).alias("outlines"))
     n_pixels = F.col("height").cast("long") * F.col("width")
     good = F.filter(F.coalesce("outlines", F.array()), lambda listed: array_sum(listed["counts"]) == n_pixels)
-    return latest.join(outlines, ["file_id", "image_id"], "left").select("file_name", "height", "width", good.alias("outlines"))
+    return latest.join(outlines, ["file_id", "image_id"], "left").select(
+        "file_name", "height", "width", good.alias("outlines")
+    )
 
 
 def class_presence(outlines: Column, n_classes: int = N_CLASSES) -> Column:
     """A flag per class: set for the background, class 0, and for ``category_id + 1`` of every outline."""
     slots = F.sequence(F.lit(0), F.lit(n_classes - 1))
-    return F.transform(slots, lambda slot: ((slot == 0) | F.array_contains(outlines["category_id"], slot - 1)).cast("int"))
+    return F.transform(
+        slots, lambda slot: ((slot == 0) | F.array_contains(outlines["category_id"], slot - 1)).cast("int")
+    )
 
 
 def compose_masks(images: DataFrame) -> DataFrame:

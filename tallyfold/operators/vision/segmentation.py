@@ -69,7 +69,8 @@ def predict_masks(outputs: DataFrame, head_sets: Sequence[Sequence[int]], step:
     def predict(logits: pa.Array, presence: pa.Array, widths: pa.Array) -> pa.Array:
         masks = []
         for scores in gate_scores(logits, presence, widths):
-            summed = (membership @ scores[..., ::step, ::step].reshape(N_HEADS, -1)).reshape(len(membership), N_CLASSES, -1)
+            kept = scores[..., ::step, ::step].reshape(N_HEADS, -1)
+            summed = (membership @ kept).reshape(len(membership), N_CLASSES, -1)
             near_best = summed.max(axis=1, keepdims=True) - summed <= TOLERANCE
             masks.append(near_best.argmax(axis=1).astype(np.int8).ravel())
         return from_vectors(masks)
@@ -97,7 +98,9 @@ def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, s
     @F.arrow_udf("array<double>")
     def average(logits: pa.Array, presence: pa.Array, widths: pa.Array, counts: pa.Array) -> pa.Array:
         gated = zip(gate_scores(logits, presence, widths), counts.to_pylist())
-        return from_vectors([scores[:n, :, ::step, ::step].mean(axis=0).transpose(1, 2, 0).ravel() for scores, n in gated])
+        return from_vectors(
+            [scores[:n, :, ::step, ::step].mean(axis=0).transpose(1, 2, 0).ravel() for scores, n in gated]
+        )
 
     reduced = _reduce_outputs(outputs, average("logits", "presence", "width", F.coalesce(*exceptions, F.lit(default))))
     pixel, columns = F.col("pixel"), _thinned("width", step)
@@ -154,7 +157,9 @@ def class_sums(outputs: DataFrame, truth: DataFrame) -> DataFrame:
     reduced = _reduce_outputs(validated, add_up("logits", "presence", "width", "mask"), _presence_loss())
     cells = reduced.withColumn("head", F.explode(F.sequence(F.lit(0), F.lit(N_HEADS - 1))))
     cells = cells.withColumn("class_id", F.explode(F.sequence(F.lit(0), F.lit(N_CLASSES - 1))))
-    terms = [f"reduced[({term * N_HEADS} + head) * {N_CLASSES} + class_id] AS {name}" for term, name in enumerate(LOSS_TERMS)]
+    terms = [
+        f"reduced[({term * N_HEADS} + head) * {N_CLASSES} + class_id] AS {name}" for term, name in enumerate(LOSS_TERMS)
+    ]
     return cells.select(*OUTPUT_KEY, "head", "class_id", "presence_loss", F.struct(*map(F.expr, terms)).alias("sums"))
 
 

@@ -54,14 +54,17 @@ def ensemble_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where(F.col("n_sessions") > 0).select(per_model.alias("model", "start_weight", "weight"), "*")
 
 
-def abuse_session_classifier(spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def abuse_session_classifier(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Learn abuse from the pace and regularity of mouse and key events, and give every session its probability.
 
     A labelled session is scored by the forest that was fitted without it, any other by the mean of all forests.
     """
     features = session_features(read_table(spark, data_dir, "ui_events"))
     labels = session_labels(read_table(spark, data_dir, "session_scores"))
-    sessions = materialize(features.join(stratified_folds(labels, "session_id", k=folds, seed=seed), "session_id", "left"))
+    dealt = stratified_folds(labels, "session_id", k=folds, seed=seed)
+    sessions = materialize(features.join(dealt, "session_id", "left"))
     labelled, unlabelled = sessions.where(F.col("label").isNotNull()), sessions.where(F.col("label").isNull())
 
     forest = RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=3, seed=seed)

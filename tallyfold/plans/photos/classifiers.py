@@ -52,7 +52,9 @@ def photo_submission_job(
     images = photos.groupBy(file_name(F.col("path")).alias("ImageID")).agg(F.min("photo_id").alias("photo_id"))
     answers = combine_heads(read_table(spark, data_dir, "photo_scores").where(F.col("model") == model), images)
     folder = f"{output_folder(spark, output_dir, 'photo_submission')}/submission"
-    submission = write_submission(images, answers.select("ImageID", F.col("prediction").alias("ans")), "ImageID", folder)
+    submission = write_submission(
+        images, answers.select("ImageID", F.col("prediction").alias("ans")), "ImageID", folder
+    )
     return submission.withColumnRenamed("ImageID", "image_id")
 
 
@@ -121,11 +123,14 @@ def multilabel_overlap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _true_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_photos(read_table(spark, data_dir, "face_photos")).select("photo_id", F.col("class_id").alias("label"))
+    return labelled_photos(read_table(spark, data_dir, "face_photos")).select(
+        "photo_id", F.col("class_id").alias("label")
+    )
 
 
 def _class_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_scores(read_table(spark, data_dir, "photo_scores"), "class").join(_true_classes(spark, data_dir), "photo_id")
+    scores = usable_scores(read_table(spark, data_dir, "photo_scores"), "class")
+    return scores.join(_true_classes(spark, data_dir), "photo_id")
 
 
 def _multilabel_logits(spark: SparkSession, data_dir: str) -> DataFrame:

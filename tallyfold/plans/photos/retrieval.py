@@ -44,7 +44,9 @@ def approx_gallery_search(spark: SparkSession, data_dir: str, *, k: int = 5, rec
 def cosine_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every photo against the mean embedding of each class, and mark its best class."""
     centres = prototypes.class_prototypes(_labelled_embeddings(spark, data_dir), "class_id", "embedding", PHOTO_DIM)
-    scored = _embeddings(spark, data_dir).withColumn("scores", prototypes.cosine_class_scores(F.col("embedding"), centres))
+    scored = _embeddings(spark, data_dir).withColumn(
+        "scores", prototypes.cosine_class_scores(F.col("embedding"), centres)
+    )
     cells = scored.withColumn("best", argmax(F.col("scores"), TOLERANCE)).select(
         "photo_id", "best", F.posexplode("scores").alias("place", "score")
     )
@@ -61,15 +63,19 @@ def angular_margin_loss(spark: SparkSession, data_dir: str, *, scale: float = 45
         (F.array_position(centres.class_array(), F.col("class_id")) - 1).alias("label"),
         prototypes.cosine_class_scores(F.col("embedding"), centres).alias("cosines"),
     )
-    margined = scored.withColumn("logits", prototypes.angular_margin_logits(F.col("cosines"), F.col("label"), scale, margin))
+    margined = scored.withColumn(
+        "logits", prototypes.angular_margin_logits(F.col("cosines"), F.col("label"), scale, margin)
+    )
     chosen = {"cross_entropy": cross_entropy(), "focal": focal_loss(gamma=1.33)}
     return evaluate(margined, chosen, by=["true_class"]).select(
         F.col("true_class").alias("class_id"), "n", *[snap_to_zero(F.col(name)).alias(name) for name in chosen]
     )
 
 
-def frozen_embedding_classifier(spark: SparkSession, data_dir: str, *, folds: int = 5, ridge: float = 0.01) -> DataFrame:
-    """Fit a last linear layer to the frozen embeddings, and predict each photo with a layer that never saw its subject."""
+def frozen_embedding_classifier(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, ridge: float = 0.01
+) -> DataFrame:
+    """Fit a last linear layer to the frozen embeddings, and predict each photo without having seen its subject."""
     photos = _labelled_embeddings(spark, data_dir).withColumnsRenamed({"class_id": "label", "embedding": "features"})
     train = materialize(with_folds(materialize(photos), "subject", strata=(), k=folds))
     layer = LogisticRegression(family="multinomial", regParam=ridge, maxIter=30, tol=1e-4)

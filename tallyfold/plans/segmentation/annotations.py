@@ -28,9 +28,9 @@ def annotation_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def segmentation_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each image's training targets from its latest annotations: the class mask and which classes it holds."""
-    return true_masks(read_table(spark, data_dir, "annotation_files")).select(
-        "file_name", "height", "width", _joined("mask", " ").alias("mask"), _joined("true_presence", "").alias("presence")
-    )
+    masks = true_masks(read_table(spark, data_dir, "annotation_files"))
+    targets = [_joined("mask", " ").alias("mask"), _joined("true_presence", "").alias("presence")]
+    return masks.select("file_name", "height", "width", *targets)
 
 
 def resized_training_masks(spark: SparkSession, data_dir: str, *, height: int = 8, width: int = 8) -> DataFrame:

@@ -24,7 +24,11 @@ def mask_submission_single(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def mask_submission_ensemble(
-    spark: SparkSession, data_dir: str, *, heads_per_fold: Mapping[int, int] | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    heads_per_fold: Mapping[int, int] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the submission of all networks together, with one half-size mask per image.
 
@@ -40,7 +44,9 @@ def head_averaged_logit_export(
 ) -> DataFrame:
     """Store each network's test scores per pixel, averaged over its first ``heads`` heads, for later ensembling."""
     scores = segmentation.pixel_scores(_test_outputs(spark, data_dir), heads)
-    scores = scores.select("fold", "file_name", "y", "x", *[snap_to_zero(F.col(name)).alias(name) for name in CLASS_COLUMNS])
+    scores = scores.select(
+        "fold", "file_name", "y", "x", *[snap_to_zero(F.col(name)).alias(name) for name in CLASS_COLUMNS]
+    )
     return write_logits(scores, f"{output_folder(spark, output_dir, 'pixel_scores')}/scores")
 
 

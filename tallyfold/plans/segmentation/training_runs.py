@@ -13,7 +13,7 @@ def early_stopping_trace(spark: SparkSession, data_dir: str, *, patience: int =
 
 
 def early_stopping_summary(spark: SparkSession, data_dir: str, *, patience: int = 7, delta: float = 0.005) -> DataFrame:
-    """Show what demanding a gain of ``delta`` would do to each run: where it stops, and the epochs and score given up."""
+    """Show what demanding a gain of ``delta`` does to each run: where it stops, and the epochs and score given up."""
     trace = early_stop_epochs(read_table(spark, data_dir, "metric_history"), patience, delta)
     stopped = F.col("stopped")
     return trace.groupBy(*SERIES).agg(

@@ -23,13 +23,18 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the baskets with more than 0, 50, ..., 500 lines, which guides the context window of the embeddings."""
-    tail = count_above(baskets.basket_sizes(read_table(spark, data_dir, "purchase_log")), "basket_size", range(0, 501, 50))
-    return tail.select("cutoff", F.col("n_above").alias("n_baskets"), F.col("largest").cast("int").alias("largest_size"))
+    tail = count_above(
+        baskets.basket_sizes(read_table(spark, data_dir, "purchase_log")), "basket_size", range(0, 501, 50)
+    )
+    return tail.select(
+        "cutoff", F.col("n_above").alias("n_baskets"), F.col("largest").cast("int").alias("largest_size")
+    )
 
 
 def co_purchase_top(spark: SparkSession, data_dir: str, *, k: int = 30) -> DataFrame:
     """Rank, for every product, the products with the most lines in the orders that hold it."""
-    return baskets.top_co_purchases(read_table(spark, data_dir, "purchase_log"), k).select("anchor", "rank", "item", "n_lines")
+    top = baskets.top_co_purchases(read_table(spark, data_dir, "purchase_log"), k)
+    return top.select("anchor", "rank", "item", "n_lines")
 
 
 def best_seller_co_purchases(spark: SparkSession, data_dir: str, *, n_anchors: int = 3) -> DataFrame:
@@ -63,8 +68,10 @@ def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20)
 
 
 def product_cluster_map(spark: SparkSession, data_dir: str, *, k: int = 7, output_dir: str | None = None) -> DataFrame:
-    """Cluster products by the direction of their basket vectors, place them on two principal components, and write the
-    cluster map as CSV, in the form that ``cluster_monthly_sales`` reads."""
+    """Cluster products by the direction of their basket vectors, and place them on two principal components.
+
+    The cluster map is written as CSV, in the form that ``cluster_monthly_sales`` reads.
+    """
     log = read_table(spark, data_dir, "purchase_log")
     directions = materialize(embeddings.item2vec(log).withColumn("vector", unit_length(F.col("vector"))))
     placed = embeddings.project_items(embeddings.cluster_items(directions, k))

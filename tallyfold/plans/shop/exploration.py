@@ -58,11 +58,14 @@ def purchase_lookup_pages(
     """Show, in file order, the first page of manually entered lines and the second page of the busiest customer."""
     log = read_table(spark, data_dir, "purchase_log")
     columns = ["line_no", "order_id", "product_id", "order_date", "customer_id", "total"]
+    line_counts = sales.customer_spend(log).select("customer_id", "n_lines")
     # As a literal, the customer's id is pushed down to the scan.
-    busiest = ranking.top_k(sales.customer_spend(log).select("customer_id", "n_lines"), "n_lines", 1, "customer_id").first()
+    busiest = ranking.top_k(line_counts, "n_lines", 1, "customer_id").first()
 
     def page(lookup: str, where: dict[str, object], number: int) -> DataFrame:
-        lines = ranking.sorted_page(ranking.lookup_rows(log, where, columns), ["line_no"], number * page_size, page_size)
+        lines = ranking.sorted_page(
+            ranking.lookup_rows(log, where, columns), ["line_no"], number * page_size, page_size
+        )
         return lines.select(F.lit(lookup).alias("lookup"), "row_no", *columns)
 
     customer_id = busiest["customer_id"] if busiest else None
@@ -72,9 +75,8 @@ def purchase_lookup_pages(
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size cancelled and ordinary orders month by month."""
     summary = sales.cancellation_summary(read_table(spark, data_dir, "purchase_log"))
-    return summary.select(
-        year_month("month"), "cancelled", "n_lines", "n_orders", "n_customers", "quantity", money("total").alias("total")
-    )
+    counts = ["n_lines", "n_orders", "n_customers", "quantity"]
+    return summary.select(year_month("month"), "cancelled", *counts, money("total").alias("total"))
 
 
 def service_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:

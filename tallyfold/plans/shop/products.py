@@ -31,7 +31,9 @@ def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rank the best-selling base products by revenue and by quantity, with their latest names."""
     log = read_table(spark, data_dir, "purchase_log")
-    measures = sales.product_sales(log).unpivot(["product", "quantity", "total"], ["total", "quantity"], "measure", "value")
+    measures = sales.product_sales(log).unpivot(
+        ["product", "quantity", "total"], ["total", "quantity"], "measure", "value"
+    )
     best = top_k(measures, "value", k, "product", by=["measure"]).join(sales.product_names(log), "product")
     return best.select("measure", "rank", "product", "description", "quantity", money("total").alias("total"))
 
@@ -40,7 +42,9 @@ def product_revenue_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the base products whose revenue exceeds 0, 1, 10, ... a million, to see how concentrated sales are."""
     cutoffs = [0, *[10**power for power in range(7)]]
     tail = count_above(sales.product_sales(read_table(spark, data_dir, "purchase_log")), "total", cutoffs)
-    return tail.select("cutoff", F.col("n_above").alias("n_products"), F.col("largest").cast("double").alias("top_revenue"))
+    return tail.select(
+        "cutoff", F.col("n_above").alias("n_products"), F.col("largest").cast("double").alias("top_revenue")
+    )
 
 
 def cluster_monthly_sales(
@@ -65,7 +69,11 @@ def negative_cluster_members(spark: SparkSession, data_dir: str, *, clusters_csv
     log = read_table(spark, data_dir, "purchase_log")
     by_code = materialize(clusters.code_sales(log, _cluster_map(spark, data_dir, clusters_csv)))
     return clusters.negative_clusters(by_code).select(
-        "code", "cluster_id", money("cluster_total").alias("cluster_total"), "n_lines", money("total").alias("code_total")
+        "code",
+        "cluster_id",
+        money("cluster_total").alias("cluster_total"),
+        "n_lines",
+        money("total").alias("code_total"),
     )
 
 

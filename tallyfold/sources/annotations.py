@@ -15,7 +15,9 @@ from tallyfold.workspace import materialize
 DOCUMENT_SCHEMA = """struct<
     images: array<struct<id: bigint, file_name: string, height: int, width: int>>,
     categories: array<struct<id: int, name: string>>,
-    annotations: array<struct<id: bigint, image_id: bigint, category_id: int, segmentation: struct<counts: array<bigint>>>>
+    annotations: array<struct<
+        id: bigint, image_id: bigint, category_id: int, segmentation: struct<counts: array<bigint>>
+    >>
 >"""
 UNKNOWN_CATEGORY = "None"
 
@@ -54,7 +56,9 @@ def image_table(documents: DataFrame) -> DataFrame:
 def category_table(documents: DataFrame) -> DataFrame:
     """``file_id, category_id, category_name`` and the ``pixel_value``: the category's place in its list, from 1."""
     listed = documents.select("file_id", F.posexplode("categories").alias("place", "category"))
-    return listed.selectExpr("file_id", "category.id AS category_id", "category.name AS category_name", "place + 1 AS pixel_value")
+    return listed.selectExpr(
+        "file_id", "category.id AS category_id", "category.name AS category_name", "place + 1 AS pixel_value"
+    )
 
 
 def annotate_categories(documents: DataFrame) -> DataFrame:

@@ -102,25 +102,38 @@ def purchase_exports(rng: random.Random) -> list[tuple]:
 
 def spend_scores(rng: random.Random) -> list[tuple]:
     rows = [(customer, "template", "2011-12", "none", 0, 0.0) for customer in [1, 2, 3, 23, 25, 99]]
-    for kind, month in [("oof", "2011-09"), ("test", "2011-10"), ("test", "2011-11"), ("test", "2009-01"), ("Test", "2011-10")]:
+    files = [("oof", "2011-09"), ("test", "2011-10"), ("test", "2011-11"), ("test", "2009-01"), ("Test", "2011-10")]
+    for kind, month in files:
         for customer in [*range(1, 14), 20, 24, 25, 99]:
             for model, fold in rng.sample([(model, fold) for model in "ab" for fold in range(3)], 4):
-                rows.append((customer, kind, month, model, fold, rng.choice([None, NAN, 0.0, 0.5, 0.5, 1.0, rng.random()])))
+                rows.append(
+                    (customer, kind, month, model, fold, rng.choice([None, NAN, 0.0, 0.5, 0.5, 1.0, rng.random()]))
+                )
     return rows + rows[::7] + [rows[10]] * 100
 
 
 def product_clusters(rng: random.Random) -> list[tuple]:
     listed = [(str(20000 + n), rng.randrange(1, 8)) for n in range(20)]
-    listed += [("10001", 1), ("10001", 2), ("10003", 3), ("10003", None), ("POST", 4), ("post", 5), ("ADJUS", 6), ("M ", 13)]
+    listed += [
+        ("10001", 1), ("10001", 2), ("10003", 3), ("10003", None), ("POST", 4), ("post", 5), ("ADJUS", 6), ("M ", 13)
+    ]
     return [(2 * place, *entry) for place, entry in enumerate(listed)][::-1]
 
 
 def face_photos(rng: random.Random) -> list[tuple]:
-    folders = ["01_female_x_29", "1_male_x_30", "02_Female_x_59", "03_fe_x_060", "_m__200", "é_male_x_0", "01_male_y_45"]
-    paths = [f"train/images/{folder}/{name}" for folder in folders for name in ["mask1.jpg", "incorrect_mask", "normal_mask"]]
-    paths += [f"train/{folder}/mask.jpg" for folder in ["4_m_x_201", "4_m_x_-1", "4_m_x_٣", "4_m_x_3 ", "4_m_3", "4_m_x_3_y"]]
+    folders = [
+        "01_female_x_29", "1_male_x_30", "02_Female_x_59", "03_fe_x_060", "_m__200", "é_male_x_0", "01_male_y_45"
+    ]
+    paths = [
+        f"train/images/{folder}/{name}" for folder in folders for name in ["mask1.jpg", "incorrect_mask", "normal_mask"]
+    ]
+    paths += [
+        f"train/{folder}/mask.jpg" for folder in ["4_m_x_201", "4_m_x_-1", "4_m_x_٣", "4_m_x_3 ", "4_m_3", "4_m_x_3_y"]
+    ]
     paths += ["train/4_m_x_99999999999/mask.jpg", "train/4_m_x_3/MASK.jpg", "4_m_x_3/mask", "mask.jpg", "", "4_m_x_3/"]
-    paths += ["eval/images/a.jpg", "eval/other/a.jpg", 'eval/b, "c" .jpg', "EVAL/d.jpg", "eval/5_m_x_3/mask.jpg", "eval/"]
+    paths += [
+        "eval/images/a.jpg", "eval/other/a.jpg", 'eval/b, "c" .jpg', "EVAL/d.jpg", "eval/5_m_x_3/mask.jpg", "eval/"
+    ]
     paths += [f"eval/images/{n}.jpg" for n in range(8)] + paths[:4] * 2
     rows = []
     for photo_id, path in enumerate(paths):
@@ -137,13 +150,17 @@ def _numbers(rng: random.Random, length: int, broken: float = 0.15, huge: float
     scale = 3000 if rng.random() < huge else 1
     values = [scale * rng.randrange(-6, 7) / 4 for _ in range(length)]
     if rng.random() < broken:
-        return rng.choice([None, [], values[1:], [*values, 0.0], *[[odd, *values[1:]] for odd in (NAN, INF, -INF, None)]])
+        return rng.choice(
+            [None, [], values[1:], [*values, 0.0], *[[odd, *values[1:]] for odd in (NAN, INF, -INF, None)]]
+        )
     return values
 
 
 def photo_scores(rng: random.Random) -> list[tuple]:
     tasks = {"mask": 3, "gender": 2, "age": 10, "class": 18, "age_if_0": 3, "age_if_1": 3, "multilabel": 7, "other": 3}
-    rows = [(photo, task, model, _numbers(rng, n)) for photo in range(60) for task, n in tasks.items() for model in (0, 5)]
+    rows = [
+        (photo, task, model, _numbers(rng, n)) for photo in range(60) for task, n in tasks.items() for model in (0, 5)
+    ]
     return rng.sample(rows, 900) + rows[::9]
 
 
@@ -151,7 +168,9 @@ def photo_features(rng: random.Random) -> list[tuple]:
     same = _numbers(rng, 32, 0)
     special = {1: [0.0] * 32, 40: [0.0] * 32, 41: [2 * value for value in same], **dict.fromkeys(range(5, 13), same)}
     return [
-        (photo, special.get(photo, _numbers(rng, 32, huge=0)), _numbers(rng, rng.choice([8, 24, 24]))) for photo in range(1, 58)
+        (
+            photo, special.get(photo, _numbers(rng, 32, huge=0)), _numbers(rng, rng.choice([8, 24, 24]))
+        ) for photo in range(1, 58)
     ]
 
 
@@ -165,21 +184,28 @@ IMAGE_SIZES = {"a.jpg": (3, 5), "b.jpg": (4, 4), "é,😀.jpg": (1, 1), "d.jpg":
 
 def annotation_files(rng: random.Random) -> list[tuple]:
     def document(names: list[str], **overrides) -> str:
-        images = [dict(zip(["id", "file_name", "height", "width"], [at, name, *IMAGE_SIZES[name]])) for at, name in enumerate(names)]
+        images = [
+            dict(zip(["id", "file_name", "height", "width"], [at, name, *IMAGE_SIZES[name]]))
+            for at, name in enumerate(names)
+        ]
         annotations = []
         for number in range(14):
             image = rng.choice(images)
             counts = _runs(rng, image["height"] * image["width"] - (number == 3))
             segmentation = {4: None, 5: {"counts": []}}.get(number, {"size": [9, 9], "counts": counts})
             image_id = 77 if number == 6 else image["id"]
-            annotations.append({"id": number, "image_id": image_id, "category_id": rng.randrange(12), "segmentation": segmentation})
+            annotations.append(
+                {"id": number, "image_id": image_id, "category_id": rng.randrange(12), "segmentation": segmentation}
+            )
         categories = [{"id": number, "name": f"Kategorie ä{number}"} for number in rng.sample(range(11), 9)]
         content = {"info": {"images": 1}, "images": images, "categories": categories, "annotations": annotations}
         return json.dumps(content | overrides, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
 
     names = list(IMAGE_SIZES)
     docs = [document(names[:5]), document(names[1:4]), document(names[4:], annotations=None), document(names[:1])]
-    docs += [document(names)[:-1], document(names)[:200], document(names) + "}", f"[{document(names)}]", None, "", "null"]
+    docs += [
+        document(names)[:-1], document(names)[:200], document(names) + "}", f"[{document(names)}]", None, "", "null"
+    ]
     return [(10 * place, f"upload{place % 3}.json", doc) for place, doc in enumerate(docs)]
 
 
@@ -189,9 +215,15 @@ def segmenter_outputs(rng: random.Random) -> list[tuple]:
         return (name, subset, fold, *size, presence, _numbers(rng, 60 * size[0] * size[1], broken, huge=0.2))
 
     rows = [output(name, "val", fold, size) for name, size in IMAGE_SIZES.items() for fold in rng.sample(range(3), 2)]
-    rows += [output("a.jpg", "val", 4, (5, 3)), output("unknown.jpg", "val", 4, (2, 2)), output("b.jpg", "val", 4, (4, 4), 1)]
+    rows += [
+        output("a.jpg", "val", 4, (5, 3)), output("unknown.jpg", "val", 4, (2, 2)), output("b.jpg", "val", 4, (4, 4), 1)
+    ]
     rows += [output(f"t{n}.jpg", "test", fold, (n, 6 - n), 0.2) for n in range(1, 6) for fold in range(5)]
-    rows += [output("mixed.jpg", "test", 0, (3, 4)), output("mixed.jpg", "test", 1, (4, 4)), output("t1.jpg", "test", 7, (-1, -5))]
+    rows += [
+        output("mixed.jpg", "test", 0, (3, 4)),
+        output("mixed.jpg", "test", 1, (4, 4)),
+        output("t1.jpg", "test", 7, (-1, -5)),
+    ]
     rows += [("zero.jpg", "test", 0, 0, 3, [0.5] * 12, []), ("over.jpg", "test", 0, 1, 1, [1.5] * 12, [0.0] * 60)]
     return rows + rows[::4]
 
@@ -200,8 +232,13 @@ def metric_history(rng: random.Random) -> list[tuple]:
     def value(top: int) -> float | None:
         return rng.choice([None, NAN]) if rng.random() < 0.1 else rng.randrange(top) / 400
 
-    entries = [("long", 0, rng.randrange(120)) for _ in range(200)] + [(run, head, epoch) for run in "ab" for head in (0, 6) for epoch in range(5)]
-    return [(7 * place, run, head, epoch, value(10 + epoch // 4), value(30)) for place, (run, head, epoch) in enumerate(entries)]
+    entries = [("long", 0, rng.randrange(120)) for _ in range(200)] + [
+        (run, head, epoch) for run in "ab" for head in (0, 6) for epoch in range(5)
+    ]
+    return [
+        (7 * place, run, head, epoch, value(10 + epoch // 4), value(30))
+        for place, (run, head, epoch) in enumerate(entries)
+    ]
 
 
 def ui_events(rng: random.Random) -> list[tuple]:
@@ -209,7 +246,14 @@ def ui_events(rng: random.Random) -> list[tuple]:
         return rng.choice([None, NAN, INF, -INF, -40.0, 1e12, *[float(rng.randrange(900)) for _ in range(8)]])
 
     rows = [
-        (session, channel, seq, rng.choice([0, 0, 1, 1, 2, 3, -1, None]), *[measure() for _ in range(5)], rng.choice([0, 65, 2256, 2257, None]))
+        (
+            session,
+            channel,
+            seq,
+            rng.choice([0, 0, 1, 1, 2, 3, -1, None]),
+            *[measure() for _ in range(5)],
+            rng.choice([0, 65, 2256, 2257, None]),
+        )
         for session in range(12)
         for channel in rng.sample(["mouse", "key_id", "key_pw", "touch"], 3)
         for seq in rng.sample(range(-3, 90), 60 if session == 0 else 5)
@@ -219,7 +263,12 @@ def ui_events(rng: random.Random) -> list[tuple]:
 
 def session_scores(rng: random.Random) -> list[tuple]:
     rows = [
-        (session, model, rng.choice([None, 2, session % 2 if session % 5 else None]), _numbers(rng, 2, broken=0.04, huge=0.02))
+        (
+            session,
+            model,
+            rng.choice([None, 2, session % 2 if session % 5 else None]),
+            _numbers(rng, 2, broken=0.04, huge=0.02),
+        )
         for session in range(3, 60)
         for model in range(7)
     ]

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from pathlib import Path
 
 import duckdb
@@ -50,7 +51,8 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """A job's result equals that of its SQL."""
+    """A job's result equals that of its SQL, and comes from a sound plan."""
+    assert_scalable_plan(result)
     assert_same_tables(result.toArrow(), run_sql(statement, data_dir))
 
 
@@ -88,3 +90,8 @@ def physical_plan(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join compares all pairs of rows, and no Python runs row by row."""
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))

@@ -20,7 +20,11 @@ def test_every_job_is_a_documented_command():
 
 
 def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tiny_dir, tmp_path):
-    log = query("SELECT * EXCLUDE (line_no) REPLACE (customer_id::TEXT AS customer_id), 'X' AS country FROM purchase_log ORDER BY line_no", tiny_dir)
+    log = query(
+        "SELECT * EXCLUDE (line_no) REPLACE (customer_id::TEXT AS customer_id), 'X' AS country "
+        "FROM purchase_log ORDER BY line_no",
+        tiny_dir,
+    )
     log.to_csv(tmp_path / "train.csv", index=False)
     known = log.customer_id.dropna().iloc[0]
     (tmp_path / "template.csv").write_text(f"customer_id,probability\n{known},0\n-1,0\n")
@@ -33,7 +37,10 @@ def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tin
     (tmp_path / "config.json").write_text(json.dumps(config))
     for _ in range(2):
         cli.main(["propensity", "--config", str(tmp_path / "config.json"), "--output-dir", str(tmp_path / "out")])
-    first, second = (read_csv_folder(run / "submission").set_index("customer_id").sort_index() for run in (tmp_path / "out").iterdir())
+    first, second = (
+        read_csv_folder(run / "submission").set_index("customer_id").sort_index()
+        for run in (tmp_path / "out").iterdir()
+    )
     assert first.probability.notna().to_dict() == {-1: False, int(known): True}
     pd.testing.assert_frame_equal(first, second)
 
@@ -41,7 +48,15 @@ def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tin
 def test_evaluate_matches_files_by_customer(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("customer_id,label\n1,0\n2,0\n3,1\n4,1\n")
     (tmp_path / "submission.csv").write_text("customer_id,probability\n4,0.9\n3,0.5\n2,0.5\n1,0.1\n1,0.1\n5,0.3\n")
-    cli.main(["evaluate", str(tmp_path / "labels.csv"), str(tmp_path / "submission.csv"), "--result-dir", str(tmp_path / "out")])
+    cli.main(
+        [
+            "evaluate",
+            str(tmp_path / "labels.csv"),
+            str(tmp_path / "submission.csv"),
+            "--result-dir",
+            str(tmp_path / "out"),
+        ]
+    )
     report = pd.read_parquet(tmp_path / "out").iloc[0]
     assert (report.n, report.n_skipped, report.auc) == (4, 1, 0.875)
 

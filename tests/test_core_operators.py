@@ -33,12 +33,20 @@ def skewed() -> pd.DataFrame:
     rng = np.random.default_rng(0)
     keys = rng.choice(["hot"] * 30 + [None] * 5 + [f"key{number}" for number in range(25)], 400)
     values = np.where(rng.random(400) < 0.15, np.nan, rng.integers(-20, 50, 400))
-    return pd.DataFrame({"key": keys, "at": rng.permutation(400) ** 3, "value": np.where(keys == "key0", np.nan, values)})
+    return pd.DataFrame(
+        {"key": keys, "at": rng.permutation(400) ** 3, "value": np.where(keys == "key0", np.nan, values)}
+    )
 
 
 def test_running_values_equal_pandas(spark, skewed, either_way):
     value = F.col("value")
-    outputs = {"sum": total(value), "place": position(), "max": highest(value), "min": lowest(value, False), "last": previous(value)}
+    outputs = {
+        "sum": total(value),
+        "place": position(),
+        "max": highest(value),
+        "min": lowest(value, False),
+        "last": previous(value),
+    }
     actual = running(spark.createDataFrame(pa.table(skewed)), ["key"], ["at"], **outputs).toPandas()
     for _, group in actual.sort_values("at").groupby("key", dropna=False):
         np.testing.assert_array_equal(group["sum"], group.value.cumsum().ffill())
@@ -96,7 +104,9 @@ def test_callers_statistics_share_one_counter(spark, skewed, either_way):
     top_decile = custom_statistic("p90", QuantileStatistic((0.9,), lambda quantile: quantile))
     rule = {"at": [value_range, "count"], "value": [interquartile_range, top_decile, mean_deviation, F.var_samp]}
     result = aggregate_features(spark.createDataFrame(pa.table(skewed)), ["key"], rule)
-    assert result.columns[1:] == ["at_custom_0", "at_count", "value_custom_1", "value_p90", "value_custom_2", "value_custom_3"]
+    assert result.columns[1:] == [
+        "at_custom_0", "at_count", "value_custom_1", "value_p90", "value_custom_2", "value_custom_3"
+    ]
     hot = skewed[skewed.key == "hot"]
     expected = [np.ptp(hot["at"]), len(hot), describe(hot.value, "iqr"), hot.value.quantile(0.9)]
     expected += [mean_deviation.func(hot.value), hot.value.var()]
@@ -105,7 +115,9 @@ def test_callers_statistics_share_one_counter(spark, skewed, either_way):
 
 @pytest.mark.parametrize("rule", [{"name": ["nunique", "first", "last"]}, {"name": [F.count_distinct, F.max, F.min]}])
 def test_a_rule_needs_no_numeric_column(spark, either_way, rule):
-    rows = spark.createDataFrame([(1, at, name) for at, name in enumerate([None, *"cbbbbba", None])], "key int, at int, name string")
+    rows = spark.createDataFrame(
+        [(1, at, name) for at, name in enumerate([None, *"cbbbbba", None])], "key int, at int, name string"
+    )
     assert rows_of(aggregate_features(rows, ["key"], rule, order_by="at")) == [(1, 3, "c", "a")]
 
 
@@ -136,7 +148,9 @@ def test_summaries_do_not_depend_on_batch_boundaries(groups, batch_rows):
 
 
 def test_top_k_breaks_ties_by_key(spark):
-    rows = spark.createDataFrame([("x", "b", 5), ("x", "a", 5), ("x", "c", 9), ("y", "d", 1)], "part string, key string, n int")
+    rows = spark.createDataFrame(
+        [("x", "b", 5), ("x", "a", 5), ("x", "c", 9), ("y", "d", 1)], "part string, key string, n int"
+    )
     assert rows_of(ranking.top_k(rows, "n", 2, "key"), "rank", "key") == [(1, "c"), (2, "a")]
     assert rows_of(ranking.top_k(rows, "n", 2, "key", by=["part"]), "key", "rank") == [("a", 2), ("c", 1), ("d", 1)]
 

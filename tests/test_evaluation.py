@@ -29,7 +29,9 @@ def test_auc_is_exact_for_scores_in_a_narrow_band(spark, either_way):
 
 def test_iou_per_image_differs_from_pooled_iou(spark):
     pixels = zip("aaaabbbb", [0, 0, 1, 1, 0, 0, 0, 255], [0, 1, 1, 1, 0, 0, 0, 2])
-    confusion = metrics.confusion_matrix(spark.createDataFrame(pixels, "image string, label int, prediction int"), 3, ["image"])
+    confusion = metrics.confusion_matrix(
+        spark.createDataFrame(pixels, "image string, label int, prediction int"), 3, ["image"]
+    )
     assert tuple(metrics.mean_iou(confusion, "image").first()) == pytest.approx((2, 19 / 24))
     assert metrics.pooled_segmentation_scores(confusion).first().mean_iou == pytest.approx(11 / 15)
 
@@ -68,7 +70,9 @@ def test_multiclass_losses_equal_numpy(spark):
 def test_binary_overlap_losses_take_plain_probabilities(spark):
     rows = spark.createDataFrame([(0.8, 1), (0.4, 0), (0.9, 255)], "logits double, label int")
     chosen = {"dice": losses.dice_loss("binary", from_logits=False), "iou": losses.soft_iou_loss("binary")}
-    assert tuple(losses.evaluate(rows, chosen, ignore_index=255).first()) == pytest.approx((3, 1 - 1.6 / 2.2, 1 - 0.8 / 1.4))
+    assert tuple(
+        losses.evaluate(rows, chosen, ignore_index=255).first()
+    ) == pytest.approx((3, 1 - 1.6 / 2.2, 1 - 0.8 / 1.4))
 
 
 def test_unknown_loss_options_are_rejected(spark):
@@ -81,7 +85,9 @@ def test_unknown_loss_options_are_rejected(spark):
 
 
 def test_an_ensemble_of_one_selects_that_member(spark):
-    scores = spark.createDataFrame([(1, 0, [1.0, 2.0]), (1, 4, [3.0, 5.0]), (2, 0, [0.0, 1.0])], "id int, model int, logits array<double>")
+    scores = spark.createDataFrame(
+        [(1, 0, [1.0, 2.0]), (1, 4, [3.0, 5.0]), (2, 0, [0.0, 1.0])], "id int, model int, logits array<double>"
+    )
     combined = ensembles.weighted_logit_ensemble(scores, "id", {"last": {4: 1.0}, "both": {0: 2.0, 4: -1.0}}, 2)
     assert rows_of(combined) == [(1, "both", [-1.0, -1.0]), (1, "last", [3.0, 5.0])]
 
@@ -97,12 +103,15 @@ def test_a_tie_saves_and_a_stop_is_final(spark):
 def test_early_stopping_with_a_minimum_gain_equals_a_replay(spark, request, either_way, tables):
     folder = request.getfixturevalue(tables)
     expected = []
-    for key, run in query("-- uses: scored_epochs\nFROM scored_epochs ORDER BY epoch", folder).groupby(["run_id", "head"]):
+    epochs = query("-- uses: scored_epochs\nFROM scored_epochs ORDER BY epoch", folder)
+    for key, run in epochs.groupby(["run_id", "head"]):
         scores, saves = run.score.tolist(), [0]
         for at, score in enumerate(scores):
             if score >= scores[saves[-1]] + 0.005:
                 saves.append(at)
         stalled = next((save for save, later in zip(saves, [*saves[1:], len(scores)]) if later - save > 7), None)
         stop = (None, 0) if stalled is None else (run.epoch.iloc[stalled + 7], len(scores) - stalled - 8)
-        expected.append((*key, len(scores), *stop, scores[saves[-1] if stalled is None else stalled], scores[saves[-1]]))
+        expected.append(
+            (*key, len(scores), *stop, scores[saves[-1] if stalled is None else stalled], scores[saves[-1]])
+        )
     assert rows_of(training_runs.early_stopping_summary(spark, folder)) == expected

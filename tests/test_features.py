@@ -65,7 +65,9 @@ def test_each_period_has_its_own_rule_and_sees_only_the_past(spark, rough_dir):
     rules = [{"cumsum_total_by_prod_id": ["max"]}, {"order_id": ["nunique"]}, {"cumsum_total_by_prod_id": ["max"]}]
     whole = feature_matrix(log, ["2011-11"], periods, rules)
     past = feature_matrix(log.where("order_date < '2011-11-01'").repartition(3), ["2011-11"], periods, rules)
-    assert whole.names[:3] == ("w0_cumsum_total_by_prod_id_max", "w1_order_id_nunique", "w2_cumsum_total_by_prod_id_max")
+    assert whole.names[:3] == (
+        "w0_cumsum_total_by_prod_id_max", "w1_order_id_nunique", "w2_cumsum_total_by_prod_id_max"
+    )
     assert rows_of(whole.rows, "customer_id", "features") == rows_of(past.rows, "customer_id", "features")
     with pytest.raises(ValueError, match="different feature columns"):
         stack_splits(whole, past.select(past.names[1:]))
@@ -80,7 +82,9 @@ def test_categories_are_coded_in_code_point_order(spark, either_way):
 
 
 def test_fills_come_from_training_rows_only(spark):
-    train = spark.createDataFrame([(1.0, None), (4.0, None), (4.0, None), (1.0, None), (10.0, None), (math.nan, None)], "a double, b double")
+    train = spark.createDataFrame(
+        [(1.0, None), (4.0, None), (4.0, None), (1.0, None), (10.0, None), (math.nan, None)], "a double, b double"
+    )
     test = spark.createDataFrame([(math.nan, None), (1000.0, 5.0)], train.schema)
     for strategy, fill in [("mean", 4.0), ("median", 4.0), ("most_frequent", 1.0)]:
         assert rows_of(preprocessing.impute(test, train, ["a", "b"], strategy)) == [(fill, None), (1000.0, 5.0)]
@@ -101,7 +105,11 @@ def test_coarse_classes_equal_merging_from_the_top(spark, request, either_way, t
         SELECT floor(sum_m / 10)::BIGINT AS fine, fine AS last, sum(label)::INT, sum(1 - label)::INT
         FROM customer_activity WHERE year_month = '2011-11' GROUP BY ALL ORDER BY ALL"""
     groups = query(statement, folder).to_numpy().tolist()
-    while falling := [at for at in range(1, len(groups)) if groups[at][2] * groups[at - 1][3] <= groups[at - 1][2] * groups[at][3]]:
+
+    def fails_to_rise(at):
+        return groups[at][2] * groups[at - 1][3] <= groups[at - 1][2] * groups[at][3]
+
+    while falling := list(filter(fails_to_rise, range(1, len(groups)))):
         low, high = groups[falling[-1] - 1], groups.pop(falling[-1])
         low[1:] = high[1], low[2] + high[2], low[3] + high[3]
     found = rows_of(labels.coarse_classing(spark, folder))

@@ -102,7 +102,8 @@ def test_clustered_and_reported_sales_add_up_to_the_log(spark, rough_dir, tmp_pa
 
 def test_every_photo_is_either_used_or_reported(spark, rough_dir, tmp_path):
     photos = sorted(query("FROM face_photos", rough_dir).photo_id)
-    for job, report, n_reasons in [(photo_dataset_labels, "unlabelled_paths", 3), (photo_preprocessing, "skipped_photos", 2)]:
+    cases = [(photo_dataset_labels, "unlabelled_paths", 3), (photo_preprocessing, "skipped_photos", 2)]
+    for job, report, n_reasons in cases:
         used = set(job(spark, rough_dir, output_dir=str(tmp_path)).toPandas().photo_id)
         reported = pd.read_parquet(tmp_path / report)
         assert sorted([*used, *reported.photo_id]) == photos and reported.reason.nunique() == n_reasons
@@ -127,13 +128,16 @@ def test_submission_files_hold_the_returned_rows(spark, rough_dir, tmp_path):
 
 def test_one_fold_of_exported_scores_can_be_read_alone(spark, rough_dir, tmp_path):
     scores = submissions.head_averaged_logit_export(spark, rough_dir, heads=4, output_dir=str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "scores" / "fold=2"))) == rows_of(scores.where("fold = 2").drop("fold"))
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "scores" / "fold=2"))
+    ) == rows_of(scores.where("fold = 2").drop("fold"))
 
 
 def test_written_sequences_hold_every_measure_and_one_padding(spark, rough_dir, either_way, tmp_path):
     session_event_sequences(spark, rough_dir, output_dir=str(tmp_path))
     scaled = query("-- uses: scaled_ui_events\nFROM scaled_ui_events ORDER BY seq", rough_dir)
-    for (session, channel), pieces in pd.read_parquet(tmp_path / "sequences").sort_values("piece").groupby(["session_id", "channel"]):
+    written = pd.read_parquet(tmp_path / "sequences").sort_values("piece")
+    for (session, channel), pieces in written.groupby(["session_id", "channel"]):
         events = pd.DataFrame([event for piece in pieces.events for event in piece], dtype=float)
         expected = scaled[(scaled.session_id == session) & (scaled.channel == channel)][events.columns]
         assert (pieces.n_events == len(expected)).all() and (events.iloc[-1] == 0).all()

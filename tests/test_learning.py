@@ -43,7 +43,9 @@ def test_holdout_keeps_subjects_whole(spark, data_dir):
 
 def test_held_out_scores_cannot_memorise_random_labels(spark):
     rng = np.random.default_rng(0)
-    table = pa.table({"features": rng.normal(size=(400, 5)).tolist(), "label": rng.integers(0, 2, 400), "fold": np.arange(400) % 2})
+    table = pa.table(
+        {"features": rng.normal(size=(400, 5)).tolist(), "label": rng.integers(0, 2, 400), "fold": np.arange(400) % 2}
+    )
     rows = spark.createDataFrame(table)
     models = fit_fold_models(rows, RandomForestClassifier(maxDepth=12, numTrees=10, seed=0), 2)
     seen, unseen = models.averaged(rows).toPandas(), models.held_out(rows).toPandas()
@@ -54,7 +56,9 @@ def test_held_out_scores_cannot_memorise_random_labels(spark):
 def test_models_work_in_a_session_that_has_used_an_observation(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
-    rows = session.range(40).selectExpr("array(double(id)) AS features", "int(id >= 20) AS label", "int(id % 2) AS fold")
+    rows = session.range(40).selectExpr(
+        "array(double(id)) AS features", "int(id >= 20) AS label", "int(id % 2) AS fold"
+    )
     scored = fit_fold_models(rows, LogisticRegression(maxIter=5), 2).averaged(rows).toPandas()
     assert pairwise_auc(scored.label, scored.probability) == 1
 

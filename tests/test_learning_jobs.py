@@ -103,7 +103,8 @@ def strongest(data_dir):
     statement = """-- uses: co_purchase_top, merchandise
         SELECT anchor AS product, item AS neighbour, n_baskets
         FROM co_purchase_top
-        JOIN (SELECT product AS anchor, count(DISTINCT order_id) AS n_baskets FROM merchandise GROUP BY ALL) USING (anchor)
+        JOIN (SELECT product AS anchor, count(DISTINCT order_id) AS n_baskets FROM merchandise GROUP BY ALL)
+            USING (anchor)
         WHERE item <> anchor
         QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY rank) <= 10"""
     return query(statement, data_dir)
@@ -202,7 +203,8 @@ def test_fitted_weights_reach_the_lowest_loss(spark, request, tables):
         SELECT max(label) FILTER (label IN (0, 1)) AS truth,
                list(logits[2]::DOUBLE - logits[1] ORDER BY model)
                    FILTER (model < 5 AND len(logits) = 2 AND isfinite(logits[1]) AND isfinite(logits[2])) AS margins
-        FROM (SELECT DISTINCT * FROM session_scores) GROUP BY session_id HAVING truth IS NOT NULL AND len(margins) = 5"""
+        FROM (SELECT DISTINCT * FROM session_scores)
+        GROUP BY session_id HAVING truth IS NOT NULL AND len(margins) = 5"""
     sessions = query(statement, folder)
     signed = np.stack(sessions.margins) * (2 * sessions.truth.to_numpy()[:, None] - 1)
 
@@ -223,7 +225,7 @@ def test_fitted_weights_reach_the_lowest_loss(spark, request, tables):
 
 @pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
-def test_job_copes_with_few_odd_or_no_rows(spark, request, name, tables):
+def test_job_copes_with_few_odd_or_no_rows(spark, request, checked_writes, name, tables):
     result = jobs()[name](spark, request.getfixturevalue(tables)).toArrow()
     assert result.num_rows > 0 or tables == "empty_dir"
     for column in result.columns:

@@ -11,7 +11,7 @@ from tallyfold.catalogue import job_sql
 from tallyfold.functions.catalog import base_product_id, spend_band
 from tallyfold.functions.dates import epoch_features
 from tallyfold.operators.features.windows import row_differences, running_totals, window_features
-from tallyfold.operators.purchases import baskets, forecasting, labels
+from tallyfold.operators.purchases import baskets, clusters, forecasting, labels
 from tallyfold.operators.purchases.periods import Period, filter_lookback, filter_months
 from tallyfold.plans.shop import exploration, forecasts
 from tallyfold.sources.tables import SCHEMAS, read_table
@@ -76,7 +76,9 @@ def test_window_statistics_of_four_lines_and_of_one(log):
 
 
 def test_monthly_activity(log):
-    profile = rows_of(labels.active_month_profile(log, ["2011-11"]), "customer_id", "count_m", "sum_m", "mean_m", "band")
+    profile = rows_of(
+        labels.active_month_profile(log, ["2011-11"]), "customer_id", "count_m", "sum_m", "mean_m", "band"
+    )
     assert profile == [(1, 2, 1050, 525, "super high"), (2, 1, 18, 18, "very low")]
 
 
@@ -104,12 +106,22 @@ def test_wide_baskets_give_the_same_top_counts_without_their_pairs(spark, reques
     assert_matches_sql(top.select("anchor", "rank", "item", "n_lines"), job_sql("co_purchase_top"), folder)
 
 
+def test_strict_cluster_lookup_fails_on_an_unmapped_product(spark):
+    mapped = spark.createDataFrame([(1, "22423", 3)], SCHEMAS["product_clusters"])
+    codes = spark.createDataFrame([("22423",), ("POST",), ("85099",)], "code string")
+    assert rows_of(clusters.assign_product_clusters(codes, mapped)) == [("22423", 3), ("85099", None), ("POST", 17)]
+    with pytest.raises(SparkRuntimeException, match="85099 has no cluster"):
+        clusters.assign_product_clusters(codes, mapped, strict=True).collect()
+
+
 def test_scalar_conventions(spark):
     before_epoch = F.lit("1969-12-31 23:59:58.5").cast("timestamp_ntz")
     values = [base_product_id(F.lit(code)) for code in ("85099B", "BANK CHARGES", "bank charges")]
     values += [spend_band(F.lit(spend)) for spend in (-0.01, 0, 299.99, 300, 1000)]
     row = spark.range(1).select(*values, epoch_features(before_epoch)).first()
-    assert row == ("85099", "BANK CHARGES", "bank ", "minus", "very low", "hiigh", "veeery high", "epic high", (-2, None))
+    assert row == (
+        "85099", "BANK CHARGES", "bank ", "minus", "very low", "hiigh", "veeery high", "epic high", (-2, None)
+    )
 
 
 def test_a_trend_bends_only_where_the_series_does(spark):

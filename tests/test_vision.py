@@ -30,7 +30,9 @@ def test_caller_supplies_the_labelling_rule(spark, rough_dir):
 
 
 def copies_of_photo(spark, **chances):
-    rows = spark.createDataFrame([(copy, 12, 12, PHOTO.tobytes()) for copy in range(20)], "copy int, height int, width int, pixels binary")
+    rows = spark.createDataFrame(
+        [(copy, 12, 12, PHOTO.tobytes()) for copy in range(20)], "copy int, height int, width int, pixels binary"
+    )
     changed = augment_photos(rows, ["copy"], replace(NO_CHANGES, **chances)).collect()
     return [(row.changes, np.frombuffer(row.pixels, np.uint8).reshape(12, 12, 3)) for row in changed]
 
@@ -52,7 +54,9 @@ def test_rotations_keep_each_pixel_at_its_distance_from_the_centre(spark):
     radius = np.hypot(*(np.indices((12, 12)) - 5.5))
     radius_of = {tuple(colour): distance for colour, distance in zip(PHOTO.reshape(-1, 3), radius.ravel())}
     for changes, image in copies_of_photo(spark, warp_chance=1.0, max_shift=0.0, max_zoom=0.0):
-        np.testing.assert_allclose([radius_of[tuple(colour)] for colour in image[radius < 5]], radius[radius < 5], atol=0.71)
+        np.testing.assert_allclose(
+            [radius_of[tuple(colour)] for colour in image[radius < 5]], radius[radius < 5], atol=0.71
+        )
         assert abs(changes.angle) < 10 or (image != PHOTO).any()
 
 
@@ -98,8 +102,12 @@ def test_callers_model_gets_batches_of_the_callers_size(spark, rough_dir):
         return predict
 
     scored = classifiers.photo_batch_scoring(spark, rough_dir, load_model=load_model, n_classes=2, batch_size=3)
-    pixels = run_sql(job_sql("photo_preprocessing"), rough_dir).to_pandas().query("y == 4 and x == 7").sort_values("photo_id")
-    np.testing.assert_allclose(rows_of(scored, "photo_id", "p1"), np.column_stack([pixels.photo_id, 1 / (1 + np.exp(-pixels.blue))]))
+    pixels = run_sql(
+        job_sql("photo_preprocessing"), rough_dir
+    ).to_pandas().query("y == 4 and x == 7").sort_values("photo_id")
+    np.testing.assert_allclose(
+        rows_of(scored, "photo_id", "p1"), np.column_stack([pixels.photo_id, 1 / (1 + np.exp(-pixels.blue))])
+    )
 
 
 def test_sharding_a_group_loses_and_repeats_no_pair(spark, rough_dir):
