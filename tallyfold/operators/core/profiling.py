@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from tallyfold.functions.numbers import is_present
+from tallyfold.functions.numbers import is_present, snap_to_zero
 from tallyfold.operators.core.groups import join_groups
-from tallyfold.operators.core.quantiles import QUARTILES, exact_quantiles, quartile_columns
+from tallyfold.operators.core.quantiles import QUARTILES, quantiles_of_cells, quartile_columns
+from tallyfold.operators.core.running import running, total
+from tallyfold.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8 percent and are exact for small counts.
 DISTINCT_SKETCH_BITS = 14
@@ -21,45 +23,54 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numeric = [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
     names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    numbers = _stacked_numbers(rows, numeric)
-    moments = numbers.groupBy("column_name").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    counts = materialize(_value_counts(rows, columns, numeric))
+    present, frequency, text = F.col("present"), F.col("_count"), F.col("text")
+    top = F.min(F.when(text.isNotNull(), F.struct((-frequency).alias("rarity"), text)))
+    totals = counts.groupBy("column_name").agg(
+        F.sum(F.when(present, frequency)).alias("n"),
+        F.sum(F.when(~present, frequency)).alias("n_null"),
+        F.count_if(present).alias("n_distinct"),
+        (F.sum(F.col("number") * frequency) / F.sum(F.when(present, frequency))).alias("mean"),
+        top["text"].alias("top_value"),
+        (-top["rarity"]).alias("top_count"),
     )
-    quartiles = exact_quantiles(numbers, ["column_name"], "value").select("column_name", *quartile_columns())
-    for part in (_value_counts(rows, columns, numeric), moments, quartiles):
-        # Each part has at most one row per listed column.
-        names = names.join(F.broadcast(part), "column_name", "left")
-    counts = ["n", "n_null", "n_distinct"]
-    return names.fillna(0, counts).select(
-        "column_name", *counts, "mean", "std", "min", "q1", "median", "q3", "max", "top_value", "top_count"
+    # Both broadcasts have at most one row per listed column.
+    totals = F.broadcast(totals)
+    shapes = F.broadcast(_number_shapes(counts.dropna(subset=["number"]), totals))
+    sizes = ["n", "n_null", "n_distinct"]
+    profile = names.join(totals, "column_name", "left").join(shapes, "column_name", "left").fillna(0, sizes)
+    return profile.select(
+        "column_name", *sizes, "mean", "std", "min", *quartile_columns(), "max", "top_value", "top_count"
     )
 
 
-def _stacked_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The present values of numeric columns as rows of ``column_name`` and ``value``."""
-    entries = F.array(*[F.struct(F.lit(name), F.col(name).cast("double")) for name in columns])
-    stacked = rows.select(F.inline(entries.cast("array<struct<column_name: string, value: double>>")))
-    return stacked.where(is_present(F.col("value")))
-
-
 def _value_counts(rows: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    """Count every column's values in their own type, all in one scan, and reduce the counts per column."""
+    """Each column's distinct values, as a ``number`` or a ``text``, with their ``_count``, all from one scan.
+
+    Values are told apart in their own type, so large integers that share a double stay distinct.
+    """
     column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
+    number = F.coalesce(*[F.col(name).cast("double") for name in numeric], F.lit(None).cast("double"))
+    text = F.coalesce(*[F.col(name).cast("string") for name in columns if name not in numeric], F.lit(None))
     counted = rows.groupingSets([[name] for name in columns], *columns).agg(
         column_name.alias("_name"), F.count("*").alias("_count")
     )
-    present = F.coalesce(*[F.when(F.col(name).isNotNull(), True) for name in columns], F.lit(False))
-    text = F.coalesce(*[F.col(name).cast("string") for name in columns if name not in numeric], F.lit(None))
-    top = F.min(F.when(text.isNotNull(), F.struct((-F.col("_count")).alias("rarity"), text.alias("value"))))
-    return counted.groupBy(F.col("_name").alias("column_name")).agg(
-        F.sum(F.when(present, F.col("_count"))).alias("n"),
-        F.sum(F.when(~present, F.col("_count"))).alias("n_null"),
-        F.count_if(present).alias("n_distinct"),
-        top["value"].cast("string").alias("top_value"),
-        (-top["rarity"]).alias("top_count"),
+    values = counted.select("_name", F.nanvl(number, F.lit(None)), text.cast("string"), "_count")
+    values = values.toDF("column_name", "number", "text", "_count")
+    return values.withColumn("present", F.col("number").isNotNull() | F.col("text").isNotNull())
+
+
+def _number_shapes(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each numeric column's deviation, extremes and quartiles, from the counts of its values."""
+    number, frequency = F.col("number"), F.col("_count")
+    merged = counts.groupBy("column_name", number).agg(F.sum(frequency).alias("_count"))
+    cells = running(merged, ["column_name"], ["number"], _end=total(frequency)).join(totals, "column_name")
+    squares = F.sum(frequency * F.pow(number - F.col("mean"), 2))
+    return cells.withColumns({"_min": number, "_max": number, "_n": F.col("n")}).groupBy("column_name").agg(
+        snap_to_zero(F.sqrt(F.try_divide(squares, F.max("n") - 1))).alias("std"),
+        F.min(number).alias("min"),
+        F.max(number).alias("max"),
+        quantiles_of_cells(QUARTILES),
     )
 
 
@@ -152,7 +163,7 @@ def class_balance(rows: DataFrame, class_counts: dict[str, int], unit: str) -> D
         .select("target", F.explode("labels").alias("label"))
     )
     filled = every_label.join(counted, ["target", "label"], "left").fillna(0)
-    return filled.withColumn("share", F.try_divide("n_rows", F.expr("sum(n_rows) OVER (PARTITION BY target)")))
+    return filled.withColumn("share", F.try_divide("n_rows", F.sum("n_rows").over(Window.partitionBy("target"))))
 
 
 def key_coverage(left: DataFrame, right: DataFrame, key: str, names: tuple[str, str] = ("left", "right")) -> DataFrame:

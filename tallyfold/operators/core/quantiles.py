@@ -44,8 +44,15 @@ def exact_quantiles(
             "_n": F.sum("_count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    quantiles = F.array(*[_interpolated(probability) for probability in probabilities])
-    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), quantiles.alias("quantiles"))
+    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), quantiles_of_cells(probabilities))
+
+
+def quantiles_of_cells(probabilities: Sequence[float]) -> Column:
+    """The aggregate ``quantiles`` over a group's sorted values, given as cells of ``_count`` values each.
+
+    A cell has its ``_min`` and ``_max``, the running count ``_end`` that includes it, and the group's size ``_n``.
+    """
+    return F.array(*[_interpolated(probability) for probability in probabilities]).alias("quantiles")
 
 
 def quartile_columns(quantiles: str = "quantiles") -> list[Column]:

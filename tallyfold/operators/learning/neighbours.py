@@ -6,13 +6,14 @@ cut into tiles of bounded size; each tile is one matrix product in one task, and
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import is_usable, unit_length
@@ -25,8 +26,10 @@ from tallyfold.workspace import materialize
 
 TILE_QUERIES = 1024
 TILE_GALLERY = 4096
+# A gallery of up to this many tiles is searched faster than it is divided into cells.
+TILES_WITHOUT_CELLS = 16
 # This bounds all that is ever broadcast or collected here: the centres, their radii and their tile counts.
-MAX_CELLS = 4096
+MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 64
 CALIBRATION_QUERIES = 400
 # Cosines are cut to this many decimals, below which they differ only by the order of additions.
@@ -48,9 +51,8 @@ def nearest_neighbours(
     """
     search = _Search(gallery, k, decimals, tile_rows)
     queries = queries.select("id", "vector", F.lit(-1.0).alias("floor"))
-    if search.size <= tile_rows:
-        whole_gallery = search.gallery.withColumn("cell", F.lit(0))
-        return search.best(search.matches(queries.withColumn("cells", F.lit([0])), whole_gallery)).drop("visit")
+    if search.size <= TILES_WITHOUT_CELLS * tile_rows:
+        return search.best(search.matches(queries.withColumn("cells", F.lit([0])), search.gallery)).drop("visit")
 
     centres, members = search.divide(max(2, math.ceil(4 * search.size / tile_rows)))
     queries = materialize(queries.withColumn("cells", _nearest_cells(centres, 1)))
@@ -69,7 +71,7 @@ def approximate_neighbours(queries: DataFrame, gallery: DataFrame, k: int, recal
     visit as many cells as it took to find the share ``recall`` of those true neighbours.
     """
     search = _Search(gallery, k, COSINE_DECIMALS, TILE_GALLERY)
-    n_cells = math.isqrt(search.size)
+    n_cells = math.isqrt(search.size) // 2
     if n_cells < 2:
         return nearest_neighbours(queries, search.gallery, k)
     centres, members = search.divide(n_cells)
@@ -104,14 +106,14 @@ def retrieval_classify(queries: DataFrame, gallery: DataFrame, k: int, decimals:
 
 
 class _Search:
-    """One gallery with the settings under which it is searched."""
+    """One gallery, at first a single cell, with the settings under which it is searched."""
 
     def __init__(self, gallery: DataFrame, k: int, decimals: int, tile_rows: int):
         self.k, self.decimals, self.tile_rows = k, decimals, tile_rows
         # Ties go to the lower id, so of many copies of a vector only the first k, or k + 1 for one of them, can match.
         copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         numbered = gallery.select("id", "vector", copy_number.alias("copy"))
-        self.gallery = materialize(numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        self.gallery = materialize(numbered.where(F.col("copy") <= k + 1).selectExpr("id", "vector", "0 AS cell"))
         self.size = self.gallery.count()
 
     def divide(self, n_cells: int) -> tuple[Broadcast, DataFrame]:
@@ -122,12 +124,14 @@ class _Search:
         model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=DEFAULT_SEED).fit(training_table(points))
         centres = self.gallery.sparkSession.sparkContext.broadcast(_unit_rows(np.array(model.clusterCenters())))
 
-        @F.arrow_udf("struct<cell: int, closeness: double>")
-        def place(vectors: pa.Array) -> pa.Array:
-            cosines = _unit_rows(to_matrix(vectors)) @ centres.value.T
+        def closest(cosines: np.ndarray) -> pa.Array:
             fields = [cosines.argmax(axis=1).astype(np.int32), cosines.max(axis=1)]
             return pa.StructArray.from_arrays(fields, ["cell", "closeness"])
 
+        @F.arrow_udf("struct<cell: int, closeness: double>")
+        def place(vectors: pa.Array) -> pa.Array:
+            return pa.concat_arrays([closest(cosines) for _, cosines in _centre_cosines(vectors, centres)])
+
         placed = self.gallery.withColumn("place", place("vector"))
         return centres, materialize(placed.select("id", "vector", "place.*"))
 
@@ -141,7 +145,7 @@ class _Search:
         )
         shapes = F.broadcast(materialize(shapes.where("rows > 0 AND columns > 0")))
 
-        def tiled(side: DataFrame, own: str, other: str):
+        def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
             placed = side.join(shapes, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             return fan_out(copied, "cell", "rows", "columns").groupBy("cell", "rows", "columns")
@@ -192,11 +196,19 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def _centre_cosines(vectors: pa.Array, centres: Broadcast) -> Iterator[tuple[slice, np.ndarray]]:
+    """The cosines of a batch with all centres, in parts that are no larger than a tile."""
+    units, step = _unit_rows(to_matrix(vectors)), TILE_QUERIES * TILE_GALLERY // len(centres.value)
+    for start in range(0, len(units), step):
+        part = slice(start, start + step)
+        yield part, units[part] @ centres.value.T
+
+
 def _nearest_cells(centres: Broadcast, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        cosines = _unit_rows(to_matrix(vectors)) @ centres.value.T
-        return from_matrix(np.argsort(-cosines, axis=1, kind="stable")[:, :count].astype(np.int32))
+        orders = [np.argsort(-cosines)[:, :count].astype(np.int32) for _, cosines in _centre_cosines(vectors, centres)]
+        return from_matrix(np.concatenate(orders))
 
     return nearest("vector")
 
@@ -212,9 +224,13 @@ def _promising_cells(centres: Broadcast, members: DataFrame) -> Column:
 
     @F.arrow_udf("array<int>")
     def promising(vectors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
-        angles = np.arccos(np.clip(_unit_rows(to_matrix(vectors)) @ centres.value.T, -1.0, 1.0))
-        reachable = np.cos(np.maximum(angles - radii - ANGLE_SLACK, 0.0)) >= floors.to_numpy()[:, None]
-        reachable[np.arange(len(reachable)), visited.to_numpy()] = False
-        return pa.ListArray.from_arrays(list_offsets(reachable.sum(axis=1)), np.nonzero(reachable)[1].astype(np.int32))
+        lists = []
+        for part, cosines in _centre_cosines(vectors, centres):
+            least_angles = np.maximum(np.arccos(np.clip(cosines, -1.0, 1.0)) - radii - ANGLE_SLACK, 0.0)
+            reachable = np.cos(least_angles) >= floors[part].to_numpy()[:, None]
+            reachable[np.arange(len(reachable)), visited[part].to_numpy()] = False
+            cells = np.nonzero(reachable)[1].astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(list_offsets(reachable.sum(axis=1)), cells))
+        return pa.concat_arrays(lists)
 
     return promising("vector", "floor", F.col("cells")[0])

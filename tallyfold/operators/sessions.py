@@ -62,8 +62,8 @@ def event_sequences(events: DataFrame) -> DataFrame:
     rows, in the order of ``piece``; each covers a bounded stretch of ``seq``, and only the last is padded.
     """
     piece = F.expr(f"seq div {max_group_rows(events.sparkSession)}").alias("piece")
-    scaled = scale_events(events).select(*EVENT_KEY, piece, F.struct(*EVENT_FIELDS).alias("event"))
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "event")))["event"]
+    scaled = _scaled_deliveries(events).select(*EVENT_KEY, piece, F.struct(*EVENT_FIELDS).alias("event"))
+    in_order = F.sort_array(F.collect_set(F.struct("seq", "event")))["event"]
     pieces = materialize(scaled.groupBy(*SEQUENCE_KEY, "piece").agg(in_order.alias("events")))
 
     sessions = events.select("session_id").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.paths import AGE_BANDS, N_GENDERS, N_MASKS, N_PHOTO_CLASSES, multi_hot_label, path_labels
-from tallyfold.operators.core.groups import fan_out
+from tallyfold.operators.core.groups import spread_scan
 from tallyfold.operators.core.profiling import class_balance
 from tallyfold.operators.learning.splits import DEFAULT_SEED, holdout_split, oversample
 from tallyfold.operators.vision.augmentation import Augmentation, augment_photos
@@ -82,8 +82,9 @@ def photo_augmentation(
 
     Each row has the new ``pixels`` and records the flip, warp, colour change, grid shuffle and cut-out behind them.
     """
-    photos = labelled_photos(read_table(spark, data_dir, "face_photos")).where(photo_problem(crop).isNull())
+    photos = spread_scan(read_table(spark, data_dir, "face_photos"), "photo_id")
+    photos = labelled_photos(photos).where(photo_problem(crop).isNull())
     copies = oversample(photos.select("photo_id", "class_id", "height", "width", "pixels"), "class_id", min_rows)
     keys = ["photo_id", "copy_no"]
-    changed = augment_photos(fan_out(copies, *keys), keys, settings, crop, seed)
+    changed = augment_photos(copies, keys, settings, crop, seed)
     return changed.select(*keys, "class_id", "changes.*", "height", "width", "pixels").drop("tile_draws")

@@ -81,7 +81,7 @@ def brute_force_neighbours(vectors: np.ndarray, k: int) -> list[tuple[int, int,
     return [(own, rank + 1, other) for own, others in enumerate(nearest.tolist()) for rank, other in enumerate(others)]
 
 
-@pytest.mark.parametrize("tile_rows", [neighbours.TILE_GALLERY, 64])
+@pytest.mark.parametrize("tile_rows", [neighbours.TILE_GALLERY, 64, 24])
 @pytest.mark.parametrize("spread", [0.1, 10.0])
 def test_exact_search_equals_brute_force(spark, tile_rows, spread):
     rng = np.random.default_rng(1)
