@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StructType
 
 from tallyfold.functions.batches import to_matrix
 from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
@@ -126,6 +126,9 @@ class Aggregation:
         def source_of(statistics: Mapping[str, tuple[str, Statistic]]) -> DataFrame:
             return plain if {column for column, _ in statistics.values()} <= set(plain.columns) else clustered
 
+        not_numeric = [name for name in self.series if not isinstance(schema[name].dataType, NumericType)]
+        if not_numeric:
+            raise ValueError(f"The rule asks for numeric statistics of {not_numeric}, which are not numbers.")
         units = {f"_scaled_{name}": self.units.get(name) or unit_of(schema[name].dataType) for name in self.series}
         summariser = Summariser(keys, units, self.probabilities, self.general, self.order_by)
         result = self._summarise(clustered, summariser)

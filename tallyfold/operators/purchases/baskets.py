@@ -113,7 +113,7 @@ def _add_wide_baskets(narrow_counts: DataFrame, wide_items: DataFrame, k: int) -
 
     Anchors that lie in the same set of wide baskets gain the same counts from them, so those are summed once, for
     one ``leader`` of the set. An item that shares no narrow basket with an anchor can only be among its best ``k``
-    if it is among the leader's best ``k``.
+    if it is among the leader's best ``k``. Sets are told apart by a 128-bit digest, so none is ever gathered.
     """
     halves = [F.conv(F.substring(F.md5("order_id"), start, 16), 16, -10).cast("long") for start in (1, 17)]
     basket_set = F.struct(*[F.bit_xor(half) for half in halves]).alias("basket_set")

@@ -127,10 +127,10 @@ def test_decimal_sums_are_exact(spark):
     assert rows_of(aggregate_features(rows, ["key"], {"amount": ["sum", "mean"]})) == [(1, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize("rule", [["sum"], {}, {"id": ["mode"]}, {"id": ["first"]}])
+@pytest.mark.parametrize("rule", [["sum"], {}, {"id": ["mode"]}, {"id": ["first"]}, {"text": ["mean"]}])
 def test_unusable_rules_are_rejected(spark, rule):
     with pytest.raises(ValueError):
-        aggregate_features(spark.range(3), ["id"], rule)
+        aggregate_features(spark.range(3).withColumn("text", F.lit("x")), ["id"], rule)
 
 
 @settings(deadline=None, database=None)
