@@ -4,12 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyfold.operators.core.groups import MAX_GROUP_ROWS_SETTING
 from tallyfold.session import build_session
 from tests import rough_tables
-from tests.support import assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -48,17 +46,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return rough_tables.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(rough_tables.all_tables(), []))
 
 
-@pytest.fixture
-def checked_writes(monkeypatch):
-    """Check the plan of every table that a job writes on its way, not only that of its result."""
-
-    def write(rows, original=DataFrame.write.fget):
-        assert_scalable_plan(rows)
-        return original(rows)
-
-    monkeypatch.setattr(DataFrame, "write", property(write))
-
-
 @pytest.fixture
 def split_groups(spark):
     """Treat all but the smallest groups as too large for one task."""

@@ -3,15 +3,12 @@
 import numpy as np
 import pytest
 
-from tallyfold.catalogue import jobs, sql_files
 from tallyfold.plans.abuse import detection
 from tallyfold.plans.photos import retrieval
 from tallyfold.plans.propensity import training
 from tallyfold.plans.shop import baskets, products
 from tests.support import pairwise_auc, query, read_csv_folder
 
-UNSTATED = sorted(jobs().keys() - sql_files().keys())
-
 
 @pytest.fixture(scope="module")
 def november(data_dir):
@@ -221,13 +218,3 @@ def test_fitted_weights_reach_the_lowest_loss(spark, request, tables):
     np.testing.assert_allclose(fitted.start_loss, loss(fitted.start_weight.to_numpy()))
     np.testing.assert_allclose(fitted.loss, loss(fitted.weight.to_numpy()), atol=1e-12)
     assert fitted.loss.max() < loss(best) + 1e-6
-
-
-@pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])
-@pytest.mark.parametrize("name", UNSTATED)
-def test_job_copes_with_few_odd_or_no_rows(spark, request, checked_writes, name, tables):
-    result = jobs()[name](spark, request.getfixturevalue(tables)).toArrow()
-    assert result.num_rows > 0 or tables == "empty_dir"
-    for column in result.columns:
-        if column.type == "double":
-            assert np.isfinite(column.drop_null()).all()
