@@ -67,16 +67,23 @@ def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20)
     return _neighbours(embeddings.factorize_co_occurrence(pairs), k)
 
 
-def product_cluster_map(spark: SparkSession, data_dir: str, *, k: int = 7, output_dir: str | None = None) -> DataFrame:
+def product_cluster_map(
+    spark: SparkSession, data_dir: str, *, k: int = 7, dim: int = 32, output_dir: str | None = None
+) -> DataFrame:
     """Cluster products by the direction of their basket vectors, and place them on two principal components.
 
-    The cluster map is written as CSV, in the form that ``cluster_monthly_sales`` reads.
+    Rarely sold products are left out; one that is only ever sold alone has the zero vector. The cluster map is written
+    as CSV, in the form that ``cluster_monthly_sales`` reads.
     """
     log = read_table(spark, data_dir, "purchase_log")
-    directions = materialize(embeddings.item2vec(log).withColumn("vector", unit_length(F.col("vector"))))
-    placed = embeddings.project_items(embeddings.cluster_items(directions, k))
-    products = placed.join(product_sales(log), F.col("id") == F.col("product"))
-    products = materialize(products.select(F.col("id").alias("prod_id"), "n_lines", "cluster_id", "pc1", "pc2"))
+    sold = product_sales(log).where(F.col("n_lines") >= embeddings.MIN_PRODUCT_LINES)
+    vectors = embeddings.factorize_co_occurrence(baskets.weighted_co_occurrence(log), dim)
+    direction = F.coalesce(unit_length(F.col("vector")), F.array_repeat(F.lit(0.0), dim))
+    directions = sold.join(vectors, F.col("product") == F.col("id"), "left").select(
+        F.col("product").alias("prod_id"), "n_lines", direction.alias("vector")
+    )
+    clustered = embeddings.cluster_items(materialize(directions), k)
+    products = materialize(embeddings.project_items(clustered).drop("vector"))
     write_csv(products.select("prod_id", "cluster_id"), f"{output_folder(spark, output_dir, 'cluster_map')}/clusters")
     return products
 
