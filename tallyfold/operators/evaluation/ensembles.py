@@ -1,15 +1,20 @@
 """Combining the stored outputs of several models. Outputs are always matched by key, never by position."""
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import binary_cross_entropy
+from tallyfold.functions.arrays import binary_cross_entropy, sigmoid
 from tallyfold.functions.numbers import is_present, snap_to_zero
 
+MAX_NEWTON_STEPS = 100
+MIN_NEWTON_GAIN = 1e-13
+STEP_LENGTHS = (1e-6, 1e-4, 0.01, 0.1, 0.5, 1.0, 1.5, 2.0, 4.0, 16.0, 256.0)
+
 
 def average_predictions(predictions: DataFrame, keys: Sequence[str], member: str = "model") -> DataFrame:
     """The mean ``probability`` per key, in which each member weighs the same however many scores (folds) it has.
@@ -80,13 +85,39 @@ def ensemble_loss(weights: Sequence[float]) -> Column:
     return F.avg(binary_cross_entropy(margin, F.col("label")))
 
 
-def fit_ensemble_weights(examples: DataFrame) -> list[float]:
+def fit_ensemble_weights(examples: DataFrame, start: Sequence[float]) -> list[float]:
     """The member weights that minimise ``ensemble_loss``: a logistic regression without intercept or penalty.
 
-    Each example also enters mirrored, with its margins and label flipped. That leaves the loss as it is, and keeps
-    MLlib from treating a constant margin or a lone label as a special case.
+    MLlib's quasi-Newton solver stops far from the optimum when a few logits are huge. With so few weights Newton's
+    method is cheap: one aggregation tries a range of step lengths and returns the derivatives at the best of them.
     """
-    mirrored = examples.select(F.transform("margins", lambda margin: -margin), 1 - F.col("label"))
-    both = examples.select("margins", "label").union(mirrored).withColumn("features", array_to_vector("margins"))
-    learner = LogisticRegression(family="binomial", fitIntercept=False, regParam=0.0, maxIter=300, tol=1e-10)
-    return learner.fit(both).coefficients.toArray().tolist()
+    size = len(start)
+    margins = [F.col("margins")[index] for index in range(size)]
+    combined = sum(F.col("weights")[index] * margin for index, margin in enumerate(margins))
+    sign = 2 * F.col("label") - 1
+    logit = F.col("logit")
+    slope, curvature = -sign * sigmoid(-sign * logit), sigmoid(logit) * sigmoid(-logit)
+    figures = [
+        F.avg(binary_cross_entropy(logit, F.col("label"))).alias("loss"),
+        F.array(*[F.avg(slope * margin) for margin in margins]).alias("gradient"),
+        F.array(*[F.avg(curvature * (left * right)) for left in margins for right in margins]).alias("hessian"),
+    ]
+
+    weights, loss = np.array(start, float), math.inf
+    trials = np.array([weights, np.zeros(size)])
+    for _ in range(MAX_NEWTON_STEPS):
+        listed = F.from_json(F.lit(json.dumps(trials.tolist())), "array<array<double>>")
+        tried = examples.select("*", F.posexplode(listed).alias("trial", "weights")).withColumn("logit", combined)
+        best = tried.groupBy("trial").agg(*figures).orderBy("loss", "trial").first()
+        if best is None or loss - best["loss"] < MIN_NEWTON_GAIN:
+            break
+        weights, loss = trials[best["trial"]], best["loss"]
+        step = _newton_step(np.array(best["gradient"]), np.reshape(best["hessian"], (size, size)))
+        trials = weights + np.outer(STEP_LENGTHS, step)
+    return weights.tolist()
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """Scaled by the diagonal and solved by least squares, as members may differ in size or repeat each other."""
+    scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1.0))
+    return -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale

@@ -44,7 +44,7 @@ def ensemble_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = logits.join(session_labels(read_table(spark, data_dir, "session_scores")), "session_id")
     examples = materialize(labelled.select("label", margins.alias("margins")).where(all_finite(F.col("margins"))))
 
-    weights = list(START_WEIGHTS) if examples.isEmpty() else ensembles.fit_ensemble_weights(examples)
+    weights = ensembles.fit_ensemble_weights(examples, START_WEIGHTS)
     summary = examples.agg(
         F.count("*").alias("n_sessions"),
         ensembles.ensemble_loss(START_WEIGHTS).alias("start_loss"),

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import argmax, is_usable
+from tallyfold.functions.arrays import argmax, is_usable, unit_length
 from tallyfold.functions.numbers import TOLERANCE, snap_to_zero
 from tallyfold.functions.paths import is_evaluation_path
 from tallyfold.operators.evaluation.losses import cross_entropy, evaluate, focal_loss
@@ -75,8 +75,13 @@ def angular_margin_loss(spark: SparkSession, data_dir: str, *, scale: float = 45
 def frozen_embedding_classifier(
     spark: SparkSession, data_dir: str, *, folds: int = 5, ridge: float = 0.01
 ) -> DataFrame:
-    """Fit a last linear layer to the frozen embeddings, and predict each photo without having seen its subject."""
-    photos = _labelled_embeddings(spark, data_dir).withColumnsRenamed({"class_id": "label", "embedding": "features"})
+    """Fit a last linear layer to the frozen embeddings, and predict each photo without having seen its subject.
+
+    The layer sees embeddings at unit length, as a few very long ones would otherwise drown out all the others.
+    """
+    photos = _labelled_embeddings(spark, data_dir).select(
+        "photo_id", "subject", F.col("class_id").alias("label"), unit_length(F.col("embedding")).alias("features")
+    )
     train = materialize(with_folds(materialize(photos), "subject", strata=(), k=folds))
     layer = LogisticRegression(family="multinomial", regParam=ridge, maxIter=30, tol=1e-4)
     return fit_fold_models(train, layer, folds).held_out(train).select(

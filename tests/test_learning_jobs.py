@@ -1,8 +1,12 @@
 """Jobs that fit models, judged by held-out accuracy, by brute force and by the shape of their results."""
 
+import functools
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyfold.operators.evaluation.ensembles import fit_ensemble_weights
 from tallyfold.plans.abuse import detection
 from tallyfold.plans.photos import retrieval
 from tallyfold.plans.propensity import training
@@ -192,6 +196,20 @@ def test_abuse_is_learned_from_events(spark, data_dir):
     assert pairwise_auc(scored.dropna().label, scored.dropna().probability) > 0.82
 
 
+def logistic_loss(signed_margins, weights):
+    return np.logaddexp(0, -signed_margins @ np.asarray(weights)).mean()
+
+
+def lowest_logistic_loss(signed):
+    loss = functools.partial(logistic_loss, signed)
+    best = np.zeros(5)
+    for _ in range(200):
+        doubt = np.exp(-np.logaddexp(0, signed @ best))
+        step = np.linalg.lstsq(signed.T * (doubt * (1 - doubt)) @ signed, signed.T @ doubt)[0]
+        best = min((best + step * 0.5**halvings for halvings in range(30)), key=loss)
+    return loss(best)
+
+
 @pytest.mark.parametrize("tables", ["tiny_dir", "data_dir", "rough_dir"])
 def test_fitted_weights_reach_the_lowest_loss(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -205,16 +223,23 @@ def test_fitted_weights_reach_the_lowest_loss(spark, request, tables):
     sessions = query(statement, folder)
     signed = np.stack(sessions.margins) * (2 * sessions.truth.to_numpy()[:, None] - 1)
 
-    def loss(weights):
-        return np.logaddexp(0, -signed @ weights).mean()
-
-    best = np.zeros(5)
-    for _ in range(200):
-        doubt = np.exp(-np.logaddexp(0, signed @ best))
-        step = np.linalg.lstsq(signed.T * (doubt * (1 - doubt)) @ signed, signed.T @ doubt)[0]
-        best = min((best + step * 0.5**halvings for halvings in range(30)), key=loss)
-
     assert list(fitted.start_weight) == [1, 1.1, 1.2, 1.3, 1.4] and (fitted.n_sessions == len(signed)).all()
-    np.testing.assert_allclose(fitted.start_loss, loss(fitted.start_weight.to_numpy()))
-    np.testing.assert_allclose(fitted.loss, loss(fitted.weight.to_numpy()), atol=1e-12)
-    assert fitted.loss.max() < loss(best) + 1e-6
+    np.testing.assert_allclose(fitted.start_loss, logistic_loss(signed, fitted.start_weight))
+    np.testing.assert_allclose(fitted.loss, logistic_loss(signed, fitted.weight), atol=1e-12)
+    assert fitted.loss.max() < lowest_logistic_loss(signed) + 1e-6
+
+
+@pytest.mark.parametrize("trouble", ["huge and right", "huge and wrong", "separable", "repeated member"])
+def test_weight_fit_reaches_the_lowest_loss_on_awkward_margins(spark, trouble):
+    signed = np.random.default_rng(0).normal([2, 1, 0.5, 0, -1], 3, (300, 5))
+    if trouble == "huge and right":
+        signed[:2] = [1e4, 1e4, 1e4, 1e4, -5e3]
+    elif trouble == "huge and wrong":
+        signed[0] = -1e6
+    elif trouble == "separable":
+        signed[:, 0] += 20
+    else:
+        signed[:, 1], signed[:, 3] = signed[:, 0], 0
+    examples = spark.createDataFrame(pa.table({"label": np.ones(300, int), "margins": signed.tolist()}))
+    weights = fit_ensemble_weights(examples, detection.START_WEIGHTS)
+    assert logistic_loss(signed, weights) < lowest_logistic_loss(signed) + 1e-6
