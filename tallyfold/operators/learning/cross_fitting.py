@@ -56,17 +56,17 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int, inputs:
     """
     inputs = F.col("features") if inputs is None else inputs
     table = training_table(train.select(inputs.alias("inputs"), "label", "fold"))
-    value_counts = dict(table.groupBy("fold").agg(F.sum(F.size("inputs"))).collect())
-    tasks = max(1, math.ceil(sum(value_counts.values()) / FEATURE_VALUES_PER_TASK))
+    values_per_fold = dict(table.groupBy("fold").agg(F.sum(F.size("inputs"))).collect())
+    tasks = max(1, math.ceil(sum(values_per_fold.values()) / FEATURE_VALUES_PER_TASK))
     examples = table.select(array_to_vector("inputs").alias("_vector"), "label", "fold").coalesce(tasks).persist()
 
     def fit(fold: int) -> Model | None:
-        if not value_counts.keys() - {fold}:
+        if not values_per_fold.keys() - {fold}:
             return None
         learner = estimator.copy().setFeaturesCol("_vector").setProbabilityCol(f"_probability{fold}")
         learner.setRawPredictionCol("").setPredictionCol("")
         rows = examples.withColumn("_held_out", F.col("fold") == fold)
-        if learner.hasParam("validationIndicatorCol") and fold in value_counts:
+        if learner.hasParam("validationIndicatorCol") and fold in values_per_fold:
             return learner.setValidationIndicatorCol("_held_out").fit(rows)
         return learner.fit(rows.where(~F.col("_held_out")))
 

@@ -219,7 +219,7 @@ def _promising_cells(centres: Broadcast, members: DataFrame) -> Column:
     No row of a cell is at a smaller angle to the query than the centre's angle less the cell's radius.
     """
     radii = np.zeros(len(centres.value))
-    for cell, closeness in members.groupBy("cell").agg(F.min("closeness")).collect():
+    for cell, closeness in members.groupBy("cell").agg(F.min("closeness")).take(MAX_CELLS):
         radii[cell] = math.acos(max(-1.0, min(1.0, closeness)))
 
     @F.arrow_udf("array<int>")

@@ -78,7 +78,8 @@ def event_sequences(events: DataFrame) -> DataFrame:
         .when(F.col("piece") == F.col("last_piece"), F.concat("events", padding))
         .otherwise(F.col("events"))
     )
-    return lengths.join(pieces, SEQUENCE_KEY, "left").select(
+    # Event arrays compress so well that the size of their files must not decide on a broadcast.
+    return lengths.join(pieces.hint("merge"), SEQUENCE_KEY, "left").select(
         *SEQUENCE_KEY, F.coalesce("piece", F.lit(0)).alias("piece"), "n_events", padded.alias("events")
     )
 

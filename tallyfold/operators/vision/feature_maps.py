@@ -70,7 +70,9 @@ def group_distances(
     left = side("x", "low", "high", F.sequence("shard", F.col("n_shards") - 1))
     right = side("y", "high", "low", F.sequence(F.lit(0), "shard"))
     x, y = F.col("x"), F.col("y")
-    pairs = left.join(right, [group, "low", "high"]).where((F.col("low") < F.col("high")) | (x["key"] < y["key"]))
+    # Both sides are already partitioned alike, and the planner does not see how much the copies have grown them.
+    tiles = left.join(right.hint("merge"), [group, "low", "high"])
+    pairs = tiles.where((F.col("low") < F.col("high")) | (x["key"] < y["key"]))
     distances = pairs.select(
         F.least(x["key"], y["key"]).alias("a"),
         F.greatest(x["key"], y["key"]).alias("b"),

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrays import array_sum
 from tallyfold.functions.batches import from_vectors, to_vectors
 from tallyfold.sources.annotations import annotate_categories, image_table
+from tallyfold.workspace import materialize
 
 N_CLASSES = 12
+MAX_BROADCAST_BYTES = 32_000_000
+# What a mask row takes in memory besides its one byte per pixel.
+MASK_ROW_BYTES = 200
 
 
 def outlined_images(documents: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def outlined_images(documents: DataFrame) -> DataFrame:
     outlines = known.groupBy("file_id", "image_id").agg(F.collect_list(outline).alias("outlines"))
     n_pixels = F.col("height").cast("long") * F.col("width")
     good = F.filter(F.coalesce("outlines", F.array()), lambda listed: array_sum(listed["counts"]) == n_pixels)
-    return latest.join(outlines, ["file_id", "image_id"], "left").select(
+    return latest.join(outlines.hint("merge"), ["file_id", "image_id"], "left").select(
         "file_name", "height", "width", good.alias("outlines")
     )
 
@@ -62,6 +66,16 @@ def compose_masks(images: DataFrame) -> DataFrame:
     return images.withColumns({"mask": mask, "true_presence": class_presence(outlines)}).drop("outlines")
 
 
+def stored_for_joins(masks: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize masks, and have joins broadcast them only if they are small in memory.
+
+    Spark would go by the size of the files, in which masks can be hundreds of times smaller.
+    """
+    stored = materialize(masks)
+    n_bytes = stored.agg(F.sum(F.col("height").cast("long") * F.col("width") + MASK_ROW_BYTES)).first()[0] or 0
+    return stored.hint("broadcast" if n_bytes <= max_bytes else "merge")
+
+
 def resize_masks(masks: DataFrame, height: int, width: int) -> DataFrame:
     """Bring masks to one size. Target pixel ``i`` of ``m`` takes source pixel ``floor(i * n / m)`` of ``n``."""
 

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT ensemble, len(weights) AS n_members, generate_subscripts(weights, 1) - 1 AS model, unnest(weights)::DOUBLE AS weight
+    SELECT ensemble, len(weights) AS n_members, generate_subscripts(weights, 1) - 1 AS model,
+           unnest(weights)::DOUBLE AS weight
     FROM (VALUES ('weighted5', [1, 1.1, 1.2, 1.3, 1.4]), ('sum3', [1, 1, 1]), ('sum4', [1, 1, 1, 1]),
                  ('sum6', [1, 1, 1, 1, 1, 1])) ensembles(ensemble, weights)
 ), usable AS (
@@ -11,4 +12,5 @@ WITH members AS (
     GROUP BY ensemble, session_id, n_members
     HAVING count(*) = n_members
 )
-SELECT *, (1 + tanh((logit1 - logit0) / 2)) / 2 AS probability, (logit1 - logit0 > 1e-9)::INT AS prediction FROM combined
+SELECT *, (1 + tanh((logit1 - logit0) / 2)) / 2 AS probability, (logit1 - logit0 > 1e-9)::INT AS prediction
+FROM combined

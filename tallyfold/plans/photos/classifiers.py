@@ -1,4 +1,4 @@
-"""Applying, combining and judging the photo classifiers."""
+"""Applying, combining and evaluating the photo classifiers."""
 
 from collections.abc import Callable, Sequence
 
@@ -76,15 +76,15 @@ def photo_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each 18-class model's precision, recall and F1 per class, with its accuracy and macro F1."""
     predictions = task_predictions(read_table(spark, data_dir, "photo_scores"), "class")
-    judged = predictions.join(_true_classes(spark, data_dir), "photo_id")
-    return metrics.multiclass_report(metrics.confusion_matrix(judged, N_PHOTO_CLASSES, ["model"]), ["model"])
+    compared = predictions.join(_true_classes(spark, data_dir), "photo_id")
+    return metrics.multiclass_report(metrics.confusion_matrix(compared, N_PHOTO_CLASSES, ["model"]), ["model"])
 
 
 def checkpoint_combination_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every combination of one mask, one gender and one age checkpoint by macro F1 on the labelled photos."""
     models = ["mask_model", "gender_model", "age_model"]
-    judged = combine_heads(read_table(spark, data_dir, "photo_scores"), _true_classes(spark, data_dir))
-    summary = metrics.multiclass_summary(metrics.confusion_matrix(judged, N_PHOTO_CLASSES, models), models)
+    compared = combine_heads(read_table(spark, data_dir, "photo_scores"), _true_classes(spark, data_dir))
+    summary = metrics.multiclass_summary(metrics.confusion_matrix(compared, N_PHOTO_CLASSES, models), models)
     results = materialize(summary.drop("classes").withColumn("shortfall", -F.round("macro_f1", 9)))
     ranked = running(results, [], ["shortfall", *models], rank=position())
     return ranked.withColumn("rank", F.col("rank").cast("int")).drop("shortfall")
@@ -108,12 +108,12 @@ def class_weighted_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multilabel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the seven-label model label by label: precision, recall, F1 and binary cross-entropy."""
+    """Evaluate the seven-label model label by label: precision, recall, F1 and binary cross-entropy."""
     return metrics.multilabel_report(_multilabel_logits(spark, data_dir), by=["model"])
 
 
 def multilabel_overlap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the seven-label model by losses that suit rare labels: Dice, Jaccard and a balanced focal loss."""
+    """Evaluate the seven-label model by losses that suit rare labels: Dice, Jaccard and a balanced focal loss."""
     chosen = {
         "dice": losses.dice_loss("multilabel"),
         "jaccard": losses.jaccard_loss("multilabel"),

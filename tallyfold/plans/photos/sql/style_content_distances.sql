@@ -1,18 +1,17 @@
--- uses: gram_matrices, activation_values, photo_dataset_labels
-WITH pairs AS (
-    SELECT a.photo_id AS photo_a, b.photo_id AS photo_b
-    FROM photo_dataset_labels a JOIN photo_dataset_labels b ON a.subject = b.subject AND a.photo_id < b.photo_id
-), styles AS (
-    SELECT photo_a, photo_b, sum(if(a.i = a.j, 1, 2) * pow(a.gram - b.gram, 2)) / 256 AS style
-    FROM pairs
-    JOIN gram_matrices a ON a.photo_id = photo_a
-    JOIN gram_matrices b ON b.photo_id = photo_b AND a.i = b.i AND a.j = b.j
-    GROUP BY ALL
-), contents AS (
-    SELECT photo_a, photo_b, avg(pow(a.v - b.v, 2)) AS content
-    FROM pairs
-    JOIN activation_values a ON a.photo_id = photo_a
-    JOIN activation_values b ON b.photo_id = photo_b AND a.n = b.n AND a.channel = b.channel AND a.spot = b.spot
-    GROUP BY ALL
+-- uses: gram_matrices, photo_dataset_labels
+WITH cells AS (
+    SELECT photo_id, i, j, gram FROM gram_matrices
+    UNION
+    SELECT photo_id, j, i, gram FROM gram_matrices
+), photos AS MATERIALIZED (
+    SELECT photo_id, subject, gram, activations::DOUBLE[] AS features
+    FROM (SELECT photo_id, list(gram ORDER BY i, j) AS gram FROM cells GROUP BY photo_id)
+    JOIN photo_features USING (photo_id)
+    JOIN photo_dataset_labels USING (photo_id)
 )
-SELECT *, 1000 * style + content AS distance FROM styles LEFT JOIN contents USING (photo_a, photo_b)
+SELECT a.photo_id AS photo_a, b.photo_id AS photo_b, pow(list_distance(a.gram, b.gram), 2) / 256 AS style,
+       CASE WHEN len(a.features) = len(b.features)
+            THEN list_avg([pow(pair[1] - pair[2], 2) FOR pair IN list_zip(a.features, b.features)]) END AS content,
+       1000 * style + content AS distance
+FROM photos a
+JOIN photos b ON a.subject = b.subject AND a.photo_id < b.photo_id

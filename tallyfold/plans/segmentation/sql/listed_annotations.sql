@@ -5,5 +5,6 @@ SELECT a.file_id, a.item.id AS annotation_id, i.item.file_name AS file_name, a.i
 FROM (SELECT file_id, unnest(annotations) AS item FROM readable_documents) a
 LEFT JOIN (SELECT file_id, unnest(images) AS item FROM readable_documents) i
     ON i.file_id = a.file_id AND i.item.id = a.item.image_id
-LEFT JOIN (SELECT file_id, unnest(categories) AS item, generate_subscripts(categories, 1) AS place FROM readable_documents) c
+LEFT JOIN (SELECT file_id, unnest(categories) AS item, generate_subscripts(categories, 1) AS place
+       FROM readable_documents) c
     ON c.file_id = a.file_id AND c.item.id = a.item.category_id

@@ -1,6 +1,7 @@
 -- uses: validation_pixels
 WITH classes AS (
-    SELECT fold, count(*) FILTER (true_class = k) AS n_true, count(*) FILTER (true_class = predicted_class) AS n_correct,
+    SELECT fold, count(*) FILTER (true_class = k) AS n_true,
+           count(*) FILTER (true_class = predicted_class) AS n_correct,
            n_correct / count(*) AS iou
     FROM (SELECT *, unnest(list_distinct([true_class, predicted_class])) AS k FROM validation_pixels WHERE head = 6)
     GROUP BY fold, k

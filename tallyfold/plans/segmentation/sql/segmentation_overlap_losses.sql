@@ -8,7 +8,8 @@ WITH classes AS (
            avg(-ln(greatest(dice, 1e-7))) AS log_dice_loss, avg(-ln(greatest(jaccard, 1e-7))) AS log_jaccard_loss
     FROM classes GROUP BY ALL
 ), images AS (
-    SELECT fold, head, sum(exp(log_p) * t) AS i, sum(exp(log_p) + t) AS s FROM validation_scores GROUP BY fold, head, file_name
+    SELECT fold, head, sum(exp(log_p) * t) AS i, sum(exp(log_p) + t) AS s FROM validation_scores
+    GROUP BY fold, head, file_name
 )
 SELECT *
 FROM pooled JOIN (SELECT fold, head, avg(1 - i / (s - i)) AS image_iou_loss FROM images GROUP BY ALL) USING (fold, head)

@@ -8,7 +8,8 @@ WITH latest AS (
     WHERE pixel_value IS NOT NULL AND list_sum(counts) = height * width
 ), runs AS (
     SELECT *, (sum(run) OVER (PARTITION BY file_name, annotation_id ORDER BY turn))::BIGINT AS run_end
-    FROM (SELECT file_name, annotation_id, pixel_value, unnest(counts) AS run, generate_subscripts(counts, 1) AS turn FROM good)
+    FROM (SELECT file_name, annotation_id, pixel_value, unnest(counts) AS run, generate_subscripts(counts, 1) AS turn
+           FROM good)
 ), covered AS (
     SELECT file_name, place, max(pixel_value) AS class_id
     FROM (SELECT file_name, pixel_value, unnest(range(run_end - run, run_end)) AS place FROM runs WHERE turn % 2 = 0)

@@ -1,11 +1,11 @@
-"""Judging the segmentation networks' validation outputs against the annotations."""
+"""Scoring the segmentation networks' validation outputs against the annotations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.evaluation import losses, metrics
 from tallyfold.operators.vision import segmentation
-from tallyfold.operators.vision.masks import N_CLASSES
+from tallyfold.operators.vision.masks import N_CLASSES, stored_for_joins
 from tallyfold.operators.vision.segmentation import ALL_HEADS, FINE_HEADS
 from tallyfold.plans.segmentation.annotations import true_masks
 from tallyfold.sources.sinks import write_report
@@ -69,7 +69,7 @@ def segmentation_focal_dice_loss(spark: SparkSession, data_dir: str) -> DataFram
 def _validation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The validation outputs and the true masks of their images; the far more numerous training images are skipped."""
     outputs = read_table(spark, data_dir, "segmenter_outputs").where(F.col("subset") == "val")
-    return outputs, materialize(true_masks(read_table(spark, data_dir, "annotation_files"), only=outputs))
+    return outputs, stored_for_joins(true_masks(read_table(spark, data_dir, "annotation_files"), only=outputs))
 
 
 def _class_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH keys AS (
     UNION
     SELECT 'order_id', order_id FROM purchase_log
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY key_name ORDER BY id) - 1 AS place, count(*) OVER (PARTITION BY key_name) AS n
+    SELECT *, row_number() OVER (PARTITION BY key_name ORDER BY id) - 1 AS place, count(*)
+           OVER (PARTITION BY key_name) AS n
     FROM keys
 )
 SELECT key_name, decile::INT AS decile, count(*) AS n_keys, min(id) AS first_key, max(id) AS last_key

@@ -1,4 +1,4 @@
-"""Jobs that fit models, judged by held-out accuracy, by brute force and by the shape of their results."""
+"""Jobs that fit models, checked by held-out accuracy, by brute force and by the shape of their results."""
 
 import functools
 

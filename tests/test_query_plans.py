@@ -8,6 +8,7 @@ from tallyfold.catalogue import jobs
 from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
 from tallyfold.operators.purchases.labels import spend_labels
 from tallyfold.operators.purchases.periods import PERIOD_PRESETS
+from tallyfold.operators.vision.masks import stored_for_joins
 from tallyfold.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -34,6 +35,12 @@ def test_shuffles_depend_on_the_rule_and_not_on_the_number_of_windows(spark, dat
     assert "description" not in plan
 
 
+@pytest.mark.parametrize("side, join", [(8, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_masks_are_broadcast_by_their_size_in_memory(spark, side, join):
+    masks = spark.range(40).selectExpr("id", f"{side} AS height", f"{side} AS width")
+    assert join in physical_plan(spark.range(10**9).join(stored_for_joins(masks), "id"))
+
+
 def test_top_spenders_are_limited_before_the_shuffle(spark, data_dir):
     assert "200, Partial" in physical_plan(jobs()["top_spenders_per_month"](spark, data_dir))
 
