@@ -1,9 +1,11 @@
-"""Sales by product cluster. Lines are summed per code first, so the cluster map joins a small table."""
+"""Sales by product cluster."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.catalog import SERVICE_CODES, base_product_id
+from tallyfold.functions.dates import month_of
+from tallyfold.operators.core.statistics import Rule, aggregate_features
 from tallyfold.operators.purchases.sales import sales_by
 
 # Each service code is a cluster of its own, numbered after the merchandise clusters.
@@ -24,9 +26,8 @@ def assign_product_clusters(rows: DataFrame, clusters: DataFrame, strict: bool =
 
 
 def code_sales(log: DataFrame, clusters: DataFrame, monthly: bool = False) -> DataFrame:
-    """Sales per ``code``, a base product or a service code, with its ``cluster_id``."""
-    lines = log.withColumn("code", base_product_id(F.col("product_id")))
-    return assign_product_clusters(sales_by(lines, "code", monthly), clusters)
+    """Sales per ``code``, a base product or a service code, with its ``cluster_id``. Lines are summed first."""
+    return assign_product_clusters(sales_by(_with_code(log), "code", monthly), clusters)
 
 
 def cluster_monthly_sales(monthly_code_sales: DataFrame) -> DataFrame:
@@ -37,7 +38,17 @@ def cluster_monthly_sales(monthly_code_sales: DataFrame) -> DataFrame:
     )
 
 
+def cluster_line_statistics(log: DataFrame, clusters: DataFrame, rule: Rule) -> DataFrame:
+    """A rule's statistics over the lines of each cluster and month."""
+    lines = assign_product_clusters(_with_code(log), clusters).where(F.col("cluster_id").isNotNull())
+    return aggregate_features(lines.withColumn("month", month_of("order_date")), ["cluster_id", "month"], rule)
+
+
 def negative_clusters(sales: DataFrame) -> DataFrame:
     """The rows of ``code_sales`` whose cluster loses money overall, with that ``cluster_total``."""
     totals = sales.groupBy("cluster_id").agg(F.sum("total").alias("cluster_total"))
     return sales.join(totals.where(F.col("cluster_total") < 0), "cluster_id")
+
+
+def _with_code(log: DataFrame) -> DataFrame:
+    return log.withColumn("code", base_product_id(F.col("product_id")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import array_sum
 from tallyfold.functions.batches import from_vectors, to_vectors
-from tallyfold.sources.annotations import annotate_categories, image_table
+from tallyfold.operators.vision.annotations import annotate_categories, image_table
 from tallyfold.workspace import materialize
 
 N_CLASSES = 12

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.vision.annotations import annotate_categories, category_table, image_table
 from tallyfold.operators.vision.masks import compose_masks, outlined_images, resize_masks
-from tallyfold.sources.annotations import annotate_categories, category_table, image_table, parse_documents
+from tallyfold.sources.annotations import parse_documents
 from tallyfold.sources.sinks import append_new
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import materialize, output_folder

@@ -7,6 +7,7 @@ from tallyfold.functions.dates import year_month
 from tallyfold.functions.numbers import money
 from tallyfold.operators.core.profiling import count_above
 from tallyfold.operators.core.ranking import top_k
+from tallyfold.operators.core.statistics import feature_names
 from tallyfold.operators.purchases import clusters, sales
 from tallyfold.operators.purchases.periods import month_span
 from tallyfold.sources.csv_files import read_side_table
@@ -64,6 +65,14 @@ def cluster_monthly_sales(
     return dense.select("cluster_id", year_month("month"), money("total").alias("total"), "quantity")
 
 
+def cluster_monthly_statistics(spark: SparkSession, data_dir: str, *, clusters_csv: str | None = None) -> DataFrame:
+    """Describe the typical line of each product cluster month by month, to look for seasons in what is bought."""
+    log = read_table(spark, data_dir, "purchase_log")
+    rule = dict.fromkeys(["total", "quantity"], ("mean", "min", "median", "max"))
+    statistics = clusters.cluster_line_statistics(log, _cluster_map(spark, data_dir, clusters_csv), rule)
+    return statistics.select("cluster_id", year_month("month"), *feature_names(rule))
+
+
 def negative_cluster_members(spark: SparkSession, data_dir: str, *, clusters_csv: str | None = None) -> DataFrame:
     """List the codes of the clusters that lose money over the whole log."""
     log = read_table(spark, data_dir, "purchase_log")

@@ -1,7 +1,4 @@
-"""Annotation documents in the COCO layout, with run-length outlines, flattened into tables.
-
-Ids hold only within their document, so every table carries the document's ``file_id``.
-"""
+"""Annotation documents in the COCO layout, with run-length outlines."""
 
 from collections.abc import Sequence
 
@@ -19,7 +16,6 @@ DOCUMENT_SCHEMA = """struct<
         id: bigint, image_id: bigint, category_id: int, segmentation: struct<counts: array<bigint>>
     >>
 >"""
-UNKNOWN_CATEGORY = "None"
 
 
 def read_coco(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -46,36 +42,3 @@ def parse_documents(uploads: DataFrame) -> DataFrame:
     documents = uploads.select("file_id", "file_path", once(parsed).alias("parsed"))
     documents = documents.withColumn("document", F.when(is_whole, F.get("parsed.values", 0)))
     return documents.select("file_id", "file_path", F.col("document").isNotNull().alias("readable"), "document.*")
-
-
-def image_table(documents: DataFrame) -> DataFrame:
-    """``file_id, image_id, file_name, height, width``."""
-    return documents.select("file_id", F.inline("images")).withColumnRenamed("id", "image_id")
-
-
-def category_table(documents: DataFrame) -> DataFrame:
-    """``file_id, category_id, category_name`` and the ``pixel_value``: the category's place in its list, from 1."""
-    listed = documents.select("file_id", F.posexplode("categories").alias("place", "category"))
-    return listed.selectExpr(
-        "file_id", "category.id AS category_id", "category.name AS category_name", "place + 1 AS pixel_value"
-    )
-
-
-def annotate_categories(documents: DataFrame) -> DataFrame:
-    """One row per annotation with its run ``counts``, covered ``area``, ``category_name`` and ``pixel_value``.
-
-    Categories are looked up in the document's own short list, which needs no join.
-    """
-    annotations = documents.select("file_id", "categories", F.inline("annotations"))
-    place = F.nullif(F.array_position("categories.id", F.col("category_id")), F.lit(0)).cast("int")
-    covered_runs = F.filter("segmentation.counts", lambda _, index: index % 2 == 1)
-    return annotations.select(
-        "file_id",
-        F.col("id").alias("annotation_id"),
-        "image_id",
-        "category_id",
-        F.coalesce(F.get("categories.name", place - 1), F.lit(UNKNOWN_CATEGORY)).alias("category_name"),
-        place.alias("pixel_value"),
-        F.aggregate(covered_runs, F.lit(0).cast("long"), lambda area, run: area + run).alias("area"),
-        "segmentation.counts",
-    )
