@@ -2,7 +2,7 @@
 
 The gallery is divided into cells around k-means centres. A query visits only some cells: for an exact search those
 that can still hold a better neighbour by the triangle inequality, for an approximate one the nearest few. Cells are
-cut into tiles of bounded size; each tile is one matrix product in one task, and only its best matches leave it.
+cut into tiles of bounded size; each tile is multiplied out in one task, and only its best matches leave it.
 """
 
 import math
@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import is_usable, unit_length
 from tallyfold.functions.batches import from_matrix, list_offsets, to_matrix
-from tallyfold.operators.core.groups import fan_out
+from tallyfold.operators.core.groups import fan_out, shuffle_partitions
 from tallyfold.operators.core.ranking import top_k
 from tallyfold.operators.learning.fitting import training_table
 from tallyfold.operators.learning.splits import DEFAULT_SEED
 from tallyfold.workspace import materialize
 
-TILE_QUERIES = 1024
-TILE_GALLERY = 4096
+# Large tiles mean few copies in the shuffle; within a tile, cosines are computed a block at a time.
+TILE_ROWS = 32_768
+BLOCK_COSINES = 1_000_000
 # A gallery of up to this many tiles is searched faster than it is divided into cells.
-TILES_WITHOUT_CELLS = 16
+TILES_WITHOUT_CELLS = 2
+CELLS_PER_TILE = 8
 # This bounds all that is ever broadcast or collected here: the centres, their radii and their tile counts.
 MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 64
@@ -43,7 +45,7 @@ def searchable(vector: Column, length: int) -> Column:
 
 
 def nearest_neighbours(
-    queries: DataFrame, gallery: DataFrame, k: int, decimals: int = COSINE_DECIMALS, tile_rows: int = TILE_GALLERY
+    queries: DataFrame, gallery: DataFrame, k: int, decimals: int = COSINE_DECIMALS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Each query's exact ``k`` most similar gallery rows other than itself: ``id, rank, neighbour_id, similarity``.
 
@@ -54,7 +56,7 @@ def nearest_neighbours(
     if search.size <= TILES_WITHOUT_CELLS * tile_rows:
         return search.best(search.matches(queries.withColumn("cells", F.lit([0])), search.gallery)).drop("visit")
 
-    centres, members = search.divide(max(2, math.ceil(4 * search.size / tile_rows)))
+    centres, members = search.divide(math.ceil(CELLS_PER_TILE * search.size / tile_rows))
     queries = materialize(queries.withColumn("cells", _nearest_cells(centres, 1)))
     at_home = materialize(search.matches(queries, members))
     kth_best = search.best(at_home).where(F.col("rank") == k)
@@ -70,7 +72,7 @@ def approximate_neighbours(queries: DataFrame, gallery: DataFrame, k: int, recal
     How many is measured, not guessed: a fixed number of queries is first searched exactly, and all queries then
     visit as many cells as it took to find the share ``recall`` of those true neighbours.
     """
-    search = _Search(gallery, k, COSINE_DECIMALS, TILE_GALLERY)
+    search = _Search(gallery, k, COSINE_DECIMALS, TILE_ROWS)
     n_cells = math.isqrt(search.size) // 2
     if n_cells < 2:
         return nearest_neighbours(queries, search.gallery, k)
@@ -114,11 +116,11 @@ class _Search:
         copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         numbered = gallery.select("id", "vector", copy_number.alias("copy"))
         self.gallery = materialize(numbered.where(F.col("copy") <= k + 1).selectExpr("id", "vector", "0 AS cell"))
-        self.size = self.gallery.count()
+        self.size, self.n_cells = self.gallery.count(), 1
 
     def divide(self, n_cells: int) -> tuple[Broadcast, DataFrame]:
         """The cell centres, and the gallery with each row's ``cell`` and ``closeness`` (cosine) to its centre."""
-        n_cells = min(n_cells, MAX_CELLS)
+        self.n_cells = n_cells = min(n_cells, MAX_CELLS)
         training = self.gallery.sample(min(1.0, n_cells * TRAINING_ROWS_PER_CELL / self.size), DEFAULT_SEED)
         points = training.select(array_to_vector(unit_length(F.col("vector"))).alias("features"))
         model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=DEFAULT_SEED).fit(training_table(points))
@@ -130,7 +132,7 @@ class _Search:
 
         @F.arrow_udf("struct<cell: int, closeness: double>")
         def place(vectors: pa.Array) -> pa.Array:
-            return pa.concat_arrays([closest(cosines) for _, cosines in _centre_cosines(vectors, centres)])
+            return pa.concat_arrays([closest(cosines) for _, cosines in _cosine_blocks(vectors, centres.value)])
 
         placed = self.gallery.withColumn("place", place("vector"))
         return centres, materialize(placed.select("id", "vector", "place.*"))
@@ -139,9 +141,13 @@ class _Search:
         """The best matches at or above each query's ``floor`` in every tile of the ``cells`` it visits."""
         visits = queries.select("id", "vector", "floor", F.posexplode("cells").alias("visit", "cell"))
         sides = visits.select("cell", F.lit(True).alias("is_query")).union(members.select("cell", F.lit(False)))
+        n_visits, n_members = F.count_if("is_query"), F.count_if(~F.col("is_query"))
+        # With few cells, the queries are cut further so that every task gets some work.
+        tasks_per_cell = math.ceil(2 * shuffle_partitions(queries.sparkSession) / self.n_cells)
+        busy_tasks = F.least(n_visits * (n_members / BLOCK_COSINES), F.lit(tasks_per_cell))
         shapes = sides.groupBy("cell").agg(
-            F.ceil(F.count_if("is_query") / min(TILE_QUERIES, self.tile_rows)).alias("rows"),
-            F.ceil(F.count_if(~F.col("is_query")) / self.tile_rows).alias("columns"),
+            F.ceil(F.greatest(n_visits / self.tile_rows, busy_tasks)).alias("rows"),
+            F.ceil(n_members / self.tile_rows).alias("columns"),
         )
         shapes = F.broadcast(materialize(shapes.where("rows > 0 AND columns > 0")))
 
@@ -167,47 +173,56 @@ class _Search:
 def best_in_tile(queries: pa.Table, gallery: pa.Table, keep: int, decimals: int) -> pa.Table:
     """Each query's ``keep`` best gallery rows that reach its floor. ``level`` is the rounded cosine as an integer."""
     gallery = gallery.sort_by("id")
-    rows = columns = np.empty(0, np.int64)
-    cosines = np.empty((0, 0))
+    blocks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     if len(queries) and len(gallery):
-        cosines = _unit_rows(to_matrix(queries["vector"])) @ _unit_rows(to_matrix(gallery["vector"])).T
         floors = queries["floor"].to_numpy()
-        if len(gallery) > keep:
-            floors = np.maximum(floors, np.partition(cosines, -keep, axis=1)[:, -keep])
-        rows, columns = np.nonzero(cosines >= (floors - 2 * 10.0**-decimals)[:, None])
-    similarity = np.clip(cosines[rows, columns], -1.0, 1.0)
-    level = np.rint(similarity * 10.0**decimals).astype(np.int64)
-    order = np.lexsort((columns, -level, rows))
-    order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < keep]
+        for part, cosines in _cosine_blocks(queries["vector"], _unit_rows(to_matrix(gallery["vector"]))):
+            rows, *rest = _best_in_block(cosines, floors[part], keep, decimals)
+            blocks.append((rows + part.start, *rest))
+    rows, columns, similarity, level = map(np.concatenate, zip(*blocks))
     return pa.table(
         {
-            "id": queries["id"].take(rows[order]),
-            "visit": queries["visit"].take(rows[order]),
-            "neighbour_id": gallery["id"].take(columns[order]),
-            "similarity": similarity[order].round(COSINE_DECIMALS) + 0.0,
-            "level": level[order],
+            "id": queries["id"].take(rows),
+            "visit": queries["visit"].take(rows),
+            "neighbour_id": gallery["id"].take(columns),
+            "similarity": similarity.round(COSINE_DECIMALS) + 0.0,
+            "level": level,
         }
     )
 
 
+def _best_in_block(cosines: np.ndarray, floors: np.ndarray, keep: int, decimals: int) -> tuple[np.ndarray, ...]:
+    """The row, column, cosine and level of each row's best cells. Only cells near the cut are rounded and sorted."""
+    if cosines.shape[1] > keep:
+        floors = np.maximum(floors, np.partition(cosines, -keep, axis=1)[:, -keep])
+    rows, columns = np.nonzero(cosines >= (floors - 2 * 10.0**-decimals)[:, None])
+    similarity = np.clip(cosines[rows, columns], -1.0, 1.0)
+    level = np.rint(similarity * 10.0**decimals).astype(np.int64)
+    best_first = np.lexsort((columns, -level, rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < keep]
+    return rows[kept], columns[kept], similarity[kept], level[kept]
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     matrix = matrix.astype(np.float64)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
-def _centre_cosines(vectors: pa.Array, centres: Broadcast) -> Iterator[tuple[slice, np.ndarray]]:
-    """The cosines of a batch with all centres, in parts that are no larger than a tile."""
-    units, step = _unit_rows(to_matrix(vectors)), TILE_QUERIES * TILE_GALLERY // len(centres.value)
+def _cosine_blocks(vectors: pa.Array | pa.ChunkedArray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The cosines of vectors with unit ``targets``, for as many vectors at a time as fill one block."""
+    units, step = _unit_rows(to_matrix(vectors)), math.ceil(BLOCK_COSINES / len(targets))
     for start in range(0, len(units), step):
         part = slice(start, start + step)
-        yield part, units[part] @ centres.value.T
+        yield part, units[part] @ targets.T
 
 
 def _nearest_cells(centres: Broadcast, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        orders = [np.argsort(-cosines)[:, :count].astype(np.int32) for _, cosines in _centre_cosines(vectors, centres)]
+        orders = [
+            np.argsort(-cosines)[:, :count].astype(np.int32) for _, cosines in _cosine_blocks(vectors, centres.value)
+        ]
         return from_matrix(np.concatenate(orders))
 
     return nearest("vector")
@@ -225,7 +240,7 @@ def _promising_cells(centres: Broadcast, members: DataFrame) -> Column:
     @F.arrow_udf("array<int>")
     def promising(vectors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
         lists = []
-        for part, cosines in _centre_cosines(vectors, centres):
+        for part, cosines in _cosine_blocks(vectors, centres.value):
             least_angles = np.maximum(np.arccos(np.clip(cosines, -1.0, 1.0)) - radii - ANGLE_SLACK, 0.0)
             reachable = np.cos(least_angles) >= floors[part].to_numpy()[:, None]
             reachable[np.arange(len(reachable)), visited[part].to_numpy()] = False

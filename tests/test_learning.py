@@ -81,9 +81,10 @@ def brute_force_neighbours(vectors: np.ndarray, k: int) -> list[tuple[int, int,
     return [(own, rank + 1, other) for own, others in enumerate(nearest.tolist()) for rank, other in enumerate(others)]
 
 
-@pytest.mark.parametrize("tile_rows", [neighbours.TILE_GALLERY, 64, 24])
+@pytest.mark.parametrize("tile_rows", [neighbours.TILE_ROWS, 256, 48])
 @pytest.mark.parametrize("spread", [0.1, 10.0])
-def test_exact_search_equals_brute_force(spark, tile_rows, spread):
+def test_exact_search_equals_brute_force(spark, monkeypatch, tile_rows, spread):
+    monkeypatch.setattr(neighbours, "BLOCK_COSINES", 5000)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(6, 8))[rng.integers(0, 6, 600)] + spread * rng.normal(size=(600, 8))
     vectors[::3] = vectors[0]
