@@ -13,6 +13,7 @@ from tallyfold.operators.learning.fitting import concurrently, training_table
 
 # Every task of every iteration ships its own gradients or histograms, so tasks should not be tiny.
 FEATURE_VALUES_PER_TASK = 8_000_000
+QUEUED_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,10 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int, inputs:
             return learner.setValidationIndicatorCol("_held_out").fit(rows)
         return learner.fit(rows.where(~F.col("_held_out")))
 
+    # Each running fit caches its own copy of the data, so only as many run as it takes to fill the cores.
+    at_once = math.ceil(QUEUED_TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism / tasks)
     try:
         examples.count()
-        return FoldModels(concurrently(table.sparkSession, fit, range(folds)), inputs)
+        return FoldModels(concurrently(table.sparkSession, fit, range(folds), at_once), inputs)
     finally:
         examples.unpersist()
