@@ -1,7 +1,8 @@
 """Expressions over numeric arrays: validity, scores and distances."""
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,33 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A literal array that reaches the planner as one value, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, found by bisection."""
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(max_length.bit_length() or 1))]), F.lit(0), bisect)
+
+
+def prefix_sums(values: Column) -> Column:
+    """The running sums of an integer array. Doubling the reach each pass takes n log n steps; appending takes n^2."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+
+    def all_passes(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, add_earlier)
+
+    return let(values, all_passes)
+
+
 def all_finite(values: Column) -> Column:
     """True for a non-empty array without null, NaN or infinite values; never null."""
     infinity = F.lit(math.inf).cast("float")

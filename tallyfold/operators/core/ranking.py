@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.operators.core.groups import shuffle_partitions
 from tallyfold.operators.core.running import position, running
 from tallyfold.workspace import materialize
 
@@ -22,6 +23,26 @@ def top_k(rows: DataFrame, measure: Column | str, k: int, tie_break: str, by: Se
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def shuffled_places(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], first_by: Sequence[str] = (), seed: int = 0
+) -> DataFrame:
+    """Add ``place``, which numbers each group's rows from 0: by ``first_by``, then in the order of a seeded hash.
+
+    The hash of ``identity`` is even, so its leading bits cut a group of any size into cells that are ranked apart, and
+    the result does not depend on how many there are. ``keys`` and ``first_by`` must not be null, and ``first_by``
+    should have few values. The input is read twice.
+    """
+    bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
+    drawn = drawn.withColumn("_cell", F.shiftright("_draw", 64 - bits))
+    cell = [*keys, *first_by, "_cell"]
+    through = F.sum("count").over(Window.partitionBy(*keys).orderBy(*first_by, "_cell"))
+    offsets = drawn.groupBy(*cell).count().select(*cell, (through - F.col("count")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy("_draw", *identity))
+    placed = drawn.withColumn("_within", within).join(offsets, cell)
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_within") - 1).alias("place"))
+
+
 def lookup_rows(rows: DataFrame, where: Mapping[str, object], columns: Sequence[str] = ("*",)) -> DataFrame:
     """The chosen columns of the rows that have the given value in each named column."""
     for name, value in where.items():

@@ -6,7 +6,6 @@ it, and that carry enters the range as an extra first row. The result is exactly
 the cuts fall.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyfold.functions.arrays import count_up_to
 from tallyfold.operators.core.groups import HEAVY, Groups, shuffle_partitions
 
 RANGES_PER_TASK = 4
@@ -113,12 +113,7 @@ class OrderedGroups(Groups):
         picked = F.filter(F.sort_array(F.collect_list(column)), lambda _, index: index % stride == stride - 1)
         n_cuts, text = probes.agg(F.size(picked), F.to_json(picked)).first()
         cuts = F.from_json(F.lit(text), ArrayType(heavy.schema[column].dataType))
-
-        def bisect(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)
-
-        steps = [2**power for power in range(int(math.log2(n_cuts + 1)), -1, -1)]
-        return F.aggregate(F.lit(steps), F.lit(0), bisect)
+        return count_up_to(cuts, F.col(column), n_cuts)
 
 
 def _add_windows(
