@@ -1,0 +1,51 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+No step adds edges, a node's neighbours are never gathered, and the number of rounds grows with the logarithm of a
+component's size, not with its diameter.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfold.operators.core.joins import hot_keys, join_salted
+from tallyfold.workspace import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From two columns of linked nodes, every ``node`` that is linked to another with its component's lowest, ``root``."""
+    ends = links.toDF("one", "other").where("one != other")
+    edges = materialize(ends.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour")).distinct())
+    while not _are_stars(edges):
+        both_ways = _both_ways(edges)
+        hot = hot_keys(both_ways, ["node"])
+        edges = materialize(_small_star(_large_star(both_ways, hot), hot))
+    return edges.union(edges.select("neighbour", "neighbour").distinct()).toDF("node", "root")
+
+
+def _large_star(both_ways: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Link each node's higher neighbours to the lowest of its neighbourhood."""
+    higher = join_salted(both_ways.where("neighbour > node"), _lowest_neighbours(both_ways), ["node"], hot)
+    return higher.select("neighbour", F.least("node", "lowest")).toDF("node", "neighbour")
+
+
+def _small_star(edges: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of those."""
+    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    linked = join_salted(edges, _lowest_neighbours(edges), ["node"], hot)
+    return linked.select(moved, "lowest").toDF("node", "neighbour").distinct()
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("neighbour", "node"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where("lowest < node AND degree > 1").count() == 0
