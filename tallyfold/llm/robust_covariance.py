@@ -88,7 +88,8 @@ def _starts(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
                 whitened = (points - raw["center"]) @ raw["whitener"].reshape(len(features), -1).T
                 chosen = points[np.argsort((whitened**2).sum(axis=1), kind="stable")[:half]]
 
-        trials = [concentrated(random.permutation(points)[: len(features) + 1]) for _ in range(N_STARTS)]
+        # With the identity added, a single point is a valid start, and far more often free of outliers than several.
+        trials = [concentrated(point[None]) for point in (np.median(points, axis=0), *random.choice(points, N_STARTS))]
         raw, log_det = min(trials, key=lambda trial: trial[1])
         return _step_row(subset, raw, raw, log_det, False)
 
