@@ -7,9 +7,13 @@ losing an executor loses no intermediate result.
 import tempfile
 import uuid
 from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The scans that ``materialize`` has returned, each with the folder that it made for them.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one and gets a temporary folder."""
@@ -39,14 +43,30 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """Compute ``rows`` once into a scratch table and return a scan of it, in the same session unless another is given.
 
     This cuts the lineage, and it tells the planner the true size, so that a join broadcasts the table only if it
-    really is small. The table is made here under a random name and goes away when the application ends.
+    really is small. The table is made here under a random name and goes away when it is given to ``release``, or else
+    when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/tallyfold/scratch/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return (read_in or spark).read.schema(rows.schema).parquet(folder)
+    table = (read_in or spark).read.schema(rows.schema).parquet(folder)
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Anything that ``materialize`` did not return is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            remove_own_folder(table.sparkSession, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that the caller has itself written, as a new folder, in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
