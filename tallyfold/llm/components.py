@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.core.joins import hot_keys, join_salted
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, every ``node`` that is linked to another with its component's lowest, ``root``."""
+    """From two columns of linked nodes, each linked ``node`` with its component's lowest as ``root``."""
     ends = links.toDF("one", "other").where("one != other")
     edges = materialize(ends.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour")).distinct())
     while not _are_stars(edges):
         both_ways = _both_ways(edges)
         hot = hot_keys(both_ways, ["node"])
-        edges = materialize(_small_star(_large_star(both_ways, hot), hot))
+        before, edges = edges, materialize(_small_star(_large_star(both_ways, hot), hot))
+        release(before)
     return edges.union(edges.select("neighbour", "neighbour").distinct()).toDF("node", "root")
 
 

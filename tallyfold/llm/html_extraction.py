@@ -73,9 +73,9 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
     """Add the main ``text`` of each ``html``, pruned by the style tree of the host of its ``url``.
 
     The trees are built from ``pages`` unless stored ones are given. A branch goes if its importance is below
-    ``threshold`` times that of the page's core, the element with the most important prose, so a host whose pages are all
-    copies still keeps their article. Character references are decoded, white space within a block becomes one space,
-    and blocks are joined in page order by two line feeds.
+    ``threshold`` times that of the page's core, the element with the most important prose, so a host whose pages are
+    all copies still keeps their article. Character references are decoded, white space within a block becomes one
+    space, and blocks are joined in page order by two line feeds.
 
     A null or empty page has an empty text. A page whose URL is null or has no host is judged by its markup alone. Pages
     of any length and depth are read whole, repeated rows stay repeated, and the first of equal cores wins.

@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator, with its production settings, to a whole table and reports on every row."""
+"""The corpus jobs: each applies one operator, with its production settings, to a whole table."""
 
 import logging
 import os
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 SECRET_SETTING = "spark.tallyfold.pseudonymSecret"
 TRIAL_SECRET = "public secret for trial runs"
 TOKENIZER_NAME = "byte_bpe_50k.json"
+RECORD_OVERHEAD_BYTES = 16
 SITE_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -50,7 +51,11 @@ def license_scan(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> D
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
     """Deal the documents into shards of equally many rows, keeping equal texts together. Null counts as empty."""
     text = or_empty("text").cast("binary")
-    summary = {"size": F.length(text).cast("long") + 16, "text_crc32": F.crc32(text), "digest": F.unhex(F.sha2(text, 256))}
+    summary = {
+        "size": F.length(text).cast("long") + RECORD_OVERHEAD_BYTES,
+        "text_crc32": F.crc32(text),
+        "digest": F.unhex(F.sha2(text, 256)),
+    }
     docs = materialize(read_documents(spark, data_dir).withColumns(summary).select("doc_id", *summary))
     sharded = assign_shards(docs.drop("digest"), link_equal(docs, "digest"), n_shards)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")

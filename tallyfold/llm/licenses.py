@@ -58,7 +58,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     work = isolate(docs, "text").withColumn("matches", once(let(_normalized(or_empty("text")), matches)))
     best = F.array_min(F.transform("matches", attested))
-    results = {"license": best.license, "dice": best.dice, "licenses": F.sort_array(F.array_distinct("matches.license"))}
+    stated = F.sort_array(F.array_distinct("matches.license"))
+    results = {"license": best.license, "dice": best.dice, "licenses": stated}
     return restore(work.withColumns(results), docs, *results)
 
 

@@ -39,11 +39,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataF
         "sequence_id": F.expr("first_sequence + (place - first_place) div copies"),
         "offset": F.expr("first_offset + (place - first_place) % copies * length"),
     }
-    return restore(placed.withColumns(results).unionByName(work.where(~fits), allowMissingColumns=True), pieces, *results)
+    everything = placed.withColumns(results).unionByName(work.where(~fits), allowMissingColumns=True)
+    return restore(everything, pieces, *results)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``, with its pieces' ``ids`` joined and the ``offsets`` at which attention resets."""
+    """Each ``sequence_id`` with its pieces' ``ids`` joined, and the ``offsets`` at which attention resets."""
     # A sequence has at most as many pieces as tokens.
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)

@@ -70,7 +70,7 @@ def solve_program(histogram: Mapping[int, int], capacity: int) -> tuple[dict[Con
 
 
 def price_configurations(prices: np.ndarray) -> tuple[list[Configuration], float]:
-    """For each priced length the most valuable configuration with it, if that is worth a sequence; and the top worth."""
+    """Each priced length's most valuable configuration, if that is worth a sequence; and the highest worth."""
     capacity = len(prices) - 1
     worth, last_piece = np.zeros(capacity + 1), [0] * (capacity + 1)
     for room in range(1, capacity + 1):

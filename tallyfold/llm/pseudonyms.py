@@ -72,7 +72,7 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(PATT
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda one: (one.kind == kind) & one.pseudonym.isNotNull())).cast("long")
 
-    values = F.when(F.col("text").rlike(r"[\d@]"), F.regexp_extract_all("text", F.lit(anywhere), 0)).otherwise(F.array())
+    values = F.when(F.col("text").rlike(r"[\d@]"), _all(F.col("text"), anywhere)).otherwise(F.array())
     work = isolate(docs, "text").withColumn("found", once(F.transform(values, replace)))
     pseudonyms = F.transform("found", lambda one: F.coalesce(one.pseudonym, one.value))
     rewritten = F.when(F.size("found") > 0, _refill(F.col("text"), anywhere, pseudonyms)).otherwise(F.col("text"))
@@ -192,4 +192,5 @@ def _all(text: Column, pattern: str) -> Column:
 
 def _refill(text: Column, pattern: str, replacements: Column) -> Column:
     """Put the replacements, in order, where the pattern matches."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    gaps = F.split(text, pattern)
+    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")

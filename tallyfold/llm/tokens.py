@@ -62,7 +62,7 @@ def _splits_at_spaces(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, in which no token reaches from a word over the space after it."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and not definition.get("normalizer")
         and all(
             token["content"].isascii() and " " not in token["content"] and not token["lstrip"] and not token["rstrip"]

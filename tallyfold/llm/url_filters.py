@@ -84,8 +84,8 @@ def _compile_patterns(rules: DataFrame) -> DataFrame:
 
 def _decision(is_site: bool, rank: Column, tie_break: Column, name: Column) -> Column:
     """What a rule decides, in a struct whose maximum is the winner."""
-    fields = {"is_site": F.lit(is_site), "rank": rank, "tie_break": tie_break, "verdict": F.col("verdict"), "rule": name}
-    return F.struct(*[value.alias(field) for field, value in fields.items()]).alias("decision")
+    precedence = [F.lit(is_site).alias("is_site"), rank.alias("rank"), tie_break.alias("tie_break")]
+    return F.struct(*precedence, "verdict", name.alias("rule")).alias("decision")
 
 
 def _literal_tokens(pattern: Column) -> Column:
