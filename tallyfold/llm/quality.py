@@ -42,10 +42,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points. ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those of them that
     equal an earlier one. ``n_repeat_words`` counts the words inside any three-word run that occurs twice or more. All
-    are 0 for a null or empty text.
+    are 0 for a null or empty text. ``text_hash`` is added too, to recognise copies once the text has been dropped.
     """
     counts = map_texts("text", _count, f"struct<{', '.join(f'{name}: bigint' for name in STATISTICS)}>")
-    return restore(isolate(docs, "text").withColumn("counts", once(counts)).select("*", "counts.*"), docs, *STATISTICS)
+    work = isolate(docs, "text").withColumn("text_hash", F.xxhash64("text")).withColumn("counts", once(counts))
+    return restore(work.select("*", "counts.*"), docs, *STATISTICS, "text_hash")
 
 
 def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 50) -> DataFrame:
@@ -56,7 +57,7 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 5
     estimate of their language and source. They are kept unless normal data lies further out with a probability below
     ``tail``.
 
-    Documents with equal statistics count once in a fit, so that copies cannot pull it their way, and get the same
+    Equal texts of one source count once in a fit, so that copies cannot pull it their way, and they get the same
     verdict. A null language or source is a value of its own. A source with fewer than ``min_cohort`` different
     documents is judged by its whole language, and such a language by the whole corpus. If that is too small as well,
     ``distance`` is null and only the base rules apply. The input is read twice.
@@ -64,9 +65,10 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 5
     names = list(FEATURES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scaled = {name: F.when(~failed, F.expr(formula) / unit) for name, (formula, unit) in FEATURES.items()}
-    work = isolate(statistics, *COHORTS[0], *STATISTICS).withColumns({"base_failed": failed, **scaled})
+    work = isolate(statistics, *COHORTS[0], *STATISTICS, "text_hash").withColumns({"base_failed": failed, **scaled})
 
-    vectors = materialize(work.where("NOT base_failed").select(*COHORTS[0], *names).distinct())
+    different = work.where("NOT base_failed").select(*COHORTS[0], "text_hash", *names).distinct()
+    vectors = materialize(different.drop("text_hash"))
     work = lookup(work, _estimates_by_source(vectors, min_cohort), COHORTS[0], "left")
     work = work.withColumn("distance", F.sqrt(squared_distance("estimate", names)))
     is_outlier = F.coalesce(F.col("distance") ** 2 > chi_squared_quantile(1 - tail, len(names)), F.lit(False))
