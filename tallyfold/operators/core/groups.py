@@ -19,17 +19,17 @@ class Groups:
     """The groups of a table under some keys, and which of them are heavy: larger than ``max_group_rows``.
 
     Sizes are estimated from a thin random probe of the keys. They only choose between equally exact ways of computing
-    a group, so they never affect a result. The methods apply to any table with the same groups.
+    a group, so they never affect a result. The methods apply to any table with the same groups. To look at one table
+    under several keys, store one ``probe_of`` it and pass that to each.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None, also: Sequence[str] = ()):
         self.keys = list(keys)
-        limit = max_group_rows(rows.sparkSession)
-        share = min(1.0, PROBES_PER_FULL_GROUP / limit)
-        sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
-        heavy = sizes.where(F.col("_size") > limit)
-        self.heavy_rows = heavy.agg(F.sum("_size")).first()[0] or 0
-        self._heavy_keys = materialize(heavy.select(*keys, F.lit(True).alias(HEAVY))) if self.heavy_rows else None
+        self.probe = probe_of(rows, [*keys, *also]) if probe is None else probe
+        self.heavy_rows = self._heavy_groups().agg(F.sum("_size")).first()[0] or 0
+        if self.heavy_rows:
+            self.probe = materialize(self.probe) if probe is None else probe
+            self._heavy_keys = materialize(self._heavy_groups().select(*keys, F.lit(True).alias(HEAVY)))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Set the column ``HEAVY``."""
@@ -41,10 +41,20 @@ class Groups:
         """The marked rows of the heavy groups."""
         return self.mark(rows).where(HEAVY)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The marked rows, with those of each light group next to each other. Heavy groups stay spread out."""
-        light = self.mark(rows).where(~F.col(HEAVY)).repartition(*self.keys).sortWithinPartitions(*self.keys)
-        return light.union(self.only_heavy(rows)) if self.heavy_rows else light
+    def _heavy_groups(self) -> DataFrame:
+        spark = self.probe.sparkSession
+        sizes = self.probe.groupBy(*self.keys).agg((F.count("*") / probe_share(max_group_rows(spark))).alias("_size"))
+        return sizes.where(F.col("_size") > max_group_rows(spark))
+
+
+def probe_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Just enough random rows to tell which groups are heavy and where to cut them."""
+    return rows.select(*dict.fromkeys(columns)).sample(probe_share(max_group_rows(rows.sparkSession)), seed=0)
+
+
+def probe_share(group_rows: int) -> float:
+    """The share of rows that a probe needs to recognise groups of this size."""
+    return min(1.0, PROBES_PER_FULL_GROUP / group_rows)
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.core.groups import PROBES_PER_FULL_GROUP, join_groups, max_group_rows, shuffle_partitions
+from tallyfold.operators.core.groups import join_groups, max_group_rows, probe_share, shuffle_partitions
 
 MAX_BROADCAST_SETTING = "spark.tallyfold.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
@@ -42,7 +42,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None)
     """The hashes of the keys with too many rows for one task, from a thin probe. They choose a plan, never a result."""
     limit = max_group_rows(rows.sparkSession)
     limit = min(limit, max_rows or limit)
-    share = min(1.0, PROBES_PER_FULL_GROUP / limit)
+    share = probe_share(limit)
     sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
     largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row.key for row in largest.collect()]

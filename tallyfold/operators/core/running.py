@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyfold.functions.arrays import count_up_to
-from tallyfold.operators.core.groups import HEAVY, Groups, shuffle_partitions
+from tallyfold.operators.core.groups import HEAVY, Groups, max_group_rows, probe_share, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 65_536
@@ -72,13 +72,13 @@ def running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **out
 class OrderedGroups(Groups):
     """Groups whose rows have an order, and the ranges of that order into which the heavy ones are cut."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        super().__init__(rows, keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], probe: DataFrame | None = None):
+        super().__init__(rows, keys, probe, also=order_by[:1])
         self.order_by = list(order_by)
-        self.range_number = self._cut(self.only_heavy(rows)) if self.heavy_rows else F.lit(0)
+        self.range_number = self._cut() if self.heavy_rows else F.lit(0)
 
     def accumulate(self, rows: DataFrame, outputs: Mapping[str, Running], source: DataFrame | None = None) -> DataFrame:
-        """Add running values. The result is marked and clustered like that of ``Groups.clustered``.
+        """Add running values. The result is marked, and without heavy groups it is partitioned by the keys.
 
         ``source`` may name a cheaper table with the same rows and the outputs' inputs, from which to take the carries.
         """
@@ -104,15 +104,17 @@ class OrderedGroups(Groups):
         carried = _add_windows(summaries, self.keys, ["_range"], earlier)
         return carried.select(*self.keys, "_range", F.struct(*outputs).alias("_carry"), F.lit(False).alias("_is_row"))
 
-    def _cut(self, heavy: DataFrame) -> Column:
+    def _cut(self) -> Column:
         """Number ranges of the first order column, at cut points from a bounded probe as in range partitioning."""
         column = self.order_by[0]
-        n_ranges = min(RANGES_PER_TASK * shuffle_partitions(heavy.sparkSession), MAX_RANGES)
-        stride = max(1, min(PROBES_PER_RANGE, int(self.heavy_rows // n_ranges)))
-        probes = heavy.select(column).sample(min(1.0, n_ranges * stride / self.heavy_rows), seed=0)
+        spark = self.probe.sparkSession
+        n_ranges = min(RANGES_PER_TASK * shuffle_partitions(spark), MAX_RANGES)
+        n_probes = self.heavy_rows * probe_share(max_group_rows(spark))
+        stride = max(1, min(PROBES_PER_RANGE, int(n_probes // n_ranges)))
+        probes = self.only_heavy(self.probe).select(column).sample(min(1.0, n_ranges * stride / n_probes), seed=1)
         picked = F.filter(F.sort_array(F.collect_list(column)), lambda _, index: index % stride == stride - 1)
         n_cuts, text = probes.agg(F.size(picked), F.to_json(picked)).first()
-        cuts = F.from_json(F.lit(text), ArrayType(heavy.schema[column].dataType))
+        cuts = F.from_json(F.lit(text), ArrayType(self.probe.schema[column].dataType))
         return count_up_to(cuts, F.col(column), n_cuts)
 
 

@@ -7,26 +7,50 @@ A statistic is one of:
 * a function from a column to a Spark aggregate, or an aggregating pandas or Arrow UDF;
 * a ``QuantileStatistic``, computed from exact quantiles.
 
-Groups that fit a task are gathered and sorted there, one shuffle in all. The few that do not fit go through partial
-aggregates and ``exact_quantiles`` instead, with the same results.
+All named statistics come from one aggregation. Quantiles and distinct counts need the values themselves: a group that
+fits a task gathers them in an array, and the few that do not fit go through ``exact_quantiles`` and a distributed
+distinct count instead, with the same results.
 """
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
-from tallyfold.functions.batches import to_matrix
+from tallyfold.functions.numbers import TOLERANCE
 from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
-from tallyfold.operators.core.quantiles import QUARTILES, exact_quantiles
-from tallyfold.operators.core.summaries import NUMERIC_STATISTICS, Summariser
+from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.workspace import materialize
 
 GENERAL_STATISTICS = ("nunique", "first", "last")
+# The aggregates of a numeric series ``x``.
+AGGREGATES = {
+    "n": "count({x})",
+    "total": "sum({x})",
+    "low": "min({x})",
+    "high": "max({x})",
+    "deviation": "stddev_samp({x})",
+    "skewness": "skewness({x})",
+}
+# Each numeric statistic in terms of those, of the quartiles, and of the ``unit`` that the series was multiplied by.
+FORMULAS = {
+    "mean": "try_divide({total}, {n}) / {unit}",
+    "max": "{high} / {unit}",
+    "min": "{low} / {unit}",
+    "sum": "coalesce({total}, 0) / {unit}",
+    "count": "{n}",
+    "std": "{deviation} / {unit}",
+    "skew": "if({n} > 2, if({low} = {high}, 0, try_divide({skewness} * sqrt({n} * ({n} - 1D)), {n} - 2)), NULL)",
+    "median": "{median} / {unit}",
+    "range": "({high} - {low}) / {unit}",
+    "iqr": "({upper} - {lower}) / {unit}",
+}
+NUMERIC_STATISTICS = tuple(FORMULAS)
+QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 
 
 @dataclass(frozen=True)
@@ -87,12 +111,11 @@ def aggregate_features(
     and 0 for constant ones. ``first`` and ``last`` follow ``order_by``. A pandas or Arrow UDF receives a whole group by
     its nature, so prefer the other kinds of statistic where groups can be huge.
     """
-    groups = Groups(rows, keys)
-    return Aggregation(rule, prefix, order_by).apply(groups.clustered(rows), groups, rows)
+    return Aggregation(rule, prefix, order_by).apply(rows, keys)
 
 
 class Aggregation:
-    """A rule, ready to be applied to rows that are already clustered.
+    """A rule, ready to be applied.
 
     ``units`` gives the ``unit_of`` for double columns that hold decimal amounts, so that they too are summed exactly.
     """
@@ -102,112 +125,125 @@ class Aggregation:
     ):
         self.prefix, self.order_by, self.units = prefix, order_by, units or {}
         self.features = _features(rule)
-        self.general, self.custom, series, probabilities = {}, {}, [], list(QUARTILES)
-        for name, (column, statistic) in self.features.items():
+        # The series are numbered, and each lists the aggregates and the quantiles that its statistics need.
+        self.series, self.parts, self.probabilities = {}, {}, {}
+        for column, statistic in self.features.values():
             if statistic in ("first", "last") and not order_by:
                 raise ValueError(f"The statistic {statistic!r} needs order_by.")
-            if statistic in GENERAL_STATISTICS:
-                self.general[name] = (column, statistic)
-            elif callable(statistic):
-                self.custom[name] = (column, statistic)
-            else:
-                series.append(column)
-                probabilities += getattr(statistic, "probabilities", ())
-        self.series = list(dict.fromkeys(series))
-        self.probabilities = list(dict.fromkeys(map(float, probabilities)))
-
-    def apply(self, clustered: DataFrame, groups: Groups, plain: DataFrame) -> DataFrame:
-        """Aggregate rows that ``groups`` has marked and clustered.
-
-        ``plain`` has the same rows before any shuffle. Spark's own aggregates read that if it has their columns.
-        """
-        keys, schema = groups.keys, clustered.schema
-
-        def source_of(statistics: Mapping[str, tuple[str, Statistic]]) -> DataFrame:
-            return plain if {column for column, _ in statistics.values()} <= set(plain.columns) else clustered
-
-        not_numeric = [name for name in self.series if not isinstance(schema[name].dataType, NumericType)]
+            if statistic in GENERAL_STATISTICS or callable(statistic):
+                continue
+            series = self.series.setdefault(column, f"_series{len(self.series)}")
+            used = re.findall(r"{(\w+)}", FORMULAS[statistic]) if isinstance(statistic, str) else []
+            self.parts |= {f"{series}_{part}": sql.format(x=series) for part, sql in AGGREGATES.items() if part in used}
+            quartiles = [share for part, share in QUARTILES.items() if part in used]
+            for share in getattr(statistic, "probabilities", quartiles):
+                self.probabilities.setdefault(series, set()).add(float(share))
+        self.shares = sorted(set().union(*self.probabilities.values()))
+
+    @property
+    def gathers_values(self) -> bool:
+        """Whether the rule has a statistic that needs a group's values at hand, so that heavy groups matter."""
+        return bool(self.probabilities or self._named("nunique"))
+
+    def apply(self, rows: DataFrame, keys: Sequence[str], groups: Groups | None = None) -> DataFrame:
+        """Aggregate the rows. ``groups`` may say which of their groups are heavy, if that is known already."""
+        kinds = {column: rows.schema[column].dataType for column in self.series}
+        not_numeric = [column for column, kind in kinds.items() if not isinstance(kind, NumericType)]
         if not_numeric:
             raise ValueError(f"The rule asks for numeric statistics of {not_numeric}, which are not numbers.")
-        units = {f"_scaled_{name}": self.units.get(name) or unit_of(schema[name].dataType) for name in self.series}
-        summariser = Summariser(keys, units, self.probabilities, self.general, self.order_by)
-        result = self._summarise(clustered, summariser)
-        if groups.heavy_rows:
-            result = materialize(result)
-            heavy = self._merge_general(groups.only_heavy(source_of(self.general)), keys)
-            if self.series:
-                heavy = join_groups(heavy, _merge_series(result.where(HEAVY), summariser), keys)
-            result = result.where(~F.col(HEAVY)).unionByName(heavy, allowMissingColumns=True)
-        # Spark cannot mix Python aggregates with its own in one aggregation.
+        units = {column: self.units.get(column) or unit_of(kind) for column, kind in kinds.items()}
+        scaled = {self.series[c]: F.nanvl(in_whole_units(c, unit), F.lit(None)) for c, unit in units.items()}
+        custom = {name: entry for name, entry in self.features.items() if callable(entry[1])}
+        as_given = [column for column, statistic in self.features.values() if statistic in GENERAL_STATISTICS]
+        as_given += [column for column, _ in custom.values()] + [self.order_by] * bool(self.order_by)
+        rows = rows.withColumns(scaled).select(*dict.fromkeys([*keys, *as_given, *scaled]))
+
+        groups = (groups or Groups(rows, keys)) if self.gathers_values else None
+        if groups and groups.heavy_rows:
+            rows = materialize(groups.mark(rows))
+            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(self._heavy(rows.where(HEAVY), keys))
+        else:
+            result = self._light(rows, keys)
+        # Spark cannot mix Python aggregates with its own, and a caller's distinct aggregate would slow down all others.
         for in_python in (False, True):
-            chosen = {name: entry for name, entry in self.custom.items() if hasattr(entry[1], "evalType") == in_python}
+            chosen = [
+                statistic(F.col(column)).alias(name)
+                for name, (column, statistic) in custom.items()
+                if hasattr(statistic, "evalType") == in_python
+            ]
             if chosen:
-                aggregates = [statistic(F.col(column)).alias(name) for name, (column, statistic) in chosen.items()]
-                result = join_groups(result, source_of(chosen).groupBy(*keys).agg(*aggregates), keys)
-        return result.select(*keys, *self._outputs(schema)).toDF(*keys, *[self.prefix + name for name in self.features])
-
-    def _summarise(self, clustered: DataFrame, summariser: Summariser) -> DataFrame:
-        kinds = dict(clustered.dtypes)
-        inputs = [*summariser.keys, HEAVY]
-        outputs = {name: kinds[name] for name in inputs} | dict.fromkeys(["_statistics", "_values"], "array<double>")
-        for name, (column, statistic) in self.general.items():
-            inputs += [column] if statistic == "nunique" else [column, self.order_by]
-            outputs[name] = "bigint" if statistic == "nunique" else kinds[column]
-        scaled = [
-            in_whole_units(column, unit).alias(name)
-            for column, (name, unit) in zip(self.series, summariser.series.items())
-        ]
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in outputs.items())
-        return clustered.select(*dict.fromkeys(inputs), *scaled).mapInArrow(summariser, schema)
-
-    def _merge_general(self, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-        aggregates = {
-            "nunique": F.count_distinct,
-            "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
-            "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(self.order_by))),
+                result = join_groups(result, rows.groupBy(*keys).agg(*chosen), keys)
+        outputs = [self._output(name, kinds, units) for name in self.features]
+        return result.select(*keys, *outputs).toDF(*keys, *[self.prefix + name for name in self.features])
+
+    def _light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        gathered = [f"sort_array(collect_list({series})) AS {series}_sorted" for series in self.probabilities]
+        gathered += [f"bigint(size(collect_set(`{c}`))) AS `{name}`" for name, c in self._named("nunique").items()]
+        quantiles = {
+            self._quantile(series, share): F.expr(_interpolated(f"{series}_sorted", share))
+            for series, shares in self.probabilities.items()
+            for share in shares
         }
-        general = [
-            aggregates[statistic](F.col(column)).alias(name) for name, (column, statistic) in self.general.items()
+        aggregated = self._aggregate(rows, keys, gathered).withColumns(quantiles)
+        return aggregated.drop(*[f"{series}_sorted" for series in self.probabilities])
+
+    def _heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        result = self._aggregate(rows, keys, [])
+        if distinct := [F.count_distinct(column).alias(name) for name, column in self._named("nunique").items()]:
+            result = join_groups(result, rows.groupBy(*keys).agg(*distinct), keys)
+        if not self.probabilities:
+            return result
+        values = rows.unpivot(list(keys), list(self.probabilities), "_series", "_observed")
+        picked = [
+            F.expr(f"max(if(_series = '{series}', quantiles[{self.shares.index(share)}], NULL))").alias(
+                self._quantile(series, share)
+            )
+            for series, shares in self.probabilities.items()
+            for share in shares
         ]
-        return heavy.groupBy(*keys).agg(F.lit(True).alias(HEAVY), *general)
-
-    def _outputs(self, schema: StructType) -> Iterator[Column | str]:
-        figures = [*NUMERIC_STATISTICS, *self.probabilities]
-
-        def figure(column: str, wanted: str | float) -> Column:
-            return F.expr(f"get(_statistics, {self.series.index(column) * len(figures) + figures.index(wanted)})")
-
-        for name, (column, statistic) in self.features.items():
-            if name in self.general or name in self.custom:
-                yield name
-            elif isinstance(statistic, QuantileStatistic):
-                yield statistic.finish(*[figure(column, probability) for probability in statistic.probabilities])
-            elif statistic == "count" or (statistic == "sum" and isinstance(schema[column].dataType, IntegralType)):
-                yield figure(column, statistic).cast("long")
-            else:
-                yield figure(column, statistic)
-
-
-def _merge_series(fragments: DataFrame, summariser: Summariser) -> DataFrame:
-    """The ``_statistics`` of heavy groups, from the values in their fragments."""
-    keys, n_series, value = summariser.keys, len(summariser.series), F.col("_observed")
-    observed = fragments.select(*keys, F.posexplode("_values").alias("_series", "_observed")).withColumns(
-        {"_series": F.col("_series") % n_series, "_observed": F.nanvl(value, F.lit(None))}
-    )
-    total, m2 = F.coalesce(F.sum(value), F.lit(0.0)), F.var_pop(value)
-    figures = F.array(F.count(value), total, F.min(value), F.max(value), m2, F.skewness(value) * F.pow(m2, 1.5))
-    moments = observed.groupBy(*keys, "_series").agg(figures.alias("_figures"))
-    quantiles = exact_quantiles(observed, [*keys, "_series"], "_observed", summariser.probabilities)
-    no_quantiles = F.array_repeat(F.lit(None), len(summariser.probabilities))
-    entry = F.struct("_series", F.concat("_figures", F.coalesce("quantiles", no_quantiles)).alias("summary"))
-
-    @F.arrow_udf("array<double>")
-    def finish(summaries: pa.Array) -> pa.Array:
-        return summariser.finish(to_matrix(summaries).reshape(len(summaries), n_series, -1).T)
-
-    series = join_groups(moments, quantiles, [*keys, "_series"], "left")
-    gathered = series.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list(entry))["summary"]).alias("_summaries"))
-    return gathered.select(*keys, finish("_summaries").alias("_statistics"))
+        quantiles = exact_quantiles(values, [*keys, "_series"], "_observed", self.shares)
+        return join_groups(result, quantiles.groupBy(*keys).agg(*picked), keys, "left")
+
+    def _aggregate(self, rows: DataFrame, keys: Sequence[str], more: Sequence[str]) -> DataFrame:
+        """Everything that partial aggregates can add up, for groups of any size."""
+        aggregates = ["count(*) AS _n_rows", *more, *(f"{sql} AS {name}" for name, sql in self.parts.items())]
+        for statistic, pick in (("first", "min_by"), ("last", "max_by")):
+            for name, column in self._named(statistic).items():
+                aggregates.append(f"{pick}(`{column}`, nvl2(`{column}`, `{self.order_by}`, NULL)) AS `{name}`")
+        return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+    def _output(self, name: str, kinds: Mapping[str, DataType], units: Mapping[str, float]) -> Column | str:
+        column, statistic = self.features[name]
+        if statistic in GENERAL_STATISTICS or callable(statistic):
+            return name
+        series, unit = self.series[column], f"{units[column]}D"
+        if isinstance(statistic, QuantileStatistic):
+            quantiles = [_cleaned(f"{self._quantile(series, share)} / {unit}") for share in statistic.probabilities]
+            return statistic.finish(*quantiles)
+        terms = {part: f"{series}_{part}" for part in AGGREGATES}
+        terms |= {part: self._quantile(series, share) for part, share in QUARTILES.items() if share in self.shares}
+        value = _cleaned(FORMULAS[statistic].format(unit=unit, **terms))
+        is_whole = statistic == "count" or (statistic == "sum" and isinstance(kinds[column], IntegralType))
+        return value.cast("long") if is_whole else value
+
+    def _named(self, wanted: str) -> dict[str, str]:
+        """The output names of one statistic, with their columns."""
+        return {name: column for name, (column, statistic) in self.features.items() if statistic == wanted}
+
+    def _quantile(self, series: str, share: float) -> str:
+        return f"{series}_quantile{self.shares.index(share)}"
+
+
+def _interpolated(ascending: str, share: float) -> str:
+    """A quantile of a sorted array, null if it is empty."""
+    place = f"(size({ascending}) - 1) * {share}D"
+    below, above = (f"get({ascending}, int({rounded}({place})))" for rounded in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * ({place} % 1)"
+
+
+def _cleaned(figure: str) -> Column:
+    """A figure with 0 for floating-point noise and null for NaN."""
+    return F.expr(f"if(abs({figure}) <= {TOLERANCE}D, 0D, nanvl({figure}, double(NULL)))")
 
 
 def _features(rule: Rule) -> dict[str, tuple[str, Statistic]]:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import epoch_seconds
-from tallyfold.operators.core.groups import HEAVY, Groups, spread_scan
+from tallyfold.operators.core.groups import HEAVY, Groups, probe_of, spread_scan
 from tallyfold.operators.core.running import OrderedGroups, previous, total
-from tallyfold.operators.core.statistics import Aggregation, Rule, in_whole_units, unit_of
-from tallyfold.operators.core.summaries import NUMERIC_STATISTICS
+from tallyfold.operators.core.statistics import NUMERIC_STATISTICS, Aggregation, Rule, in_whole_units, unit_of
 from tallyfold.operators.purchases.periods import Period, filter_period, is_between
 from tallyfold.operators.purchases.sales import customer_lines
+from tallyfold.workspace import materialize
 
 # A window lies strictly between the first midnights of two days.
 Bounds = tuple[date, date]
@@ -39,6 +39,14 @@ DEFAULT_RULE: Rule = {
     "order_ts": ("first", "last"),
     **dict.fromkeys(DIFFERENCES, tuple(name for name in NUMERIC_STATISTICS if name != "iqr")),
 }
+BASIC_STATISTICS = ("mean", "max", "min", "sum", "count", "std", "skew")
+# The rules that a configuration can ask for by name.
+RULE_PRESETS: dict[str, Rule] = {
+    "default": DEFAULT_RULE,
+    "amounts": dict.fromkeys(["quantity", "price", "total"], BASIC_STATISTICS),
+    "spreads": dict.fromkeys(["quantity", "price", "total"], ("range", "iqr")),
+    "running_totals": dict.fromkeys(RUNNING_TOTALS, BASIC_STATISTICS),
+}
 
 
 def running_totals(lines: DataFrame) -> DataFrame:
@@ -57,8 +65,9 @@ def with_series(lines: DataFrame, wanted: Collection[str]) -> DataFrame:
     Lines without a customer count in product and order sums; their customer sums and differences are null.
     """
     rows = lines = lines.withColumn("order_ts", epoch_seconds("order_date"))
+    probe = materialize(probe_of(lines, [*_by_key(wanted), "line_no"]))
     for key, names in _by_key(wanted).items():
-        rows = _add_series(OrderedGroups(lines, [key], ["line_no"]), rows, lines, names)
+        rows = _add_series(OrderedGroups(lines, [key], ["line_no"], probe), rows, lines, names)
     return rows.drop(HEAVY)
 
 
@@ -66,7 +75,8 @@ def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, pr
     """The rule's statistics per ``window`` (an index into ``windows``) and customer with a line in it.
 
     Each line is copied into the windows that hold it, so dozens of windows take the same three shuffles as one: by
-    product, by order and by customer, each only if the rule needs it. The aggregation reuses the last.
+    product, by order and by customer, each only if the rule needs it. The aggregation reuses the last. One probe finds
+    the heavy groups of all three keys, and each key that has any takes one more scan for its carries.
     """
     starts, ends = zip(*windows)
     lines = filter_period(log, min(starts), max(ends)).withColumn("order_ts", epoch_seconds("order_date"))
@@ -79,19 +89,21 @@ def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, pr
     copies = _in_windows(lines, windows)
     rows = _in_windows(spread_scan(lines, "line_no"), windows) if len(windows) > 1 else copies
 
-    keys = ["customer_id", "window"]
+    keys, aggregation = ["customer_id", "window"], Aggregation(rule, prefix, "line_no", units)
+    if not wanted:
+        return aggregation.apply(customer_lines(rows), keys)
+    probe = materialize(probe_of(copies, [*wanted, *keys, "line_no"]))
     per_customer = wanted.pop("customer_id", None)
     for key, names in wanted.items():
-        rows = _add_series(OrderedGroups(copies, [key, "window"], ["line_no"]), rows, copies, names, "_")
-    rows, copies = customer_lines(rows), customer_lines(copies)
+        rows = _add_series(OrderedGroups(copies, [key, "window"], ["line_no"], probe), rows, copies, names, "_")
+    rows, copies, probe = map(customer_lines, (rows, copies, probe))
     if per_customer:
-        customers = OrderedGroups(copies, keys, ["line_no"])
+        customers = OrderedGroups(copies, keys, ["line_no"], probe)
         rows = _add_series(customers, rows, copies, per_customer, "_")
     else:
-        customers = Groups(copies, keys)
-        rows = customers.clustered(rows)
+        customers = Groups(copies, keys, probe)
     series = rows.withColumns({name: F.col(name) / unit for name, unit in units.items()})
-    return Aggregation(rule, prefix, "line_no", units).apply(series, customers, plain=copies)
+    return aggregation.apply(series, keys, customers)
 
 
 def fixed_window_features(
