@@ -13,12 +13,16 @@ from tallyfold.workspace import materialize
 def top_k(rows: DataFrame, measure: Column | str, k: int, tie_break: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the highest measure, overall or per group, with a ``rank`` from 1.
 
-    Ties go to the lower ``tie_break``. Spark keeps only each task's best ``k`` per group before the shuffle, so
-    the size of a group does not matter.
+    Ties go to the lower ``tie_break``. Only the best ``k`` of each part of a group reach the task that ranks it, so
+    the size of a group does not matter. Spark sees to that itself up to a limit; beyond it, groups are salted here.
     """
     order = [F.desc(measure), F.asc(tie_break)]
     if not by:
         return _numbered(rows.orderBy(*order).limit(k), [F.negative(measure), F.col(tie_break)], "rank", 1)
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(tie_break), F.lit(shuffle_partitions(rows.sparkSession)))
+        rank_in_part = F.row_number().over(Window.partitionBy(*by, salt).orderBy(*order))
+        rows = rows.withColumn("rank", rank_in_part).where(F.col("rank") <= k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

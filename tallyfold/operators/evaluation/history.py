@@ -1,13 +1,16 @@
 """Replaying checkpoint rules over the validation results that training runs have logged."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import is_present
+from tallyfold.operators.core.groups import HEAVY
+from tallyfold.operators.core.joins import lookup
 from tallyfold.operators.core.running import OrderedGroups, Running, highest, lowest, position, running
 from tallyfold.workspace import materialize
 
@@ -40,34 +43,40 @@ def early_stop_epochs(history: DataFrame, patience: int = 7, delta: float = 0.0)
     score, saved = F.col("score"), F.col("saved")
     trace = scanned(epochs, place=position(), record=highest(score)).withColumn("saved", score == F.col("record"))
     if delta:
-        trace = _require_gain(trace, delta)
+        trace = _require_gain(trace, series, delta)
     trace = scanned(trace, best_score=highest(F.when(saved, score)), last_save=highest(F.when(saved, F.col("place"))))
     trace = trace.withColumn("counter", (F.col("place") - F.col("last_save")).cast("int"))
     trace = scanned(trace, stopped=highest(F.col("counter") >= patience))
     return trace.select(*SERIES, "epoch", "saved", "best_score", "counter", "stopped")
 
 
-def _require_gain(trace: DataFrame, delta: float) -> DataFrame:
+def _require_gain(trace: DataFrame, series: OrderedGroups, delta: float) -> DataFrame:
     """Keep ``saved`` only on the records that gain ``delta`` on the last saved one.
 
-    Each decision depends on the one before, but only records can be saved. They alone are streamed through Python,
-    in order and one batch at a time.
+    Each decision depends on the one before, but only records can be saved, and their scores never fall, so a binary
+    search jumps from one save to the next. A heavy series is taken a range at a time: each pass drops the records below
+    the bar that the last one left, and goes on with the first range that still has any.
     """
 
-    def keep_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bar = None, -math.inf
-        for batch in batches:
-            kept = []
-            for *series, score in zip(*[batch[name].to_pylist() for name in (*SERIES, "score")]):
-                kept.append(series != current or score >= bar)
-                if kept[-1]:
-                    current, bar = series, score + delta
-            yield batch.filter(pa.array(kept))
-
-    records = trace.where("saved").select(*SERIES, "epoch", "score", "saved")
-    ordered = records.repartition(*SERIES).sortWithinPartitions(*SERIES, "epoch")
-    gains = ordered.mapInArrow(keep_gains, records.schema).drop("score")
-    return trace.drop("saved").join(gains, [*SERIES, "epoch"], "left").fillna(False, ["saved"])
+    def saves_among(records: pa.Table) -> pa.Table:
+        records = records.sort_by("epoch")
+        scores, saves = records["score"].to_numpy(), [0]
+        following = np.maximum(np.searchsorted(scores, scores + delta), np.arange(len(scores)) + 1)
+        while following[saves[-1]] < len(scores):
+            saves.append(following[saves[-1]])
+        return records.take(saves)
+
+    stretch = F.when(F.col(HEAVY), series.range_number).otherwise(0).alias("stretch")
+    pending = trace.where("saved").select(*SERIES, stretch, "epoch", "score", "saved")
+    schema, found = pending.schema, []
+    while series.heavy_rows and not (pending := materialize(pending)).isEmpty():
+        firsts = pending.groupBy(*SERIES).agg(F.min("stretch").alias("stretch"))
+        current = pending.join(firsts, firsts.columns, "left_semi")
+        found.append(materialize(current.groupBy(*firsts.columns).applyInArrow(saves_among, schema)))
+        bars = found[-1].groupBy(*SERIES).agg(F.max("epoch").alias("done"), (F.max("score") + delta).alias("bar"))
+        pending = lookup(pending, bars, SERIES).where("epoch > done AND score >= bar").select(*schema.names)
+    gains = reduce(DataFrame.union, found or [pending.groupBy(*SERIES).applyInArrow(saves_among, schema)])
+    return trace.drop("saved").join(gains.drop("stretch", "score"), [*SERIES, "epoch"], "left").fillna(False, ["saved"])
 
 
 def best_epochs(history: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from tallyfold.workspace import materialize
 CO_OCCURRENCE_WINDOW = 542
 # Baskets with more different products than this are not expanded into pairs.
 WIDE_BASKET_ITEMS = 512
+# How many pairs of a wide basket's items and leaders one join key may form.
+PAIRS_PER_TILE = 1_000_000
 
 
 def basket_sizes(log: DataFrame) -> DataFrame:
@@ -56,6 +58,13 @@ def basket_segments(log: DataFrame, length: int, overlap: int) -> DataFrame:
     return copies.groupBy("order_id", "segment").agg(_in_order("place", "product").alias("products"))
 
 
+def basket_pieces(log: DataFrame, length: int, separator: str = ",") -> DataFrame:
+    """Like ``baskets``, in rows of at most ``length`` lines that follow each other by ``piece``, from 0."""
+    segments = basket_segments(log, length, overlap=0)
+    text, size = F.array_join("products", separator).alias("products"), F.size("products").alias("n_lines")
+    return segments.select("order_id", F.col("segment").alias("piece"), text, size)
+
+
 def weighted_co_occurrence(log: DataFrame, window: int = CO_OCCURRENCE_WINDOW) -> DataFrame:
     """The sparse matrix of product pairs: two different products ``d <= window`` places apart add ``1 / d``.
 
@@ -122,8 +131,7 @@ def _add_wide_baskets(narrow_counts: DataFrame, wide_items: DataFrame, k: int) -
     followers = anchors.join(leaders, "basket_set").select("anchor", "leader")
 
     led_orders = wide_items.select("order_id", F.col("item").alias("leader")).join(leaders, "leader", "left_semi")
-    gains = wide_items.join(led_orders, "order_id").groupBy("leader", "item").agg(F.sum("n_lines").alias("gain"))
-    gains = materialize(gains)
+    gains = materialize(_leader_gains(wide_items, led_orders))
     best_gains = top_k(gains, "gain", k, "item", by=["leader"]).select("leader", "item")
     newcomers = followers.join(best_gains, "leader").select("anchor", "item", F.lit(0).alias("n_lines"))
     candidates = narrow_counts.unionByName(newcomers).groupBy("anchor", "item").agg(F.sum("n_lines").alias("n_lines"))
@@ -131,6 +139,23 @@ def _add_wide_baskets(narrow_counts: DataFrame, wide_items: DataFrame, k: int) -
     return completed.select("anchor", "item", (F.col("n_lines") + F.coalesce("gain", F.lit(0))).alias("n_lines"))
 
 
+def _leader_gains(wide_items: DataFrame, led_orders: DataFrame) -> DataFrame:
+    """The lines of each item in each leader's baskets. A basket's leaders are dealt into tiles of bounded work."""
+    tiles = leader_tiles(wide_items, led_orders)
+    copies = wide_items.join(tiles.groupBy("order_id").agg(F.collect_set("tile").alias("tiles")), "order_id")
+    copies = copies.select("order_id", F.explode("tiles").alias("tile"), "item", "n_lines")
+    pairs = fan_out(copies, "order_id", "tile").join(fan_out(tiles, "order_id", "tile"), ["order_id", "tile"])
+    return pairs.groupBy("leader", "item").agg(F.sum("n_lines").alias("gain"))
+
+
+def leader_tiles(wide_items: DataFrame, led_orders: DataFrame) -> DataFrame:
+    """Each ``leader`` of each ``order_id`` with a ``tile``, so that a tile has about ``PAIRS_PER_TILE`` pairs."""
+    both = wide_items.unionByName(led_orders, allowMissingColumns=True)
+    shapes = both.groupBy("order_id").agg(F.ceil(F.count("item") * F.count("leader") / PAIRS_PER_TILE).alias("n_tiles"))
+    tile = F.pmod(F.xxhash64("leader"), "n_tiles").alias("tile")
+    return materialize(led_orders.join(shapes, "order_id").select("order_id", tile, "leader"))
+
+
 def neighbour_agreement(neighbours: DataFrame, log: DataFrame, k: int = 10) -> DataFrame:
     """Add ``co_purchased``: whether a ``neighbour`` is among the ``k`` other products most bought with ``product``."""
     others = top_co_purchases(log, k + 1).where(F.col("item") != F.col("anchor"))
