@@ -8,13 +8,12 @@ import math
 from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import PCA, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.core.groups import shuffle_partitions
 from tallyfold.operators.core.running import position, running
-from tallyfold.operators.learning.fitting import training_table
+from tallyfold.operators.learning.fitting import fit_until_settled, training_table
 from tallyfold.operators.learning.splits import DEFAULT_SEED
 from tallyfold.operators.purchases.baskets import basket_segments
 from tallyfold.operators.purchases.sales import product_sales
@@ -23,10 +22,12 @@ from tallyfold.workspace import materialize
 VECTOR_SCHEMA = "id string, vector array<double>"
 CONTEXT_WINDOW = 541
 MIN_PRODUCT_LINES = 5
-# Longer baskets become several sentences, so that no row is unbounded.
-SENTENCE_LENGTH = 2000
-# Word2Vec averages one model per task, and each needs enough lines to learn from.
-WORDS_PER_TASK = 50_000
+# Longer baskets become several overlapping sentences, so that no row is unbounded.
+SENTENCE_LENGTH = 4000
+# Word2Vec averages one model per partition, and each needs enough lines to learn from.
+WORDS_PER_PARTITION, MAX_PARTITIONS = 60_000, 1024
+# An iterative fit has settled when twice the iterations explain less than this share more of the variance.
+SETTLED_GAIN = 0.01
 # Every two ALS blocks exchange factors, so there are only as many as the matrix needs.
 MIN_ALS_BLOCKS = 16
 PAIRS_PER_ALS_BLOCK = 2_000_000
@@ -38,9 +39,13 @@ def item2vec(
     window: int = CONTEXT_WINDOW,
     min_lines: int = MIN_PRODUCT_LINES,
     passes: int = 1,
+    partitions: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Skip-gram vectors, with baskets as sentences, for the base products that have at least ``min_lines`` lines."""
+    """Skip-gram vectors, with baskets as sentences, for the base products that have at least ``min_lines`` lines.
+
+    The vectors depend on the number of ``partitions``, which by default follows the number of lines and nothing else.
+    """
     n_words = product_sales(log).where(F.col("n_lines") >= min_lines).agg(F.sum("n_lines")).first()[0]
     if not n_words:
         return log.sparkSession.createDataFrame([], VECTOR_SCHEMA)
@@ -50,16 +55,24 @@ def item2vec(
         windowSize=window,
         minCount=min_lines,
         maxIter=passes,
-        maxSentenceLength=SENTENCE_LENGTH,
-        numPartitions=min(shuffle_partitions(log.sparkSession), math.ceil(n_words / WORDS_PER_TASK)),
+        maxSentenceLength=max(SENTENCE_LENGTH, window) + window,
+        numPartitions=partitions or min(math.ceil(n_words / WORDS_PER_PARTITION), MAX_PARTITIONS),
         seed=seed,
     )
-    vectors = learner.fit(basket_segments(log, SENTENCE_LENGTH, overlap=0)).getVectors()
+    vectors = learner.fit(basket_sentences(log, window)).getVectors()
     return vectors.select(F.col("word").alias("id"), vector_to_array("vector").alias("vector"))
 
 
+def basket_sentences(log: DataFrame, window: int = CONTEXT_WINDOW) -> DataFrame:
+    """Baskets as bounded arrays of ``products``, such that any two lines up to ``window`` apart share one.
+
+    Pairs that lie wholly inside the overlap of two sentences occur in both.
+    """
+    return basket_segments(log, max(SENTENCE_LENGTH, window), overlap=window)
+
+
 def factorize_co_occurrence(
-    pairs: DataFrame, dim: int = 128, iterations: int = 3, ridge: float = 0.02, seed: int = DEFAULT_SEED
+    pairs: DataFrame, dim: int = 128, max_iterations: int = 48, ridge: float = 0.02, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Vectors whose dot products fit ``ln(1 + weight)`` of product pairs, by alternating least squares.
 
@@ -72,21 +85,39 @@ def factorize_co_occurrence(
     if numbers.isEmpty():
         return spark.createDataFrame([], VECTOR_SCHEMA)
     numbered = pairs.join(numbers.toDF("product_a", "a"), "product_a").join(numbers.toDF("product_b", "b"), "product_b")
-    ratings = numbered.selectExpr("stack(2, a, b, b, a) AS (user, item)", "rating")
-    blocks = max(min(spark.sparkContext.defaultParallelism, MIN_ALS_BLOCKS), pairs.count() // PAIRS_PER_ALS_BLOCK)
-    model = ALS(rank=dim, maxIter=iterations, regParam=ridge, seed=seed).setNumBlocks(blocks).fit(ratings)
+    ratings = training_table(numbered.selectExpr("stack(2, a, b, b, a) AS (user, item)", "rating"))
+    n_pairs, variance = pairs.agg(F.count("*"), F.var_pop("rating")).first()
+    blocks = max(min(spark.sparkContext.defaultParallelism, MIN_ALS_BLOCKS), n_pairs // PAIRS_PER_ALS_BLOCK)
+    learner = ALS(rank=dim, regParam=ridge, seed=seed).setNumBlocks(blocks)
+
+    def squared_error(model: ALSModel) -> float:
+        return model.transform(ratings).agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0]
+
+    def fit(iterations: int) -> ALSModel:
+        return learner.setMaxIter(iterations).fit(ratings)
+
+    model = fit_until_settled(fit, squared_error, 3, max_iterations, SETTLED_GAIN * variance, "The factorisation")
     factors = model.userFactors.toDF("number", "left").join(model.itemFactors.toDF("number", "right"), "number")
     mean = F.zip_with("left", "right", lambda left, right: (left + right) / 2)
-    return factors.join(numbers, "number").select("id", mean.alias("vector"))
+    return numbers.join(factors, "number").select("id", mean.alias("vector"))
 
 
-def cluster_items(vectors: DataFrame, k: int = 7, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_items(vectors: DataFrame, k: int = 7, max_iterations: int = 80, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``cluster_id``, from 1 to ``k``, by divisive hierarchical clustering."""
     if vectors.isEmpty():
         return vectors.withColumn("cluster_id", F.lit(1))
     points = vectors.withColumn("_point", array_to_vector("vector"))
-    learner = BisectingKMeans(featuresCol="_point", predictionCol="cluster_id", k=k, maxIter=10, seed=seed)
-    model = learner.fit(training_table(points.select("_point")))
+    learner = BisectingKMeans(featuresCol="_point", predictionCol="cluster_id", k=k, seed=seed)
+    table = training_table(points.select("_point"))
+    scatter = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.expr("var_pop(col) * count(*) AS squares"))
+    model = fit_until_settled(
+        lambda iterations: learner.setMaxIter(iterations).fit(table),
+        lambda fitted: fitted.summary.trainingCost,
+        5,
+        max_iterations,
+        SETTLED_GAIN * scatter.agg(F.sum("squares")).first()[0],
+        "The clustering",
+    )
     return model.transform(points).withColumn("cluster_id", F.col("cluster_id") + 1).drop("_point")
 
 

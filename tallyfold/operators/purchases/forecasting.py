@@ -1,5 +1,7 @@
 """Per-customer spend series and trend forecasts from them."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from tallyfold.operators.purchases.sales import customer_lines
 
 # Changepoints may lie in this leading share of a series, so that the last slope rests on several points.
 CHANGEPOINT_RANGE = 0.8
-MAX_SWEEPS = 200
+MAX_SWEEPS = 20_000
 BEND_TOLERANCE = 1e-5
 MIN_NOISE_VARIANCE = 1e-4
 
@@ -113,4 +115,7 @@ def _fit_bends(residual: np.ndarray, curvature: np.ndarray, flexibility: float)
         moving = (np.abs(current - bends[unsettled]) > BEND_TOLERANCE).any(axis=1)
         bends[unsettled] = current
         unsettled, residual = unsettled[moving], residual[moving]
+        if not len(unsettled):
+            return bends
+    logging.getLogger(__name__).warning("%d trends had not settled after %d sweeps.", len(unsettled), MAX_SWEEPS)
     return bends

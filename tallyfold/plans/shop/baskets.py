@@ -21,6 +21,11 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumn("basket_size", F.col("basket_size").cast("int"))
 
 
+def order_basket_pieces(spark: SparkSession, data_dir: str, *, length: int = 256) -> DataFrame:
+    """List each order's base products in file order, in pieces of bounded length that suit an order of any size."""
+    return baskets.basket_pieces(read_table(spark, data_dir, "purchase_log"), length)
+
+
 def basket_size_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the baskets with more than 0, 50, ..., 500 lines, which guides the context window of the embeddings."""
     tail = count_above(
@@ -51,24 +56,34 @@ def weighted_co_occurrence(
     return baskets.weighted_co_occurrence(read_table(spark, data_dir, "purchase_log"), window)
 
 
-def basket_embedding_study(spark: SparkSession, data_dir: str, *, k: int = 30) -> DataFrame:
+def basket_embedding_study(
+    spark: SparkSession, data_dir: str, *, k: int = 30, passes: int = 1, partitions: int | None = None
+) -> DataFrame:
     """Learn word vectors for products and list each one's nearest neighbours.
 
     ``in_top_ten`` checks a neighbour against plain counting: is it among the product's ten strongest co-purchases?
     """
     log = read_table(spark, data_dir, "purchase_log")
-    checked = baskets.neighbour_agreement(_neighbours(embeddings.item2vec(log), k), log, 10)
+    vectors = embeddings.item2vec(log, passes=passes, partitions=partitions)
+    checked = baskets.neighbour_agreement(_neighbours(vectors, k), log, 10)
     return checked.select("product", "rank", "neighbour", "similarity", F.col("co_purchased").alias("in_top_ten"))
 
 
-def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
+def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20, max_iterations: int = 48) -> DataFrame:
     """Learn product vectors by factorising the weighted pair matrix, and list each one's nearest neighbours."""
     pairs = baskets.weighted_co_occurrence(read_table(spark, data_dir, "purchase_log"))
-    return _neighbours(embeddings.factorize_co_occurrence(pairs), k)
+    return _neighbours(embeddings.factorize_co_occurrence(pairs, max_iterations=max_iterations), k)
 
 
 def product_cluster_map(
-    spark: SparkSession, data_dir: str, *, k: int = 7, dim: int = 32, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 7,
+    dim: int = 32,
+    max_iterations: int = 48,
+    max_cluster_iterations: int = 80,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Cluster products by the direction of their basket vectors, and place them on two principal components.
 
@@ -77,12 +92,12 @@ def product_cluster_map(
     """
     log = read_table(spark, data_dir, "purchase_log")
     sold = product_sales(log).where(F.col("n_lines") >= embeddings.MIN_PRODUCT_LINES)
-    vectors = embeddings.factorize_co_occurrence(baskets.weighted_co_occurrence(log), dim)
+    vectors = embeddings.factorize_co_occurrence(baskets.weighted_co_occurrence(log), dim, max_iterations)
     direction = F.coalesce(unit_length(F.col("vector")), F.array_repeat(F.lit(0.0), dim))
     directions = sold.join(vectors, F.col("product") == F.col("id"), "left").select(
         F.col("product").alias("prod_id"), "n_lines", direction.alias("vector")
     )
-    clustered = embeddings.cluster_items(materialize(directions), k)
+    clustered = embeddings.cluster_items(materialize(directions), k, max_cluster_iterations)
     products = materialize(embeddings.project_items(clustered).drop("vector"))
     write_csv(products.select("prod_id", "cluster_id"), f"{output_folder(spark, output_dir, 'cluster_map')}/clusters")
     return products

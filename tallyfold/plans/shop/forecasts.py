@@ -27,11 +27,14 @@ def spend_forecast_job(spark: SparkSession, data_dir: str, *, month: str = TRAIN
 
 
 def changepoint_spend_forecast(
-    spark: SparkSession, data_dir: str, *, month: str = TRAIN_MONTH, flexibility: float = 0.5
+    spark: SparkSession, data_dir: str, *, month: str = TRAIN_MONTH, flexibility: float = 0.5, weeks: int = 10
 ) -> DataFrame:
-    """Like ``spend_forecast_job``, with a trend per customer that may bend at changepoints."""
+    """Like ``spend_forecast_job``, with a trend per customer that may bend at changepoints.
+
+    Ten points rarely give evidence of a bend; a longer series of ``weeks`` gives more.
+    """
     log = read_table(spark, data_dir, "purchase_log")
-    forecasts = forecast_with_changepoints(resample_spend(log, month), flexibility=flexibility)
+    forecasts = forecast_with_changepoints(resample_spend(log, month, n=weeks), flexibility=flexibility)
     return beside_targets(forecasts, spend_targets(log, month))
 
 
