@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in map(import_module, JOB_PACKAGES):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == module.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_of(import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def sql_files() -> dict[str, Path]:
     """The SQL files beside the jobs, by name. Those not named after a job define tables that several jobs share."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -16,6 +16,7 @@ from tallyfold.plans.propensity.config import load_config
 from tallyfold.plans.propensity.submissions import evaluate_submission_files
 from tallyfold.plans.propensity.training import propensity_job
 from tallyfold.session import build_session
+from tallyfold.sources.csv_files import side_records
 from tallyfold.sources.sinks import write_table
 
 # How to read the argument types that can be given as text. Other arguments are for callers in Python.
@@ -25,6 +26,7 @@ OPTION_TYPES = {
     float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Mapping[int, int]: {"type": json.loads, "metavar": "JSON"},
+    Sequence[tuple[int, int]]: {"type": json.loads, "metavar": "JSON"},
 }
 
 
@@ -36,11 +38,12 @@ def run_propensity(
     return propensity_job(spark, replace(load_config(config), **folders))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each offered job; by default those of the catalogue and those that read the caller's files."""
     parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"propensity": run_propensity, "evaluate": evaluate_submission_files, **jobs()}.items():
+    on_files = {"propensity": run_propensity, "evaluate": evaluate_submission_files, "side_records": side_records}
+    for name, job in (offered or on_files | jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
         _add_job_arguments(command, job)
@@ -49,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyfold").setLevel(logging.INFO)

@@ -1,12 +1,18 @@
-"""Parsed annotation documents as flat tables.
+"""Parsed annotation documents as flat tables, and images with their outlines as documents again.
 
 Ids hold only within their document, so every table carries the document's ``file_id``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.core.running import position, running, total
+from tallyfold.sources.annotations import run_lengths
+
 UNKNOWN_CATEGORY = "None"
+IMAGES_PER_DOCUMENT = 1000
 
 
 def image_table(documents: DataFrame) -> DataFrame:
@@ -25,11 +31,13 @@ def category_table(documents: DataFrame) -> DataFrame:
 def annotate_categories(documents: DataFrame) -> DataFrame:
     """One row per annotation with its run ``counts``, covered ``area``, ``category_name`` and ``pixel_value``.
 
-    Categories are looked up in the document's own short list, which needs no join.
+    Categories are looked up in the document's own short list, which needs no join. An outline that is not a list of
+    run lengths is ``unsupported``, and its counts and area are null.
     """
     annotations = documents.select("file_id", "categories", F.inline("annotations"))
+    annotations = annotations.withColumn("counts", run_lengths(F.col("segmentation")))
     place = F.nullif(F.array_position("categories.id", F.col("category_id")), F.lit(0)).cast("int")
-    covered_runs = F.filter("segmentation.counts", lambda _, index: index % 2 == 1)
+    covered_runs = F.filter("counts", lambda _, index: index % 2 == 1)
     return annotations.select(
         "file_id",
         F.col("id").alias("annotation_id"),
@@ -38,5 +46,27 @@ def annotate_categories(documents: DataFrame) -> DataFrame:
         F.coalesce(F.get("categories.name", place - 1), F.lit(UNKNOWN_CATEGORY)).alias("category_name"),
         place.alias("pixel_value"),
         F.aggregate(covered_runs, F.lit(0).cast("long"), lambda area, run: area + run).alias("area"),
-        "segmentation.counts",
+        "counts",
+        (F.col("segmentation").isNotNull() & F.col("counts").isNull()).alias("unsupported"),
     )
+
+
+def as_documents(images: DataFrame, sets: Sequence[str], images_per_document: int = IMAGES_PER_DOCUMENT) -> DataFrame:
+    """Gather stored images with their ``outlines`` and ``categories`` into documents of bounded size for each set.
+
+    Images and annotations are numbered from 0 throughout a set. A category's place in its list is its pixel value, so
+    only images with the same list share a document.
+    """
+    numbered = running(images, sets, ["file_id", "file_name"], number=position(), end=total(F.size("outlines")))
+    image_id, first_id = F.col("number") - 1, F.col("end") - F.size("outlines")
+
+    def annotation(outline: Column, index: Column) -> Column:
+        segmentation = F.struct(F.array("height", "width").alias("size"), outline["counts"].alias("counts"))
+        ids = [(first_id + index).alias("id"), image_id.alias("image_id"), outline["category_id"].alias("category_id")]
+        return F.struct(*ids, segmentation.alias("segmentation"))
+
+    image = F.struct(image_id.alias("id"), "file_name", "height", "width")
+    return numbered.groupBy(*sets, "categories", F.floor(image_id / images_per_document).alias("part")).agg(
+        F.sort_array(F.collect_list(image)).alias("images"),
+        F.sort_array(F.flatten(F.collect_list(F.transform("outlines", annotation)))).alias("annotations"),
+    ).drop("part")

@@ -17,22 +17,28 @@ MASK_ROW_BYTES = 200
 
 
 def outlined_images(documents: DataFrame) -> DataFrame:
-    """Each ``file_name`` with its size and its good ``outlines``, from the latest document that lists it.
+    """Each ``file_name`` with its size and its good ``outlines``, from the latest document that lists it."""
+    return with_outlines(latest_images(documents), documents).select("file_name", "height", "width", "outlines")
+
+
+def latest_images(documents: DataFrame) -> DataFrame:
+    """Each ``file_name``'s row of the image table from the latest document that lists it."""
+    latest = [F.max_by(name, "file_id").alias(name) for name in ("file_id", "image_id", "height", "width")]
+    return image_table(documents).groupBy("file_name").agg(*latest)
+
+
+def with_outlines(images: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the good ``outlines`` to rows of the documents' image table.
 
     An outline is good if its category is known and its runs cover the image exactly. All outlines of an image come
     from one document, so their list is never larger than one input row.
     """
-    latest = image_table(documents).groupBy("file_name").agg(
-        *[F.max_by(name, "file_id").alias(name) for name in ("file_id", "image_id", "height", "width")]
-    )
     known = annotate_categories(documents).where(F.col("pixel_value").isNotNull())
     outline = F.struct("category_id", "pixel_value", "counts")
     outlines = known.groupBy("file_id", "image_id").agg(F.collect_list(outline).alias("outlines"))
     n_pixels = F.col("height").cast("long") * F.col("width")
     good = F.filter(F.coalesce("outlines", F.array()), lambda listed: array_sum(listed["counts"]) == n_pixels)
-    return latest.join(outlines.hint("merge"), ["file_id", "image_id"], "left").select(
-        "file_name", "height", "width", good.alias("outlines")
-    )
+    return images.join(outlines.hint("merge"), ["file_id", "image_id"], "left").withColumn("outlines", good)
 
 
 def class_presence(outlines: Column, n_classes: int = N_CLASSES) -> Column:
@@ -69,11 +75,12 @@ def compose_masks(images: DataFrame) -> DataFrame:
 def stored_for_joins(masks: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize masks, and have joins broadcast them only if they are small in memory.
 
-    Spark would go by the size of the files, in which masks can be hundreds of times smaller.
+    Spark would go by the size of the files, in which masks can be hundreds of times smaller. Larger sets of masks
+    are hashed partition by partition, so that the far larger tensors that they meet are never sorted.
     """
     stored = materialize(masks)
     n_bytes = stored.agg(F.sum(F.col("height").cast("long") * F.col("width") + MASK_ROW_BYTES)).first()[0] or 0
-    return stored.hint("broadcast" if n_bytes <= max_bytes else "merge")
+    return stored.hint("broadcast" if n_bytes <= max_bytes else "shuffle_hash")
 
 
 def resize_masks(masks: DataFrame, height: int, width: int) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.vision.annotations import annotate_categories, category_table, image_table
-from tallyfold.operators.vision.masks import compose_masks, outlined_images, resize_masks
-from tallyfold.sources.annotations import parse_documents
+from tallyfold.functions.arrays import array_sum
+from tallyfold.operators.learning.splits import DEFAULT_SEED, with_folds
+from tallyfold.operators.vision.annotations import annotate_categories, as_documents, category_table, image_table
+from tallyfold.operators.vision.masks import compose_masks, latest_images, outlined_images, resize_masks, with_outlines
+from tallyfold.sources.annotations import parse_documents, read_coco, write_coco
 from tallyfold.sources.sinks import append_new
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import materialize, output_folder
@@ -14,7 +16,8 @@ from tallyfold.workspace import materialize, output_folder
 def annotation_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load annotation documents into image, category and annotation tables, and list the unreadable uploads.
 
-    Returns the annotation table. A rerun into the same folder adds only what is new.
+    Returns the annotation table. An outline that is not a list of run lengths has no area there and is listed too.
+    A rerun into the same folder adds only what is new.
     """
     folder = output_folder(spark, output_dir, "annotations")
     documents = materialize(parse_documents(read_table(spark, data_dir, "annotation_files")))
@@ -22,9 +25,12 @@ def annotation_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     append_new(documents.where(~F.col("readable")).select("file_id", "file_path"), f"{folder}/unreadable", ["file_id"])
     append_new(images, f"{folder}/images", ["file_id", "image_id"])
     append_new(category_table(documents), f"{folder}/categories", ["file_id", "category_id"])
-    annotations = annotate_categories(documents).join(images, ["file_id", "image_id"], "left")
+    described = annotate_categories(documents).drop("counts")
+    annotations = materialize(described.join(images, ["file_id", "image_id"], "left"))
+    key = ["file_id", "annotation_id"]
+    append_new(annotations.where("unsupported").select(*key, "file_name"), f"{folder}/unsupported_outlines", key)
     columns = ["file_id", "annotation_id", "file_name", "category_id", "category_name", "pixel_value", "area"]
-    return append_new(annotations.select(*columns), f"{folder}/annotations", ["file_id", "annotation_id"])
+    return append_new(annotations.select(*columns), f"{folder}/annotations", key)
 
 
 def segmentation_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,30 @@ def resized_training_masks(spark: SparkSession, data_dir: str, *, height: int =
     return masks.select("file_name", "height", "width", _joined("mask", " ").alias("mask"))
 
 
+def annotation_fold_export(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
+    """Split the annotated images into folds, and write each fold's training and validation set as JSON documents.
+
+    Each set is a folder ``sets/fold=N/side=train`` or ``side=valid`` that can be read alone. Returns every image of
+    every set as read back, with its number of outlines and the sum of its mask.
+    """
+    documents = materialize(parse_documents(read_table(spark, data_dir, "annotation_files")))
+    images = with_folds(materialize(latest_images(documents)), "file_name", (), folds, seed)
+    images = materialize(with_outlines(images.join(documents.select("file_id", "categories"), "file_id"), documents))
+    copies = images.withColumnRenamed("fold", "own").withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    sets = ["fold", "side"]
+    filled = materialize(as_documents(copies.withColumn("side", F.expr("if(fold = own, 'valid', 'train')")), sets))
+
+    # A set without images still gets a document.
+    all_sets = spark.range(folds).select(F.col("id").cast("int"), F.explode(F.lit(["train", "valid"]))).toDF(*sets)
+    empty = all_sets.join(filled.select(*sets).distinct(), sets, "left_anti")
+    lists = {name: F.coalesce(name, F.array()) for name in ("images", "categories", "annotations")}
+    folder = f"{output_folder(spark, output_dir, 'annotation_folds')}/sets"
+    write_coco(filled.unionByName(empty, allowMissingColumns=True).withColumns(lists), folder, sets)
+    return _exported_images(spark, folder)
+
+
 def true_masks(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """``file_name, height, width, mask, true_presence`` of the uploads' images, or of those that ``only`` names."""
     images = outlined_images(parse_documents(uploads))
@@ -48,5 +78,15 @@ def true_masks(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     return compose_masks(images)
 
 
+def _exported_images(spark: SparkSession, folder: str) -> DataFrame:
+    documents = materialize(parse_documents(read_coco(spark, folder)))
+    fold, side = (F.regexp_extract("file_path", r"/fold=(\d+)/side=(\w+)/[^/]*$", group) for group in (1, 2))
+    images = documents.select("file_id", fold.cast("int").alias("fold"), side.alias("side"), F.inline("images"))
+    outlined = with_outlines(images.withColumnRenamed("id", "image_id"), documents)
+    masks = compose_masks(outlined.withColumn("n_annotations", F.size("outlines").cast("long")))
+    mask_sum = array_sum(F.col("mask")).cast("long").alias("mask_sum")
+    return masks.select("fold", "file_name", "side", "image_id", "n_annotations", mask_sum)
+
+
 def _joined(values: str, separator: str) -> Column:
     return F.array_join(F.col(values).cast("array<string>"), separator)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import once
@@ -12,9 +12,7 @@ from tallyfold.workspace import materialize
 DOCUMENT_SCHEMA = """struct<
     images: array<struct<id: bigint, file_name: string, height: int, width: int>>,
     categories: array<struct<id: int, name: string>>,
-    annotations: array<struct<
-        id: bigint, image_id: bigint, category_id: int, segmentation: struct<counts: array<bigint>>
-    >>
+    annotations: array<struct<id: bigint, image_id: bigint, category_id: int, segmentation: string>>
 >"""
 
 
@@ -32,7 +30,8 @@ def read_coco(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def parse_documents(uploads: DataFrame) -> DataFrame:
     """Replace each ``doc`` by its ``images``, ``categories`` and ``annotations``, and say whether it is ``readable``.
 
-    Only one complete JSON object is readable; the lists of any other upload are null.
+    Only one complete JSON object is readable; the lists of any other upload are null. Each ``segmentation`` stays JSON
+    text for ``run_lengths``, so that an outline in another format costs only itself and not its document.
     """
     # Spark stops reading after the first JSON value. Inside brackets, whatever follows that value is an error.
     wrapped = F.concat(F.lit('{"values": ['), "doc", F.lit("]}"))
@@ -42,3 +41,14 @@ def parse_documents(uploads: DataFrame) -> DataFrame:
     documents = uploads.select("file_id", "file_path", once(parsed).alias("parsed"))
     documents = documents.withColumn("document", F.when(is_whole, F.get("parsed.values", 0)))
     return documents.select("file_id", "file_path", F.col("document").isNotNull().alias("readable"), "document.*")
+
+
+def run_lengths(segmentation: Column) -> Column:
+    """The ``counts`` of an outline; null for a polygon, for compressed counts and for anything else."""
+    return F.from_json(segmentation, "counts array<bigint>")["counts"]
+
+
+def write_coco(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write each row's ``images``, ``categories`` and ``annotations`` as a JSON file of its own."""
+    chosen = documents.select(*partition_by, "images", "categories", "annotations")
+    chosen.write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).json(folder)

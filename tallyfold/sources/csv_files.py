@@ -1,11 +1,13 @@
 """CSV files with a header: the purchase log and the small tables that go with it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.core.running import running, total
 from tallyfold.sources.tables import PURCHASE_FIELDS
-from tallyfold.workspace import materialize
+from tallyfold.workspace import exists, materialize
 
 # Fields are enclosed in double quotes, which are doubled inside them, and keep their spaces.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -18,25 +20,52 @@ SIDE_TABLES = {
     "images": {"ImageID": "string"},
 }
 
+# The columns of a template that a submission fills in. Most readers have no use for them.
+ANSWER_FIELDS = {"template": {"probability": "double"}, "images": {"ans": "int"}}
+
 # Columns that hold a row's place in its file. A file may leave them out.
 POSITION_FIELDS = ("line_no", "row_no")
 
 
-def read_purchase_log(spark: SparkSession, path: str) -> DataFrame:
-    """The purchase log from CSV. Without a ``line_no`` column, lines are numbered in file order."""
-    return _read_declared(spark, path, PURCHASE_FIELDS)
+def read_purchase_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The purchase log from CSV. Without a ``line_no`` column, lines are numbered in file order.
+
+    With ``multi_line`` quoted fields may hold line breaks. Each file is then read by one task, so leave it off for
+    large single files.
+    """
+    return _read_declared(spark, path, PURCHASE_FIELDS, multi_line)
 
 
-def read_side_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One of the ``SIDE_TABLES`` from CSV."""
+def read_side_table(
+    spark: SparkSession, path: str, kind: str, multi_line: bool = False, with_answers: bool = False
+) -> DataFrame:
+    """One of the ``SIDE_TABLES`` from CSV, if asked with its ``ANSWER_FIELDS``. ``multi_line`` is as for the log."""
     if kind not in SIDE_TABLES:
         raise ValueError(f"Unknown side table {kind!r}; choose from {sorted(SIDE_TABLES)}.")
-    return _read_declared(spark, path, SIDE_TABLES[kind])
+    answers = ANSWER_FIELDS.get(kind, {}) if with_answers else {}
+    return _read_declared(spark, path, SIDE_TABLES[kind] | answers, multi_line)
+
+
+def side_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the side tables in a folder by their declared types, as rows of ``kind``, ``id`` and ``value``.
+
+    Each is a file or folder ``<kind>.csv``, and those that are absent are skipped. Repeated records all stay, and NaN
+    and empty fields become null.
+    """
+    records = []
+    for kind in SIDE_TABLES:
+        if exists(spark, path := f"{folder}/{kind}.csv"):
+            table = read_side_table(spark, path, kind, multi_line=True, with_answers=True).drop(*POSITION_FIELDS)
+            key, value = F.col(table.columns[0]).cast("string"), F.col(table.columns[1]).cast("double")
+            records.append(table.select(F.lit(kind), F.nullif(key, F.lit("")), F.nanvl(value, F.lit(None))))
+    if not records:
+        raise ValueError(f"{folder} holds none of {[f'{kind}.csv' for kind in SIDE_TABLES]}.")
+    return reduce(DataFrame.union, records).toDF("kind", "id", "value")
 
 
-def _read_declared(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+def _read_declared(spark: SparkSession, path: str, fields: dict[str, str], multi_line: bool) -> DataFrame:
     """Read the declared fields wherever the header puts them. A value that does not fit its type fails the job."""
-    options = {"header": "true", **DIALECT}
+    options = {"header": "true", "multiLine": multi_line, **DIALECT}
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in fields if name not in header]
     if any(name not in POSITION_FIELDS for name in missing):
