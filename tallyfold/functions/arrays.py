@@ -35,7 +35,7 @@ def count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
 
 
 def prefix_sums(values: Column) -> Column:
-    """The running sums of an integer array. Doubling the reach each pass takes n log n steps; appending takes n^2."""
+    """The running sums of an array. Doubling the reach each pass takes n log n steps; appending takes n^2."""
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
