@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine between two tables of ``id`` and ``vector``, neither of which has to be small.
 
 The gallery is divided into cells around k-means centres. A query visits only some cells: for an exact search those
-that can still hold a better neighbour by the triangle inequality, for an approximate one the nearest few. Cells are
-cut into tiles of bounded size; each tile is multiplied out in one task, and only its best matches leave it.
+that can still hold a better neighbour, for an approximate one the nearest few. Cells are cut into tiles of bounded
+size. Within a tile, rows are ordered by their angle to its middle, and a query is compared only with the band that
+the triangle inequality leaves on both sides of its own angle. Only the best matches leave the task.
 """
 
 import math
@@ -33,7 +34,6 @@ CELLS_PER_TILE = 8
 # This bounds all that is ever broadcast or collected here: the centres, their radii and their tile counts.
 MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 64
-CALIBRATION_QUERIES = 400
 # Cosines are cut to this many decimals, below which they differ only by the order of additions.
 COSINE_DECIMALS = 12
 ANGLE_SLACK = 1e-6
@@ -66,11 +66,14 @@ def nearest_neighbours(
     return search.best(at_home.unionByName(search.matches(elsewhere, members))).drop("visit")
 
 
-def approximate_neighbours(queries: DataFrame, gallery: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
+def approximate_neighbours(
+    queries: DataFrame, gallery: DataFrame, k: int, recall: float = 0.97, calibration_queries: int = 400
+) -> DataFrame:
     """Like ``nearest_neighbours``, but each query visits only its nearest cells.
 
-    How many is measured, not guessed: a fixed number of queries is first searched exactly, and all queries then
-    visit as many cells as it took to find the share ``recall`` of those true neighbours.
+    How many is measured, not guessed: ``calibration_queries`` of the queries, picked by a hash, are first searched
+    exactly, and all queries then visit as many cells as it took to find the share ``recall`` of those true neighbours.
+    A gallery of under 16 rows is one cell, so its search is exact.
     """
     search = _Search(gallery, k, COSINE_DECIMALS, TILE_ROWS)
     n_cells = math.isqrt(search.size) // 2
@@ -79,7 +82,7 @@ def approximate_neighbours(queries: DataFrame, gallery: DataFrame, k: int, recal
     centres, members = search.divide(n_cells)
     queries = materialize(queries.select("id", "vector", F.lit(-1.0).alias("floor")))
 
-    trial = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES)
+    trial = queries.orderBy(F.xxhash64("id"), "id").limit(calibration_queries)
     trial = materialize(trial.withColumn("cells", _nearest_cells(centres, MAX_CELLS)))
     last_visit = search.best(search.matches(trial, members)).agg(F.ceil(F.percentile("visit", recall))).first()[0]
     visiting = materialize(queries.withColumn("cells", _nearest_cells(centres, (last_visit or 0) + 1)))
@@ -176,9 +179,10 @@ def best_in_tile(queries: pa.Table, gallery: pa.Table, keep: int, decimals: int)
     blocks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     if len(queries) and len(gallery):
         floors = queries["floor"].to_numpy()
-        for part, cosines in _cosine_blocks(queries["vector"], _unit_rows(to_matrix(gallery["vector"]))):
-            rows, *rest = _best_in_block(cosines, floors[part], keep, decimals)
-            blocks.append((rows + part.start, *rest))
+        visitors, residents = (_unit_rows(to_matrix(side["vector"])) for side in (queries, gallery))
+        for rows, columns, cosines in reachable_blocks(visitors, residents, floors):
+            found, *rest = _best_in_block(cosines, columns, floors[rows], keep, decimals)
+            blocks.append((rows[found], *rest))
     rows, columns, similarity, level = map(np.concatenate, zip(*blocks))
     return pa.table(
         {
@@ -191,16 +195,40 @@ def best_in_tile(queries: pa.Table, gallery: pa.Table, keep: int, decimals: int)
     )
 
 
-def _best_in_block(cosines: np.ndarray, floors: np.ndarray, keep: int, decimals: int) -> tuple[np.ndarray, ...]:
-    """The row, column, cosine and level of each row's best cells. Only cells near the cut are rounded and sorted."""
+def reachable_blocks(
+    visitors: np.ndarray, residents: np.ndarray, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of cosines between unit vectors, with their rows and columns, that hold every pair reaching its floor."""
+    middle = _unit_rows(residents.mean(axis=0, keepdims=True))[0]
+    by_angle = np.argsort(-residents @ middle)
+    residents = residents[by_angle]
+    angles, own = _angles(residents @ middle), _angles(visitors @ middle)
+    reach = _angles(floors) + ANGLE_SLACK
+    firsts, ends = np.searchsorted(angles, own - reach), np.searchsorted(angles, own + reach, side="right")
+    by_band = np.lexsort((ends, firsts))
+    by_band, step = by_band[(firsts < ends)[by_band]], math.ceil(BLOCK_COSINES / len(residents))
+    for start in range(0, len(by_band), step):
+        rows = by_band[start : start + step]
+        band = slice(firsts[rows].min(), ends[rows].max())
+        yield rows, by_angle[band], visitors[rows] @ residents[band].T
+
+
+def _best_in_block(
+    cosines: np.ndarray, numbers: np.ndarray, floors: np.ndarray, keep: int, decimals: int
+) -> tuple[np.ndarray, ...]:
+    """The row, column number, cosine and level of each row's best cells. Only those near the cut are sorted."""
     if cosines.shape[1] > keep:
         floors = np.maximum(floors, np.partition(cosines, -keep, axis=1)[:, -keep])
     rows, columns = np.nonzero(cosines >= (floors - 2 * 10.0**-decimals)[:, None])
     similarity = np.clip(cosines[rows, columns], -1.0, 1.0)
     level = np.rint(similarity * 10.0**decimals).astype(np.int64)
-    best_first = np.lexsort((columns, -level, rows))
+    best_first = np.lexsort((numbers[columns], -level, rows))
     kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < keep]
-    return rows[kept], columns[kept], similarity[kept], level[kept]
+    return rows[kept], numbers[columns[kept]], similarity[kept], level[kept]
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1.0, 1.0))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -231,7 +259,8 @@ def _nearest_cells(centres: Broadcast, count: int) -> Column:
 def _promising_cells(centres: Broadcast, members: DataFrame) -> Column:
     """The cells, besides the one already visited, in which some row could reach the query's ``floor``.
 
-    No row of a cell is at a smaller angle to the query than the centre's angle less the cell's radius.
+    No row of a cell is at a smaller angle to the query than the centre's angle less the cell's radius. Nor is any
+    nearer than the plane halfway between that centre and the query's own, a bound that no stray row can loosen.
     """
     radii = np.zeros(len(centres.value))
     for cell, closeness in members.groupBy("cell").agg(F.min("closeness")).take(MAX_CELLS):
@@ -241,9 +270,12 @@ def _promising_cells(centres: Broadcast, members: DataFrame) -> Column:
     def promising(vectors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
         lists = []
         for part, cosines in _cosine_blocks(vectors, centres.value):
-            least_angles = np.maximum(np.arccos(np.clip(cosines, -1.0, 1.0)) - radii - ANGLE_SLACK, 0.0)
-            reachable = np.cos(least_angles) >= floors[part].to_numpy()[:, None]
-            reachable[np.arange(len(reachable)), visited[part].to_numpy()] = False
+            home = np.arange(len(cosines)), visited[part].to_numpy()
+            apart = np.sqrt(np.maximum(2 - 2 * centres.value[home[1]] @ centres.value.T, ANGLE_SLACK))
+            to_border = np.arcsin(np.clip((cosines[home][:, None] - cosines) / apart, 0.0, 1.0))
+            least_angles = np.maximum(_angles(cosines) - radii, to_border)
+            reachable = least_angles - ANGLE_SLACK <= _angles(floors[part].to_numpy())[:, None]
+            reachable[home] = False
             cells = np.nonzero(reachable)[1].astype(np.int32)
             lists.append(pa.ListArray.from_arrays(list_offsets(reachable.sum(axis=1)), cells))
         return pa.concat_arrays(lists)

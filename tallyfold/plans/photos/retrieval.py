@@ -1,5 +1,7 @@
 """Searching and classifying by stored embeddings."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tallyfold.operators.vision.datasets import labelled_photos
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 PHOTO_DIM = 32
 # Neighbours whose cosines agree to this many decimals are tied.
 RANKING_DECIMALS = 9
@@ -33,11 +37,17 @@ def retrieval_classification(spark: SparkSession, data_dir: str, *, k: int = 5)
     return votes.withColumnsRenamed({"id": "photo_id", "label": "predicted_class"})
 
 
-def approx_gallery_search(spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.97) -> DataFrame:
-    """Find each evaluation photo's most similar labelled photos while searching only a part of the gallery."""
+def approx_gallery_search(
+    spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.97, calibration_queries: int = 400
+) -> DataFrame:
+    """Find each evaluation photo's most similar labelled photos while searching only a part of the gallery.
+
+    ``calibration_queries`` photos are searched exactly first, to measure how large a part reaches the ``recall``.
+    """
     queries, gallery = _queries_and_gallery(spark, data_dir)
     classes = gallery.selectExpr("id AS neighbour_id", "label AS neighbour_class")
-    found = neighbours.approximate_neighbours(queries, gallery, k, recall).join(classes, "neighbour_id")
+    found = neighbours.approximate_neighbours(queries, gallery, k, recall, calibration_queries)
+    found = found.join(classes, "neighbour_id")
     return found.select(F.col("id").alias("photo_id"), "rank", "neighbour_id", "neighbour_class", "similarity")
 
 
@@ -73,7 +83,7 @@ def angular_margin_loss(spark: SparkSession, data_dir: str, *, scale: float = 45
 
 
 def frozen_embedding_classifier(
-    spark: SparkSession, data_dir: str, *, folds: int = 5, ridge: float = 0.01
+    spark: SparkSession, data_dir: str, *, folds: int = 5, ridge: float = 0.01, max_iterations: int = 500
 ) -> DataFrame:
     """Fit a last linear layer to the frozen embeddings, and predict each photo without having seen its subject.
 
@@ -83,8 +93,11 @@ def frozen_embedding_classifier(
         "photo_id", "subject", F.col("class_id").alias("label"), unit_length(F.col("embedding")).alias("features")
     )
     train = materialize(with_folds(materialize(photos), "subject", strata=(), k=folds))
-    layer = LogisticRegression(family="multinomial", regParam=ridge, maxIter=30, tol=1e-4)
-    return fit_fold_models(train, layer, folds).held_out(train).select(
+    layer = LogisticRegression(family="multinomial", regParam=ridge, maxIter=max_iterations, tol=1e-4)
+    fitted = fit_fold_models(train, layer, folds)
+    if any(model and model.summary.totalIterations >= max_iterations for model in fitted.models):
+        logger.warning("A fold's linear layer had not converged at the ceiling of %d iterations.", max_iterations)
+    return fitted.held_out(train).select(
         "photo_id",
         F.col("label").alias("class_id"),
         "fold",
