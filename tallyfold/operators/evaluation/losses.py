@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyfold.functions.arrays import binary_cross_entropy, log_softmax, sigmoid
+from tallyfold.functions.arrays import array_sum, binary_cross_entropy, log_softmax, sigmoid
 from tallyfold.functions.numbers import clamp
 
 EPSILON = 1e-7
@@ -21,15 +21,25 @@ OVERLAP_MODES = ("binary", "multiclass", "multilabel")
 
 @dataclass(frozen=True)
 class Loss:
-    """The cell ``terms`` to sum per class, and the aggregate ``value`` over classes, given a struct of those sums."""
+    """The cell ``terms`` to sum per class, and the aggregate ``value`` over classes, given a struct of those sums.
+
+    A loss that adds up over rows also has ``per_cell``: what a cell, as a struct, adds to its row's loss, given the
+    number of classes. ``term_options`` names the options that made its terms differ from those of the defaults.
+    """
 
     terms: Mapping[str, Column]
     value: Callable[[Column], Column]
+    per_cell: Callable[[Column, Column], Column] | None = None
+    term_options: tuple[str, ...] = ()
 
 
 def cross_entropy() -> Loss:
     """The mean negative log-probability of the true class."""
-    return Loss(_likelihood_terms(), lambda sums: F.try_divide(F.sum(sums["true_nll"]), F.max(sums["n"])))
+    return Loss(
+        _likelihood_terms(),
+        lambda sums: F.try_divide(F.sum(sums["true_nll"]), F.max(sums["n"])),
+        lambda cell, _: -cell["target"] * cell["log_p"],
+    )
 
 
 def focal_loss(gamma: float = 2.0, weights: Sequence[float] | None = None, normalize: bool = False) -> Loss:
@@ -37,12 +47,18 @@ def focal_loss(gamma: float = 2.0, weights: Sequence[float] | None = None, norma
 
     The sum is divided by the number of rows, or with ``normalize`` by the sum of their weights.
     """
-    weight = F.col("target")
-    if weights is not None:
-        weight = weight * F.lit([float(value) for value in weights])[F.col("class_id")]
-    terms = {"n": F.lit(1), "weight": weight, "focal": -weight * F.pow(-F.expm1("log_p"), gamma) * F.col("log_p")}
+
+    def weight(cell: Column) -> Column:
+        return cell["target"] * (1.0 if weights is None else F.lit(list(map(float, weights)))[cell["class_id"]])
+
+    def per_cell(cell: Column, _: Column | None = None) -> Column:
+        return -weight(cell) * F.pow(-F.expm1(cell["log_p"]), gamma) * cell["log_p"]
+
     return Loss(
-        terms, lambda sums: F.try_divide(F.sum(sums["focal"]), F.sum(sums["weight"]) if normalize else F.max(sums["n"]))
+        {"n": F.lit(1), "weight": weight(_cell()), "focal": per_cell(_cell())},
+        lambda sums: F.try_divide(F.sum(sums["focal"]), F.sum(sums["weight"]) if normalize else F.max(sums["n"])),
+        None if normalize else per_cell,
+        _changed(gamma=gamma != 2, weights=weights is not None),
     )
 
 
@@ -54,7 +70,11 @@ def label_smoothing_loss(smoothing: float = 0.1) -> Loss:
         smoothed = (1 - smoothing) * true + smoothing * F.try_divide(others, F.count("*") - 1)
         return F.try_divide(smoothed, F.max(sums["n"]))
 
-    return Loss(_likelihood_terms(), value)
+    def per_cell(cell: Column, n_classes: Column) -> Column:
+        other = F.try_divide(F.lit(smoothing), n_classes - 1)
+        return -F.when(cell["target"] == 1, 1 - smoothing).otherwise(other) * cell["log_p"]
+
+    return Loss(_likelihood_terms(), value, per_cell)
 
 
 def soft_cross_entropy(smoothing: float = 0.1) -> Loss:
@@ -63,7 +83,10 @@ def soft_cross_entropy(smoothing: float = 0.1) -> Loss:
     def value(sums: Column) -> Column:
         return ((1 - smoothing) * F.sum(sums["true_nll"]) + smoothing * F.avg(sums["all_nll"])) / F.max("n_rows")
 
-    return Loss(_likelihood_terms(), value)
+    def per_cell(cell: Column, n_classes: Column) -> Column:
+        return -((1 - smoothing) * cell["target"] + smoothing / n_classes) * cell["log_p"]
+
+    return Loss(_likelihood_terms(), value, per_cell)
 
 
 def soft_f1_loss(eps: float = EPSILON) -> Loss:
@@ -94,13 +117,20 @@ def sigmoid_focal_loss(
     least that sure are damped. ``normalized`` divides each class by the sum of its damping factors.
     """
     if reduction not in ("mean", "sum"):
-        raise ValueError(f"Unknown reduction {reduction!r}; choose 'mean' or 'sum'.")
-    entropy = binary_cross_entropy(F.col("score"), F.col("target"))
-    doubt = -F.expm1(-entropy)
-    damping = F.pow(doubt, gamma)
-    if reduced_threshold is not None:
-        damping = F.when(F.exp(-entropy) < reduced_threshold, 1.0).otherwise(damping / reduced_threshold**gamma)
-    balance = 1.0 if alpha is None else F.when(F.col("target") == 1, alpha).otherwise(1 - alpha)
+        raise ValueError(f"Unknown reduction {reduction!r}; choose 'mean' or 'sum', or use row_losses for none.")
+
+    def entropy(cell: Column) -> Column:
+        return binary_cross_entropy(cell["score"], cell["target"])
+
+    def damping(cell: Column) -> Column:
+        plain = F.pow(-F.expm1(-entropy(cell)), gamma)
+        if reduced_threshold is None:
+            return plain
+        return F.when(F.exp(-entropy(cell)) < reduced_threshold, 1.0).otherwise(plain / reduced_threshold**gamma)
+
+    def per_cell(cell: Column, _: Column | None = None) -> Column:
+        balance = 1.0 if alpha is None else F.when(cell["target"] == 1, alpha).otherwise(1 - alpha)
+        return damping(cell) * entropy(cell) * balance
 
     def value(sums: Column) -> Column:
         per_class = sums["sigmoid_focal"]
@@ -108,7 +138,9 @@ def sigmoid_focal_loss(
             per_class = per_class / F.greatest(sums["damping"], F.lit(1e-6))
         return F.sum(F.try_divide(per_class, sums["n"]) if reduction == "mean" else per_class)
 
-    return Loss({"n": F.lit(1), "damping": damping, "sigmoid_focal": damping * entropy * balance}, value)
+    terms = {"n": F.lit(1), "sigmoid_focal": per_cell(_cell())} | ({"damping": damping(_cell())} if normalized else {})
+    options = _changed(gamma=gamma != 2, alpha=alpha is not None, reduced_threshold=reduced_threshold is not None)
+    return Loss(terms, value, None if normalized else per_cell, options)
 
 
 def dice_loss(
@@ -147,7 +179,9 @@ def jaccard_loss(
 def soft_iou_loss(mode: str = "multiclass", from_logits: bool = False) -> Loss:
     """One minus the soft intersection over union of all classes together. Evaluate it by image, then average."""
     return Loss(
-        _overlap_terms(mode, from_logits), lambda sums: 1 - F.try_divide(F.sum(sums["overlap"]), F.sum(_union(sums)))
+        _overlap_terms(mode, from_logits),
+        lambda sums: 1 - F.try_divide(F.sum(sums["overlap"]), F.sum(_union(sums))),
+        term_options=_changed(mode=mode != "multiclass", from_logits=not from_logits),
     )
 
 
@@ -185,8 +219,7 @@ def evaluate(
     ``rows`` has ``logits`` and ``label``: an array and a class number, two arrays (multilabel) or two numbers
     (binary). Cells whose label is ``ignore_index`` add nothing. Losses may be given by name.
     """
-    if not isinstance(losses, Mapping):
-        losses = {name: named_loss(name) for name in losses}
+    losses = _by_name(losses)
 
     def summed(loss: Loss) -> Column:
         return F.struct(
@@ -201,9 +234,39 @@ def evaluate(
     return per_class.groupBy(*by).agg(F.max("n_rows").alias("n"), *values)
 
 
+def row_losses(
+    rows: DataFrame, losses: Sequence[str] | Mapping[str, Loss], ignore_index: int | None = None
+) -> DataFrame:
+    """Add each row's own, unreduced loss in a column per loss, without a shuffle. The rows are as for ``evaluate``.
+
+    Losses that pool rows, such as Dice or a normalized one, have no value for a single row and are rejected.
+    """
+    losses = _by_name(losses)
+    if pooled := [name for name, loss in losses.items() if not loss.per_cell]:
+        raise ValueError(f"The losses {pooled} have no value for a single row.")
+    logits, label_of, target_of = _layout(rows)
+
+    def cell(log_p: Column, class_id: Column) -> Column:
+        counts = F.lit(True) if ignore_index is None else label_of(class_id) != ignore_index
+        fields = {"score": logits[class_id].cast("double"), "log_p": log_p, "target": target_of(class_id)}
+        return F.when(counts, F.struct(class_id.alias("class_id"), *[v.alias(name) for name, v in fields.items()]))
+
+    def summed(loss: Loss) -> Column:
+        return array_sum(F.transform("_cells", lambda one: loss.per_cell(one, F.size(logits))))
+
+    cells = rows.withColumn("_cells", F.array_compact(F.transform(log_softmax(logits), cell)))
+    return cells.withColumns({name: summed(loss) for name, loss in losses.items()}).drop("_cells")
+
+
 def evaluate_sums(partial_sums: DataFrame, losses: Mapping[str, Loss], by: Sequence[str]) -> DataFrame:
-    """Like ``evaluate``, for terms that are already partly summed: a struct ``sums`` per ``class_id`` and any group."""
+    """Like ``evaluate``, for terms that are already partly summed: a struct ``sums`` per ``class_id`` and any group.
+
+    The terms must have been formed with the default options, so a loss that needs any others is rejected.
+    """
     terms = partial_sums.schema["sums"].dataType.names
+    for name, loss in losses.items():
+        if lacking := [*loss.term_options, *(term for term in loss.terms if term not in terms)]:
+            raise ValueError(f"The sums were not formed for the {', '.join(lacking)} of the loss {name!r}.")
     sums = F.struct(*[F.sum(F.col("sums")[name]).alias(name) for name in terms])
     per_class = partial_sums.groupBy(*by, "class_id").agg(sums.alias("sums")).withColumn("n_rows", F.col("sums.n"))
     values = [loss.value(F.col("sums")).alias(name) for name, loss in losses.items()]
@@ -211,23 +274,32 @@ def evaluate_sums(partial_sums: DataFrame, losses: Mapping[str, Loss], by: Seque
 
 
 def _cells(rows: DataFrame, by: Sequence[str], ignore_index: int | None) -> DataFrame:
-    if not isinstance(rows.schema["logits"].dataType, ArrayType):
-        rows = rows.withColumns({"logits": F.array("logits"), "label": F.array("label")})
-    cells = rows.select("*", F.posexplode(log_softmax(F.col("logits"))).alias("class_id", "log_p"))
-    if isinstance(rows.schema["label"].dataType, ArrayType):
-        label = target = F.col("label")[F.col("class_id")]
-    else:
-        label, target = F.col("label"), F.col("label") == F.col("class_id")
-    return cells.select(
+    logits, label_of, target_of = _layout(rows)
+    class_id = F.col("class_id")
+    return rows.select("*", F.posexplode(log_softmax(logits)).alias("class_id", "log_p")).select(
         *by,
         "class_id",
         "log_p",
-        F.col("logits")[F.col("class_id")].cast("double").alias("score"),
-        target.cast("int").cast("double").alias("target"),
-        (F.lit(True) if ignore_index is None else label != ignore_index).alias("counts"),
+        logits[class_id].cast("double").alias("score"),
+        target_of(class_id).alias("target"),
+        (F.lit(True) if ignore_index is None else label_of(class_id) != ignore_index).alias("counts"),
     )
 
 
+def _layout(rows: DataFrame) -> tuple[Column, Callable[[Column], Column], Callable[[Column], Column]]:
+    """A row's logits as an array, and the functions that give a class's label as stored and its 0 or 1 target."""
+    has_many = {name: isinstance(rows.schema[name].dataType, ArrayType) for name in ("logits", "label")}
+
+    def label_of(class_id: Column) -> Column:
+        return F.col("label")[class_id] if has_many["label"] else F.col("label")
+
+    def target_of(class_id: Column) -> Column:
+        names_class = has_many["logits"] and not has_many["label"]
+        return (F.col("label") == class_id if names_class else label_of(class_id)).cast("int").cast("double")
+
+    return F.col("logits") if has_many["logits"] else F.array("logits"), label_of, target_of
+
+
 def _likelihood_terms() -> dict[str, Column]:
     return {"n": F.lit(1), "true_nll": -F.col("target") * F.col("log_p"), "all_nll": -F.col("log_p")}
 
@@ -253,9 +325,23 @@ def _overlap_loss(
         loss = F.when(sums["n_true"] > 0, loss).otherwise(0.0)
         return F.avg(loss if classes is None else F.when(F.col("class_id").isin(*classes), loss))
 
-    return Loss(_overlap_terms(mode, from_logits), value)
+    options = _changed(mode=mode != "multiclass", from_logits=not from_logits)
+    return Loss(_overlap_terms(mode, from_logits), value, term_options=options)
 
 
 def _mixed(*parts: tuple[float, Loss]) -> Loss:
     terms = {name: term for _, loss in parts for name, term in loss.terms.items()}
-    return Loss(terms, lambda sums: sum(weight * loss.value(sums) for weight, loss in parts))
+    options = tuple(option for _, loss in parts for option in loss.term_options)
+    return Loss(terms, lambda sums: sum(weight * loss.value(sums) for weight, loss in parts), term_options=options)
+
+
+def _cell() -> Column:
+    return F.struct("class_id", "score", "log_p", "target")
+
+
+def _changed(**differs: bool) -> tuple[str, ...]:
+    return tuple(option for option, is_changed in differs.items() if is_changed)
+
+
+def _by_name(losses: Sequence[str] | Mapping[str, Loss]) -> Mapping[str, Loss]:
+    return losses if isinstance(losses, Mapping) else {name: named_loss(name) for name in losses}

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import argmax, array_sum, is_usable
+from tallyfold.functions.arrays import array_sum, is_usable
 from tallyfold.functions.batches import from_vectors, to_vectors
-from tallyfold.functions.numbers import TOLERANCE
+from tallyfold.functions.numbers import TOLERANCE, snap_to_zero
 from tallyfold.operators.evaluation.losses import evaluate_sums, soft_cross_entropy
 from tallyfold.operators.evaluation.metrics import confusion_matrix
 from tallyfold.operators.vision.masks import N_CLASSES
@@ -71,8 +71,7 @@ def predict_masks(outputs: DataFrame, head_sets: Sequence[Sequence[int]], step:
         for scores in gate_scores(logits, presence, widths):
             kept = scores[..., ::step, ::step].reshape(N_HEADS, -1)
             summed = (membership @ kept).reshape(len(membership), N_CLASSES, -1)
-            near_best = summed.max(axis=1, keepdims=True) - summed <= TOLERANCE
-            masks.append(near_best.argmax(axis=1).astype(np.int8).ravel())
+            masks.append(_best_classes(summed).ravel())
         return from_vectors(masks)
 
     reduced = _reduce_outputs(outputs, predict("logits", "presence", "width"))
@@ -85,8 +84,8 @@ def predict_masks(outputs: DataFrame, head_sets: Sequence[Sequence[int]], step:
     )
 
 
-def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, step: int = 1) -> DataFrame:
-    """One row per usable output and pixel (``y``, ``x``) with a column per class: the mean score of the first heads.
+def head_means(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, step: int = 1) -> DataFrame:
+    """The usable outputs, copies included, with the mean scores of their first heads as ``reduced``, by y, x and class.
 
     ``heads`` is their number, or maps folds to it; other folds use all. Only every ``step``-th row and column is kept.
     """
@@ -102,7 +101,12 @@ def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, s
             [scores[:n, :, ::step, ::step].mean(axis=0).transpose(1, 2, 0).ravel() for scores, n in gated]
         )
 
-    reduced = _reduce_outputs(outputs, average("logits", "presence", "width", F.coalesce(*exceptions, F.lit(default))))
+    return _reduce_copies(outputs, average("logits", "presence", "width", F.coalesce(*exceptions, F.lit(default))))
+
+
+def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, step: int = 1) -> DataFrame:
+    """The ``head_means`` as one row per output and pixel (``y``, ``x``), with a column per class."""
+    reduced = head_means(outputs, heads, step).dropDuplicates(OUTPUT_KEY)
     pixel, columns = F.col("pixel"), _thinned("width", step)
     pixels = reduced.withColumn("pixel", F.explode(F.sequence(F.lit(0), _thinned("height", step) * columns - 1)))
     return pixels.select(
@@ -114,22 +118,23 @@ def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, s
     )
 
 
-def head_fold_ensemble(scores: DataFrame) -> DataFrame:
-    """One ``mask`` per image from ``pixel_scores``: the best class of the sum over its ``n_folds`` folds.
+def head_fold_ensemble(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, step: int = 1) -> DataFrame:
+    """One ``mask`` per image: the best class of the sum of its ``n_folds`` folds' ``head_means``.
 
-    An image whose folds disagree about its size has no mask.
+    An image whose folds disagree about its size has no mask. One shuffle brings an image's few arrays together, and
+    copies collapse before it.
     """
-    summed = scores.groupBy(*IMAGE_KEY, "y", "x").agg(
-        F.array(*map(F.sum, CLASS_COLUMNS)).alias("scores"), F.count("*").cast("int").alias("n_folds")
-    )
-    pixel = F.struct("y", "x", argmax(F.col("scores"), TOLERANCE).alias("class_id"))
-    masks = summed.groupBy(*IMAGE_KEY).agg(
-        F.max("n_folds").alias("n_folds"), F.sort_array(F.collect_list(pixel))["class_id"].alias("mask")
-    )
-    images = masks.groupBy("file_name").agg(
-        F.count("*").alias("n_sizes"), F.first("n_folds").alias("n_folds"), F.first("mask").alias("mask")
+
+    @F.arrow_udf("array<tinyint>")
+    def best_of_sum(folds: pa.Array) -> pa.Array:
+        return from_vectors([_best_classes(sum(to_vectors(image.values)).reshape(-1, N_CLASSES)) for image in folds])
+
+    members = F.sort_array(F.collect_set(F.struct("fold", "height", "width", "reduced"))).alias("folds")
+    images = head_means(outputs, heads, step).groupBy("file_name").agg(members)
+    one_size = F.size(F.array_distinct(F.arrays_zip("folds.height", "folds.width"))) == 1
+    return images.where(one_size).select(
+        "file_name", F.size("folds").alias("n_folds"), best_of_sum("folds.reduced").alias("mask")
     )
-    return images.where(F.col("n_sizes") == 1).drop("n_sizes")
 
 
 def pixel_confusion(
@@ -150,8 +155,8 @@ def class_sums(outputs: DataFrame, truth: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def add_up(logits: pa.Array, presence: pa.Array, widths: pa.Array, masks: pa.Array) -> pa.Array:
-        gated = zip(gate_scores(logits, presence, widths), to_vectors(masks))
-        return from_vectors([sum_loss_terms(scores, mask).ravel() for scores, mask in gated])
+        per_output = map(loss_terms, gate_scores(logits, presence, widths), to_vectors(masks))
+        return from_vectors([np.ravel([cells.sum(axis=-1) for cells in terms.values()]) for terms in per_output])
 
     validated = outputs.join(truth, IMAGE_KEY)
     reduced = _reduce_outputs(validated, add_up("logits", "presence", "width", "mask"), _presence_loss())
@@ -163,8 +168,34 @@ def class_sums(outputs: DataFrame, truth: DataFrame) -> DataFrame:
     return cells.select(*OUTPUT_KEY, "head", "class_id", "presence_loss", F.struct(*map(F.expr, terms)).alias("sums"))
 
 
-def sum_loss_terms(scores: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """The ``LOSS_TERMS`` of one output, indexed by term, head and class."""
+def pixel_losses(outputs: DataFrame, truth: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """Per validated output, ``head`` and pixel: its ``true_class``, ``focal_loss`` and ``smoothed_loss``, unreduced."""
+
+    @F.arrow_udf("array<double>")
+    def loss_maps(logits: pa.Array, presence: pa.Array, widths: pa.Array, masks: pa.Array) -> pa.Array:
+        maps = []
+        for terms in map(loss_terms, gate_scores(logits, presence, widths), to_vectors(masks)):
+            smoothed = (1 - smoothing) * terms["true_nll"].sum(axis=1) + smoothing * terms["all_nll"].mean(axis=1)
+            maps.append(np.stack([terms["sigmoid_focal"].sum(axis=1), smoothed]).T.ravel())
+        return from_vectors(maps)
+
+    reduced = _reduce_outputs(outputs.join(truth, IMAGE_KEY), loss_maps("logits", "presence", "width", "mask"), "mask")
+    pixels = reduced.select("*", F.posexplode("mask").alias("pixel", "true_class"))
+    cells = pixels.withColumn("head", F.explode(F.lit(list(ALL_HEADS))))
+    return cells.select(
+        "fold",
+        "file_name",
+        "head",
+        *map(F.expr, ["int(pixel div width) AS y", "pixel % width AS x", "int(true_class) AS true_class"]),
+        *[
+            snap_to_zero(F.expr(f"reduced[(pixel * {N_HEADS} + head) * 2 + {index}]")).alias(name)
+            for index, name in enumerate(("focal_loss", "smoothed_loss"))
+        ],
+    )
+
+
+def loss_terms(scores: np.ndarray, mask: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``LOSS_TERMS`` of one output, each indexed by head, class and pixel."""
     scores = scores.reshape(N_HEADS, N_CLASSES, -1)
     is_true = mask == np.arange(N_CLASSES)[:, None]
     shifted = scores - scores.max(axis=1, keepdims=True)
@@ -172,12 +203,8 @@ def sum_loss_terms(scores: np.ndarray, mask: np.ndarray) -> np.ndarray:
     totals = weights.sum(axis=1, keepdims=True)
     probability, nll = weights / totals, np.log(totals) - shifted
     entropy = np.maximum(np.where(is_true, -scores, scores), 0) + np.log1p(np.exp(-np.abs(scores)))
-    sums = np.empty((len(LOSS_TERMS), N_HEADS, N_CLASSES))
-    sums[0] = len(mask)
-    cells = (is_true, probability, probability * is_true, nll * is_true, nll, np.expm1(-entropy) ** 2 * entropy)
-    for term, values in enumerate(cells, start=1):
-        sums[term] = values.sum(axis=-1)
-    return sums
+    cells = (1, is_true, probability, probability * is_true, nll * is_true, nll, np.expm1(-entropy) ** 2 * entropy)
+    return dict(zip(LOSS_TERMS, np.broadcast_arrays(*cells)))
 
 
 def multi_head_loss(sums: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -207,8 +234,16 @@ def _presence_loss() -> Column:
 
 def _reduce_outputs(outputs: DataFrame, reduction: Column, *extras: Column) -> DataFrame:
     """Each usable output once, with the array ``reduced`` in place of its tensors."""
-    usable = outputs.where(is_usable_output())
-    return usable.select("fold", *IMAGE_KEY, reduction.alias("reduced"), *extras).dropDuplicates(OUTPUT_KEY)
+    return _reduce_copies(outputs, reduction, *extras).dropDuplicates(OUTPUT_KEY)
+
+
+def _reduce_copies(outputs: DataFrame, reduction: Column, *extras: Column) -> DataFrame:
+    return outputs.where(is_usable_output()).select("fold", *IMAGE_KEY, reduction.alias("reduced"), *extras)
+
+
+def _best_classes(scores: np.ndarray) -> np.ndarray:
+    """Along the second axis, the lowest class within the tolerance of the best."""
+    return (scores.max(axis=1, keepdims=True) - scores <= TOLERANCE).argmax(axis=1).astype(np.int8)
 
 
 def _thinned(size: str, step: int) -> Column:

@@ -96,6 +96,11 @@ def classification_losses(spark: SparkSession, data_dir: str, *, names: Sequence
     return _one_row_per_loss(values)
 
 
+def photo_losses(spark: SparkSession, data_dir: str, *, names: Sequence[str] = DEFAULT_LOSSES[:3]) -> DataFrame:
+    """Give every labelled photo its own losses under each 18-class model, to find hard and mislabelled photos."""
+    return losses.row_losses(_class_logits(spark, data_dir), names).select("photo_id", "model", *names)
+
+
 def class_weighted_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the 18-class models by losses in which every class weighs the same, however few photos it has."""
     sizes = dict(_true_classes(spark, data_dir).groupBy("label").count().take(N_PHOTO_CLASSES))

@@ -34,9 +34,9 @@ def mask_submission_ensemble(
 
     ``heads_per_fold`` says for a fold that only its first four heads count, as in ``{0: 4}``; the default is all five.
     """
-    scores = segmentation.pixel_scores(_test_outputs(spark, data_dir), heads_per_fold or {}, SUBMISSION_STEP)
+    masks = segmentation.head_fold_ensemble(_test_outputs(spark, data_dir), heads_per_fold or {}, SUBMISSION_STEP)
     folder = f"{output_folder(spark, output_dir, 'ensemble_masks')}/submission"
-    return write_mask_submission(segmentation.head_fold_ensemble(scores), folder)
+    return write_mask_submission(masks, folder)
 
 
 def head_averaged_logit_export(

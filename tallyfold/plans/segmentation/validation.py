@@ -55,7 +55,7 @@ def segmentation_overlap_losses(spark: SparkSession, data_dir: str) -> DataFrame
         "log_dice_loss": losses.dice_loss(log_loss=True),
         "log_jaccard_loss": losses.jaccard_loss(log_loss=True),
     }
-    per_image = losses.evaluate_sums(sums, {"loss": losses.soft_iou_loss()}, [*by, "file_name"])
+    per_image = losses.evaluate_sums(sums, {"loss": losses.soft_iou_loss(from_logits=True)}, [*by, "file_name"])
     image_losses = per_image.groupBy(*by).agg(F.avg("loss").alias("image_iou_loss"))
     return losses.evaluate_sums(sums, pooled, by).drop("n").join(image_losses, by)
 
@@ -66,6 +66,11 @@ def segmentation_focal_dice_loss(spark: SparkSession, data_dir: str) -> DataFram
     return losses.evaluate_sums(_class_sums(spark, data_dir), chosen, ["fold", "head"]).drop("n")
 
 
+def pixel_loss_maps(spark: SparkSession, data_dir: str, *, smoothing: float = 0.1) -> DataFrame:
+    """Show where the networks go wrong: each head's focal loss and smoothed cross-entropy per validation pixel."""
+    return segmentation.pixel_losses(*_validation_inputs(spark, data_dir), smoothing)
+
+
 def _validation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The validation outputs and the true masks of their images; the far more numerous training images are skipped."""
     outputs = read_table(spark, data_dir, "segmenter_outputs").where(F.col("subset") == "val")
