@@ -11,7 +11,8 @@ from tallyfold.functions.arrays import one_hot
 MASK_WORDS = {"incorrect": 1, "normal": 2, "mask": 0}
 # The age bands, both ends included.
 AGE_BANDS = ((0, 29), (30, 59), (60, 200))
-# The fine age classifier has ten classes; the second and third band start at these.
+# The ten classes of the fine age classifier, and those at which the second and third band start.
+FINE_AGE_RANGES = ((0, 20), (21, 24), *((start, start + 4) for start in range(25, 60, 5)), (60, 200))
 FINE_AGE_EDGES = (3, 9)
 
 N_MASKS = len(MASK_WORDS)
@@ -54,4 +55,9 @@ def composite_label(mask: Column, gender: Column, band: Column, n_bands: int = l
 
 def multi_hot_label(mask: Column, gender: Column, band: Column, n_bands: int = len(AGE_BANDS)) -> Column:
     """The gender followed by the one-hot mask and the one-hot band."""
-    return F.concat(F.array(gender), one_hot(mask, N_MASKS), one_hot(band, n_bands))
+    return F.concat(F.array(gender), one_hot(mask, N_MASKS), age_hot_label(band, n_bands))
+
+
+def age_hot_label(band: Column, n_bands: int = len(AGE_BANDS)) -> Column:
+    """The target of a model that learns the age alone: the last part of ``multi_hot_label``."""
+    return one_hot(band, n_bands)

@@ -55,13 +55,14 @@ def _scaled_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
-def event_sequences(events: DataFrame) -> DataFrame:
+def event_sequences(events: DataFrame, stretch: int | None = None) -> DataFrame:
     """For every session and channel, its scaled ``events`` in order, one zero event as padding, and ``n_events``.
 
     The padding keeps an empty channel valid as model input. A sequence too long for one row continues in further
-    rows, in the order of ``piece``; each covers a bounded stretch of ``seq``, and only the last is padded.
+    rows, in the order of ``piece``; each covers a ``stretch`` of ``seq`` numbers, by default as many as a task may
+    gather, and only the last is padded.
     """
-    piece = F.expr(f"seq div {max_group_rows(events.sparkSession)}").alias("piece")
+    piece = F.expr(f"seq div {stretch or max_group_rows(events.sparkSession)}").alias("piece")
     scaled = _scaled_deliveries(events).select(*EVENT_KEY, piece, F.struct(*EVENT_FIELDS).alias("event"))
     in_order = F.sort_array(F.collect_set(F.struct("seq", "event")))["event"]
     pieces = materialize(scaled.groupBy(*SEQUENCE_KEY, "piece").agg(in_order.alias("events")))
@@ -84,21 +85,32 @@ def event_sequences(events: DataFrame) -> DataFrame:
     )
 
 
-def describe_sequences(sequences: DataFrame) -> DataFrame:
-    """One row per sequence: its lengths, its event types and key codes as text, and its scaled duration."""
+def describe_pieces(sequences: DataFrame) -> DataFrame:
+    """Each piece of a sequence with the sequence's length, its event types and key codes as text, and its duration."""
 
     def as_text(field: str) -> Column:
-        return F.array_join(F.col("events")[field].cast("array<string>"), " ").alias(field)
+        return F.array_join(F.col("events")[field].cast("array<string>"), " ")
 
-    duration = array_sum(F.array_compact("events.interval_scaled"))
-    pieces = F.sort_array(F.collect_list(F.struct("piece", as_text("event_type"), as_text("key_code"))))
-    gathered = sequences.groupBy(*SEQUENCE_KEY, F.col("n_events").cast("int").alias("n_events"))
-    return gathered.agg(pieces.alias("pieces"), F.sum(duration).alias("scaled_duration")).select(
+    return sequences.select(
+        *SEQUENCE_KEY,
+        "piece",
+        "n_events",
+        as_text("event_type").alias("event_types"),
+        F.when(F.col("channel") == "key_id", as_text("key_code")).alias("key_codes"),
+        array_sum(F.array_compact("events.interval_scaled")).alias("scaled_duration"),
+    )
+
+
+def describe_sequences(sequences: DataFrame) -> DataFrame:
+    """One row per sequence: its lengths, its event types and key codes as text, and its scaled duration."""
+    pieces = F.sort_array(F.collect_list(F.struct("piece", "event_types", "key_codes")))
+    gathered = describe_pieces(sequences).groupBy(*SEQUENCE_KEY, F.col("n_events").cast("int").alias("n_events"))
+    return gathered.agg(pieces.alias("pieces"), F.sum("scaled_duration").alias("scaled_duration")).select(
         *SEQUENCE_KEY,
         "n_events",
         (F.col("n_events") + 1).alias("usable_length"),
-        F.array_join("pieces.event_type", " ").alias("event_types"),
-        F.when(F.col("channel") == "key_id", F.array_join("pieces.key_code", " ")).alias("key_codes"),
+        F.array_join("pieces.event_types", " ").alias("event_types"),
+        F.when(F.col("channel") == "key_id", F.array_join("pieces.key_codes", " ")).alias("key_codes"),
         "scaled_duration",
     )
 

@@ -27,7 +27,7 @@ def describe_paths(
 
     ``rule`` turns a path into a struct like that of ``path_labels``, for datasets that are laid out differently.
     """
-    described = photos.select("*", F.inline(F.array(rule(F.col("path")))))
+    described = label_with(photos, rule, "_labels").select(*photos.columns, F.inline(F.array("_labels")))
     described = described.withColumn("band", range_label(F.col("age"), age_bands))
     problems = {
         "subject": "the folder is not <subject>_<gender>_<site>_<age>",

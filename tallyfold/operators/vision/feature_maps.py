@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import all_finite, array_sum, dot, let, squared_distance
 from tallyfold.operators.core.groups import fan_out
+from tallyfold.operators.core.joins import lookup
 from tallyfold.workspace import materialize
 
 N_CHANNELS = 8
@@ -56,10 +57,8 @@ def group_distances(
     ``tile_rows`` maps, and each two shards meet in a join key of their own.
     """
     n_shards = maps.groupBy(group).agg(F.ceil(F.count("*") / tile_rows).alias("n_shards"))
-    gram = F.flatten(gram_matrix(F.col(values), channels))
-    described = F.struct(F.col(key).alias("key"), F.col(values).alias("map"), gram.alias("gram"))
     sharded = maps.join(n_shards, group).withColumn("shard", F.pmod(F.xxhash64(key), "n_shards"))
-    sharded = materialize(sharded.select(group, "shard", "n_shards", described.alias("item")))
+    sharded = materialize(sharded.select(group, "shard", "n_shards", _described(key, values, channels).alias("item")))
 
     def side(name: str, own: str, other: str, partners: Column) -> DataFrame:
         copies = sharded.select(
@@ -73,9 +72,27 @@ def group_distances(
     # Both sides are already partitioned alike, and the planner does not see how much the copies have grown them.
     tiles = left.join(right.hint("merge"), [group, "low", "high"])
     pairs = tiles.where((F.col("low") < F.col("high")) | (x["key"] < y["key"]))
+    keys = [F.least(x["key"], y["key"]).alias("a"), F.greatest(x["key"], y["key"]).alias("b")]
+    return _distances(pairs, keys, channels)
+
+
+def anchor_distances(maps: DataFrame, group: str, key: str, values: str, channels: int = N_CHANNELS) -> DataFrame:
+    """Like ``group_distances``, but only from each group's lowest key ``a`` to its others, so linear in its size."""
+    items = materialize(maps.select(group, _described(key, values, channels).alias("y")))
+    anchors = materialize(items.groupBy(group).agg(F.min_by("y", "y.key").alias("x")))
+    pairs = lookup(items, anchors, [group]).where("x.key != y.key")
+    return _distances(pairs, [F.col("x.key").alias("a"), F.col("y.key").alias("b")], channels)
+
+
+def _described(key: str, values: str, channels: int) -> Column:
+    gram = F.flatten(gram_matrix(F.col(values), channels))
+    return F.struct(F.col(key).alias("key"), F.col(values).alias("map"), gram.alias("gram"))
+
+
+def _distances(pairs: DataFrame, keys: list[Column], channels: int) -> DataFrame:
+    x, y = F.col("x"), F.col("y")
     distances = pairs.select(
-        F.least(x["key"], y["key"]).alias("a"),
-        F.greatest(x["key"], y["key"]).alias("b"),
+        *keys,
         (squared_distance(x["gram"], y["gram"]) / (4 * channels**2)).alias("style"),
         (squared_distance(x["map"], y["map"]) / F.size(x["map"])).alias("content"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.operators.sessions import describe_sequences, event_sequences, scale_events
+from tallyfold.operators.sessions import describe_pieces, describe_sequences, event_sequences, scale_events
 from tallyfold.sources.sinks import store
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import output_folder
@@ -17,3 +17,8 @@ def session_event_sequences(spark: SparkSession, data_dir: str, *, output_dir: s
     """Write each session's three padded event sequences with all their measures, and return a summary of each."""
     folder = f"{output_folder(spark, output_dir, 'event_sequences')}/sequences"
     return describe_sequences(store(event_sequences(read_table(spark, data_dir, "ui_events")), folder))
+
+
+def session_sequence_pieces(spark: SparkSession, data_dir: str, *, stretch: int = 256) -> DataFrame:
+    """Summarise each padded event sequence in pieces of bounded length that suit a session of any size."""
+    return describe_pieces(event_sequences(read_table(spark, data_dir, "ui_events"), stretch))

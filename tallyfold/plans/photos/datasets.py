@@ -1,20 +1,30 @@
 """From a list of photos to a labelled, split, balanced and prepared dataset."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.paths import AGE_BANDS, N_GENDERS, N_MASKS, N_PHOTO_CLASSES, multi_hot_label, path_labels
+from tallyfold.functions.paths import (
+    AGE_BANDS,
+    FINE_AGE_RANGES,
+    N_GENDERS,
+    N_MASKS,
+    N_PHOTO_CLASSES,
+    age_hot_label,
+    multi_hot_label,
+    path_labels,
+)
 from tallyfold.operators.core.groups import spread_scan
+from tallyfold.operators.core.joins import lookup
 from tallyfold.operators.core.profiling import class_balance
-from tallyfold.operators.learning.splits import DEFAULT_SEED, holdout_split, oversample
+from tallyfold.operators.learning.splits import DEFAULT_SEED, holdout_split, oversample, stratified_folds
 from tallyfold.operators.vision.augmentation import Augmentation, augment_photos
 from tallyfold.operators.vision.datasets import describe_paths, labelled_photos
 from tallyfold.operators.vision.images import CROP_SIZE, photo_problem, pixel_rows, prepare_images
 from tallyfold.sources.sinks import write_report
 from tallyfold.sources.tables import read_table
-from tallyfold.workspace import output_folder
+from tallyfold.workspace import materialize, output_folder
 
 MIN_CLASS_ROWS = 5000
 
@@ -23,15 +33,38 @@ def photo_dataset_labels(
     spark: SparkSession, data_dir: str, *, rule: Callable[[Column], Column] = path_labels, output_dir: str | None = None
 ) -> DataFrame:
     """Label photos by their paths, and report the paths that give no label. ``rule`` may replace ``path_labels``."""
-    described = describe_paths(read_table(spark, data_dir, "face_photos"), rule)
-    write_report(
-        described.where(F.col("reason").isNotNull()).select("photo_id", "path", "reason"),
-        f"{output_folder(spark, output_dir, 'photo_labels')}/unlabelled_paths",
-        "paths give no label",
-    )
-    multi_hot = F.array_join(multi_hot_label(F.col("mask"), F.col("gender"), F.col("band")).cast("array<string>"), "")
-    return described.where(F.col("reason").isNull()).select(
-        "photo_id", "subject", "mask", "gender", "age", "band", "class_id", multi_hot.alias("multi_hot")
+    photos = _labelled_or_reported(describe_paths(read_table(spark, data_dir, "face_photos"), rule), output_dir)
+    multi_hot = _digits(multi_hot_label(F.col("mask"), F.col("gender"), F.col("band"))).alias("multi_hot")
+    return photos.select("photo_id", "subject", "mask", "gender", "age", "band", "class_id", multi_hot)
+
+
+def fine_age_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_ranges: Sequence[tuple[int, int]] = FINE_AGE_RANGES,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Label photos by any inclusive age ranges, with combined and age-only targets and folds that keep a person whole.
+
+    People are stratified by their lowest age class. Paths without a label, or with an age in no range, are reported.
+    """
+    if not age_ranges:
+        raise ValueError("Give at least one age range.")
+    described = describe_paths(read_table(spark, data_dir, "face_photos"), age_bands=age_ranges)
+    photos, band, n_classes = _labelled_or_reported(described, output_dir), F.col("band"), len(age_ranges)
+    subjects = photos.groupBy("subject").agg(F.min(band).alias("lowest"))
+    dealt = materialize(stratified_folds(subjects, "subject", ["lowest"], folds, seed))
+    return lookup(photos, dealt, ["subject"]).select(
+        "photo_id",
+        "subject",
+        band.alias("age_class"),
+        "class_id",
+        _digits(age_hot_label(band, n_classes)).alias("age_hot"),
+        _digits(multi_hot_label(F.col("mask"), F.col("gender"), band, n_classes)).alias("multi_hot"),
+        "fold",
     )
 
 
@@ -88,3 +121,16 @@ def photo_augmentation(
     keys = ["photo_id", "copy_no"]
     changed = augment_photos(copies, keys, settings, crop, seed)
     return changed.select(*keys, "class_id", "changes.*", "height", "width", "pixels").drop("tile_draws")
+
+
+def _labelled_or_reported(described: DataFrame, output_dir: str | None) -> DataFrame:
+    write_report(
+        described.where(F.col("reason").isNotNull()).select("photo_id", "path", "reason"),
+        f"{output_folder(described.sparkSession, output_dir, 'photo_labels')}/unlabelled_paths",
+        "paths give no label",
+    )
+    return described.where(F.col("reason").isNull())
+
+
+def _digits(flags: Column) -> Column:
+    return F.array_join(flags.cast("array<string>"), "")

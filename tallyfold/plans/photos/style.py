@@ -23,12 +23,21 @@ def gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_content_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far apart the photos of one person are in style and in content."""
-    subjects = labelled_photos(read_table(spark, data_dir, "face_photos")).select("photo_id", "subject")
-    maps = _maps(spark, data_dir).join(subjects, "photo_id")
-    distances = feature_maps.group_distances(maps, "subject", "photo_id", "activations")
+    distances = feature_maps.group_distances(_maps_by_subject(spark, data_dir), "subject", "photo_id", "activations")
     return distances.withColumnsRenamed({"a": "photo_a", "b": "photo_b"})
 
 
+def style_anchor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each person's other photos are, in style and in content, from their first one."""
+    distances = feature_maps.anchor_distances(_maps_by_subject(spark, data_dir), "subject", "photo_id", "activations")
+    return distances.withColumnsRenamed({"a": "anchor_id", "b": "photo_id"})
+
+
+def _maps_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    subjects = labelled_photos(read_table(spark, data_dir, "face_photos")).select("photo_id", "subject")
+    return _maps(spark, data_dir).join(subjects, "photo_id")
+
+
 def _maps(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_table(spark, data_dir, "photo_features")
     return features.where(feature_maps.is_feature_map(F.col("activations"))).select("photo_id", "activations")
