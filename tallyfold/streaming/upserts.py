@@ -1,13 +1,13 @@
 """Upserts into plain Parquet, for use in ``foreachBatch``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.workspace import exists, list_folder
+from tallyfold.workspace import exists, list_folder, remove_own_folder
 
 
 @dataclass(frozen=True)
@@ -16,8 +16,9 @@ class UpsertTable:
 
     An upsert appends only the changed rows, so its cost does not grow with the table, and applying a batch twice or
     half of it first does no harm. Reading lays the changes over the last snapshot, and ``compact`` folds them into a
-    new one. Each snapshot has a folder ``generation=N`` of its own; older ones are left for the owner to remove.
-    There must be one writer at a time.
+    new one. Each snapshot has a folder ``generation=N`` of its own. Of the snapshots that this object writes, it keeps
+    the last two, for readers that are under way; those of earlier runs are left for the owner to remove. There must be
+    one writer at a time.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class UpsertTable:
     schema: StructType | str
     keys: Sequence[str]
     version: str
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started before."""
@@ -58,7 +60,11 @@ class UpsertTable:
         return rows.groupBy(*self.keys).agg(winner.alias("_winner")).select("_winner.*")
 
     def _write_snapshot(self, rows: DataFrame) -> None:
-        rows.write.parquet(self._path(max(self._attempts(), default=0) + 1, "snapshot"))
+        snapshot = self._path(max(self._attempts(), default=0) + 1, "snapshot")
+        rows.write.parquet(snapshot)
+        self._written.append(snapshot)
+        if len(self._written) > 2:
+            remove_own_folder(self.spark, self._written.pop(0))
 
     def _attempts(self) -> list[int]:
         names = list_folder(self.spark, self.folder)
