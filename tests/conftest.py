@@ -6,10 +6,17 @@ from pathlib import Path
 import pytest
 
 from tallyfold.operators.core.groups import MAX_GROUP_ROWS_SETTING
+from tallyfold.operators.core.joins import MAX_BROADCAST_SETTING
 from tallyfold.session import build_session
 from tests import rough_tables
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving time shows any result that wrongly depends on the session's zone.
@@ -26,12 +33,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +61,14 @@ def split_groups(spark):
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
 
 
+@pytest.fixture
+def shuffled_joins(spark, split_groups):
+    """Treat every table as too large to broadcast, and all but the rarest keys as hot."""
+    spark.conf.set(MAX_BROADCAST_SETTING, "0")
+    yield
+    spark.conf.unset(MAX_BROADCAST_SETTING)
+
+
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_way(request):
     """Run a test with groups kept whole and again with them split."""

@@ -12,16 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfold.catalogue import with_shared_tables
-from tallyfold.sources.tables import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -8,7 +8,7 @@ import pytest
 from tallyfold import cli
 from tallyfold.catalogue import jobs
 from tallyfold.operators.purchases.periods import PERIOD_PRESETS
-from tallyfold.plans.propensity.config import PropensityConfig, load_config
+from tallyfold.plans.propensity.config import PropensityConfig, load_config, load_feature_groups
 from tests.support import query, read_csv_folder
 
 
@@ -32,7 +32,8 @@ def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tin
         "log_csv": str(tmp_path / "train.csv"),
         "template_csv": str(tmp_path / "template.csv"),
         "periods": [["m", 6, 0]],
-        "model": {"folds": 2, "max_trees": 2},
+        "rules": [{"total": ["sum", "median"]}],
+        "model": {"folds": 2, "max_trees": 2, "patience": 1},
     }
     (tmp_path / "config.json").write_text(json.dumps(config))
     for _ in range(2):
@@ -43,6 +44,8 @@ def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tin
     )
     assert first.probability.notna().to_dict() == {-1: False, int(known): True}
     pd.testing.assert_frame_equal(first, second)
+    ranked = read_csv_folder(next((tmp_path / "out").iterdir()) / "feature_importance").feature
+    assert set(ranked) == {"w0_total_sum", "w0_total_median", "count_m", "sum_m", "mean_m", "mean_cat"}
 
 
 def test_evaluate_matches_files_by_customer(spark, tmp_path):
@@ -75,7 +78,17 @@ def test_configuration_has_defaults_and_presets(tmp_path):
     assert load_config(str(tmp_path / "config.json")).periods == PERIOD_PRESETS["monthly"]
 
 
-@pytest.mark.parametrize("text", ['{"period": []}', '{"periods": "weekly"}', '{"model": {"trees": 3}}'])
+def test_periods_and_rules_must_be_equally_many(tmp_path):
+    uneven = {"periods": [["m", 6, 0], ["d", 7, 0]], "rules": ["amounts"]}
+    for load, content in ((load_config, uneven), (load_feature_groups, {"trials": [uneven]})):
+        (tmp_path / "config.json").write_text(json.dumps(content))
+        with pytest.raises(ValueError, match="one rule for each"):
+            load(str(tmp_path / "config.json"))
+
+
+@pytest.mark.parametrize(
+    "text", ['{"period": []}', '{"periods": "weekly"}', '{"model": {"trees": 3}}', '{"rules": [{"total": ["mode"]}]}']
+)
 def test_misspelt_configuration_is_rejected(tmp_path, text):
     (tmp_path / "config.json").write_text(text)
     with pytest.raises(ValueError, match="Unknown"):

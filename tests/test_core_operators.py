@@ -7,15 +7,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyfold.operators.core import profiling, ranking
-from tallyfold.operators.core.groups import HEAVY, MAX_GROUP_ROWS_SETTING, Groups
-from tallyfold.operators.core.quantiles import QUARTILES, exact_quantiles
+from tallyfold.functions.arrays import count_up_to, prefix_sums
+from tallyfold.operators.core import joins, profiling, ranking
+from tallyfold.operators.core.groups import MAX_GROUP_ROWS_SETTING, Groups
+from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.operators.core.running import OrderedGroups, highest, lowest, position, previous, running, total
 from tallyfold.operators.core.statistics import (
+    NUMERIC_STATISTICS,
     QuantileStatistic,
     aggregate_features,
     custom_statistic,
@@ -23,8 +23,7 @@ from tallyfold.operators.core.statistics import (
     interquartile_range,
     value_range,
 )
-from tallyfold.operators.core.summaries import NUMERIC_STATISTICS, Summariser
-from tests.support import describe, rows_of
+from tests.support import describe, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -133,18 +132,63 @@ def test_unusable_rules_are_rejected(spark, rule):
         aggregate_features(spark.range(3).withColumn("text", F.lit("x")), ["id"], rule)
 
 
-@settings(deadline=None, database=None)
-@given(
-    st.lists(st.lists(st.none() | st.integers(-1000, 1000), min_size=1, max_size=20), min_size=1, max_size=8),
-    st.integers(1, 30),
-)
-def test_summaries_do_not_depend_on_batch_boundaries(groups, batch_rows):
-    rows = [{"key": key, HEAVY: False, "value": value} for key, values in enumerate(groups) for value in values]
-    table = pa.Table.from_pylist(rows, pa.schema({"key": pa.int64(), HEAVY: pa.bool_(), "value": pa.float64()}))
-    summariser = Summariser(["key"], {"value": 1.0}, QUARTILES, {}, None)
-    found = pa.Table.from_batches(summariser(iter(table.to_batches(batch_rows))))["_statistics"].to_pylist()
-    expected = [[describe(pd.Series(values, dtype=float), name) for name in NUMERIC_STATISTICS] for values in groups]
-    np.testing.assert_allclose(np.array(found, dtype=float)[:, : len(NUMERIC_STATISTICS)], expected, atol=1e-8)
+def test_statistics_of_many_tiny_groups_equal_pandas(spark):
+    rng = np.random.default_rng(3)
+    groups = [rng.choice([np.nan, -1000, 0, 0, 7, 999], size % 8 + 1) for size in range(300)]
+    frame = pd.concat([pd.DataFrame({"key": key, "value": values}) for key, values in enumerate(groups)])
+    found = rows_of(aggregate_features(spark.createDataFrame(pa.table(frame)), ["key"], {"value": NUMERIC_STATISTICS}))
+    expected = [[describe(pd.Series(values), name) for name in NUMERIC_STATISTICS] for values in groups]
+    np.testing.assert_allclose(np.array(found, dtype=float)[:, 1:], expected, atol=1e-8)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_broadcast_one(spark, skewed, request, how):
+    rows = spark.createDataFrame(pa.table(skewed[["key", "at"]]))
+    table = spark.createDataFrame(pa.table({"key": ["hot", None, "key3", "absent"], "number": [1, 2, 3, 4]}))
+    broadcast = joins.lookup(rows, table, ["key"], how)
+    request.getfixturevalue("shuffled_joins")
+    salted = joins.lookup(rows, table, ["key"], how)
+    assert "_salt" in physical_plan(salted) and "_salt" not in physical_plan(broadcast)
+    assert rows_of(salted) == rows_of(broadcast)
+
+
+def test_a_key_with_a_third_of_all_rows_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 600_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+    joined = joins.join_salted(rows, session.range(1000).toDF("key"), ["key"], joins.hot_keys(rows, ["key"]))
+    tasks = joined.select("key", F.spark_partition_id().alias("task"))
+    sizes = tasks.where("key = 0").groupBy("task").count().toPandas()
+    assert sizes["count"].sum() == 200_400 and sizes["count"].max() < 110_000
+
+
+def test_shuffled_places_are_gapless_and_ignore_partitioning(spark):
+    def places(session):
+        rows = session.range(500).selectExpr("id", "int(id % 5 = 0) AS part", "id % 2 AS turn")
+        return rows_of(ranking.shuffled_places(rows, ["part"], ["id"], ["turn"]), "part", "place", "turn", "id")
+
+    found, wider = places(spark), spark.newSession()
+    assert [row[1:3] for row in found] == [(n, n // 200) for n in range(400)] + [(n, n // 50) for n in range(100)]
+    wider.conf.set("spark.sql.shuffle.partitions", "37")
+    assert places(wider) == found
+
+
+def test_array_sums_and_searches_at_every_length(spark):
+    arrays = spark.range(35).select(
+        F.slice(F.sequence(F.lit(1), F.lit(40)), 1, F.col("id").cast("int")).alias("values")
+    )
+    found = arrays.select("*", prefix_sums(arrays[0]), count_up_to(arrays[0], F.lit(17), 34))
+    for values, sums, count in found.collect():
+        assert sums == np.cumsum(values).tolist() and count == min(len(values), 17)
+
+
+def test_a_long_top_list_is_ranked_in_salted_parts(spark):
+    rows = spark.range(30_000).selectExpr("id", "int(id < 10) AS part", "id * 7919 % 5000 AS n")
+    top = ranking.top_k(rows, "n", 2000, "id", by=["part"])
+    expected = sorted(range(10, 30_000), key=lambda key: (-(key * 7919 % 5000), key))[:2000]
+    assert rows_of(top.where("part = 0"), "rank", "id") == list(enumerate(expected, 1)) and top.count() == 2010
+    assert "pmod(xxhash64" in physical_plan(top)
 
 
 def test_top_k_breaks_ties_by_key(spark):

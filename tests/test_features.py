@@ -50,6 +50,7 @@ def test_written_matrices_and_their_description_equal_brute_force(spark, rough_d
         summary = described[described.year_month == month].set_index("feature")
         expected = brute_force_matrix(rough_dir, month)
         assert set(expected.columns) <= set(summary.index) and written.index.equals(expected.index)
+        assert sorted(written.columns) == sorted(["year_month", "label", *summary.index])
         expected = expected.reindex(columns=summary.index)
         filled = expected.fillna(-2)
         assert list(written.label) == list(truth.label[truth.year_month == month])

@@ -3,24 +3,27 @@
 import json
 from unittest.mock import Mock
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyfold import workspace
 from tallyfold.plans.abuse.events import session_event_sequences
 from tallyfold.plans.photos.classifiers import photo_submission_job
 from tallyfold.plans.photos.datasets import photo_dataset_labels, photo_preprocessing
 from tallyfold.plans.segmentation import submissions
-from tallyfold.plans.segmentation.annotations import annotation_ingest, true_masks
+from tallyfold.plans.segmentation.annotations import annotation_fold_export, annotation_ingest, true_masks
 from tallyfold.plans.segmentation.validation import segmentation_validation_miou
 from tallyfold.plans.shop.ingest import purchase_export_ingest
 from tallyfold.plans.shop.products import cluster_monthly_sales
 from tallyfold.sources.annotations import read_coco
-from tallyfold.sources.csv_files import read_purchase_log, read_side_table
+from tallyfold.sources.csv_files import read_purchase_log, read_side_table, side_records
 from tallyfold.sources.images import scan_image_files
-from tallyfold.sources.sinks import append_new, write_csv
+from tallyfold.sources.sinks import append_new, store, write_csv
 from tallyfold.sources.tables import read_table
+from tests.rough_tables import write_tables
 from tests.support import query, read_csv_folder, rows_of
 
 
@@ -32,6 +35,24 @@ def test_log_survives_a_csv_round_trip(spark, rough_dir, tmp_path):
         write_csv(log, str(tmp_path / "log"))
 
 
+def test_quoted_line_breaks_survive_a_csv_round_trip(spark, rough_dir, tmp_path):
+    texts = ["two\nlines", "crlf\r\nend", "lone\rreturn", ' "quoted",\n', "\n", "#\\"]
+    log = read_table(spark, rough_dir, "purchase_log").limit(2).withColumn("description", F.explode(F.lit(texts)))
+    write_csv(log, str(tmp_path / "log"))
+    assert rows_of(read_purchase_log(spark, str(tmp_path / "log"), multi_line=True)) == rows_of(log)
+
+
+def test_side_records_come_from_the_callers_files(spark, tmp_path):
+    (tmp_path / "clusters.csv").write_text('cluster_id,prod_id\n3,00042\n,"a, ""b""\n é"\n3,00042\n', encoding="utf-8")
+    (tmp_path / "template.csv").write_text("customer_id,probability\n9007199254740993,0.1234567890123456\n2,NaN\n")
+    assert rows_of(side_records(spark, str(tmp_path))) == [
+        *[("clusters", "00042", 3.0)] * 2,
+        ("clusters", 'a, "b"\n é', None),
+        ("template", "2", None),
+        ("template", "9007199254740993", 0.1234567890123456),
+    ]
+
+
 def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
     for name, numbers in [("b.csv", range(300, 700)), ("a.csv", range(300))]:
         (tmp_path / name).write_text("cluster_id,note,prod_id\n" + "".join(f"{n},x,{n:05}\n" for n in numbers))
@@ -72,6 +93,42 @@ def test_later_json_file_revises_an_image(spark, tmp_path):
     assert rows_of(masks) == [("a.jpg", 2, 3, [0, 2, 0, 2, 0, 0], [1, 1] + [0] * 10)]
 
 
+def test_an_outline_in_another_format_costs_only_itself(spark, tmp_path):
+    def upload(file_id, outlines):
+        document = {
+            "images": [{"id": 4, "file_name": "a.jpg", "height": 2, "width": 3}],
+            "categories": [{"id": 0, "name": "Paper"}],
+            "annotations": [
+                {"id": at, "image_id": 4, "category_id": 0, "segmentation": s} for at, s in enumerate(outlines)
+            ],
+        }
+        return file_id, "a.json", json.dumps(document)
+
+    mixed = [{"counts": [1, 2, 3]}, [[0.5, 0, 2, 0, 2, 1]], {"size": [2, 3], "counts": "06"}, None]
+    folder = write_tables(tmp_path, {"annotation_files": [upload(1, [{"counts": [0, 6]}]), upload(2, mixed)]})
+    loaded = annotation_ingest(spark, folder, output_dir=folder).where("file_id = 2")
+    assert rows_of(loaded, "annotation_id", "area") == [(0, 2), (1, None), (2, None), (3, None)]
+    assert sorted(pd.read_parquet(tmp_path / "unsupported_outlines").annotation_id) == [1, 2]
+    assert rows_of(true_masks(read_table(spark, folder, "annotation_files")), "mask") == [([0, 1, 0, 1, 0, 0],)]
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "rough_dir"])
+def test_exported_folds_divide_the_images_and_keep_their_masks(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    exported = annotation_fold_export(spark, folder, output_dir=str(tmp_path)).toPandas()
+    truth = query("-- uses: segmentation_training_samples\nFROM segmentation_training_samples", folder)
+    sums = {row.file_name: sum(map(int, row.mask.split())) for row in truth.itertuples()}
+    held_out = exported[exported.side == "valid"]
+    assert sorted(held_out.file_name) == sorted(sums) and np.ptp(np.bincount(held_out.fold, minlength=5)) <= 1
+    assert sorted(zip(exported.fold, exported.file_name, exported.mask_sum)) == [
+        (fold, *entry) for fold in range(5) for entry in sorted(sums.items())
+    ]
+    assert all(sorted(ids) == list(range(len(ids))) for _, ids in exported.groupby(["fold", "side"]).image_id)
+    alone = true_masks(read_coco(spark, str(tmp_path / "sets" / "fold=0" / "side=train")))
+    original = rows_of(true_masks(read_table(spark, folder, "annotation_files")))
+    assert rows_of(alone) == [row for row in original if row[0] not in set(held_out.file_name[held_out.fold == 0])]
+
+
 def test_appending_again_adds_only_new_keys(spark, tmp_path):
     append_new(spark.range(3), str(tmp_path / "table"), ["id"])
     assert rows_of(append_new(spark.range(2, 5), str(tmp_path / "table"), ["id"])) == [(n,) for n in range(5)]
@@ -149,6 +206,15 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert workspace.qualified(spark, file).startswith(workspace.qualified(spark, workspace.shared_folder(spark)))
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, mine = workspace.materialize(spark.range(1, numPartitions=1)), store(
+        spark.range(1), str(tmp_path / "mine")
+    )
+    [file] = scratch.inputFiles()
+    workspace.release(scratch, mine)
+    assert not workspace.exists(spark, file) and mine.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

@@ -9,8 +9,11 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyfold.operators.learning import neighbours, prototypes
+from tallyfold.operators.learning import boosting, neighbours, prototypes
+from tallyfold.operators.learning.binning import fold_bin_edges, fold_bins
 from tallyfold.operators.learning.cross_fitting import fit_fold_models
+from tallyfold.operators.learning.embeddings import basket_sentences
+from tallyfold.operators.learning.fitting import fit_until_settled
 from tallyfold.operators.learning.splits import holdout_split, stratified_folds
 from tallyfold.plans.photos.datasets import subject_holdout_split
 from tallyfold.plans.propensity.labels import stratified_customer_folds
@@ -69,6 +72,58 @@ def test_a_lone_fold_has_no_model(spark):
     assert rows_of(held_out, "probabilities") == [(None,)] * 4
 
 
+def sparse_rows(spark, shift_of_fold_0=0.0):
+    """A feature that nine rows in ten lack, one that tells the label with noise, and a constant one."""
+    rng, folds = np.random.default_rng(0), np.arange(3000) % 3
+    values = np.column_stack([rng.normal(size=(3000, 2)), np.ones(3000)])
+    labels = (values[:, 1] + rng.normal(size=3000) > 0).astype(np.int32)
+    values[rng.random(3000) < 0.9, 0] = np.nan
+    values[folds == 0] += shift_of_fold_0
+    features = pa.array(values.tolist(), from_pandas=True)
+    return spark.createDataFrame(pa.table({"features": features, "label": labels, "fold": folds.astype(np.int32)}))
+
+
+def test_a_mostly_missing_feature_keeps_all_its_bins_and_the_fill_has_its_own(spark):
+    rows = sparse_rows(spark)
+    binned = rows.select(F.col("features")[0], fold_bins(fold_bin_edges(rows, 3, 18, -2.0), -2.0)[0][0]).toPandas()
+    binned.columns = ["value", "bin"]
+    assert binned.bin.nunique() == 18 and ((binned.bin == 0) == binned.value.isna()).all()
+    assert binned.fillna(-2).sort_values("value").bin.is_monotonic_increasing
+    assert binned.dropna().bin.value_counts().max() < 2 * binned.value.count() / 16
+
+
+def test_a_folds_own_rows_move_none_of_its_edges(spark):
+    edges, moved = (fold_bin_edges(sparse_rows(spark, shift), 3, 18, -2.0) for shift in (0.0, 5.0))
+    assert [np.array_equal(before, after) for before, after in zip(edges, moved)] == [True, False, False]
+
+
+def test_folds_stop_below_the_ceiling_or_say_that_they_did_not(spark, caplog):
+    models, _ = boosting.out_of_fold_predict(sparse_rows(spark), boosting.BoostingSettings(folds=3))
+    assert all(model.getNumTrees < 100 for model in models.models) and "ceiling" not in caplog.text
+    counts = rows_of(boosting.split_counts(spark, models, ["noise", "signal", "constant"]))
+    assert counts[0] == ("constant", 0, 0, 0, 0) and counts[2][4] > counts[1][4]
+    assert counts[1][1] + counts[2][1] == (models.models[0].totalNumNodes - models.models[0].getNumTrees) / 2
+    boosting.out_of_fold_predict(sparse_rows(spark), boosting.BoostingSettings(folds=3, max_trees=1))
+    assert "ceiling of 1 trees" in caplog.text
+
+
+def test_patience_counts_trees_without_a_strictly_higher_auc():
+    assert boosting.patience_ends([0.5, 0.7, 0.7, 0.6, 0.9], 2) == (2, 4)
+    assert boosting.patience_ends([0.5, 0.7, 0.7, 0.8], 2) == (4, 6)
+
+
+def test_a_fit_is_lengthened_until_it_settles(caplog):
+    assert fit_until_settled(lambda n: n, lambda n: 1 / n, 3, 100, 0.05, "It") == 24 and not caplog.text
+    assert fit_until_settled(lambda n: n, lambda n: 1 / n, 3, 10, 0.05, "It") == 10 and "ceiling of 10" in caplog.text
+
+
+def test_every_two_lines_within_the_context_share_a_sentence(spark):
+    log = spark.range(5000).selectExpr("id * 3 AS line_no", "'1' AS order_id", "string(id + 10000) AS product_id")
+    sentences = [[int(product) - 10_000 for product in row.products] for row in basket_sentences(log).collect()]
+    assert len(sentences) > 1 and all(own == list(range(own[0], own[-1] + 1)) for own in sentences)
+    assert all(any(own[0] <= line and line + 541 <= own[-1] for own in sentences) for line in range(5000 - 541))
+
+
 def vector_table(spark, vectors: np.ndarray):
     return spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": vectors.tolist()}))
 
@@ -95,6 +150,32 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, tile_rows, spread):
     assert rows_of(found, "id", "rank", "neighbour_id") == brute_force_neighbours(vectors, 7)
 
 
+def test_exact_search_of_clustered_vectors_with_strays_visits_a_small_share(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20, 12))[rng.integers(0, 20, 4000)] + 0.1 * rng.normal(size=(4000, 12))
+    vectors[::50] = rng.normal(size=(80, 12))
+    n_pairs, matches = [], neighbours._Search.matches
+
+    def counted(search, queries, members):
+        n_pairs.append(queries.select(F.explode("cells").alias("cell")).join(members.select("cell"), "cell").count())
+        return matches(search, queries, members)
+
+    monkeypatch.setattr(neighbours._Search, "matches", counted)
+    table = vector_table(spark, vectors)
+    found = neighbours.nearest_neighbours(table, table, 5, decimals=9, tile_rows=800)
+    assert rows_of(found, "id", "rank", "neighbour_id") == brute_force_neighbours(vectors, 5)
+    assert sum(n_pairs) < 0.15 * len(vectors) ** 2
+
+
+def test_a_tile_is_compared_only_within_the_band_that_a_floor_allows(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_COSINES", 5000)
+    angles = np.linspace(0, 1, 1000)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    blocks = [cosines for *_, cosines in neighbours.reachable_blocks(units, units, np.full(1000, 0.9999))]
+    assert sum((block >= 0.9999).sum() for block in blocks) == (units @ units.T >= 0.9999).sum()
+    assert sum(block.size for block in blocks) < 0.08 * 1000**2
+
+
 def test_approximate_search_holds_its_recall_without_cluster_structure(spark):
     vectors = np.random.default_rng(2).normal(size=(2000, 24))
     table = vector_table(spark, vectors)

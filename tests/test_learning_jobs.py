@@ -3,10 +3,12 @@
 import functools
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tallyfold.operators.evaluation.ensembles import fit_ensemble_weights
+from tallyfold.operators.learning.boosting import BoostingSettings
 from tallyfold.plans.abuse import detection
 from tallyfold.plans.photos import retrieval
 from tallyfold.plans.propensity import training
@@ -55,6 +57,37 @@ def test_submission_predicts_the_next_month(spark, data_dir, december, tmp_path)
     written = read_csv_folder(run / "submission")
     assert list(written.columns) == ["customer_id", "probability"] and len(written) == len(submission)
     assert sorted(read_csv_folder(run / "fold_auc").fold) == list(range(10))
+    ranking = read_csv_folder(run / "feature_importance").set_index("feature")
+    counts = ranking.drop(columns="importance")
+    assert counts.shape == (1764, 10) and (counts.sum() > 0).all() and "total" not in ranking.index
+    np.testing.assert_allclose(ranking.importance, counts.mean(axis=1))
+
+
+def test_learning_curves_end_when_patience_runs_out(spark, data_dir, november, tmp_path):
+    curves = training.propensity_learning_curves(spark, data_dir, patience=8, output_dir=str(tmp_path)).toPandas()
+    scores = pd.read_parquet(tmp_path / "scores").merge(november)
+    assert set(curves.fold) == set(range(10)) and len(scores) == len(november)
+    for fold, curve in curves.sort_values("n_trees").groupby("fold"):
+        best, own = curve.iloc[curve.valid_auc.argmax()], scores[scores.fold == fold]
+        assert list(curve.n_trees) == list(range(1, best.n_trees + 9))
+        assert list(curve.n_trees[curve.is_best]) == [best.n_trees]
+        assert best.valid_auc == pytest.approx(pairwise_auc(own.truth, own.probability))
+        assert curve.train_auc.iloc[-1] > curve.train_auc.iloc[0]
+    np.testing.assert_allclose(read_csv_folder(tmp_path / "fold_auc").mean_auc, curves.valid_auc[curves.is_best].mean())
+    assert curves.valid_auc[curves.is_best].mean() > pairwise_auc(november.truth, november.baseline) - 0.05
+
+
+def test_each_trial_of_the_study_adds_its_features(spark, data_dir, november, tmp_path):
+    study = training.feature_group_study(spark, data_dir, output_dir=str(tmp_path), model=BoostingSettings(folds=3))
+    trials = study.toPandas().sort_values("trial")
+    assert list(trials.n_features) == [126, 147, 148, 211, 214, 221, 263]
+    assert (trials.n_customers == len(november)).all()
+    statement = """SELECT count(DISTINCT customer_id) FROM purchase_log
+        WHERE order_date > '2010-01-01' AND order_date < '2011-11-01'"""
+    added_gaps = np.diff(trials.n_imputed)
+    assert added_gaps[1] == len(november) - query(statement, data_dir).iloc[0, 0] and added_gaps[3] == 0
+    assert trials.oof_auc.iloc[-1] > pairwise_auc(november.truth, november.baseline) - 0.05
+    assert len(read_csv_folder(tmp_path / "fold_auc")) == 7 * 3
 
 
 def test_blend_is_the_mean_of_three_good_models(spark, data_dir, december, tmp_path):

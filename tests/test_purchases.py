@@ -106,6 +106,15 @@ def test_wide_baskets_give_the_same_top_counts_without_their_pairs(spark, reques
     assert_matches_sql(top.select("anchor", "rank", "item", "n_lines"), job_sql("co_purchase_top"), folder)
 
 
+def test_the_leaders_of_wide_baskets_are_dealt_into_bounded_tiles(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TILE", 2000)
+    items = spark.range(400).selectExpr("'hot' AS order_id", "string(id) AS item")
+    sizes = baskets.leader_tiles(items, items.toDF("order_id", "leader")).groupBy("tile").count().toPandas()["count"]
+    assert sizes.sum() == 400 and sizes.max() * 400 <= 3 * 2000
+    top = baskets.top_co_purchases(read_table(spark, tiny_dir, "purchase_log"), 30, 12)
+    assert_matches_sql(top.select("anchor", "rank", "item", "n_lines"), job_sql("co_purchase_top"), tiny_dir)
+
+
 def test_strict_cluster_lookup_fails_on_an_unmapped_product(spark):
     mapped = spark.createDataFrame([(1, "22423", 3)], SCHEMAS["product_clusters"])
     codes = spark.createDataFrame([("22423",), ("POST",), ("85099",)], "code string")

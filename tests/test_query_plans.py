@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyfold.catalogue import jobs
 from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
 from tallyfold.operators.purchases.labels import spend_labels
 from tallyfold.operators.purchases.periods import PERIOD_PRESETS
 from tallyfold.operators.vision.masks import stored_for_joins
+from tallyfold.operators.vision.segmentation import class_sums, head_fold_ensemble
+from tallyfold.plans.segmentation.annotations import true_masks
 from tallyfold.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -32,10 +35,42 @@ def test_shuffles_depend_on_the_rule_and_not_on_the_number_of_windows(spark, dat
     windows = [period.bounds("2011-11") for period in PERIOD_PRESETS["recent"][:n_windows]]
     plan = physical_plan(features_by_window(read_table(session, data_dir, "purchase_log"), windows, rule))
     assert (count_steps(plan, "Scan"), count_steps(plan, "Exchange")) == (1, shuffles)
-    assert "description" not in plan
+    assert "description" not in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("side, join", [(8, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_rule_of_moments_is_aggregated_before_its_shuffle(spark, data_dir):
+    window, rule = PERIOD_PRESETS["recent"][6].bounds("2011-11"), {"total": ["sum", "mean", "max", "std", "count"]}
+    plan = physical_plan(features_by_window(read_table(spark, data_dir, "purchase_log"), [window], rule))
+    tree = plan.split("\n\n")[0]
+    assert re.findall(r"\w*Aggregate|Exchange|Sort", tree) == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_heavy_groups_under_all_three_keys_take_five_scans_of_the_log(spark, tiny_dir, split_groups, monkeypatch):
+    plans = []
+    for action, kind in (("write", property), ("collect", lambda method: method)):
+        original = DataFrame.write.fget if action == "write" else DataFrame.collect
+        monkeypatch.setattr(
+            DataFrame, action, kind(lambda rows, run=original: plans.append(physical_plan(rows)) or run(rows))
+        )
+    window = PERIOD_PRESETS["recent"][6].bounds("2011-11")
+    features_by_window(read_table(spark, tiny_dir, "purchase_log"), [window], DEFAULT_RULE).collect()
+    # One probe, the carries of three keys, and the lines themselves.
+    assert len(re.findall(r"^Location: .*purchase_log", "".join(plans), re.MULTILINE)) == 5
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+def test_the_mask_ensemble_takes_one_shuffle(spark, data_dir):
+    masks = head_fold_ensemble(read_table(spark, data_dir, "segmenter_outputs"))
+    assert count_steps(physical_plan(masks), "Exchange") == 1
+
+
+def test_logits_are_not_sorted_to_meet_large_masks(spark, data_dir):
+    truth = stored_for_joins(true_masks(read_table(spark, data_dir, "annotation_files")), max_bytes=0)
+    plan = physical_plan(class_sums(read_table(spark, data_dir, "segmenter_outputs"), truth))
+    assert "ShuffledHashJoin" in plan and not re.search(r"^\(\d+\) Sort\w*\nInput.*logits", plan, re.MULTILINE)
+
+
+@pytest.mark.parametrize("side, join", [(8, "BroadcastHashJoin"), (1000, "ShuffledHashJoin")])
 def test_masks_are_broadcast_by_their_size_in_memory(spark, side, join):
     masks = spark.range(40).selectExpr("id", f"{side} AS height", f"{side} AS width")
     assert join in physical_plan(spark.range(10**9).join(stored_for_joins(masks), "id"))

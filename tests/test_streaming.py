@@ -65,3 +65,12 @@ def test_highest_version_wins_across_snapshots(spark, tmp_path):
     table.upsert(spark.createDataFrame([(1, "late and older", 4)], schema))
     table.create(spark.createDataFrame([], schema))
     assert rows_of(table.read()) == expected
+
+
+def test_compaction_removes_only_older_snapshots_of_its_own_run(spark, tmp_path):
+    earlier, table = (UpsertTable(spark, str(tmp_path), "id long", ["id"], "id") for _ in range(2))
+    earlier.create(spark.range(3))
+    for _ in range(4):
+        table.compact()
+    assert sorted(path.parent.name[-1] for path in tmp_path.glob("*/snapshot")) == ["1", "4", "5"]
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]

@@ -123,5 +123,14 @@ def test_a_fold_can_leave_out_its_last_head(spark, heads, winner):
     logits = np.zeros((2, 5, 12))
     logits[0, 4, 7], logits[1, :, 3] = 100, 1
     rows = [("a.jpg", "test", fold, 1, 1, [1.0] * 12, logits[fold].ravel().tolist()) for fold in range(2)]
-    scores = segmentation.pixel_scores(spark.createDataFrame(rows, SCHEMAS["segmenter_outputs"]), heads)
-    assert rows_of(segmentation.head_fold_ensemble(scores)) == [("a.jpg", 2, [winner])]
+    outputs = spark.createDataFrame(rows * 3, SCHEMAS["segmenter_outputs"])
+    assert rows_of(segmentation.head_fold_ensemble(outputs, heads)) == [("a.jpg", 2, [winner])]
+
+
+def test_anchor_distances_of_a_hot_group_grow_with_its_size(spark, shuffled_joins):
+    maps = spark.range(300).selectExpr("id", "if(id < 200, 0, id div 2) AS subject", "array(float(id)) AS map")
+    found = rows_of(
+        feature_maps.anchor_distances(maps, "subject", "id", "map", channels=1), "a", "b", "style", "content"
+    )
+    pairs = [(0, b) for b in range(1, 200)] + [(a, a + 1) for a in range(200, 300, 2)]
+    assert found == [(a, b, (b * b - a * a) ** 2 / 4, (b - a) ** 2) for a, b in pairs]
