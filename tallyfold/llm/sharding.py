@@ -16,7 +16,7 @@ from tallyfold.functions.arrays import constant_array, count_up_to
 from tallyfold.llm.columns import isolate, restore
 from tallyfold.operators.core.joins import hot_keys, join_salted, lookup
 from tallyfold.operators.core.ranking import shuffled_places
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ UNPLACED = -1
 
 
 def link_equal(docs: DataFrame, key: str) -> DataFrame:
-    """Links (``doc_id``, ``other_id``) from each document of a stored table to the lowest with the same non-null key."""
+    """Links (``doc_id``, ``other_id``) from each row of a stored table to the lowest id with the same non-null key."""
     keyed = docs.select("doc_id", F.col(key).alias("key")).dropna()
     groups = keyed.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("size"))
     hubs = materialize(groups.where("size > 1").drop("size"))
@@ -61,12 +61,15 @@ def assign_shards(
         cut = sum(shard.cut for shard in shards) // 2
         log.info("Sharding round %d: %d links are cut.", number, cut)
         idle_rounds = 0 if cut < lowest_cut * (1 - min_gain) else idle_rounds + 1
+        if number:
+            release(best if cut < lowest_cut else placement)
         if cut < lowest_cut:
             best, lowest_cut = placement, cut
         if cut == 0 or idle_rounds == 2:
             break
         room = _free_room(capacities, {shard.shard: shard.load for shard in shards})
         placement = materialize(_move(wishes, constant_array(room, "bigint"), seed + number))
+        release(wishes)
     else:
         log.warning("The cut was still falling after %d rounds of sharding.", max_rounds)
     return restore(_fill(work, best, capacities, seed), docs, "shard", "slot")
@@ -92,7 +95,8 @@ def _wishes(edges: DataFrame, placement: DataFrame, hot: Sequence[int], towards_
     standing = F.struct("degree", "doc_id")
     neighbours = placement.select("doc_id", "shard", standing).toDF("other_id", "target", "standing")
     anchor = (F.max if towards_hubs else F.min)("standing").alias("anchor")
-    votes = join_salted(edges, neighbours, ["other_id"], hot).groupBy("doc_id", "target").agg(F.count("*").alias("n"), anchor)
+    located = join_salted(edges, neighbours, ["other_id"], hot)
+    votes = located.groupBy("doc_id", "target").agg(F.count("*").alias("n"), anchor)
 
     at_home = F.col("target") == F.col("shard")
     attracts = ~at_home & (F.col("anchor") > standing if towards_hubs else F.col("anchor") < standing)
@@ -105,18 +109,19 @@ def _wishes(edges: DataFrame, placement: DataFrame, hot: Sequence[int], towards_
         (F.col("degree") - F.col("home")).alias("cut"),
         "best.target",
         (F.col("best.n") - F.col("home")).alias("gain"),
-        F.floor(F.log2("best.anchor.degree")).alias("crowd"),
+        F.floor(F.log2("best.anchor.degree")).alias("size_class"),
     )
 
 
 def _move(wishes: DataFrame, room: Column, seed: int) -> DataFrame:
-    """The next placement. High gains move first, and then small groups, which have the best chance to end up whole."""
+    """The next placement. High gains move first, then large groups: a small one can still gather somewhere else."""
     wants_to_move = F.coalesce(F.col("gain") > 0, F.lit(False))
-    movers = wishes.where(wants_to_move).withColumn("urgency", -F.col("gain"))
-    queued = shuffled_places(movers, ["shard", "target"], ["doc_id"], ["urgency", "crowd"], seed)
+    movers = wishes.where(wants_to_move).withColumns({"by_gain": -F.col("gain"), "by_size": -F.col("size_class")})
+    queued = shuffled_places(movers, ["shard", "target"], ["doc_id"], ["by_gain", "by_size"], seed)
     decided = lookup(queued, materialize(_quotas(movers, room)), ["shard", "target"])
     shard = F.when(F.col("place") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
-    return wishes.where(~wants_to_move).select("doc_id", "degree", "shard").union(decided.select("doc_id", "degree", shard))
+    staying = wishes.where(~wants_to_move).select("doc_id", "degree", "shard")
+    return staying.union(decided.select("doc_id", "degree", shard))
 
 
 def _quotas(movers: DataFrame, room: Column) -> DataFrame:
