@@ -12,7 +12,7 @@ from tallyfold.llm.pseudonyms import pseudonymize
 from tallyfold.llm.quality import drop_low_quality
 from tallyfold.llm.simhash import drop_near_duplicates
 from tallyfold.llm.tables import DOCUMENT_FIELDS, read_benchmark, read_documents
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs
