@@ -83,6 +83,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as Spark's file sources report it: absolute and with its scheme."""
     file_system, path = _locate(spark, location)
