@@ -10,6 +10,7 @@ variants on average instead of 2,081, and loses no pair.
 """
 
 import math
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -29,8 +30,8 @@ from tallyfold.workspace import materialize
 HASH_SEED = 42
 # Beyond this distance a fingerprint has hundreds of thousands of variants.
 MAX_DISTANCE = 6
-# How many meeting points one task holds in its hash table.
-POINTS_PER_TASK = 1_000_000
+# How many meeting points one task holds in its hash table, and how many such tasks one shuffle may feed.
+POINTS_PER_TASK, TASKS_PER_PASS = 1_000_000, 20_000
 
 
 def add_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -79,27 +80,34 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFr
     """Links (``simhash``, ``other``) between the close ones among a stored table's distinct ``simhash`` values.
 
     Not every close pair is listed, but each is connected. Those that meet at a variant are linked only to the lowest
-    fingerprint within half the radius of it, which is close to all of them.
+    fingerprint within half the radius of it, which is close to all of them. A corpus with too many variants for one
+    shuffle is worked off in passes, each for those variants that a hash gives it.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE} bits.")
     half, odd = divmod(max_distance, 2)
     inner_masks, all_masks = _masks(half), _masks(half + odd)
-    n_points = fingerprints.count() * len(inner_masks)
-    n_tasks = max(shuffle_partitions(fingerprints.sparkSession), math.ceil(n_points / POINTS_PER_TASK))
+    needed_tasks = max(1, math.ceil(fingerprints.count() * len(inner_masks) / POINTS_PER_TASK))
+    n_passes = math.ceil(needed_tasks / TASKS_PER_PASS)
+    n_tasks = max(shuffle_partitions(fingerprints.sparkSession), math.ceil(needed_tasks / n_passes))
     spread = fingerprints.select("simhash").repartition(n_tasks, "simhash")
     simhash, mask = F.col("simhash"), F.col("mask")
+    variant = simhash.bitwiseXOR(mask)
 
-    def variants(masks: list[int]) -> DataFrame:
-        # A fingerprint and a sparse mask compress far better than the variant itself.
+    def variants(masks: list[int], number: int) -> DataFrame:
         flips = spread.withColumn("mask", F.explode(constant_array(masks, "bigint")))
         needed = flips.where((F.bit_count(mask) <= half) | (simhash.bitwiseAND(mask) == mask))
-        return needed.repartition(n_tasks, simhash.bitwiseXOR(mask)).withColumn("variant", simhash.bitwiseXOR(mask))
+        in_pass = needed.where(F.pmod(F.xxhash64(variant), F.lit(n_passes)) == number)
+        # A fingerprint and a sparse mask compress far better in the shuffle than the variant itself.
+        return in_pass.repartition(n_tasks, variant).withColumn("variant", variant)
 
-    points = variants(inner_masks).groupBy("variant").agg(F.min("simhash").alias("other"))
-    collisions = variants(all_masks).join(points.hint("shuffle_hash"), "variant").where("simhash != other")
-    pairs = collisions.select("simhash", "other").distinct()
-    return pairs.where(F.bit_count(simhash.bitwiseXOR(F.col("other"))) <= max_distance)
+    def links(number: int) -> DataFrame:
+        points = variants(inner_masks, number).groupBy("variant").agg(F.min("simhash").alias("other"))
+        collisions = variants(all_masks, number).join(points.hint("shuffle_hash"), "variant").where("simhash != other")
+        pairs = collisions.select("simhash", "other").distinct()
+        return pairs.where(F.bit_count(simhash.bitwiseXOR(F.col("other"))) <= max_distance)
+
+    return reduce(DataFrame.union, [materialize(links(number)) for number in range(1, n_passes)], links(0))
 
 
 def _members(docs: DataFrame, shingle_words: int) -> DataFrame:

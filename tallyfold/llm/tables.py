@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import constant_array
-from tallyfold.operators.core.groups import spread_scan
+from tallyfold.workspace import stored_bytes
 
 DOCUMENT_FIELDS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.items())
 PAGE_SCHEMA = "page_id bigint, url string, html string"
+# Spark makes no split smaller than this, so a table with less for each core would leave cores idle.
+MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the corpus."""
-    return spread_scan(spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    return _scan(spark, f"{data_dir}/documents.parquet", DOCUMENT_SCHEMA)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled web pages."""
-    return spread_scan(spark.read.schema(PAGE_SCHEMA).parquet(f"{data_dir}/pages.parquet"), "page_id")
+    return _scan(spark, f"{data_dir}/pages.parquet", PAGE_SCHEMA)
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,9 @@ def constant_table(spark: SparkSession, rows: Sequence[Sequence[str]], *columns:
     fields = ", ".join(f"{name}: string" for name in columns)
     values = constant_array([dict(zip(columns, row)) for row in rows], f"struct<{fields}>")
     return spark.range(0, 1, 1, 1).select(F.inline(values))
+
+
+def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table, and spread it over all cores by its id if it is too small to be split among them."""
+    scan, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if stored_bytes(spark, path) < cores * MIN_SPLIT_BYTES else scan

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallyfold.llm import jobs
+from tallyfold.llm import jobs, simhash
 from tallyfold.llm.components import connected_components
 from tallyfold.llm.simhash import add_simhash, close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import by_id, documents, prose, sample_rows, table
@@ -41,8 +41,11 @@ def test_fingerprints_equal_brute_force(spark, width):
     assert [value % 2**64 for value in found] == [brute_fingerprint(text, width) for text in texts]
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
-def test_balls_connect_exactly_the_close_fingerprints(spark, distance):
+@pytest.mark.parametrize("distance, in_passes", [*((distance, False) for distance in range(5)), (3, True)])
+def test_balls_connect_exactly_the_close_fingerprints(spark, monkeypatch, distance, in_passes):
+    if in_passes:
+        monkeypatch.setattr(simhash, "POINTS_PER_TASK", 1000)
+        monkeypatch.setattr(simhash, "TASKS_PER_PASS", 8)
     rng, values = random.Random(distance), {0, -1, 7, -8, -(2**63)}
     for _ in range(150):
         start = rng.getrandbits(64)
