@@ -21,20 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
+from tallyfold.functions.arrays import array_sum, let
 from tallyfold.functions.numbers import TOLERANCE
 from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
 from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.workspace import materialize
 
 GENERAL_STATISTICS = ("nunique", "first", "last")
-# The aggregates of a numeric series ``x``.
+# The figures of a numeric series, each with Spark's aggregate for it.
 AGGREGATES = {
-    "n": "count({x})",
-    "total": "sum({x})",
-    "low": "min({x})",
-    "high": "max({x})",
-    "deviation": "stddev_samp({x})",
-    "skewness": "skewness({x})",
+    "n": "count",
+    "total": "sum",
+    "low": "min",
+    "high": "max",
+    "deviation": "stddev_samp",
+    "skewness": "skewness",
 }
 # Each numeric statistic in terms of those, of the quartiles, and of the ``unit`` that the series was multiplied by.
 FORMULAS = {
@@ -134,7 +135,7 @@ class Aggregation:
                 continue
             series = self.series.setdefault(column, f"_series{len(self.series)}")
             used = re.findall(r"{(\w+)}", FORMULAS[statistic]) if isinstance(statistic, str) else []
-            self.parts |= {f"{series}_{part}": sql.format(x=series) for part, sql in AGGREGATES.items() if part in used}
+            self.parts[series] = [part for part in AGGREGATES if part in (*used, *self.parts.get(series, ()))]
             quartiles = [share for part, share in QUARTILES.items() if part in used]
             for share in getattr(statistic, "probabilities", quartiles):
                 self.probabilities.setdefault(series, set()).add(float(share))
@@ -161,7 +162,8 @@ class Aggregation:
         groups = (groups or Groups(rows, keys)) if self.gathers_values else None
         if groups and groups.heavy_rows:
             rows = materialize(groups.mark(rows))
-            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(self._heavy(rows.where(HEAVY), keys))
+            heavy = self._heavy(rows.where(HEAVY), keys)
+            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(heavy, allowMissingColumns=True)
         else:
             result = self._light(rows, keys)
         # Spark cannot mix Python aggregates with its own, and a caller's distinct aggregate would slow down all others.
@@ -177,18 +179,24 @@ class Aggregation:
         return result.select(*keys, *outputs).toDF(*keys, *[self.prefix + name for name in self.features])
 
     def _light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        gathered = [f"sort_array(collect_list({series})) AS {series}_sorted" for series in self.probabilities]
+        """A series that is gathered for its quantiles takes all its figures from that array, which is much cheaper."""
+        gathered = [f"sort_array(collect_list({series})) AS {series}" for series in self.probabilities]
         gathered += [f"bigint(size(collect_set(`{c}`))) AS `{name}`" for name, c in self._named("nunique").items()]
-        quantiles = {
-            self._quantile(series, share): F.expr(_interpolated(f"{series}_sorted", share))
-            for series, shares in self.probabilities.items()
-            for share in shares
-        }
-        aggregated = self._aggregate(rows, keys, gathered).withColumns(quantiles)
-        return aggregated.drop(*[f"{series}_sorted" for series in self.probabilities])
+        others = [series for series in self.parts if series not in self.probabilities]
+        aggregated = self._aggregate(rows, keys, others, gathered)
+        if not self.probabilities:
+            return aggregated
+        figures = F.transform(F.array(*self.probabilities), lambda ascending: _figures_of(ascending, self.shares))
+        picked = [
+            f"get(get(_figures, {index}), {place}) AS {name}"
+            for index, series in enumerate(self.probabilities)
+            for place, name in enumerate(self._figure_names(series))
+        ]
+        rest = [f"`{name}`" for name in aggregated.columns if name not in self.probabilities]
+        return aggregated.withColumn("_figures", figures).selectExpr(*rest, *picked)
 
     def _heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        result = self._aggregate(rows, keys, [])
+        result = self._aggregate(rows, keys, list(self.parts))
         if distinct := [F.count_distinct(column).alias(name) for name, column in self._named("nunique").items()]:
             result = join_groups(result, rows.groupBy(*keys).agg(*distinct), keys)
         if not self.probabilities:
@@ -204,9 +212,12 @@ class Aggregation:
         quantiles = exact_quantiles(values, [*keys, "_series"], "_observed", self.shares)
         return join_groups(result, quantiles.groupBy(*keys).agg(*picked), keys, "left")
 
-    def _aggregate(self, rows: DataFrame, keys: Sequence[str], more: Sequence[str]) -> DataFrame:
-        """Everything that partial aggregates can add up, for groups of any size."""
-        aggregates = ["count(*) AS _n_rows", *more, *(f"{sql} AS {name}" for name, sql in self.parts.items())]
+    def _aggregate(
+        self, rows: DataFrame, keys: Sequence[str], series: Sequence[str], more: Sequence[str] = ()
+    ) -> DataFrame:
+        """The ends, and the ``AGGREGATES`` of some series. Partial aggregates add these up for groups of any size."""
+        aggregates = ["count(*) AS _n_rows", *more]
+        aggregates += [f"{AGGREGATES[part]}({name}) AS {name}_{part}" for name in series for part in self.parts[name]]
         for statistic, pick in (("first", "min_by"), ("last", "max_by")):
             for name, column in self._named(statistic).items():
                 aggregates.append(f"{pick}(`{column}`, nvl2(`{column}`, `{self.order_by}`, NULL)) AS `{name}`")
@@ -230,15 +241,36 @@ class Aggregation:
         """The output names of one statistic, with their columns."""
         return {name: column for name, (column, statistic) in self.features.items() if statistic == wanted}
 
+    def _figure_names(self, series: str) -> list[str]:
+        return [*(f"{series}_{part}" for part in AGGREGATES), *(self._quantile(series, share) for share in self.shares)]
+
     def _quantile(self, series: str, share: float) -> str:
         return f"{series}_quantile{self.shares.index(share)}"
 
 
-def _interpolated(ascending: str, share: float) -> str:
-    """A quantile of a sorted array, null if it is empty."""
-    place = f"(size({ascending}) - 1) * {share}D"
-    below, above = (f"get({ascending}, int({rounded}({place})))" for rounded in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * ({place} % 1)"
+def _figures_of(ascending: Column, shares: Sequence[float]) -> Column:
+    """What the ``AGGREGATES`` give for the values in a sorted array, followed by their interpolated quantiles."""
+    n = F.size(ascending).cast("double")
+
+    def at(place: Column) -> Column:
+        return F.get(ascending, place.cast("int"))
+
+    def quantile(share: float) -> Column:
+        place = (n - 1) * share
+        return at(F.floor(place)) + (at(F.ceil(place)) - at(F.floor(place))) * (place % 1)
+
+    def moments(centred: Column) -> Column:
+        squares = F.aggregate(centred, F.lit(0.0), lambda so_far, x: so_far + x * x)
+        cubes = F.aggregate(centred, F.lit(0.0), lambda so_far, x: so_far + x * x * x)
+        freedom = F.when(n > 1, n - 1)
+        return let(squares, lambda m2: F.array(F.sqrt(m2 / freedom), F.try_divide(F.sqrt(n) * cubes, m2**1.5)))
+
+    def figures(total: Column) -> Column:
+        ends = F.array(n, total, at(F.lit(0)), at(n - 1))
+        centred = let(F.try_divide(total, n), lambda mean: F.transform(ascending, lambda value: value - mean))
+        return F.concat(ends, let(centred, moments), F.array(*map(quantile, shares)))
+
+    return let(array_sum(ascending), figures)
 
 
 def _cleaned(figure: str) -> Column:
