@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import once
 from tallyfold.operators.learning.fitting import concurrently, training_table
 
 # Every task of every iteration ships its own gradients or histograms, so tasks should not be tiny.
@@ -19,13 +18,9 @@ QUEUED_TASKS_PER_CORE = 3
 
 @dataclass(frozen=True)
 class FoldModels:
-    """The model of each fold, or None where the other folds had no rows.
-
-    ``recoded`` may be an array with the ``features`` as each fold's model takes them.
-    """
+    """The model of each fold, or None where the other folds had no rows."""
 
     models: Sequence[Model | None]
-    recoded: Column | None = None
 
     def held_out(self, rows: DataFrame) -> DataFrame:
         """Add the class ``probabilities`` from the model that did not see the row's ``fold``."""
@@ -40,10 +35,10 @@ class FoldModels:
         return scored.select(*rows.columns, (sum(chances) / len(chances)).alias("probability"))
 
     def _score(self, rows: DataFrame) -> tuple[DataFrame, dict[int, Column]]:
-        scored, probabilities = with_inputs(rows, len(self.models), self.recoded), {}
+        scored, probabilities = rows.withColumn("_vector", array_to_vector("features")), {}
         for fold, model in enumerate(self.models):
             if model is not None:
-                scored = model.transform(with_vector(scored, fold))
+                scored = model.transform(scored)
                 probabilities[fold] = vector_to_array(model.getProbabilityCol())
         return scored, probabilities
 
@@ -53,53 +48,26 @@ def positive_probability(probabilities: Column) -> Column:
     return F.coalesce(1.0 - probabilities[0], F.lit(0.5))
 
 
-def with_inputs(rows: DataFrame, folds: int, recoded: Column | None) -> DataFrame:
-    """Add the arrays that the fold models read, under names that begin with ``_inputs``."""
-    if recoded is None:
-        return rows.withColumn("_inputs", F.col("features"))
-    own = {f"_inputs{fold}": F.col("_recoded")[fold] for fold in range(folds)}
-    return rows.withColumn("_recoded", once(recoded)).withColumns(own)
-
-
-def with_vector(inputs: DataFrame, fold: int) -> DataFrame:
-    """Set ``_vector`` to what one fold's model reads, in rows that have been through ``with_inputs``."""
-    if "_inputs" in inputs.columns:
-        return inputs if "_vector" in inputs.columns else inputs.withColumn("_vector", array_to_vector("_inputs"))
-    return inputs.withColumn("_vector", array_to_vector(F.col(f"_inputs{fold}").cast("array<double>")))
+def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int) -> FoldModels:
+    """Fit ``estimator`` once per fold to rows of ``features`` (an array), ``label`` and ``fold``."""
 
+    def fit(fold: int, table: DataFrame) -> Model:
+        learner = estimator.copy().setFeaturesCol("_vector").setProbabilityCol(f"_probability{fold}")
+        others = table.where(F.col("fold") != fold).withColumn("_vector", array_to_vector("features"))
+        return learner.setRawPredictionCol("").setPredictionCol("").fit(others)
 
-def fit_on_other_folds(learner: Estimator, rows: DataFrame) -> Model:
-    """Fit to the rows that are not ``_held_out``."""
-    return learner.fit(rows.where(~F.col("_held_out")))
-
+    return FoldModels(for_each_fold(train, folds, fit))
 
-def fit_fold_models(
-    train: DataFrame,
-    estimator: Estimator,
-    folds: int,
-    recoded: Column | None = None,
-    fit_one: Callable[[Estimator, DataFrame], Model] = fit_on_other_folds,
-) -> FoldModels:
-    """Fit ``estimator`` once per fold to rows of ``features`` (an array), ``label`` and ``fold``.
 
-    ``fit_one`` gets all rows, with those of the fold marked ``_held_out``, so that they can decide when it stops.
-    """
-    inputs = with_inputs(train.withColumn("size", F.size("features")), folds, recoded)
-    table = training_table(inputs.select(inputs.colRegex("`_inputs.*`"), "size", "label", "fold"))
+def for_each_fold(train: DataFrame, folds: int, fit: Callable[[int, DataFrame], Model]) -> list[Model | None]:
+    """Call ``fit`` with each fold that leaves rows to learn from, and with a stored table of all rows."""
+    table = training_table(train.select("features", "label", "fold", F.size("features").alias("size")))
     values_per_fold = dict(table.groupBy("fold").agg(F.sum("size")).collect())
     tasks = max(1, math.ceil(sum(values_per_fold.values()) / FEATURE_VALUES_PER_TASK))
 
-    def fit(fold: int) -> Model | None:
-        if not values_per_fold.keys() - {fold}:
-            return None
-        learner = estimator.copy().setFeaturesCol("_vector").setProbabilityCol(f"_probability{fold}")
-        rows = with_vector(table, fold).select("_vector", "label", "fold", (F.col("fold") == fold).alias("_held_out"))
-        rows = rows.coalesce(tasks).persist()
-        try:
-            return fit_one(learner.setRawPredictionCol("").setPredictionCol(""), rows)
-        finally:
-            rows.unpersist()
+    def fit_if_possible(fold: int) -> Model | None:
+        return fit(fold, table.drop("size").coalesce(tasks)) if values_per_fold.keys() - {fold} else None
 
     # Each running fit caches its own copy of the data, so only as many run as it takes to fill the cores.
     at_once = math.ceil(QUEUED_TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism / tasks)
-    return FoldModels(concurrently(table.sparkSession, fit, range(folds), at_once), recoded)
+    return concurrently(table.sparkSession, fit_if_possible, range(folds), at_once)

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyfold.operators.learning import boosting, neighbours, prototypes
-from tallyfold.operators.learning.binning import fold_bin_edges, fold_bins
+from tallyfold.operators.learning.binning import fold_bins
 from tallyfold.operators.learning.cross_fitting import fit_fold_models
 from tallyfold.operators.learning.embeddings import basket_sentences
 from tallyfold.operators.learning.fitting import fit_until_settled
@@ -85,7 +86,7 @@ def sparse_rows(spark, shift_of_fold_0=0.0):
 
 def test_a_mostly_missing_feature_keeps_all_its_bins_and_the_fill_has_its_own(spark):
     rows = sparse_rows(spark)
-    binned = rows.select(F.col("features")[0], fold_bins(fold_bin_edges(rows, 3, 18, -2.0), -2.0)[0][0]).toPandas()
+    binned = rows.select(F.col("features")[0], fold_bins(rows, 3, 18, -2.0)[0].numbers()[0]).toPandas()
     binned.columns = ["value", "bin"]
     assert binned.bin.nunique() == 18 and ((binned.bin == 0) == binned.value.isna()).all()
     assert binned.fillna(-2).sort_values("value").bin.is_monotonic_increasing
@@ -93,8 +94,8 @@ def test_a_mostly_missing_feature_keeps_all_its_bins_and_the_fill_has_its_own(sp
 
 
 def test_a_folds_own_rows_move_none_of_its_edges(spark):
-    edges, moved = (fold_bin_edges(sparse_rows(spark, shift), 3, 18, -2.0) for shift in (0.0, 5.0))
-    assert [np.array_equal(before, after) for before, after in zip(edges, moved)] == [True, False, False]
+    bins, moved = (fold_bins(sparse_rows(spark, shift), 3, 18, -2.0) for shift in (0.0, 5.0))
+    assert [np.array_equal(before.edges, after.edges) for before, after in zip(bins, moved)] == [True, False, False]
 
 
 def test_folds_stop_below_the_ceiling_or_say_that_they_did_not(spark, caplog):
@@ -107,6 +108,16 @@ def test_folds_stop_below_the_ceiling_or_say_that_they_did_not(spark, caplog):
     assert "ceiling of 1 trees" in caplog.text
 
 
+def test_trees_score_raw_features_as_mllib_scores_their_bins(spark):
+    rows = sparse_rows(spark)
+    fitted, _ = boosting.out_of_fold_predict(rows, boosting.BoostingSettings(folds=3, max_trees=3, max_depth=5), 0.3)
+    own = fitted.held_out(rows.where("fold = 1")).withColumnRenamed("probability", "raw")
+    binned = own.withColumn("features", array_to_vector(fold_bins(rows, 3, 18, 0.3)[1].numbers()))
+    scores = fitted.models[1].transform(binned).select("raw", vector_to_array("probability")[1]).toPandas()
+    assert scores.raw.nunique() > 20
+    np.testing.assert_allclose(scores.raw, scores.iloc[:, 1])
+
+
 def test_patience_counts_trees_without_a_strictly_higher_auc():
     assert boosting.patience_ends([0.5, 0.7, 0.7, 0.6, 0.9], 2) == (2, 4)
     assert boosting.patience_ends([0.5, 0.7, 0.7, 0.8], 2) == (4, 6)
