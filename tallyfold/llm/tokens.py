@@ -1,7 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tallyfold.llm.words import SPACE, text_slices
 
-# Within this much text, each different word is tokenised once.
-VOCABULARY_BYTES = 32 * 2**20
+# Within this many slices of text, each different word is tokenised once.
+SLICES_PER_VOCABULARY = 24
 WORDS_PER_CALL = 256
 # The first bytes of the UTF-8 characters of two and of three bytes among which Unicode has white space.
 TWO_BYTE_SPACES, THREE_BYTE_SPACES = (0xC2,), (0xE1, 0xE2, 0xE3)
@@ -32,21 +34,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     encode = _encode_by_words if _splits_at_spaces(json.loads(definition)) else _encode_whole
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"], VOCABULARY_BYTES):
-                yield _pieces(batch["doc_id"][done:], encode(tokenizer, texts), capacity, end_id)
-                done += len(texts)
+            for documents in encode(tokenizer, text_slices(batch["text"])):
+                yield _pieces(batch["doc_id"][done:], documents, capacity, end_id)
+                done += len(documents)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
     return docs.select("doc_id", "text").mapInArrow(tokenize, schema)
 
 
-def _pieces(doc_ids: pa.Array, documents: Iterator[np.ndarray], capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, documents: Iterable[np.ndarray], capacity: int, end_id: int) -> pa.RecordBatch:
     rows = []
     for index, tokens in enumerate(documents):
         ids = np.append(tokens, end_id).astype("<u4")
@@ -71,39 +75,54 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
-    return (np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32) for text in texts)
+def _encode_whole(tokenizer: Tokenizer, slices: Iterator[list[bytes]]) -> Iterator[list[np.ndarray]]:
+    """For each slice, the ids of each of its texts."""
+    return ([_encode(tokenizer, text) for text in texts] for texts in slices)
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
+def _encode_by_words(tokenizer: Tokenizer, slices: Iterator[list[bytes]]) -> Iterator[list[np.ndarray]]:
     """The same ids as ``_encode_whole``, several times faster: words repeat, and each is tokenised only once."""
+    # A byte-level token has one character for each byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())], np.int32)
+    while group := list(map(_split, islice(slices, SLICES_PER_VOCABULARY))):
+        different = pa.chunked_array([words.dictionary for words, _ in group]).combine_chunks().dictionary_encode()
+        ids_of_word, done = _encode_words(tokenizer, different.dictionary, token_bytes), 0
+        for words, firsts in group:
+            own = ids_of_word.take(different.indices[done:].take(words.indices))
+            yield np.split(own.values.to_numpy(), own.offsets.to_numpy()[firsts[1:-1]])
+            done += len(words.dictionary)
+        del group, different, ids_of_word
+        # A worker lives on beside the executor's heap, so it should not hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
+
+
+def _split(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut before each space that follows a word, and the number of each text's first part."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_starts = np.cumsum([0, *map(len, texts)])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == SPACE) & _ends_word(data)[:-1]
     is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    ids_of_word = _encode_words(tokenizer, words.dictionary)
-    firsts = np.searchsorted(cuts, text_starts)
-    return (ids_of_word.take(words.indices[a:b]).flatten().to_numpy() for a, b in zip(firsts, firsts[1:]))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.LargeStringArray) -> pa.Array:
+def _encode_words(tokenizer: Tokenizer, words: pa.StringArray, token_bytes: np.ndarray) -> pa.ListArray:
     """The ids of each word. Many go through the tokenizer in one call, and the tokens' byte lengths part them again."""
     if not len(words):
-        return pa.array([], pa.large_list(pa.uint32()))
-    starts = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        return pa.array([], pa.list_(pa.uint32()))
+    starts = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
     data = np.frombuffer(words.buffers()[2], np.uint8, starts[-1])
-    stays_apart = (data[starts[:-1]] == SPACE) & _ends_word(data)[starts[:-1] - 1]
-    calls = [*starts[:-1][~stays_apart | (np.arange(len(words)) % WORDS_PER_CALL == 0)], len(data)]
-    runs = (data[start:end].tobytes().decode() for start, end in zip(calls, calls[1:]))
-    encodings = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
-    ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
-    # A byte-level token has one character for each byte.
-    token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(ids.max() + 1)])
-    token_starts = np.concatenate([[0], np.cumsum(token_bytes[ids])])
-    return pa.LargeListArray.from_arrays(np.searchsorted(token_starts, starts), ids)
+    opens_call = (data[starts[:-1]] != SPACE) | ~_ends_word(data)[starts[:-1] - 1]
+    opens_call[::WORDS_PER_CALL] = True
+    ids = np.concatenate([_encode(tokenizer, run.tobytes()) for run in np.split(data, starts[:-1][opens_call])])
+    token_ends = np.cumsum(token_bytes[ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(np.searchsorted(token_ends, starts, side="right"), ids)
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:

@@ -65,13 +65,12 @@ class Words:
         return texts, np.arange(len(texts)) + skipped[texts], lengths[texts]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
-    """Whole texts as UTF-8, in runs of at most ``max_bytes`` plus one text. Null is the empty text."""
-    texts = texts.fill_null("").cast(pa.large_binary())
-    sizes = pc.binary_length(texts).to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1), len(texts)]
+def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Whole texts as UTF-8, in runs of at most ``SLICE_BYTES`` plus one text. Null is the empty text."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
-        yield texts[start:end].to_pylist()
+        yield [text or b"" for text in texts[start:end].cast(pa.large_binary()).to_pylist()]
 
 
 def map_texts(text: Column | str, function: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
