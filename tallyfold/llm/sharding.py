@@ -6,10 +6,11 @@ Documents without links have no preference, so they fill what is left at the end
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import constant_array, count_up_to
@@ -21,6 +22,7 @@ from tallyfold.workspace import materialize, release
 log = logging.getLogger(__name__)
 
 UNPLACED = -1
+FLOWS_PER_TASK = 100_000
 
 
 def link_equal(docs: DataFrame, key: str) -> DataFrame:
@@ -53,37 +55,58 @@ def assign_shards(
     degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
     dealt = shuffled_places(degrees, [], ["doc_id"], seed=seed)
     placement = materialize(dealt.select("doc_id", "degree", (F.col("place") % n_shards).cast("int").alias("shard")))
-
-    best, lowest_cut, idle_rounds = placement, float("inf"), 0
-    for number in range(max_rounds):
-        wishes = materialize(_wishes(edges, placement, hot, number % 2 == 0))
-        shards = wishes.groupBy("shard").agg(F.count("*").alias("load"), F.sum("cut").alias("cut")).collect()
-        cut = sum(shard.cut for shard in shards) // 2
-        log.info("Sharding round %d: %d links are cut.", number, cut)
-        idle_rounds = 0 if cut < lowest_cut * (1 - min_gain) else idle_rounds + 1
-        if number:
-            release(best if cut < lowest_cut else placement)
-        if cut < lowest_cut:
-            best, lowest_cut = placement, cut
-        if cut == 0 or idle_rounds == 2:
-            break
-        room = _free_room(capacities, {shard.shard: shard.load for shard in shards})
-        placement = materialize(_move(wishes, constant_array(room, "bigint"), seed + number))
-        release(wishes)
-    else:
-        log.warning("The cut was still falling after %d rounds of sharding.", max_rounds)
-    return restore(_fill(work, best, capacities, seed), docs, "shard", "slot")
+    placement, room = _propagate(edges, hot, placement, capacities, min_gain, max_rounds, seed)
+    return restore(_fill(work, placement, capacities, room, seed), docs, "shard", "slot")
 
 
 def _usable_edges(docs: DataFrame, links: DataFrame) -> tuple[DataFrame, list[int]]:
     """Every link between two ids that name one row each, in both directions, and the hot ones among their ends."""
     both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id").alias("doc_id", "other_id")
-    edges = materialize(links.where("doc_id != other_id").select(both_ways).distinct())
+    edges = materialize(links.where("doc_id != other_id").select(both_ways))
     hot = hot_keys(edges, ["doc_id"])
     known = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
     for end in ("doc_id", "other_id"):
         edges = join_salted(edges, known.toDF(end), [end], hot, "left_semi")
-    return materialize(edges), hot
+    return materialize(edges.distinct()), hot
+
+
+def _propagate(
+    edges: DataFrame,
+    hot: Sequence[int],
+    placement: DataFrame,
+    capacities: Sequence[int],
+    min_gain: float,
+    max_rounds: int,
+    seed: int,
+) -> tuple[DataFrame, list[int]]:
+    """The placement with the lowest cut of all rounds, and the room that it leaves in each shard."""
+    lowest_cut, best, best_room, idle_rounds = math.inf, placement, [], 0
+    for number in range(max_rounds + 1):
+        wishes = materialize(_wishes(edges, placement, hot, towards_hubs=number % 2 == 0))
+        room, cut = _room_and_cut(wishes, capacities)
+        log.info("After %d rounds of sharding, %d links are cut.", number, cut)
+        idle_rounds = 0 if cut < lowest_cut * (1 - min_gain) else idle_rounds + 1
+        if cut < lowest_cut:
+            lowest_cut, best, best_room = cut, placement, room
+        if cut == 0 or idle_rounds == 2:
+            break
+        if number == max_rounds:
+            log.warning("The cut was still falling after %d rounds of sharding.", max_rounds)
+        elif not (quotas := materialize(_quotas(wishes, room))).isEmpty():
+            before, placement = placement, materialize(_move(wishes, quotas, seed + number))
+            if before is not best:
+                release(before)
+        elif idle_rounds:
+            break
+        release(wishes)
+    return best, best_room
+
+
+def _room_and_cut(wishes: DataFrame, capacities: Sequence[int]) -> tuple[list[int], int]:
+    shards = wishes.groupBy("shard").agg(F.count("*"), F.sum("cut")).coalesce(1).collect()
+    loads = {shard: load for shard, load, _ in shards}
+    room = [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
+    return room, sum(cut_ends for _, _, cut_ends in shards) // 2
 
 
 def _wishes(edges: DataFrame, placement: DataFrame, hot: Sequence[int], towards_hubs: bool) -> DataFrame:
@@ -113,33 +136,40 @@ def _wishes(edges: DataFrame, placement: DataFrame, hot: Sequence[int], towards_
     )
 
 
-def _move(wishes: DataFrame, room: Column, seed: int) -> DataFrame:
-    """The next placement. High gains move first, then large groups: a small one can still gather somewhere else."""
-    wants_to_move = F.coalesce(F.col("gain") > 0, F.lit(False))
-    movers = wishes.where(wants_to_move).withColumns({"by_gain": -F.col("gain"), "by_size": -F.col("size_class")})
-    queued = shuffled_places(movers, ["shard", "target"], ["doc_id"], ["by_gain", "by_size"], seed)
-    decided = lookup(queued, materialize(_quotas(movers, room)), ["shard", "target"])
-    shard = F.when(F.col("place") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
-    staying = wishes.where(~wants_to_move).select("doc_id", "degree", "shard")
-    return staying.union(decided.select("doc_id", "degree", shard))
-
+def _quotas(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
+    """How many may go from a shard to another, if any: as many as come back, and a part of the target's free room."""
+    flows = wishes.where("gain > 0").groupBy("shard", "target").agg(F.count("*").alias("demand"))
+    # There is at most one flow for each pair of shards, so their number decides on the tasks, not that of the rows.
+    flows = flows.coalesce(math.ceil(len(room) ** 2 / FLOWS_PER_TASK))
+    pair, demand = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target")), F.col("demand")
+    flows = flows.withColumn("exchanged", F.least(demand, F.sum(demand).over(pair) - demand))
 
-def _quotas(movers: DataFrame, room: Column) -> DataFrame:
-    """How many may go from each shard to each other: as many as come back, and a part of the target's free ``room``."""
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    exchanged = F.least("count", F.sum("count").over(pair) - F.col("count"))
-    flows = movers.groupBy("shard", "target").count().withColumn("exchanged", exchanged)
-
-    excess, arriving = F.col("count") - F.col("exchanged"), Window.partitionBy("target")
-    share = F.least(F.try_divide(room[F.col("target")] + 0.5, F.sum(excess).over(arriving)), F.lit(1.0))
+    excess, arriving = demand - F.col("exchanged"), Window.partitionBy("target")
+    free = constant_array(room, "bigint")[F.col("target")]
+    share = F.least(F.try_divide(free + 0.5, F.sum(excess).over(arriving)), F.lit(1.0))
     through = F.sum(excess).over(arriving.orderBy("shard"))
     admitted = F.floor(through * share) - F.floor((through - excess) * share)
-    return flows.select("shard", "target", (F.col("exchanged") + admitted).alias("quota"))
+    return flows.select("shard", "target", demand, (F.col("exchanged") + admitted).alias("quota")).where("quota > 0")
+
 
+def _move(wishes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """The next placement.
 
-def _fill(docs: DataFrame, placement: DataFrame, capacities: Sequence[int], seed: int) -> DataFrame:
+    Where a quota is short, high gains move first and then large groups, since a small one can still gather elsewhere.
+    """
+    offered = lookup(wishes, quotas, ["shard", "target"], "left")
+    may_move = F.coalesce((F.col("gain") > 0) & (F.col("quota") > 0), F.lit(False))
+    must_queue = may_move & (F.col("quota") < F.col("demand"))
+    decided = offered.where(~must_queue).withColumn("moves", may_move)
+    if not quotas.where("quota < demand").isEmpty():
+        waiting = offered.where(must_queue).withColumns({"by_gain": -F.col("gain"), "by_size": -F.col("size_class")})
+        queued = shuffled_places(waiting, ["shard", "target"], ["doc_id"], ["by_gain", "by_size"], seed)
+        decided = decided.union(queued.select(*offered.columns, F.col("place") < F.col("quota")))
+    return decided.select("doc_id", "degree", F.expr("if(moves, target, shard)").alias("shard"))
+
+
+def _fill(docs: DataFrame, placement: DataFrame, capacities: list[int], room: list[int], seed: int) -> DataFrame:
     """Number the placed documents within their shards, and lay the others end to end over the room that is left."""
-    room = _free_room(capacities, dict(placement.groupBy("shard").count().collect()))
     ends = constant_array(accumulate(room), "bigint")
     placed = lookup(docs, placement.select("doc_id", "shard"), ["doc_id"], "left").fillna(UNPLACED, ["shard"])
     numbered = shuffled_places(placed, ["shard"], ["doc_id"], seed=seed)
@@ -149,7 +179,3 @@ def _fill(docs: DataFrame, placement: DataFrame, capacities: Sequence[int], seed
     return numbered.withColumn("gap", F.when(~is_placed, count_up_to(ends, place, len(room)))).withColumns(
         {"shard": F.coalesce(gap, "shard"), "slot": F.coalesce(slot_in_gap, place)}
     )
-
-
-def _free_room(capacities: Sequence[int], loads: dict[int, int]) -> list[int]:
-    return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
