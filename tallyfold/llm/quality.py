@@ -67,8 +67,8 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 5
     scaled = {name: F.when(~failed, F.expr(formula) / unit) for name, (formula, unit) in FEATURES.items()}
     work = isolate(statistics, *COHORTS[0], *STATISTICS, "text_hash").withColumns({"base_failed": failed, **scaled})
 
-    different = work.where("NOT base_failed").select(*COHORTS[0], "text_hash", *names).distinct()
-    vectors = materialize(different.drop("text_hash"))
+    row_key = F.xxhash64("text_hash", *COHORTS[0]).alias("row_key")
+    vectors = materialize(work.where("NOT base_failed").select(*COHORTS[0], row_key, *names).distinct())
     work = lookup(work, _estimates_by_source(vectors, min_cohort), COHORTS[0], "left")
     work = work.withColumn("distance", F.sqrt(squared_distance("estimate", names)))
     is_outlier = F.coalesce(F.col("distance") ** 2 > chi_squared_quantile(1 - tail, len(names)), F.lit(False))
@@ -87,7 +87,7 @@ def _estimates_by_source(vectors: DataFrame, min_cohort: int) -> DataFrame:
     large = sources.groupBy("cohort").agg(F.sum("count").alias("size")).where(F.col("size") >= min_cohort)
     closest = F.min_by("cohort", "level").alias("cohort")
     chosen = materialize(sources.join(large, "cohort").groupBy(*COHORTS[0]).agg(closest))
-    members = vectors.select(F.explode(cohorts).alias("cohort"), *FEATURES)
+    members = vectors.select(F.explode(cohorts).alias("cohort"), "row_key", *FEATURES)
     needed = lookup(members, materialize(chosen.select("cohort").distinct()), ["cohort"], "left_semi")
     return materialize(lookup(chosen, fit_estimates(needed, list(FEATURES)), ["cohort"]).drop("cohort"))
 

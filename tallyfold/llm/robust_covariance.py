@@ -16,10 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.core.joins import lookup
+from tallyfold.operators.learning.splits import uniform
 from tallyfold.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 SUPPORT = 0.5
 # The final estimate takes back every row within this quantile of the chi-squared distribution.
 REWEIGHTING_QUANTILE = 0.975
-START_ROWS, N_STARTS = 1000, 10
+# The size of a subset is that of FAST-MCD.
+START_ROWS, N_STARTS = 300, 10
 SHELLS_PER_UNIT = 32
 # A cohort has settled when a step lowers the logarithm of its determinant by less than this.
 TOLERANCE = 1e-3
@@ -36,9 +38,8 @@ STEP_SCHEMA = f"cohort string, raw {ESTIMATE_TYPE}, estimate {ESTIMATE_TYPE}, lo
 
 
 def fit_estimates(vectors: DataFrame, features: Sequence[str], max_steps: int = 50) -> DataFrame:
-    """The reweighted ``estimate`` of each ``cohort`` of a stored table. Features must be finite."""
-    starts = _starts(vectors, features)
-    active, finished = materialize(starts), []
+    """The reweighted ``estimate`` of each ``cohort`` of stored rows with finite features and a unique ``row_key``."""
+    active, finished = materialize(_starts(vectors, features)), []
     for _ in range(max_steps):
         stepped = materialize(_concentrate(vectors, active, features))
         finished.append(stepped.where("settled"))
@@ -71,11 +72,11 @@ def chi_squared_quantile(probability: float, freedom: int) -> float:
 
 
 def _starts(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
-    """For each cohort, the best of several starts on a subset of its rows that a hash picks."""
+    """For each cohort, the best of several starts on about ``START_ROWS`` of its rows, which a hash picks."""
     factor = _consistency_factor(SUPPORT, len(features))
 
     def best_start(subset: pa.Table) -> pa.Table:
-        points = np.column_stack(subset.sort_by("draw").select(features).columns)
+        points = np.column_stack(subset.sort_by("row_key").select(features).columns)
         half, random = math.ceil(SUPPORT * len(points)), np.random.default_rng(0)
 
         def concentrated(chosen: np.ndarray) -> tuple[dict, float]:
@@ -93,8 +94,8 @@ def _starts(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
         raw, log_det = min(trials, key=lambda trial: trial[1])
         return _step_row(subset, raw, raw, log_det, False)
 
-    draw = F.row_number().over(Window.partitionBy("cohort").orderBy(F.xxhash64(*features)))
-    subsets = vectors.withColumn("draw", draw).where(F.col("draw") <= START_ROWS)
+    sized = lookup(vectors, materialize(vectors.groupBy("cohort").count()), ["cohort"])
+    subsets = sized.where(uniform(0, "row_key") * F.col("count") < START_ROWS)
     return subsets.groupBy("cohort").applyInArrow(best_start, STEP_SCHEMA)
 
 

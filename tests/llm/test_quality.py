@@ -54,7 +54,9 @@ def test_estimates_ignore_a_third_of_outliers(spark, shuffled_joins):
     rng, scatter = np.random.default_rng(0), np.array([[400.0, 300.0], [300.0, 400.0]])
     points = np.vstack([rng.multivariate_normal([100, -50], scatter, 8000), rng.normal([160, -110], 10, (4000, 2))])
     rows = [("mixed", *point) for point in points.tolist()] + [("constant", 3.0, 4.0)] * 20
-    fitted = dict(fit_estimates(table(spark, rows, "cohort string, x double, y double"), ["x", "y"]).collect())
+    keyed = [(at, *row) for at, row in enumerate(rows)]
+    vectors = table(spark, keyed, "row_key long, cohort string, x double, y double")
+    fitted = dict(fit_estimates(vectors, ["x", "y"]).collect())
     whitener = np.reshape(fitted["mixed"].whitener, (2, 2))
     np.testing.assert_allclose(fitted["mixed"].center, [100, -50], atol=1)
     np.testing.assert_allclose(np.linalg.inv(whitener.T @ whitener), scatter, rtol=0.15)
