@@ -48,7 +48,7 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
     page or on less than ``min_share`` of the host's pages are no part of a template. That also bounds a tree by
     ``1 / min_share`` times the mean size of a page. Pages without a host belong to no site.
     """
-    located = pages.select(_site().alias("site"), "html").dropna()
+    located = pages.select(_site().alias("site"), F.make_valid_utf8("html").alias("html")).dropna()
     sightings = F.arrow_udf(_sightings, "array<struct<node: bigint, is_style: boolean, feature: bigint>>")("html")
     features = located.select("site", F.inline(sightings)).groupBy("site", *SIGHTING.names).agg(F.count("*").alias("n"))
     nodes = features.groupBy("site", "node").agg(
@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
         texts = (_main_text(page.as_py(), known[site], threshold) for page, site in zip(htmls, sites.to_pylist()))
         return pa.array(texts, pa.string(), size=len(htmls))
 
-    work = isolate(pages, "url", "html").withColumn("site", _site())
+    work = isolate(pages, "url", "html").withColumns({"site": _site(), "html": F.make_valid_utf8("html")})
     work = lookup(work, site_style_trees(pages) if trees is None else trees, ["site"], "left", PAGES_PER_TASK)
     return restore(work.withColumn("text", F.arrow_udf(main_texts, "string")("html", "site", "nodes")), pages, "text")
 
@@ -149,7 +149,7 @@ def _markup_weight(element: Element, n_chars: int, page_marks_article: bool) ->
 def _core(elements: list[Element], scores: Mapping[Element, float]) -> list[Element]:
     """The container whose prose scores highest, followed by that prose; nothing if the page has only furniture.
 
-    A wrapper of the whole page may be named like furniture (``has-sidebar``), so such names are only a handicap.
+    A wrapper of the whole page may be a form, or named like furniture (``sidebar-layout``), so those only handicap.
     """
     container, factor, members = {}, {None: 1.0}, defaultdict(list)
     for element in elements:

@@ -16,10 +16,13 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# No character has such a number, and Python refuses to convert very long ones.
+OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+HEADING_TAGS = {f"h{level}" for level in range(1, 7)}
 # Running text comes in any number, so equal siblings of these are one node of the site; other blocks count by position.
-PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre".split())
+PROSE_TAGS = HEADING_TAGS | set("p ul ol li dl dt dd blockquote pre".split())
 BLOCK_TAGS = PROSE_TAGS | set(
     "address article aside caption center details dialog div fieldset figcaption figure footer form header hr main "
     "menu nav section summary table td th tr".split()
@@ -41,6 +44,8 @@ FURNITURE_WORDS = set(
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Class names that tell what an element has or is about, not what it is.
+MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 
 
 @dataclass(eq=False, slots=True)
@@ -69,11 +74,11 @@ def outline(page: str | None) -> tuple[list[Element], list[tuple[Element, str]]]
         if (text or tag == "br") and (top.tag in BLOCK_TAGS or top.parent is None):
             if parts is None:
                 blocks.append((top, parts := []))
-            parts.append(html.unescape(text) or " ")
+            parts.append(html.unescape(OVERLONG_NUMBER.sub("&#0", text)) or " ")
             top.link_chars += in_link and len(parts[-1].strip())
         if not tag:
             continue
-        if tag == "a" or closing and tag in BLOCK_TAGS:
+        if tag == "a" or (closing and tag in BLOCK_TAGS):
             in_link = not closing
         if tag in BLOCK_TAGS:
             parts = None
@@ -101,20 +106,28 @@ def digest(text: str) -> int:
 def _child(parent: Element, tag: str, attributes: str) -> Element | None:
     """Count a start tag among its parent's children, and make its element unless it is plain inline markup."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    names = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("id", "class", "role"))) if values else []
+    names = _names(tag, values) if values and parent.tag != "pre" else []
     label = ".".join([tag, *names])
     parent.child_labels[label] += 1
-    is_furniture = (
-        tag in FURNITURE_TAGS and not (tag == "header" and parent.in_article)
-        or tag == "form"
-        or not FURNITURE_WORDS.isdisjoint(names)
-        or "header" in names and not parent.in_article
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
+    is_furniture = _is_furniture(tag, names, values, parent.in_article)
     if tag not in BLOCK_TAGS and not is_furniture:
         return None
     position = 0 if tag in PROSE_TAGS else parent.child_labels[label]
     in_article = parent.in_article or tag in ("article", "main") or values.get("role") == "main"
     node = digest(f"{parent.node}/{label}/{position}")
     return Element(tag, node, parent, tag in PROSE_TAGS and not is_furniture, is_furniture, in_article)
+
+
+def _names(tag: str, values: dict[str, str]) -> list[str]:
+    """The words that say what an element is. The id of a heading only repeats its text."""
+    naming = ("class", "role") if tag in HEADING_TAGS else ("id", "class", "role")
+    return re.findall("[a-z]+", MODIFIER.sub("", " ".join(values.get(name, "") for name in naming)))
+
+
+def _is_furniture(tag: str, names: list[str], values: dict[str, str], in_article: bool) -> bool:
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_hidden or not FURNITURE_WORDS.isdisjoint(names):
+        return True
+    if tag == "header" or "header" in names:
+        return not in_article
+    return tag in FURNITURE_TAGS or tag == "form"

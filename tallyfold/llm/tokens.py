@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyfold.llm.words import SPACE, text_slices
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(tokenize, schema)
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(tokenize, schema)
 
 
 def _pieces(doc_ids: pa.Array, documents: Iterable[np.ndarray], capacity: int, end_id: int) -> pa.RecordBatch:

@@ -56,10 +56,12 @@ MARKED_UP = {
     f"<section id=comments><article><p>{prose(1, 90)}</article></section></main><div>Teaser</div><aside>More</aside>": (
         "Title\n\nBody text\n\na\n\nb"
     ),
-    "<body class='has-sidebar'><form><div class='with-sidebar'><div><p>Wrapped.</div></div></form>": "Wrapped.",
+    "<body class='has-sidebar'><form><div class='sidebar-layout'><div><p>Wrapped.</div></div></form>": "Wrapped.",
+    "<article class='tag-social'><h2 id=related-work>Related</h2><pre>a <i class=comment># b": "Related\n\na # b",
     "<div><a href=/>Home</a> | <a href=/x>About</a></div><div>Story<p hidden>x</div>": "Story",
     "<table><tr><td>a<td>b<tr><td>c</table></span></div>": "a\n\nb\n\nc",
     "<nav>Home</nav><div class=ad>Buy</div><article> </article><footer>End</footer>": "",
+    "&#" + "9" * 5000 + ";&#xD800;": "\ufffd\ufffd",
     "<div>" * 5000 + "deep": "deep",
     '<p>cut <a href="' + "<x " * 20_000: "cut",
 }

@@ -20,6 +20,7 @@ from tallyfold.llm.secret_scans import scan_secrets
 from tallyfold.llm.sharding import assign_shards, link_equal
 from tallyfold.llm.simhash import add_simhash
 from tallyfold.llm.tables import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, constant_table
+from tallyfold.llm.tokens import token_pieces
 from tallyfold.llm.url_filters import judge_urls
 from tests.llm.corpus import arrow_table, prose, table
 from tests.support import assert_scalable_plan, physical_plan
@@ -138,6 +139,14 @@ def test_stage_copes_with_odd_rows_and_with_none(spark, odd, tmp_path, written_p
     assert stage(spark, odd.limit(0), str(tmp_path)).collect() == []
 
 
+def test_broken_utf8_is_read_as_the_replacement_character(spark):
+    # The bytes are corrupted on purpose.
+    broken = spark.range(1).selectExpr("id AS doc_id", "'x://a' AS url", "string(X'61FF62') AS text", "text AS html")
+    assert extract_main_text(broken).first().text == "a\ufffdb"
+    mended = broken.withColumn("text", F.lit("a\ufffdb"))
+    assert len({token_pieces(docs, jobs.default_tokenizer_file()).first().ids for docs in (broken, mended)}) == 1
+
+
 def test_the_tokenizer_folder_must_be_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
