@@ -140,6 +140,7 @@ class Aggregation:
             for share in getattr(statistic, "probabilities", quartiles):
                 self.probabilities.setdefault(series, set()).add(float(share))
         self.shares = sorted(set().union(*self.probabilities.values()))
+        self.layout = list(self.probabilities | self.parts)
 
     @property
     def gathers_values(self) -> bool:
@@ -162,10 +163,11 @@ class Aggregation:
         groups = (groups or Groups(rows, keys)) if self.gathers_values else None
         if groups and groups.heavy_rows:
             rows = materialize(groups.mark(rows))
-            heavy = self._heavy(rows.where(HEAVY), keys)
-            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(heavy, allowMissingColumns=True)
+            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(self._heavy(rows.where(HEAVY), keys))
         else:
             result = self._light(rows, keys)
+        if self.series:
+            result = result.withColumn("_statistics", self._statistics(units))
         # Spark cannot mix Python aggregates with its own, and a caller's distinct aggregate would slow down all others.
         for in_python in (False, True):
             chosen = [
@@ -175,7 +177,7 @@ class Aggregation:
             ]
             if chosen:
                 result = join_groups(result, rows.groupBy(*keys).agg(*chosen), keys)
-        outputs = [self._output(name, kinds, units) for name in self.features]
+        outputs = [self._output(name, kinds) for name in self.features]
         return result.select(*keys, *outputs).toDF(*keys, *[self.prefix + name for name in self.features])
 
     def _light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,70 +185,71 @@ class Aggregation:
         gathered = [f"sort_array(collect_list({series})) AS {series}" for series in self.probabilities]
         gathered += [f"bigint(size(collect_set(`{c}`))) AS `{name}`" for name, c in self._named("nunique").items()]
         others = [series for series in self.parts if series not in self.probabilities]
+        sorted_values = F.array(*self.probabilities).cast("array<array<double>>")
+        figures = F.transform(sorted_values, lambda ascending: _figures_of(ascending, self.shares))
         aggregated = self._aggregate(rows, keys, others, gathered)
-        if not self.probabilities:
-            return aggregated
-        figures = F.transform(F.array(*self.probabilities), lambda ascending: _figures_of(ascending, self.shares))
-        picked = [
-            f"get(get(_figures, {index}), {place}) AS {name}"
-            for index, series in enumerate(self.probabilities)
-            for place, name in enumerate(self._figure_names(series))
-        ]
-        rest = [f"`{name}`" for name in aggregated.columns if name not in self.probabilities]
-        return aggregated.withColumn("_figures", figures).selectExpr(*rest, *picked)
+        return aggregated.withColumn("_figures", F.concat(figures, F.array(*others))).drop(*self.parts)
 
     def _heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         result = self._aggregate(rows, keys, list(self.parts))
         if distinct := [F.count_distinct(column).alias(name) for name, column in self._named("nunique").items()]:
             result = join_groups(result, rows.groupBy(*keys).agg(*distinct), keys)
-        if not self.probabilities:
-            return result
-        values = rows.unpivot(list(keys), list(self.probabilities), "_series", "_observed")
-        picked = [
-            F.expr(f"max(if(_series = '{series}', quantiles[{self.shares.index(share)}], NULL))").alias(
-                self._quantile(series, share)
-            )
-            for series, shares in self.probabilities.items()
-            for share in shares
-        ]
-        quantiles = exact_quantiles(values, [*keys, "_series"], "_observed", self.shares)
-        return join_groups(result, quantiles.groupBy(*keys).agg(*picked), keys, "left")
+        figures = {series: F.col(series) for series in self.layout}
+        if self.probabilities:
+            values = rows.unpivot(list(keys), list(self.probabilities), "_series", "_observed")
+            quantiles = exact_quantiles(values, [*keys, "_series"], "_observed", self.shares)
+            by_series = F.map_from_entries(F.collect_list(F.struct("_series", "quantiles"))).alias("_quantiles")
+            result = join_groups(result, quantiles.groupBy(*keys).agg(by_series), keys, "left")
+            for series in self.probabilities:
+                figures[series] = F.concat(series, F.coalesce(F.try_element_at("_quantiles", F.lit(series)), F.array()))
+        return result.withColumn("_figures", F.array(*figures.values())).drop("_quantiles", *self.parts)
 
     def _aggregate(
         self, rows: DataFrame, keys: Sequence[str], series: Sequence[str], more: Sequence[str] = ()
     ) -> DataFrame:
-        """The ends, and the ``AGGREGATES`` of some series. Partial aggregates add these up for groups of any size."""
+        """The ends, and an array of ``AGGREGATES`` per series. Partial aggregates serve groups of any size here."""
         aggregates = ["count(*) AS _n_rows", *more]
-        aggregates += [f"{AGGREGATES[part]}({name}) AS {name}_{part}" for name in series for part in self.parts[name]]
+        for name in series:
+            needed = [f"{how}({name})" if part in self.parts[name] else "NULL" for part, how in AGGREGATES.items()]
+            aggregates.append(f"cast(array({', '.join(needed)}) AS array<double>) AS {name}")
         for statistic, pick in (("first", "min_by"), ("last", "max_by")):
             for name, column in self._named(statistic).items():
                 aggregates.append(f"{pick}(`{column}`, nvl2(`{column}`, `{self.order_by}`, NULL)) AS `{name}`")
         return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
-    def _output(self, name: str, kinds: Mapping[str, DataType], units: Mapping[str, float]) -> Column | str:
+    def _statistics(self, units: Mapping[str, float]) -> Column:
+        """From the ``_figures``, one array with each series' ``FORMULAS`` and quantiles; 0 for noise, null for NaN.
+
+        All series share one expression, because hundreds of separate ones take longer to compile than to run.
+        """
+        figures = {name: f"get(figures, {place})" for place, name in enumerate([*AGGREGATES, *self.shares])}
+        terms = {part: figures.get(QUARTILES.get(part, part), "NULL") for part in (*AGGREGATES, *QUARTILES)}
+        formulas = [formula.format(unit="unit", **terms) for formula in FORMULAS.values()]
+        values = ", ".join([*formulas, *(f"{figures[share]} / unit" for share in self.shares)])
+        cleaned = f"transform(array({values}), x -> if(abs(x) <= {TOLERANCE}D, 0D, nanvl(x, double(NULL))))"
+        by_series = {self.series[column]: f"{unit}D" for column, unit in units.items()}
+        all_units = ", ".join(map(by_series.get, self.layout))
+        return F.expr(f"flatten(zip_with(_figures, array({all_units}), (figures, unit) -> {cleaned}))")
+
+    def _output(self, name: str, kinds: Mapping[str, DataType]) -> Column | str:
         column, statistic = self.features[name]
         if statistic in GENERAL_STATISTICS or callable(statistic):
             return name
-        series, unit = self.series[column], f"{units[column]}D"
+        places = [*FORMULAS, *self.shares]
+        start = self.layout.index(self.series[column]) * len(places)
+
+        def value_of(wanted: str | float) -> Column:
+            return F.expr(f"get(_statistics, {start + places.index(wanted)})")
+
         if isinstance(statistic, QuantileStatistic):
-            quantiles = [_cleaned(f"{self._quantile(series, share)} / {unit}") for share in statistic.probabilities]
-            return statistic.finish(*quantiles)
-        terms = {part: f"{series}_{part}" for part in AGGREGATES}
-        terms |= {part: self._quantile(series, share) for part, share in QUARTILES.items() if share in self.shares}
-        value = _cleaned(FORMULAS[statistic].format(unit=unit, **terms))
+            return statistic.finish(*map(value_of, statistic.probabilities))
         is_whole = statistic == "count" or (statistic == "sum" and isinstance(kinds[column], IntegralType))
-        return value.cast("long") if is_whole else value
+        return value_of(statistic).cast("long") if is_whole else value_of(statistic)
 
     def _named(self, wanted: str) -> dict[str, str]:
         """The output names of one statistic, with their columns."""
         return {name: column for name, (column, statistic) in self.features.items() if statistic == wanted}
 
-    def _figure_names(self, series: str) -> list[str]:
-        return [*(f"{series}_{part}" for part in AGGREGATES), *(self._quantile(series, share) for share in self.shares)]
-
-    def _quantile(self, series: str, share: float) -> str:
-        return f"{series}_quantile{self.shares.index(share)}"
-
 
 def _figures_of(ascending: Column, shares: Sequence[float]) -> Column:
     """What the ``AGGREGATES`` give for the values in a sorted array, followed by their interpolated quantiles."""

@@ -62,6 +62,8 @@ def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int) -> FoldM
 def for_each_fold(train: DataFrame, folds: int, fit: Callable[[int, DataFrame], Model]) -> list[Model | None]:
     """Call ``fit`` with each fold that leaves rows to learn from, and with a stored table of all rows."""
     table = training_table(train.select("features", "label", "fold", F.size("features").alias("size")))
+    # The table has a session of its own. Small batches keep the NumPy steps of a fit within the processor's cache.
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     values_per_fold = dict(table.groupBy("fold").agg(F.sum("size")).collect())
     tasks = max(1, math.ceil(sum(values_per_fold.values()) / FEATURE_VALUES_PER_TASK))
 
