@@ -110,7 +110,8 @@ def test_folds_stop_below_the_ceiling_or_say_that_they_did_not(spark, caplog):
 
 def test_trees_score_raw_features_as_mllib_scores_their_bins(spark):
     rows = sparse_rows(spark)
-    fitted, _ = boosting.out_of_fold_predict(rows, boosting.BoostingSettings(folds=3, max_trees=3, max_depth=5), 0.3)
+    bushy = boosting.BoostingSettings(folds=3, max_trees=3, max_depth=6, min_leaf_rows=10)
+    fitted, _ = boosting.out_of_fold_predict(rows, bushy, 0.3)
     own = fitted.held_out(rows.where("fold = 1")).withColumnRenamed("probability", "raw")
     binned = own.withColumn("features", array_to_vector(fold_bins(rows, 3, 18, 0.3)[1].numbers()))
     scores = fitted.models[1].transform(binned).select("raw", vector_to_array("probability")[1]).toPandas()
