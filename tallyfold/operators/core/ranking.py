@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.arrays import constant_array, count_up_to
 from tallyfold.operators.core.groups import shuffle_partitions
+from tallyfold.operators.core.joins import hot_keys
 from tallyfold.operators.core.running import position, running
 from tallyfold.workspace import materialize
 
@@ -28,17 +30,27 @@ def top_k(rows: DataFrame, measure: Column | str, k: int, tie_break: str, by: Se
 
 
 def shuffled_places(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], first_by: Sequence[str] = (), seed: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    first_by: Sequence[str] = (),
+    seed: int = 0,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``place``, which numbers each group's rows from 0: by ``first_by``, then in the order of a seeded hash.
 
     The hash of ``identity`` is even, so its leading bits cut a group of any size into cells that are ranked apart, and
-    the result does not depend on how many there are. ``keys`` and ``first_by`` must not be null, and ``first_by``
-    should have few values. The input is read twice.
+    the result does not depend on how many there are. Rows with the same identity, null included, take consecutive
+    places in any order, and are ranked in many tasks if they are many. ``unique`` promises that there are none, which
+    spares the probe for them. ``keys`` and ``first_by`` must not be null, and ``first_by`` should have few values. The
+    input is read up to three times.
     """
     bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
+    seeded = rows.withColumn("_seed", F.lit(seed))
+    drawn = seeded.withColumn("_draw", F.xxhash64("_seed", *identity))
     drawn = drawn.withColumn("_cell", F.shiftright("_draw", 64 - bits))
+    if not unique and (hot_draws := hot_keys(seeded, ["_seed", *identity])):
+        drawn = _with_hot_cells(drawn, sorted(hot_draws))
     cell = [*keys, *first_by, "_cell"]
     through = F.sum("count").over(Window.partitionBy(*keys).orderBy(*first_by, "_cell"))
     offsets = drawn.groupBy(*cell).count().select(*cell, (through - F.col("count")).alias("_before"))
@@ -75,6 +87,16 @@ def key_deciles(rows: DataFrame, columns: Sequence[str], slices: int = 10) -> Da
     )
 
 
+def _with_hot_cells(drawn: DataFrame, hot_draws: Sequence[int]) -> DataFrame:
+    """Cut the cells around each hot draw, and its own rows by the partition that they came in. The order stays."""
+    draw = F.col("_draw")
+    is_hot = draw.isin(*hot_draws)
+    stretch = 2 * count_up_to(constant_array(hot_draws, "bigint"), draw, len(hot_draws)) - is_hot.cast("int")
+    part = F.when(is_hot, F.spark_partition_id() % shuffle_partitions(drawn.sparkSession)).otherwise(0)
+    # Stored, so that counting and ranking find each row in the same part even if a task is run again.
+    return materialize(drawn.withColumn("_cell", F.struct("_cell", stretch.alias("stretch"), part.alias("part"))))
+
+
 def _numbered(limited: DataFrame, order: Sequence[Column], name: str, start: int) -> DataFrame:
     """Number the few rows that a ``limit`` has left."""
     entries = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))))

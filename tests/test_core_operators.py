@@ -174,6 +174,18 @@ def test_shuffled_places_are_gapless_and_ignore_partitioning(spark):
     assert places(wider) == found
 
 
+def test_repeated_and_null_identities_are_placed_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 30_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    whole = rows_of(ranking.shuffled_places(rows, [], ["key"]), "place", "key")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "1000")
+    split = ranking.shuffled_places(rows, [], ["key"])
+    assert rows_of(split, "place", "key") == whole and [place for place, _ in whole] == list(range(30_000))
+    tasks = split.select(F.coalesce("key", F.lit(-1)).alias("key"), F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.value_counts().max() <= 5001
+
+
 def test_array_sums_and_searches_at_every_length(spark):
     arrays = spark.range(35).select(
         F.slice(F.sequence(F.lit(1), F.lit(40)), 1, F.col("id").cast("int")).alias("values")
