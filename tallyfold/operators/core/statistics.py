@@ -276,11 +276,6 @@ def _figures_of(ascending: Column, shares: Sequence[float]) -> Column:
     return let(array_sum(ascending), figures)
 
 
-def _cleaned(figure: str) -> Column:
-    """A figure with 0 for floating-point noise and null for NaN."""
-    return F.expr(f"if(abs({figure}) <= {TOLERANCE}D, 0D, nanvl({figure}, double(NULL)))")
-
-
 def _features(rule: Rule) -> dict[str, tuple[str, Statistic]]:
     """Each output name with its column and statistic."""
     if not isinstance(rule, Mapping) or not any(rule.values()):

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import epoch_seconds
+from tallyfold.functions.dates import epoch_seconds, midnight
 from tallyfold.operators.core.groups import HEAVY, Groups, probe_of, spread_scan
 from tallyfold.operators.core.running import OrderedGroups, previous, total
 from tallyfold.operators.core.statistics import NUMERIC_STATISTICS, Aggregation, Rule, in_whole_units, unit_of
-from tallyfold.operators.purchases.periods import Period, filter_period, is_between
+from tallyfold.operators.purchases.periods import Period, filter_period
 from tallyfold.operators.purchases.sales import customer_lines
 from tallyfold.workspace import materialize
 
@@ -122,8 +122,13 @@ def window_features(
 
 
 def _in_windows(lines: DataFrame, windows: Sequence[Bounds]) -> DataFrame:
-    holding = F.array(*[F.when(is_between(*bounds), index).otherwise(-1) for index, bounds in enumerate(windows)])
-    return lines.withColumn("window", F.explode(holding)).where(F.col("window") >= 0)
+    # A loop over constant bounds stays short enough for the JVM to compile, unlike one condition for each window.
+    bounds = [
+        F.struct(F.lit(index).alias("window"), midnight(start).alias("_start"), midnight(end).alias("_end"))
+        for index, (start, end) in enumerate(windows)
+    ]
+    copies = lines.select("*", F.inline(F.array(*bounds)))
+    return copies.where("_start < order_date AND order_date < _end").drop("_start", "_end")
 
 
 def _by_key(wanted: Collection[str]) -> dict[str, list[str]]:

@@ -8,7 +8,7 @@ import pytest
 
 from tallyfold.catalogue import job_sql
 from tallyfold.operators.features import preprocessing
-from tallyfold.operators.features.matrix import feature_matrix, stack_splits
+from tallyfold.operators.features.matrix import feature_matrix, require_same_features
 from tallyfold.operators.features.windows import DEFAULT_RULE
 from tallyfold.operators.purchases.periods import Period
 from tallyfold.plans.propensity import features, labels
@@ -71,7 +71,7 @@ def test_each_period_has_its_own_rule_and_sees_only_the_past(spark, rough_dir):
     )
     assert rows_of(whole.rows, "customer_id", "features") == rows_of(past.rows, "customer_id", "features")
     with pytest.raises(ValueError, match="different feature columns"):
-        stack_splits(whole, past.select(past.names[1:]))
+        require_same_features(whole, past.select(past.names[1:]))
     with pytest.raises(ValueError, match="one rule for each"):
         feature_matrix(log, ["2011-11"], periods, rules[:2])
 
