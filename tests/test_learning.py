@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -86,7 +86,8 @@ def sparse_rows(spark, shift_of_fold_0=0.0):
 
 def test_a_mostly_missing_feature_keeps_all_its_bins_and_the_fill_has_its_own(spark):
     rows = sparse_rows(spark)
-    binned = rows.select(F.col("features")[0], fold_bins(rows, 3, 18, -2.0)[0].numbers()[0]).toPandas()
+    numbers = vector_to_array(fold_bins(rows, 3, 18, -2.0)[0].numbers())
+    binned = rows.select(F.col("features")[0], numbers[0]).toPandas()
     binned.columns = ["value", "bin"]
     assert binned.bin.nunique() == 18 and ((binned.bin == 0) == binned.value.isna()).all()
     assert binned.fillna(-2).sort_values("value").bin.is_monotonic_increasing
@@ -113,7 +114,7 @@ def test_trees_score_raw_features_as_mllib_scores_their_bins(spark):
     bushy = boosting.BoostingSettings(folds=3, max_trees=3, max_depth=6, min_leaf_rows=10)
     fitted, _ = boosting.out_of_fold_predict(rows, bushy, 0.3)
     own = fitted.held_out(rows.where("fold = 1")).withColumnRenamed("probability", "raw")
-    binned = own.withColumn("features", array_to_vector(fold_bins(rows, 3, 18, 0.3)[1].numbers()))
+    binned = own.withColumn("features", fold_bins(rows, 3, 18, 0.3)[1].numbers())
     scores = fitted.models[1].transform(binned).select("raw", vector_to_array("probability")[1]).toPandas()
     assert scores.raw.nunique() > 20
     np.testing.assert_allclose(scores.raw, scores.iloc[:, 1])
