@@ -53,7 +53,7 @@ def assign_shards(
 
     edges, hot = _usable_edges(work, links)
     degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
-    dealt = shuffled_places(degrees, [], ["doc_id"], seed=seed)
+    dealt = shuffled_places(degrees, [], ["doc_id"], seed=seed, unique=True)
     placement = materialize(dealt.select("doc_id", "degree", (F.col("place") % n_shards).cast("int").alias("shard")))
     placement, room = _propagate(edges, hot, placement, capacities, min_gain, max_rounds, seed)
     return restore(_fill(work, placement, capacities, room, seed), docs, "shard", "slot")
@@ -163,7 +163,7 @@ def _move(wishes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     decided = offered.where(~must_queue).withColumn("moves", may_move)
     if not quotas.where("quota < demand").isEmpty():
         waiting = offered.where(must_queue).withColumns({"by_gain": -F.col("gain"), "by_size": -F.col("size_class")})
-        queued = shuffled_places(waiting, ["shard", "target"], ["doc_id"], ["by_gain", "by_size"], seed)
+        queued = shuffled_places(waiting, ["shard", "target"], ["doc_id"], ["by_gain", "by_size"], seed, unique=True)
         decided = decided.union(queued.select(*offered.columns, F.col("place") < F.col("quota")))
     return decided.select("doc_id", "degree", F.expr("if(moves, target, shard)").alias("shard"))
 

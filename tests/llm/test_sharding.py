@@ -48,6 +48,13 @@ def test_communities_are_found_by_exchanges_when_no_room_is_free(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.35 * len(links)
 
 
+def test_many_rows_with_one_id_or_none_each_get_a_slot(spark, split_groups):
+    docs = spark.range(0, 600, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id")
+    sharded = assign_shards(docs, table(spark, [(1, 4)], "doc_id long, other_id long"), 7)
+    shard = checked_shards(sharded, 7)
+    assert shard[1] == shard[4] and rows_of(sharded, "doc_id") == rows_of(docs)
+
+
 def test_unusable_links_are_ignored_and_partitioning_does_not_matter(spark):
     docs = table(spark, [(1,), (2,), (2,), (None,), *((n,) for n in range(3, 9))], "doc_id long")
     links = table(spark, [(1, 1), (1, 2), (1, 99), (None, 1)], "doc_id long, other_id long")
