@@ -24,12 +24,38 @@ FEISTEL_ROUNDS = 10
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-# A number stands alone if it is no part of a word or of a longer dotted number.
-NUMBER_START, NUMBER_END = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
+# A number stands alone if it is no part of a word or of a longer dotted number. The T before a time of day is no word.
+NUMBER_START, NUMBER_END = r"(?<!\w)(?<!\d\.)", r"(?!(?!T\d\d:)\w|\.\d)"
+# The countries whose IBANs have each length. The length tells where one written in groups ends.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW",
+    31: "MT",
+}
+KNOWN_IBAN = "|".join(
+    rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
+OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)"
+CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+# More groups than one card has and fewer than two have, as when a year comes before one.
+CARD_AMONG_GROUPS = r"\d{4}(?:[ -]\d{4}){4,6}(?![ -]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z\d.-]{1,253}\.[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{KNOWN_IBAN}|{OTHER_IBAN})",
+    "card": f"{CARD_AMONG_GROUPS}|{CARD}",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
     "ipv4": rf"{OCTET}(?:\.{OCTET}){{3}}",
@@ -120,14 +146,22 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
+    """Among more than four groups of digits, the first four that are valid together are the card."""
+
     def with_check_digit(body: Column) -> Column:
         digits = F.reverse(_all(body, r"\d").cast("array<int>"))
         terms = F.transform(digits, lambda d, i: F.when((i % 2 == 0) & (d < 9), d * 2 % 9).otherwise(d))
         return F.concat(body, F.pmod(F.aggregate(terms, F.lit(0), lambda rest, term: rest - term), 10).cast("string"))
 
-    old_body = F.left(value, F.length(value) - 1)
-    new_body = F.concat(F.left(value, F.lit(1)), _scramble(F.substr(old_body, F.lit(2)), permute))
-    return F.when(with_check_digit(old_body) == value, let(new_body, with_check_digit))
+    def body_of(number: Column) -> Column:
+        return F.left(number, F.length(number) - 1)
+
+    def rewritten(card: Column) -> Column:
+        new_body = F.concat(F.left(card, F.lit(1)), _scramble(F.substr(body_of(card), F.lit(2)), permute))
+        return F.when(card.isNotNull(), F.replace(value, card, let(new_body, with_check_digit)))
+
+    candidates = F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({CARD}))"), 1)
+    return let(F.get(F.filter(candidates, lambda number: with_check_digit(body_of(number)) == number), 0), rewritten)
 
 
 def _ssn(value: Column, permute: Permutation) -> Column:

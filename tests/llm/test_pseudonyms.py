@@ -37,6 +37,7 @@ VALID = [
     ("card", "3782 822463 10005", passes_luhn),
     ("iban", "GB82 WEST 1234 5698 7654 32", passes_mod_97),
     ("iban", "DE89370400440532013000", passes_mod_97),
+    ("iban", "FR14 2004 1010 0505 0001 3M02 606", passes_mod_97),
     ("ssn", "899-01-0001", re.compile(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)").match),
     ("phone", "+1 (202) 555-0143", re.compile(r"\+1 ").match),
     ("phone", "+44 20 7946 0958", re.compile(r"\+44 ").match),
@@ -56,11 +57,22 @@ def test_valid_values_become_other_valid_values_of_the_same_shape(spark):
         assert new != value and shape(new) == shape(value) and is_valid(new)
 
 
+def test_a_neighbouring_number_or_time_does_not_hide_a_value(spark):
+    card, iban, day = values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "1987-06-05"]
+    settings = [(card, "in 2024 {}"), (card, "{} 2027"), (card, "2023 2024 {} 1227."), (card, "{0} {0}")]
+    settings += [(iban, "{} 12 times"), (iban, "{} 2024"), (day, "{}T08:30:00Z")]
+    pseudonyms = dict(zip(values, rewritten(spark, values)))
+    assert all(new != old for old, new in pseudonyms.items())
+    found = rewritten(spark, [setting.format(value) for value, setting in settings])
+    assert found == [setting.format(pseudonyms[value]) for value, setting in settings]
+
+
 def test_lookalikes_stay(spark):
     values = ["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-12-3456", "1.2.3.4.5", "256.1.1.1", "1900-02-29"]
     values += [
         "31.04.2020", "13/13/2020", "x4111111111111111", "version 2.0", "me @ home", "9" * 5000, "a." * 5000 + "@"
     ]
+    values += ["2020 2021 2022 2023 2024", "1000 " * 5000]
     assert rewritten(spark, values) == values
 
 
