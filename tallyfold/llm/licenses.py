@@ -23,18 +23,18 @@ VARIABLE_PARTS = r"(?:copyright|©) (?:\(c\)|©|\d{4})[^.\n]*+|v(?:ersion|\.)? ?
 SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 SENTENCE_BREAK = r"[.!?]\s"
-# The longest built-in template has this many paragraphs.
-MAX_PARAGRAPHS = 5
+# Copies break a notice into paragraphs in many ways, so runs of all these lengths are passages, whatever the templates.
+SHORT_RUNS = range(1, 6)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_dice: float = 0.8) -> DataFrame:
     """Add the sorted ``licenses`` that each ``text`` states, and the best attested ``license`` with its ``dice``.
 
     Case, punctuation, comment marks, copyright statements and the spelling of versions are normalised away. A licence
-    may be a whole file or one line of a long text, so the whole text, each run of up to ``MAX_PARAGRAPHS`` paragraphs,
-    each line and each sentence is a passage. A passage states the licence of its most similar template, if their
-    coefficient is at least ``min_dice``. The best attested has the most shared bigrams times that coefficient. Ties go
-    to the first licence in alphabetical order.
+    may be a whole file or one line of a long text, so the whole text, each run of up to five paragraphs or of as many
+    as a template has, each line and each sentence is a passage. A passage states the licence of its most similar
+    template, if their coefficient is at least ``min_dice``. The best attested has the most shared bigrams times that
+    coefficient. Ties go to the first licence in alphabetical order.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the other two are null. Texts of any length
     are scanned whole, and repeated rows stay repeated.
@@ -44,12 +44,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     prepared = _prepare(docs.sparkSession, default_templates() if templates is None else templates)
     known = constant_array(prepared, "struct<license: string, bigrams: array<string>, required: array<string>>")
     signatures = sorted({bigram for template in prepared for bigram in _signature(template["bigrams"], min_dice)})
+    run_lengths = sorted({*SHORT_RUNS, *(template["n_paragraphs"] for template in prepared)})
 
     def may_match(bigrams: Column) -> Column:
         return F.exists(bigrams, lambda bigram: bigram.isin(signatures))
 
     def matches(text: Column) -> Column:
-        passages = F.when(may_match(_bigrams(text)), _passages(text)).otherwise(F.array())
+        passages = F.when(may_match(_bigrams(text)), _passages(text, run_lengths)).otherwise(F.array())
         candidates = F.filter(F.transform(passages, lambda passage: F.array_distinct(_bigrams(passage))), may_match)
         return F.array_compact(F.transform(candidates, lambda bigrams: _closest(bigrams, known, min_dice)))
 
@@ -96,6 +97,7 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
         "license",
         F.array_distinct(_bigrams(_normalized(F.col("text")))).alias("bigrams"),
         _bigrams(_normalized(F.col("required"))).alias("required"),
+        F.size(F.split(F.btrim(_normalized(F.col("text")), F.lit(" \n")), PARAGRAPH_BREAK)).alias("n_paragraphs"),
     )
     return [row.asDict() for row in sets.collect() if row.bigrams]
 
@@ -113,10 +115,11 @@ def _normalized(text: Column) -> Column:
     return F.regexp_replace(text, VARIABLE_PARTS, " ")
 
 
-def _passages(text: Column) -> Column:
+def _passages(text: Column, run_lengths: list[int]) -> Column:
+    lengths = F.lit(run_lengths)
+
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, index: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.lit(MAX_PARAGRAPHS))
             return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, index + 1, length), "\n"))
 
         return F.flatten(F.transform(paragraphs, starting_at))

@@ -71,3 +71,9 @@ def test_sample_documents_state_exactly_their_notices(spark, data_dir):
     lines = [row["text"].split("\n") for row in sample_rows(data_dir, "documents")]
     expected = [",".join(sorted({NOTICES[line] for line in own if line in NOTICES})) for own in lines]
     assert any(expected) and by_id(jobs.license_scan(spark, data_dir), "licenses") == expected
+
+
+def test_a_template_of_many_paragraphs_is_found_inside_a_longer_text(spark):
+    terms = "\n\n".join(prose(seed, 18) for seed in range(12))
+    docs = documents(spark, [f"{prose(50, 400)}\n\n{terms}\n\n{prose(51, 400)}"])
+    assert rows_of(scan_licenses(docs, [Template("Long-1.0", f"\n{terms}\n\n")]), "license", "dice") == [("Long-1.0", 1)]
