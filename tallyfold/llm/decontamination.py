@@ -6,6 +6,7 @@ window's suffix and prefix select a bucket of patterns, and comparing their byte
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -81,17 +82,23 @@ class WindowTable:
         order = np.argsort(keys)
         self.keys, self.positions = keys[order], positions[order]
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, list[int]]]:
-        """Each position of ``words`` at which windows occur, with the positions of those windows in the items."""
+    def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, list[int]]]:
+        """For each different window that occurs, its positions in ``words`` and its positions in the items.
+
+        A bucket is compared once with each different phrase, so an instruction that thousands of items share costs
+        little more for occurring in thousands of places.
+        """
         stops = self._stops(words)
         stops = stops[words.text_of(stops) == words.text_of(stops + self.length - 1)]
         keys = self._bucket_keys(words, stops)
         firsts, ends = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
-        for index in np.flatnonzero(firsts < ends):
-            phrase = words.phrase(stops[index], self.length)
-            bucket = self.positions[firsts[index] : ends[index]].tolist()
+        candidates = defaultdict(list)
+        for stop, first, end in np.column_stack([stops, firsts, ends])[firsts < ends].tolist():
+            candidates[words.phrase(stop, self.length), first, end].append(stop)
+        for (phrase, first, end), places in candidates.items():
+            bucket = self.positions[first:end].tolist()
             if equal := [position for position in bucket if self.items.phrase(position, self.length) == phrase]:
-                yield int(stops[index]), equal
+                yield np.array(places), equal
 
     def _stops(self, words: Words) -> np.ndarray:
         """The window positions that the shift table cannot rule out."""
@@ -140,9 +147,11 @@ class BenchmarkIndex:
         is_hit = np.zeros(len(words), bool)
         found = [set() for _ in texts]
         for table in self.tables:
-            for position, windows in table.occurrences(words):
-                is_hit[position : position + table.length] = True
-                found[words.text_of(position)].update(self.item_ids[item] for item in self.items.text_of(windows))
+            for positions, windows in table.occurrences(words):
+                is_hit[positions[:, None] + np.arange(table.length)] = True
+                owners = {self.item_ids[item] for item in self.items.text_of(windows)}
+                for text in set(words.text_of(positions).tolist()):
+                    found[text] |= owners
         hits = np.flatnonzero(is_hit)
         within_text = pa.array(hits - words.firsts[words.text_of(hits)], pa.int32())
         hit_words = pa.ListArray.from_arrays(np.searchsorted(hits, words.firsts), within_text)

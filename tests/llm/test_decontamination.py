@@ -71,6 +71,16 @@ def test_words_that_hash_alike_are_told_apart_by_comparison():
     assert index.search([b"abcdefghXY abcdefghij"]).to_pylist()[0]["hit_words"] == [1]
 
 
+def test_a_passage_shared_by_many_items_is_compared_once_for_all_its_occurrences(monkeypatch):
+    instruction = prose(1, 13)
+    index = BenchmarkIndex([Row(item_id=f"{at:03}", text=f"{instruction} {at}") for at in range(300)], 13)
+    read, phrase = [], Words.phrase
+    monkeypatch.setattr(Words, "phrase", lambda *arguments: read.append(1) or phrase(*arguments))
+    found = index.search([instruction.encode()] * 300).to_pylist()
+    assert found == [{"n_words": 13, "hit_words": list(range(13)), "item_ids": index.item_ids}] * 300
+    assert len(read) == 600
+
+
 def test_shifts_skip_most_of_a_clean_text(monkeypatch):
     [windows] = BenchmarkIndex([Row(item_id=str(at), text=prose(at, 40)) for at in range(50)], 13).tables
     looked_up, slots = [], windows._slots
