@@ -11,7 +11,8 @@ The work depends on the capacity only, not on the number of pieces.
 import logging
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 
@@ -22,36 +23,54 @@ Configuration = tuple[tuple[int, int], ...]
 # Configurations with the number of sequences that each fills.
 Plan = list[tuple[Configuration, int]]
 
-MAX_PRICING_ROUNDS, STEPS_PER_ROUND = 30, 60
+# The updates after each pricing round, and the pricing rounds after which the solution is rounded on trial.
+STEPS_PER_ROUND, ROUNDS_PER_TRIAL = 60, 5
 # The product of the two step sizes must stay below 1 for the updates to converge.
 USE_STEP, PRICE_STEP = 8.0, 0.08
 # A new configuration starts with this share of its scarcest length, and is dropped at the second.
 ENTRY_SHARE, EXIT_SHARE = 1e-3, 1e-7
-# Solving ends once the use is within this share of a proven lower bound and covers all but this share of the tokens.
+# A trial makes progress if it saves this share of the sequences. A use this far below a whole number is rounded up.
 TOLERANCE = 1e-4
 
 
-def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
+def plan_packing(histogram: Mapping[int, int], capacity: int, patience: int = 6, max_trials: int = 200) -> Plan:
     """Configurations that hold exactly the pieces of ``histogram``, a count for each length from 1 to ``capacity``.
 
-    The program's solution is rounded down, largest use first, and what that leaves over is placed by best fit.
+    The program's solution is rounded again and again as it improves, and the shortest plan wins. Solving ends when
+    that meets the proven lower bound, or after ``patience`` trials without progress. Reaching ``max_trials`` is logged.
     """
+    if max_trials < 1:
+        raise ValueError("Packing needs at least one trial.")
     if not histogram:
         return []
-    uses, lower_bound = solve_program(histogram, capacity)
+    best, fewest, mark, idle = [], math.inf, math.inf, 0
+    trials = islice(solve_program(histogram, capacity), ROUNDS_PER_TRIAL - 1, None, ROUNDS_PER_TRIAL)
+    for uses, lower_bound in islice(trials, max_trials):
+        plan = round_solution(uses, histogram, capacity)
+        if (n_sequences := sum(count for _, count in plan)) < fewest:
+            best, fewest = plan, n_sequences
+        mark, idle = (fewest, 0) if fewest < mark * (1 - TOLERANCE) else (mark, idle + 1)
+        if fewest <= lower_bound or idle >= patience:
+            break
+    else:
+        log.warning("The packing was still improving after %d trials.", max_trials)
+    log.info("Packed into %d sequences; no packing has fewer than %d.", fewest, lower_bound)
+    return best
+
+
+def round_solution(uses: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int) -> Plan:
+    """Round the uses down, largest first, and place by best fit what that leaves over."""
     left, rounded = dict(histogram), []
     for configuration, use in sorted(uses.items(), key=lambda item: -item[1]):
         if count := min(math.floor(use + TOLERANCE), *(left[length] // copies for length, copies in configuration)):
             rounded.append((configuration, count))
             for length, copies in configuration:
                 left[length] -= count * copies
-    plan = best_fit(left, capacity, rounded)
-    log.info("Packed into %d sequences; no packing has fewer than %d.", sum(n for _, n in plan), lower_bound)
-    return plan
+    return best_fit(left, capacity, rounded)
 
 
-def solve_program(histogram: Mapping[int, int], capacity: int) -> tuple[dict[Configuration, float], int]:
-    """The fractional use of each configuration, and a lower bound on the sequences of any packing."""
+def solve_program(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[Configuration, float], int]]:
+    """After each pricing round, without end: each configuration's fractional use, and a lower bound on any packing."""
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     sizes = np.arange(capacity + 1) / capacity
@@ -59,14 +78,12 @@ def solve_program(histogram: Mapping[int, int], capacity: int) -> tuple[dict[Con
     uses = defaultdict(float)
     for configuration, count in best_fit(histogram, capacity):
         uses[configuration] += count
-    for _ in range(MAX_PRICING_ROUNDS):
+    while True:
         offers, best_worth = price_configurations(prices)
         # Scaled so that no configuration is worth more than a sequence, the prices solve the dual program.
         bound = max(bound, prices @ demand / best_worth)
         uses, prices, cover = _reweigh({**dict.fromkeys(offers, 0.0), **uses}, prices, demand)
-        if max(sum(uses.values()) - bound, np.maximum(demand - cover, 0) @ sizes) <= TOLERANCE * bound:
-            break
-    return uses, math.ceil(bound * (1 - 1e-12))
+        yield uses, math.ceil(bound * (1 - 1e-12))
 
 
 def price_configurations(prices: np.ndarray) -> tuple[list[Configuration], float]:

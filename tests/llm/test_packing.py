@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -67,7 +67,8 @@ def test_a_plan_holds_exactly_the_pieces(histogram):
     for configuration, count in plan:
         assert count > 0 and 0 < sum(length * copies for length, copies in configuration) <= 30
         held.update({length: copies * count for length, copies in configuration})
-    assert held == histogram and solve_program(histogram, 30)[1] <= n_sequences(plan)
+    assert held == histogram
+    assert all(bound <= n_sequences(plan) for _, bound in islice(solve_program(histogram, 30), 30))
 
 
 def test_the_program_finds_the_optimum_that_best_fit_misses():
@@ -76,6 +77,14 @@ def test_the_program_finds_the_optimum_that_best_fit_misses():
     assert 9000 <= n_sequences(plan_packing(histogram, 2048)) <= 9005
 
 
+def test_solving_goes_on_while_the_plan_improves_and_says_when_it_is_cut_short(caplog):
+    lengths = np.random.default_rng(0).integers(400, 901, 200_000)
+    histogram = Counter(lengths.tolist())
+    assert n_sequences(plan_packing(histogram, 2048)) < 1.01 * lengths.sum() / 2048 and not caplog.messages
+    plan_packing(histogram, 2048, max_trials=2)
+    assert caplog.messages == ["The packing was still improving after 2 trials."]
+
+
 def test_pricing_finds_the_most_valuable_configuration():
     prices = np.zeros(11)
     prices[[3, 4, 7]] = 0.32, 0.45, 0.6
