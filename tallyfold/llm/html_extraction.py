@@ -8,7 +8,7 @@ Entropy cannot see rotating adverts or reader comments, which vary as much as ar
 page. Where markup says what an element is, that therefore weighs on its importance too.
 """
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.columns import isolate, restore, url_parts
 from tallyfold.llm.html_outline import FURNITURE_TAGS, Element, digest, outline
 from tallyfold.operators.core.joins import lookup
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
 ROOT = 0
 # A node with n styles owes ATTENUATION^n of its importance to what it holds, and the rest to its presentation.
@@ -29,6 +29,8 @@ OUTSIDE_ARTICLE = 0.4
 # How much more text it takes to be a page's core from inside something that is named like furniture.
 FURNITURE_HANDICAP = 100
 PAGES_PER_TASK = 4096
+# A node on this share of a host's pages is sent to all of them; a rarer one only to the pages that have it.
+COMMON_SHARE = 0.02
 SIGHTING = pa.struct([("node", pa.int64()), ("is_style", pa.bool_()), ("feature", pa.int64())])
 
 
@@ -40,17 +42,67 @@ class Importance(NamedTuple):
     presentation_weight: float = 0.0
 
 
-def site_style_trees(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """One row for each ``site``, the hash of a host, with the ``Importance`` of the ``nodes`` of its template.
+def site_style_trees(pages: DataFrame, min_share: float = COMMON_SHARE) -> DataFrame:
+    """For each ``site``, the hash of a host, the ``Importance`` of all ``nodes`` that are on more than one page.
 
     On ``m`` pages, the presentation importance is the entropy of the node's styles (the kinds of children it has), and
-    the content importance is 1 minus the mean entropy of its blocks of text, both to the base ``m``. Nodes on a single
-    page or on less than ``min_share`` of the host's pages are no part of a template. That also bounds a tree by
-    ``1 / min_share`` times the mean size of a page. Pages without a host belong to no site.
+    the content importance is 1 minus the mean entropy of its blocks of text, both to the base ``m``. Pages without a
+    host belong to no site.
+
+    The nodes on at least ``min_share`` of the host's pages share one row, which is thus bounded by ``1 / min_share``
+    times the mean size of a page. Every other node has a row of its own, which names it in ``rare_node``. So the share
+    decides how a tree is stored, never which text is extracted.
     """
-    located = pages.select(_site().alias("site"), F.make_valid_utf8("html").alias("html")).dropna()
+    return _merge_into_trees(_sighted(pages), min_share)
+
+
+def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+    """Add the main ``text`` of each ``html``, pruned by the style tree of the host of its ``url``.
+
+    The trees are built from ``pages`` unless stored ones are given. A branch goes if its importance is below
+    ``threshold`` times that of the page's core, the element with the most important prose, so a host whose pages are
+    all copies still keeps their article. Character references are decoded, white space within a block becomes one
+    space, and blocks are joined in page order by two line feeds.
+
+    A null or empty page has an empty text. A page whose URL is null or has no host is judged by its markup alone. Pages
+    of any length and depth are read whole, repeated rows stay repeated, and the first of equal cores wins.
+    """
+
+    def main_texts(htmls: pa.Array, sites: pa.Array, nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
+        common = {}
+
+        def of_page(page: pa.Scalar, site: int | None, shared: pa.Scalar, own: pa.Scalar) -> str:
+            if site not in common:
+                common[site] = _importances(shared)
+            tree = ChainMap(_importances(own), common[site]) if own.is_valid else common[site]
+            return _main_text(page.as_py(), tree, threshold)
+
+        return pa.array(map(of_page, htmls, sites.to_pylist(), nodes, rare_nodes), pa.string(), size=len(htmls))
+
+    sighted = _sighted(pages)
+    if trees is None:
+        sighted = materialize(sighted)
+        trees = _merge_into_trees(sighted, COMMON_SHARE)
+    rare_nodes = _rare_nodes_by_page(sighted, trees)
+    release(sighted)
+
+    work = isolate(pages, "url", "html").withColumns(_page_columns())
+    work = lookup(work, rare_nodes, ["site", "page"], "left", PAGES_PER_TASK)
+    work = lookup(work, trees.where("rare_node IS NULL").select("site", "nodes"), ["site"], "left", PAGES_PER_TASK)
+    text = F.arrow_udf(main_texts, "string")("html", "site", "nodes", "rare_nodes")
+    return restore(work.withColumn("text", text), pages, "text")
+
+
+def _sighted(pages: DataFrame) -> DataFrame:
+    """The ``sightings`` of each ``page`` that belongs to a ``site``."""
+    located = pages.select("url", "html").withColumns(_page_columns()).dropna()
     sightings = F.arrow_udf(_sightings, "array<struct<node: bigint, is_style: boolean, feature: bigint>>")("html")
-    features = located.select("site", F.inline(sightings)).groupBy("site", *SIGHTING.names).agg(F.count("*").alias("n"))
+    return located.select("site", "page", sightings.alias("sightings"))
+
+
+def _merge_into_trees(sighted: DataFrame, min_share: float) -> DataFrame:
+    sightings = sighted.select("site", F.inline_outer("sightings"))
+    features = sightings.groupBy("site", *SIGHTING.names).agg(F.count("*").alias("n"))
     nodes = features.groupBy("site", "node").agg(
         F.expr("sum(n) FILTER (WHERE is_style) AS m"),
         F.expr("count_if(is_style) AS n_styles"),
@@ -59,39 +111,33 @@ def site_style_trees(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
     )
     nodes = materialize(nodes.where("m > 1"))
     sizes = nodes.where(F.col("node") == ROOT).select("site", F.col("m").alias("n_pages"))
-    common = lookup(nodes, sizes, ["site"]).where(F.col("m") >= min_share * F.col("n_pages"))
+    rare_node = F.when(F.col("m") < min_share * F.col("n_pages"), F.col("node")).alias("rare_node")
     importance = F.struct(
         "node",
         F.expr("1 - text_repetition / ln(m) AS content"),
         F.expr("1 - style_repetition / (m * ln(m)) AS presentation"),
         (1 - F.pow(ATTENUATION, "n_styles")).alias("presentation_weight"),
     )
-    return materialize(common.groupBy("site").agg(F.collect_list(importance).alias("nodes")))
+    parts = lookup(nodes, sizes, ["site"]).groupBy("site", rare_node)
+    return materialize(parts.agg(F.collect_list(importance).alias("nodes")))
 
 
-def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
-    """Add the main ``text`` of each ``html``, pruned by the style tree of the host of its ``url``.
+def _rare_nodes_by_page(sighted: DataFrame, trees: DataFrame) -> DataFrame:
+    """One row for each different page that has ``rare_nodes``, with the importances of just these."""
+    rare = trees.where("rare_node IS NOT NULL")
+    rare = rare.select("site", F.col("rare_node").alias("node"), F.col("nodes")[0].alias("importance"))
+    places = sighted.select("site", "page", F.inline("sightings")).where("is_style").select("site", "page", "node")
+    by_page = lookup(places, rare, ["site", "node"]).groupBy("site", "page")
+    return materialize(by_page.agg(F.collect_set("importance").alias("rare_nodes")))
 
-    The trees are built from ``pages`` unless stored ones are given. A branch goes if its importance is below
-    ``threshold`` times that of the page's core, the element with the most important prose, so a host whose pages are
-    all copies still keeps their article. Character references are decoded, white space within a block becomes one
-    space, and blocks are joined in page order by two line feeds.
 
-    A null or empty page has an empty text. A page whose URL is null or has no host is judged by its markup alone. Pages
-    of any length and depth are read whole, repeated rows stay repeated, and the first of equal cores wins.
-    """
+def _importances(nodes: pa.Scalar) -> dict[int, Importance]:
+    return {node.pop("node"): Importance(**node) for node in nodes.as_py() or ()}
+
 
-    def main_texts(htmls: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
-        known = {}
-        for site, tree in zip(sites.to_pylist(), nodes):
-            if site not in known:
-                known[site] = {node.pop("node"): Importance(**node) for node in tree.as_py() or ()}
-        texts = (_main_text(page.as_py(), known[site], threshold) for page, site in zip(htmls, sites.to_pylist()))
-        return pa.array(texts, pa.string(), size=len(htmls))
-
-    work = isolate(pages, "url", "html").withColumns({"site": _site(), "html": F.make_valid_utf8("html")})
-    work = lookup(work, site_style_trees(pages) if trees is None else trees, ["site"], "left", PAGES_PER_TASK)
-    return restore(work.withColumn("text", F.arrow_udf(main_texts, "string")("html", "site", "nodes")), pages, "text")
+def _page_columns() -> dict[str, Column]:
+    """Pages of a site whose ``page`` hashes collide are merely sent each other's nodes as well."""
+    return {"site": _site(), "page": F.xxhash64("html"), "html": F.make_valid_utf8("html")}
 
 
 def _site() -> Column:

@@ -33,6 +33,20 @@ def test_entropy_removes_a_template_that_no_markup_names(spark, shuffled_joins):
     assert "Tell your friends" in texts_of(site(spark, pages[:1]))[0]
 
 
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_a_minority_layout_of_a_large_host_loses_its_template(spark, request, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("shuffled_joins")
+    articles = [prose(seed, 20) for seed in (*range(20), *[0] * 10)]
+    minority = [f"<div>{prose(900, 27)}</div><div><p>{text}</div><div>{prose(901, 200)}</div>" for text in articles]
+    others = [prose(seed, 20) for seed in range(1000, 2600)]
+    pages = site(spark, minority + [f"<section><p>{text}</section>" for text in others])
+    assert texts_of(pages) == articles + others
+    trees = site_style_trees(pages)
+    assert max(len(tree.nodes) for tree in trees.collect()) == 3
+    assert by_id(extract_main_text(site(spark, minority[:2]), trees), "text", "page_id") == articles[:2]
+
+
 def test_a_host_of_copies_keeps_its_article(spark):
     page = "<nav>Home</nav><h1>Title</h1><div><p>One.</p><p>Two more.</p></div>"
     assert texts_of(site(spark, [page] * 5)) == ["Title\n\nOne.\n\nTwo more."] * 5
