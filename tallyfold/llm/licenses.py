@@ -3,6 +3,8 @@
 Two exact bounds spare almost all comparisons. Sets of sizes ``a`` and ``b`` have a coefficient of at most
 ``2 min(a, b) / (a + b)``, which rules out templates of the wrong size. And a passage that reaches the threshold can
 lack only a few of the template's bigrams, so it holds at least one out of any few more: the template's signature.
+
+The first bound also ends the runs of lines and sentences: a run is extended until it is too large for every template.
 """
 
 import math
@@ -19,12 +21,17 @@ from tallyfold.llm.tables import constant_table
 # Templates travel inside the query plan. The whole SPDX list is about half of this.
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 # What differs between copies of one licence: copyright statements, and the ways to write a version.
-VARIABLE_PARTS = r"(?:copyright|©) (?:\(c\)|©|\d{4})[^.\n]*+|v(?:ersion|\.)? ?(?=\d)|\.0(?!\d)"
+VARIABLE_PARTS = r"(?:copyright|©) (?:\(c\)|©|\d{4})[^.\n]*+|v(?:ersion|\.)?(?=\s?\d)|\.0(?!\d)"
 SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 SENTENCE_BREAK = r"[.!?]\s"
 # Copies break a notice into paragraphs in many ways, so runs of all these lengths are passages, whatever the templates.
 SHORT_RUNS = range(1, 6)
+RUN_TYPE = "struct<match: struct<order: double, license: string, dice: double, shared: int>, first: int, last: int>"
+SCAN_STATE_TYPE = (
+    "struct<max_size: int, recent: array<string>, runs: array<struct<first: int, size: int>>, "
+    f"found: array<{RUN_TYPE}>>"
+)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_dice: float = 0.8) -> DataFrame:
@@ -36,6 +43,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     template, if their coefficient is at least ``min_dice``. The best attested has the most shared bigrams times that
     coefficient. Ties go to the first licence in alphabetical order.
 
+    Every run of consecutive lines and sentences is compared too, so a licence needs no blank lines around it. Of runs
+    that overlap only the best attested counts, because a part of one licence may resemble another.
+
     Without a match, as for a null or empty text, ``licenses`` is empty and the other two are null. Texts of any length
     are scanned whole, and repeated rows stay repeated.
     """
@@ -44,26 +54,109 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     prepared = _prepare(docs.sparkSession, default_templates() if templates is None else templates)
     known = constant_array(prepared, "struct<license: string, bigrams: array<string>, required: array<string>>")
     signatures = sorted({bigram for template in prepared for bigram in _signature(template["bigrams"], min_dice)})
+    vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"] + template["required"]})
     run_lengths = sorted({*SHORT_RUNS, *(template["n_paragraphs"] for template in prepared)})
 
     def may_match(bigrams: Column) -> Column:
         return F.exists(bigrams, lambda bigram: bigram.isin(signatures))
 
     def matches(text: Column) -> Column:
-        passages = F.when(may_match(_bigrams(text)), _passages(text, run_lengths)).otherwise(F.array())
-        candidates = F.filter(F.transform(passages, lambda passage: F.array_distinct(_bigrams(passage))), may_match)
-        return F.array_compact(F.transform(candidates, lambda bigrams: _closest(bigrams, known, min_dice)))
+        def among(possible: Column) -> Column:
+            sets = F.transform(_passages(text, run_lengths), lambda passage: F.array_distinct(_bigrams(passage)))
+            closest = F.transform(F.filter(sets, may_match), lambda bigrams: _closest(bigrams, possible, min_dice))
+            in_runs = _best_of_overlapping(_matching_runs(text, possible, min_dice))
+            return F.when(F.size(possible) > 0, F.concat(F.array_compact(closest), in_runs))
+
+        def if_signed(bigrams: Column) -> Column:
+            held = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+            return F.when(may_match(bigrams), let(_possible_templates(held, known, min_dice), among))
 
-    def attested(match: Column) -> Column:
-        return F.struct(-match.shared * match.dice, match.license.alias("license"), match.dice.alias("dice"))
+        return F.coalesce(let(_bigrams(text), if_signed), F.array())
 
     work = isolate(docs, "text").withColumn("matches", once(let(_normalized(or_empty("text")), matches)))
-    best = F.array_min(F.transform("matches", attested))
+    best = F.array_min(F.transform("matches", _attested))
     stated = F.sort_array(F.array_distinct("matches.license"))
     results = {"license": best.license, "dice": best.dice, "licenses": stated}
     return restore(work.withColumns(results), docs, *results)
 
 
+def _attested(match: Column) -> Column:
+    """Sorts the best attested match first."""
+    order = (-match.shared * match.dice).alias("order")
+    return F.struct(order, match.license.alias("license"), match.dice.alias("dice"))
+
+
+def _possible_templates(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The templates that some subset of these bigrams would match."""
+
+    def is_possible(held: Column, template: Column) -> Column:
+        min_shared = F.size(template.bigrams) * min_dice / (2 - min_dice) - 1e-9
+        has_required = F.forall(template.required, lambda bigram: F.array_contains(held, bigram))
+        return has_required & (F.size(F.array_intersect(held, template.bigrams)) >= min_shared)
+
+    return let(bigrams, lambda held: F.filter(templates, lambda template: is_possible(held, template)))
+
+
+def _matching_runs(text: Column, templates: Column, min_dice: float) -> Column:
+    """Each run of pieces (lines, cut at the ends of sentences) with a ``match``, and its ``first`` and ``last`` piece.
+
+    One pass keeps the ``recent`` different bigrams, latest first. The bigrams of a run that ends at the current piece
+    are the first ``size`` of these. Runs of equal size are equal sets and only the shortest goes on, so the templates
+    bound the number of open runs even in a text that repeats itself.
+    """
+
+    def run(first: Column, size: Column) -> Column:
+        return F.struct(first.alias("first"), size.alias("size"))
+
+    def extended(state: Column, piece: Column) -> Column:
+        def grown(places: Column) -> Column:
+            def n_new(old: Column) -> Column:
+                return F.size(F.filter(places, lambda place: ~place.between(1, old.size)))
+
+            longer = F.transform(state.runs, lambda old: run(old.first, old.size + n_new(old)))
+            return F.concat(F.array(run(piece.number, piece.size)), longer)
+
+        def still_open(runs: Column) -> Column:
+            return F.filter(runs, lambda r, i: (r.size <= state.max_size) & ~r.size.eqNullSafe(F.get(runs, i - 1).size))
+
+        places = F.transform(piece.bigrams, lambda bigram: F.array_position(state.recent, bigram))
+        recent = F.slice(F.array_union(piece.bigrams, state.recent), 1, state.max_size)
+        return F.struct(recent.alias("recent"), let(let(places, grown), still_open).alias("runs"))
+
+    def step(state: Column, piece: Column) -> Column:
+        def compared(window: Column, possible: Column) -> Column:
+            def located(one: Column) -> Column:
+                match = let(F.slice(window.recent, 1, one.size), lambda bigrams: _closest(bigrams, possible, min_dice))
+                return F.struct(match.alias("match"), one.first.alias("first"), piece.number.alias("last"))
+
+            found = F.filter(F.transform(window.runs, located), lambda one: one.match.isNotNull())
+            return F.when(F.size(possible) > 0, F.concat(state.found, found)).otherwise(state.found)
+
+        def next_state(window: Column) -> Column:
+            found = let(_possible_templates(window.recent, templates, min_dice), lambda some: compared(window, some))
+            return F.struct(state.max_size, window.recent, window.runs, found).cast(SCAN_STATE_TYPE)
+
+        return let(extended(state, piece), next_state)
+
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template.bigrams)))
+    max_size = F.least(F.floor(largest * (2 - min_dice) / min_dice + 1e-9), F.length(text))
+    start = F.struct(max_size, F.array(), F.array(), F.array()).cast(SCAN_STATE_TYPE)
+    return F.aggregate(_pieces(text), start, step).found
+
+
+def _best_of_overlapping(runs: Column) -> Column:
+    """The matches of the runs, from the best attested and shortest on, that overlap no run taken before them."""
+
+    def ranked(run: Column) -> Column:
+        return F.struct(_attested(run.match).alias("rank"), (run.last - run.first).alias("length"), run.alias("run"))
+
+    def take(taken: Column, run: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other.first <= run.last) & (run.first <= other.last))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
+
+    return F.aggregate(F.sort_array(F.transform(runs, ranked)).run, F.array().cast(f"array<{RUN_TYPE}>"), take).match
+
+
 def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
     """The ``license``, ``dice`` and ``shared`` bigrams of the most similar template, if any is similar enough."""
 
@@ -128,8 +221,32 @@ def _passages(text: Column, run_lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(F.array(text), let(F.split(text, PARAGRAPH_BREAK), runs), *pieces))
 
 
+def _pieces(text: Column) -> Column:
+    """Each piece's ``number`` and different ``bigrams``: ``size`` of its own, then the one that leads into it."""
+
+    def described(pieces: Column) -> Column:
+        def one(words: Column, number: Column) -> Column:
+            lead = F.when(number > 0, F.array(F.concat_ws(" ", F.element_at(pieces[number - 1], -1), words[0])))
+
+            def with_lead(own: Column) -> Column:
+                bigrams = F.array_union(own, F.coalesce(lead, F.array()))
+                return F.struct(number.alias("number"), F.size(own).alias("size"), bigrams.alias("bigrams"))
+
+            return let(F.array_distinct(_pairs(words)), with_lead)
+
+        return F.transform(pieces, one)
+
+    pieces = F.transform(F.split(text, rf"\n|{SENTENCE_BREAK}"), _words)
+    return let(F.filter(pieces, lambda words: F.size(words) > 0), described)
+
+
 def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(words[i], F.lit(" "), word))
+    return let(_words(text), _pairs)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+
 
-    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat(words[i], F.lit(" "), word))

@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -73,6 +73,48 @@ def test_sample_documents_state_exactly_their_notices(spark, data_dir):
     assert any(expected) and by_id(jobs.license_scan(spark, data_dir), "licenses") == expected
 
 
+def test_licences_are_found_inside_texts_without_blank_lines(spark):
+    full = {t.license: " ".join(t.text.split()) for t in default_templates() if "\n" in t.text}
+    cases = [
+        (textwrap.fill(text, width, break_long_words=False), name, [name])
+        for name, text in full.items()
+        for width in (40, 72, 10_000)
+    ]
+    cases += [
+        (f"{full['MPL-2.0']}\n{full['MIT']}\n{full['ISC']}", "MIT", ["ISC", "MIT", "MPL-2.0"]),
+        ("Released under\nthe MIT\nLicense", "MIT", ["MIT"]),
+        ("Released under\nthe MIT\nLicense\n" * 300, "MIT", ["MIT"]),
+    ]
+    docs = documents(spark, [f"{prose(1, 400)}\nNote\n{text}\n{prose(2, 400)}" for text, _, _ in cases])
+    found = sorted(scan_licenses(docs).select("doc_id", "license", "dice", "licenses").collect())
+    assert found == [(at, best, 1.0, stated) for at, (_, best, stated) in enumerate(cases)]
+
+
+def test_the_best_run_equals_that_of_comparing_all_runs(spark):
+    rng, vocabulary = random.Random(1), list("abcdefg")
+    wordings = [rng.choices(vocabulary, k=rng.randint(5, 25)) for _ in range(6)]
+    templates = [Template(f"L{at}", " ".join(words)) for at, words in enumerate(wordings)]
+
+    def invented():
+        copy = [word for word in rng.choice(wordings) if rng.random() > 0.15]
+        words = rng.choices(vocabulary, k=20) + copy + rng.choices(vocabulary, k=20)
+        return "".join(word + rng.choice("  \n") for word in words)
+
+    def best(text):
+        lines, found = text.split("\n"), [(0, None, None)]
+        runs = [" ".join(lines[start:end]).split() for end in range(len(lines) + 1) for start in range(end)]
+        for run, template in product(runs, templates):
+            own, other = set(pairwise(run)), set(pairwise(template.text.split()))
+            if (dice := 2 * len(own & other) / (len(own) + len(other))) >= 0.8:
+                found.append((-len(own & other) * dice, template.license, dice))
+        return min(found)[1:]
+
+    texts = [invented() for _ in range(100)]
+    expected = [(at, *best(text)) for at, text in enumerate(texts)]
+    assert 20 < sum(name is not None for _, name, _ in expected) < 100
+    assert rows_of(scan_licenses(documents(spark, texts), templates), "doc_id", "license", "dice") == expected
+
+
 def test_a_template_of_many_paragraphs_is_found_inside_a_longer_text(spark):
     terms = "\n\n".join(prose(seed, 18) for seed in range(12))
     docs = documents(spark, [f"{prose(50, 400)}\n\n{terms}\n\n{prose(51, 400)}"])
