@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import let, once
+from tallyfold.functions.arrays import let, once, prefix_sums
 from tallyfold.llm.columns import isolate, restore
 
 Permutation = Callable[[Column, Column], Column]
@@ -50,16 +50,17 @@ KNOWN_IBAN = "|".join(
 )
 OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)"
 CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-# More groups than one card has and fewer than two have, as when a year comes before one.
-CARD_AMONG_GROUPS = r"\d{4}(?:[ -]\d{4}){4,6}(?![ -]?\d)"
+ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d"
+# A card may start at any group of a run, as when a year comes before it. Possessive, so a long run needs no stack.
+FURTHER_GROUPS = rf"(?:[ -](?!{ISO_DATE}{NUMBER_END})\d{{4,6}}{NUMBER_END})*+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z\d.-]{1,253}\.[A-Za-z]{2,24}",
     "iban": rf"(?=[A-Z]{{2}}\d)(?:{KNOWN_IBAN}|{OTHER_IBAN})",
-    "card": f"{CARD_AMONG_GROUPS}|{CARD}",
+    "card": CARD + FURTHER_GROUPS,
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
     "ipv4": rf"{OCTET}(?:\.{OCTET}){{3}}",
-    "date": r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d",
+    "date": rf"{ISO_DATE}|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d",
 }
 
 
@@ -96,7 +97,10 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(PATT
         return F.coalesce(*options)
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda one: (one.kind == kind) & one.pseudonym.isNotNull())).cast("long")
+        replaced = F.filter("found", lambda one: (one.kind == kind) & one.pseudonym.isNotNull())
+        if kind == "card":
+            replaced = F.flatten(F.transform(replaced, lambda one: _valid_cards(one.value)))
+        return F.size(replaced).cast("long")
 
     values = F.when(F.col("text").rlike(r"[\d@]"), _all(F.col("text"), anywhere)).otherwise(F.array())
     work = isolate(docs, "text").withColumn("found", once(F.transform(values, replace)))
@@ -146,22 +150,42 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """Among more than four groups of digits, the first four that are valid together are the card."""
+    """Rewrite every card in a run of groups of digits. The groups between cards stay."""
 
-    def with_check_digit(body: Column) -> Column:
-        digits = F.reverse(_all(body, r"\d").cast("array<int>"))
-        terms = F.transform(digits, lambda d, i: F.when((i % 2 == 0) & (d < 9), d * 2 % 9).otherwise(d))
-        return F.concat(body, F.pmod(F.aggregate(terms, F.lit(0), lambda rest, term: rest - term), 10).cast("string"))
+    def append(done: Column, card: Column) -> Column:
+        body = F.concat(F.left(card.number, F.lit(1)), _scramble(F.substr(_card_body(card.number), F.lit(2)), permute))
+        gap = F.substr(value, F.length(done) + 1, card.start - F.length(done))
+        return F.concat(done, gap, let(body, _with_luhn_digit))
 
-    def body_of(number: Column) -> Column:
-        return F.left(number, F.length(number) - 1)
+    def finish(done: Column) -> Column:
+        return F.when(done != "", F.concat(done, F.substr(value, F.length(done) + 1)))
 
-    def rewritten(card: Column) -> Column:
-        new_body = F.concat(F.left(card, F.lit(1)), _scramble(F.substr(body_of(card), F.lit(2)), permute))
-        return F.when(card.isNotNull(), F.replace(value, card, let(new_body, with_check_digit)))
+    return F.aggregate(_valid_cards(value), F.lit(""), append, finish)
 
-    candidates = F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({CARD}))"), 1)
-    return let(F.get(F.filter(candidates, lambda number: with_check_digit(body_of(number)) == number), 0), rewritten)
+
+def _valid_cards(run: Column) -> Column:
+    """The ``start`` and ``number`` of the cards in a run of groups. Of valid windows that overlap, the first counts."""
+
+    def take(cards: Column, window: Column) -> Column:
+        last = F.get(cards, F.size(cards) - 1)
+        overlaps = window.start < last.start + F.length(last.number)
+        return F.when(overlaps, cards).otherwise(F.concat(cards, F.array(window)))
+
+    numbers = F.regexp_extract_all(run, F.lit(rf"(?=({CARD}(?!\d)|))\d+[ -]?"), 1)
+    starts = prefix_sums(F.array_prepend(F.transform(_all(run, r"\d+[ -]"), lambda group: F.length(group)), 0))
+    windows = F.zip_with(starts, numbers, lambda start, number: F.struct(start.alias("start"), number.alias("number")))
+    valid = F.filter(windows, lambda one: (one.number != "") & (_with_luhn_digit(_card_body(one.number)) == one.number))
+    return F.aggregate(valid, F.array().cast("array<struct<start: int, number: string>>"), take)
+
+
+def _with_luhn_digit(body: Column) -> Column:
+    digits = F.reverse(_all(body, r"\d").cast("array<int>"))
+    terms = F.transform(digits, lambda d, i: F.when((i % 2 == 0) & (d < 9), d * 2 % 9).otherwise(d))
+    return F.concat(body, F.pmod(F.aggregate(terms, F.lit(0), lambda rest, term: rest - term), 10).cast("string"))
+
+
+def _card_body(number: Column) -> Column:
+    return F.left(number, F.length(number) - 1)
 
 
 def _ssn(value: Column, permute: Permutation) -> Column:

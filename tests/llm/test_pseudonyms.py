@@ -67,6 +67,17 @@ def test_a_neighbouring_number_or_time_does_not_hide_a_value(spark):
     assert found == [setting.format(pseudonyms[value]) for value, setting in settings]
 
 
+def test_every_card_in_a_run_of_groups_is_rewritten_and_counted(spark):
+    # The card numbers and the date are made up for the test.
+    values = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3782 822463 10005", "1987-06-05"]
+    settings = {"2024 {0} 12/27": 1, "2024 {0} {1}": 2, "{0}-{0} {1} 7": 3, "2024 {0} {3}": 1, "2024 {0} {2} {1}": 3}
+    settings |= {"2023 2024 2025 {2}": 1, "2024 " * 5000 + "{0}": 1, "2024 " * 5000: 0}
+    pseudonyms = rewritten(spark, values)
+    result = pseudonymize(documents(spark, [setting.format(*values) for setting in settings]), "made up")
+    found = [(row.text, row.n_card) for row in sorted(result.collect())]
+    assert found == [(setting.format(*pseudonyms), n_cards) for setting, n_cards in settings.items()]
+
+
 def test_lookalikes_stay(spark):
     values = ["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-12-3456", "1.2.3.4.5", "256.1.1.1", "1900-02-29"]
     values += [
