@@ -30,7 +30,8 @@ FEATURES = {
     "symbols": ("sqrt(n_symbols / n_words)", 0.06),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.08),
     "digits": ("sqrt(n_digits / word_chars)", 0.1),
-    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
+    # Where no lines repeat, a share of three quarters is an outlier by itself, and one of a third is far from it.
+    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
 }
 # The cohorts that may judge a document, from the closest to the widest.

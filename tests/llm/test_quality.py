@@ -80,6 +80,18 @@ def test_each_source_is_judged_by_what_is_usual_for_it(spark):
     assert by_id(judge_quality(text_statistics(docs)), "kept") == [kept for _, _, kept in cases]
 
 
+def test_repeated_lines_alone_reject_a_text_only_when_they_are_extreme(spark):
+    # Made up for the test: ten lines of prose, padded until a third and nine tenths of all lines are repeats.
+    def padded(seed, n_repeats):
+        words = prose(seed, 600).split()
+        lines = [" ".join(words[start : start + 60]) for start in range(0, len(words), 60)]
+        return "\n".join(lines + ["beci"] * (n_repeats + 1))
+
+    texts = [padded(seed, 0) for seed in range(80)] + [padded(80, 6), padded(81, 99)]
+    found = rows_of(judge_quality(text_statistics(documents(spark, texts))), "doc_id", "base_failed", "kept")
+    assert found == [(at, False, at != 81) for at in range(82)]
+
+
 def test_sample_verdicts_agree_with_labels_that_the_fit_never_saw(spark, data_dir):
     found = {row.doc_id: row for row in jobs.quality_verdicts(spark, data_dir).collect()}
     for row in sample_rows(data_dir, "documents"):
