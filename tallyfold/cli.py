@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from types import UnionType
 
@@ -56,13 +57,25 @@ def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[...,
     """Run one job."""
     arguments = vars(build_parser(offered).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
+    with _logging_progress():
+        result = job(build_session(), **arguments)
+        if result_dir:
+            write_table(result, result_dir)
+        else:
+            result.show()
+
+
+@contextmanager
+def _logging_progress() -> Iterator[None]:
+    """Show the library's progress messages for the length of one job."""
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tallyfold").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
-    if result_dir:
-        write_table(result, result_dir)
-    else:
-        result.show()
+    logger = logging.getLogger("tallyfold")
+    level = logger.level
+    logger.setLevel(logging.INFO)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

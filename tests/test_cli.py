@@ -1,6 +1,7 @@
 """The command line and the JSON configuration."""
 
 import json
+import logging
 
 import pandas as pd
 import pytest
@@ -19,6 +20,12 @@ def test_every_job_is_a_documented_command():
         assert name in parser.format_help()
 
 
+def test_a_command_leaves_the_log_level_as_it_found_it(spark, tiny_dir):
+    before = logging.getLogger("tallyfold").level
+    cli.main(["monthly_cancellations", tiny_dir])
+    assert logging.getLogger("tallyfold").level == before
+
+
 def test_propensity_runs_from_csv_files_and_keeps_earlier_submissions(spark, tiny_dir, tmp_path):
     log = query(
         "SELECT * EXCLUDE (line_no) REPLACE (customer_id::TEXT AS customer_id), 'X' AS country "

@@ -126,6 +126,7 @@ def test_patience_counts_trees_without_a_strictly_higher_auc():
 
 
 def test_a_fit_is_lengthened_until_it_settles(caplog):
+    caplog.set_level("WARNING", "tallyfold")
     assert fit_until_settled(lambda n: n, lambda n: 1 / n, 3, 100, 0.05, "It") == 24 and not caplog.text
     assert fit_until_settled(lambda n: n, lambda n: 1 / n, 3, 10, 0.05, "It") == 10 and "ceiling of 10" in caplog.text
 
