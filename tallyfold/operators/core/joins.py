@@ -1,7 +1,9 @@
 """Joining a table onto rows in which a single key may hold a large share of all rows."""
 
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to every executor, together with the code of its class."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> list[int]:
     """The hashes of the keys with too many rows for one task, from a thin probe. They choose a plan, never a result."""
     limit = max_group_rows(rows.sparkSession)

@@ -50,26 +50,17 @@ def positive_probability(probabilities: Column) -> Column:
 
 def fit_fold_models(train: DataFrame, estimator: Estimator, folds: int) -> FoldModels:
     """Fit ``estimator`` once per fold to rows of ``features`` (an array), ``label`` and ``fold``."""
-
-    def fit(fold: int, table: DataFrame) -> Model:
-        learner = estimator.copy().setFeaturesCol("_vector").setProbabilityCol(f"_probability{fold}")
-        others = table.where(F.col("fold") != fold).withColumn("_vector", array_to_vector("features"))
-        return learner.setRawPredictionCol("").setPredictionCol("").fit(others)
-
-    return FoldModels(for_each_fold(train, folds, fit))
-
-
-def for_each_fold(train: DataFrame, folds: int, fit: Callable[[int, DataFrame], Model]) -> list[Model | None]:
-    """Call ``fit`` with each fold that leaves rows to learn from, and with a stored table of all rows."""
     table = training_table(train.select("features", "label", "fold", F.size("features").alias("size")))
-    # The table has a session of its own. Small batches keep the NumPy steps of a fit within the processor's cache.
-    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     values_per_fold = dict(table.groupBy("fold").agg(F.sum("size")).collect())
     tasks = max(1, math.ceil(sum(values_per_fold.values()) / FEATURE_VALUES_PER_TASK))
 
-    def fit_if_possible(fold: int) -> Model | None:
-        return fit(fold, table.drop("size").coalesce(tasks)) if values_per_fold.keys() - {fold} else None
+    def fit(fold: int) -> Model | None:
+        if not values_per_fold.keys() - {fold}:
+            return None
+        learner = estimator.copy().setFeaturesCol("_vector").setProbabilityCol(f"_probability{fold}")
+        others = table.coalesce(tasks).where(F.col("fold") != fold).withColumn("_vector", array_to_vector("features"))
+        return learner.setRawPredictionCol("").setPredictionCol("").fit(others)
 
     # Each running fit caches its own copy of the data, so only as many run as it takes to fill the cores.
     at_once = math.ceil(QUEUED_TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism / tasks)
-    return concurrently(table.sparkSession, fit_if_possible, range(folds), at_once)
+    return FoldModels(concurrently(table.sparkSession, fit, range(folds), at_once))

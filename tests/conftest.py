@@ -3,11 +3,16 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from tallyfold.functions.batches import to_matrix
 from tallyfold.operators.core.groups import MAX_GROUP_ROWS_SETTING
 from tallyfold.operators.core.joins import MAX_BROADCAST_SETTING
+from tallyfold.operators.features.matrix import feature_matrix
+from tallyfold.operators.purchases.periods import PERIOD_PRESETS
 from tallyfold.session import build_session
+from tallyfold.sources.tables import read_table
 from tests import rough_tables
 
 
@@ -41,6 +46,14 @@ def data_dir() -> str:
     return sample_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def full_matrix(spark, data_dir) -> tuple[pd.Series, pd.DataFrame]:
+    """The labels and all imputed features of the sample's training month."""
+    matrix = feature_matrix(read_table(spark, data_dir, "purchase_log"), ["2011-11"], PERIOD_PRESETS["recent"])
+    rows = matrix.rows.toArrow()
+    return rows["label"].to_pandas(), pd.DataFrame(to_matrix(rows["features"]), columns=matrix.names).fillna(-2)
+
+
 @pytest.fixture(scope="session")
 def rough_dir(spark, tmp_path_factory) -> str:
     """Small tables full of edge cases."""

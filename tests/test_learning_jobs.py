@@ -1,6 +1,7 @@
 """Jobs that fit models, checked by held-out accuracy, by brute force and by the shape of their results."""
 
 import functools
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,17 @@ import pytest
 
 from tallyfold.operators.evaluation.ensembles import fit_ensemble_weights
 from tallyfold.operators.learning.boosting import BoostingSettings
+from tallyfold.operators.learning.spend_model import SpendModel
+from tallyfold.operators.purchases.periods import Period
 from tallyfold.plans.abuse import detection
 from tallyfold.plans.photos import retrieval
-from tallyfold.plans.propensity import training
+from tallyfold.plans.propensity import stored_models, training
 from tallyfold.plans.shop import baskets, products
+from tallyfold.sources.tables import read_table
 from tests.support import pairwise_auc, query, read_csv_folder
 
+PERIODS = (Period("m", 3, 0), Period("m", 22, 0))
+
 
 @pytest.fixture(scope="module")
 def november(data_dir):
@@ -50,10 +56,18 @@ def assert_fills_template(submission, december, data_dir, column):
     assert_rivals_baseline(submission.merge(december), column)
 
 
-def test_submission_predicts_the_next_month(spark, data_dir, december, tmp_path):
-    submission = training.propensity_submission_job(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def main_run(spark, data_dir, tmp_path_factory):
+    """The submission of the main job, and the folder that it wrote."""
+    folder = tmp_path_factory.mktemp("main")
+    submission = training.propensity_submission_job(spark, data_dir, output_dir=str(folder)).toPandas()
+    [run] = folder.iterdir()
+    return submission, run
+
+
+def test_submission_predicts_the_next_month(main_run, data_dir, december):
+    submission, run = main_run
     assert_fills_template(submission, december, data_dir, "probability")
-    [run] = tmp_path.iterdir()
     written = read_csv_folder(run / "submission")
     assert list(written.columns) == ["customer_id", "probability"] and len(written) == len(submission)
     assert sorted(read_csv_folder(run / "fold_auc").fold) == list(range(10))
@@ -63,6 +77,54 @@ def test_submission_predicts_the_next_month(spark, data_dir, december, tmp_path)
     np.testing.assert_allclose(ranking.importance, counts.mean(axis=1))
 
 
+def test_the_ranking_is_that_of_the_main_job_and_favours_telling_features(spark, data_dir, main_run, full_matrix):
+    ranking = training.propensity_feature_ranking(spark, data_dir).toPandas().set_index("feature").sort_index()
+    delivered = read_csv_folder(main_run[1] / "feature_importance").set_index("feature").sort_index()
+    pd.testing.assert_frame_equal(ranking, delivered)
+    labels, features = full_matrix
+    assert not ranking.loc[features.nunique() == 1].any(axis=None)
+    assert any(abs(pairwise_auc(labels, features[name]) - 0.5) > 0.15 for name in ranking.importance.nlargest(10).index)
+
+
+def test_a_new_session_repeats_the_submission_from_the_stored_model(spark, data_dir, main_run):
+    submission, run = main_run
+    scores = stored_models.score_stored_model(spark.newSession(), str(run / "model"), f"{data_dir}/purchase_log.parquet")
+    both = submission.dropna().merge(scores.toPandas(), on="customer_id", how="left")
+    assert len(both) > 500 and (both.probability_x == both.probability_y).all()
+
+
+def test_a_stored_model_scores_later_months_from_earlier_lines_only(spark, data_dir, november, december, tmp_path):
+    options = {"periods": PERIODS, "model": BoostingSettings(patience=30), "output_dir": str(tmp_path)}
+    scores = stored_models.stored_model_scoring(spark, data_dir, **options).toPandas()
+    for month, customers in {"2011-11": november, "2011-12": december}.items():
+        own, written = scores[scores.year_month == month], read_csv_folder(tmp_path / "predictions" / month)
+        assert sorted(own.customer_id) == sorted(customers.customer_id) == sorted(written.customer_id)
+        assert_rivals_baseline(own.merge(customers), "probability")
+
+    model, log = SpendModel.load(spark, str(tmp_path / "model")), read_table(spark, data_dir, "purchase_log")
+    before = model.score(log.where("order_date < '2011-11-01'"), ["2011-11"]).toPandas()
+    assert len(before.merge(scores)) == len(november)
+    with pytest.raises(ValueError, match="features that the models were fitted on"):
+        replace(model, rules=[{"total": ["sum"]}] * len(PERIODS)).score(log, ["2011-11"])
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="holds no spend model"):
+        SpendModel.load(spark, str(tmp_path))
+
+
+def test_training_is_paused_and_then_runs_until_patience_ends(spark, data_dir, november, tmp_path):
+    options = {"periods": PERIODS, "patience": 60, "output_dir": str(tmp_path)}
+    scores = stored_models.resumable_propensity_training(spark, data_dir, **options).toPandas().merge(november)
+    assert len(scores) == len(november) and (scores.label == scores.truth).all()
+    assert (scores.n_trees == scores.best_trees + 60).all()
+    folds = [fold for _, fold in scores.groupby("fold")]
+    best, paused = ([pairwise_auc(own.label, own[name]) for own in folds] for name in ("probability", "paused_probability"))
+    assert np.all(np.greater_equal(best, paused)) and np.mean(best) > pairwise_auc(november.truth, november.baseline) - 0.05
+    [run] = tmp_path.glob("run_*")
+    assert SpendModel.load(spark, str(run / "model")).trees.sizes() == [own.best_trees.iloc[0] for own in folds]
+    np.testing.assert_allclose(read_csv_folder(run / "fold_auc").mean_auc, np.mean(best))
+
+
 def test_learning_curves_end_when_patience_runs_out(spark, data_dir, november, tmp_path):
     curves = training.propensity_learning_curves(spark, data_dir, patience=8, output_dir=str(tmp_path)).toPandas()
     scores = pd.read_parquet(tmp_path / "scores").merge(november)
