@@ -121,6 +121,11 @@ def one_hot(index: Column, length: int) -> Column:
     return F.array(*[(index == slot).cast("int") for slot in range(length)])
 
 
+def spaced(values: Column | str) -> Column:
+    """The values as one text, at full precision and with single spaces between them."""
+    return F.array_join((F.col(values) if isinstance(values, str) else values).cast("array<string>"), " ")
+
+
 def unit_length(vector: Column) -> Column:
     """The vector scaled to length 1. A zero vector stays zero."""
     return let(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda value: ratio(value, length)))

@@ -51,19 +51,7 @@ def nearest_neighbours(
 
     Similarities are compared rounded to ``decimals``, and ties go to the lower id. A zero vector has similarity 0.
     """
-    search = _Search(gallery, k, decimals, tile_rows)
-    queries = queries.select("id", "vector", F.lit(-1.0).alias("floor"))
-    if search.size <= TILES_WITHOUT_CELLS * tile_rows:
-        return search.best(search.matches(queries.withColumn("cells", F.lit([0])), search.gallery)).drop("visit")
-
-    centres, members = search.divide(math.ceil(CELLS_PER_TILE * search.size / tile_rows))
-    queries = materialize(queries.withColumn("cells", _nearest_cells(centres, 1)))
-    at_home = materialize(search.matches(queries, members))
-    kth_best = search.best(at_home).where(F.col("rank") == k)
-    floors = kth_best.select("id", (F.col("similarity") - 2 * 10.0**-decimals).alias("floor"))
-    floored = queries.drop("floor").join(floors, "id", "left").fillna(-1.0, ["floor"])
-    elsewhere = materialize(floored.withColumn("cells", _promising_cells(centres, members)))
-    return search.best(at_home.unionByName(search.matches(elsewhere, members))).drop("visit")
+    return _exact_search(queries, gallery, k, decimals, tile_rows).drop("visit", "level")
 
 
 def approximate_neighbours(
@@ -86,7 +74,7 @@ def approximate_neighbours(
     trial = materialize(trial.withColumn("cells", _nearest_cells(centres, MAX_CELLS)))
     last_visit = search.best(search.matches(trial, members)).agg(F.ceil(F.percentile("visit", recall))).first()[0]
     visiting = materialize(queries.withColumn("cells", _nearest_cells(centres, (last_visit or 0) + 1)))
-    return search.best(search.matches(visiting, members)).drop("visit")
+    return search.best(search.matches(visiting, members)).drop("visit", "level")
 
 
 def similar_items(vectors: DataFrame, k: int, decimals: int = COSINE_DECIMALS) -> DataFrame:
@@ -95,19 +83,46 @@ def similar_items(vectors: DataFrame, k: int, decimals: int = COSINE_DECIMALS) -
     return nearest_neighbours(vectors, vectors, k, decimals)
 
 
+def neighbour_links(vectors: DataFrame, k: int, decimals: int) -> DataFrame:
+    """Links from each row of a stored table to its ``k`` nearest others, at the rounded ``distance`` of 1 less the cosine."""
+    found = _exact_search(vectors, vectors, k, decimals, TILE_ROWS)
+    return found.select("id", "neighbour_id", ((10**decimals - F.col("level")) / 10**decimals).alias("distance"))
+
+
 def retrieval_classify(queries: DataFrame, gallery: DataFrame, k: int, decimals: int = COSINE_DECIMALS) -> DataFrame:
     """Give each query the ``label`` most of its ``k`` nearest gallery rows have; ties go to the lowest label.
 
     Returns ``id, label, votes`` and the ``best_similarity`` among the neighbours.
     """
-    labels = gallery.select(F.col("id").alias("neighbour_id"), "label")
-    neighbours = nearest_neighbours(queries, gallery, k, decimals).join(labels, "neighbour_id")
-    winner = F.mode("label", deterministic=True)
+    return neighbour_vote(nearest_neighbours(queries, gallery, k, decimals), gallery).drop("neighbours")
+
+
+def neighbour_vote(found: DataFrame, gallery: DataFrame) -> DataFrame:
+    """The rows of ``retrieval_classify`` from the result of any search, with the ids of the ``neighbours`` by rank."""
+    neighbours = found.join(gallery.select(F.col("id").alias("neighbour_id"), "label"), "neighbour_id")
     ballots = neighbours.groupBy("id").agg(
-        winner.alias("label"), F.collect_list("label").alias("cast"), F.max("similarity").alias("best_similarity")
+        F.mode("label", deterministic=True).alias("label"),
+        F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "label"))).alias("cast"),
+        F.max("similarity").alias("best_similarity"),
     )
-    votes = F.size(F.filter("cast", lambda vote: vote == F.col("label")))
-    return ballots.select("id", "label", votes.alias("votes"), "best_similarity")
+    votes = F.size(F.filter("cast", lambda vote: vote.label == F.col("label"))).alias("votes")
+    return ballots.select("id", "label", votes, "best_similarity", F.col("cast.neighbour_id").alias("neighbours"))
+
+
+def _exact_search(queries: DataFrame, gallery: DataFrame, k: int, decimals: int, tile_rows: int) -> DataFrame:
+    search = _Search(gallery, k, decimals, tile_rows)
+    queries = queries.select("id", "vector", F.lit(-1.0).alias("floor"))
+    if search.size <= TILES_WITHOUT_CELLS * tile_rows:
+        return search.best(search.matches(queries.withColumn("cells", F.lit([0])), search.gallery))
+
+    centres, members = search.divide(math.ceil(CELLS_PER_TILE * search.size / tile_rows))
+    queries = materialize(queries.withColumn("cells", _nearest_cells(centres, 1)))
+    at_home = materialize(search.matches(queries, members))
+    kth_best = search.best(at_home).where(F.col("rank") == k)
+    floors = kth_best.select("id", (F.col("similarity") - 2 * 10.0**-decimals).alias("floor"))
+    floored = queries.drop("floor").join(floors, "id", "left").fillna(-1.0, ["floor"])
+    elsewhere = materialize(floored.withColumn("cells", _promising_cells(centres, members)))
+    return search.best(at_home.unionByName(search.matches(elsewhere, members)))
 
 
 class _Search:
@@ -127,7 +142,7 @@ class _Search:
         training = self.gallery.sample(min(1.0, n_cells * TRAINING_ROWS_PER_CELL / self.size), DEFAULT_SEED)
         points = training.select(array_to_vector(unit_length(F.col("vector"))).alias("features"))
         model = KMeans(k=n_cells, initMode="random", maxIter=5, seed=DEFAULT_SEED).fit(training_table(points))
-        centres = self.gallery.sparkSession.sparkContext.broadcast(_unit_rows(np.array(model.clusterCenters())))
+        centres = self.gallery.sparkSession.sparkContext.broadcast(unit_rows(np.array(model.clusterCenters())))
 
         def closest(cosines: np.ndarray) -> pa.Array:
             fields = [cosines.argmax(axis=1).astype(np.int32), cosines.max(axis=1)]
@@ -170,7 +185,7 @@ class _Search:
     def best(self, matches: DataFrame) -> DataFrame:
         """Each query's best ``k`` of its matches."""
         ranked = top_k(matches, "level", self.k, "neighbour_id", by=["id"])
-        return ranked.select("id", "rank", "neighbour_id", "similarity", "visit")
+        return ranked.select("id", "rank", "neighbour_id", "similarity", "visit", "level")
 
 
 def best_in_tile(queries: pa.Table, gallery: pa.Table, keep: int, decimals: int) -> pa.Table:
@@ -179,9 +194,9 @@ def best_in_tile(queries: pa.Table, gallery: pa.Table, keep: int, decimals: int)
     blocks = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     if len(queries) and len(gallery):
         floors = queries["floor"].to_numpy()
-        visitors, residents = (_unit_rows(to_matrix(side["vector"])) for side in (queries, gallery))
+        visitors, residents = (unit_rows(to_matrix(side["vector"])) for side in (queries, gallery))
         for rows, columns, cosines in reachable_blocks(visitors, residents, floors):
-            found, *rest = _best_in_block(cosines, columns, floors[rows], keep, decimals)
+            found, *rest = best_in_block(cosines, columns, floors[rows], keep, decimals)
             blocks.append((rows[found], *rest))
     rows, columns, similarity, level = map(np.concatenate, zip(*blocks))
     return pa.table(
@@ -199,7 +214,7 @@ def reachable_blocks(
     visitors: np.ndarray, residents: np.ndarray, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of cosines between unit vectors, with their rows and columns, that hold every pair reaching its floor."""
-    middle = _unit_rows(residents.mean(axis=0, keepdims=True))[0]
+    middle = unit_rows(residents.mean(axis=0, keepdims=True))[0]
     by_angle = np.argsort(-residents @ middle)
     residents = residents[by_angle]
     angles, own = _angles(residents @ middle), _angles(visitors @ middle)
@@ -213,7 +228,7 @@ def reachable_blocks(
         yield rows, by_angle[band], visitors[rows] @ residents[band].T
 
 
-def _best_in_block(
+def best_in_block(
     cosines: np.ndarray, numbers: np.ndarray, floors: np.ndarray, keep: int, decimals: int
 ) -> tuple[np.ndarray, ...]:
     """The row, column number, cosine and level of each row's best cells. Only those near the cut are sorted."""
@@ -231,7 +246,8 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. A zero row stays zero."""
     matrix = matrix.astype(np.float64)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1.0)
@@ -239,7 +255,7 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def _cosine_blocks(vectors: pa.Array | pa.ChunkedArray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """The cosines of vectors with unit ``targets``, for as many vectors at a time as fill one block."""
-    units, step = _unit_rows(to_matrix(vectors)), math.ceil(BLOCK_COSINES / len(targets))
+    units, step = unit_rows(to_matrix(vectors)), math.ceil(BLOCK_COSINES / len(targets))
     for start in range(0, len(units), step):
         part = slice(start, start + step)
         yield part, units[part] @ targets.T

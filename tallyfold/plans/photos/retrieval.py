@@ -6,16 +6,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import argmax, is_usable, unit_length
+from tallyfold.functions.arrays import argmax, is_usable, spaced, unit_length
 from tallyfold.functions.numbers import TOLERANCE, snap_to_zero
 from tallyfold.functions.paths import is_evaluation_path
 from tallyfold.operators.evaluation.losses import cross_entropy, evaluate, focal_loss
+from tallyfold.operators.evaluation.metrics import multiclass_summary
 from tallyfold.operators.learning import neighbours, prototypes
 from tallyfold.operators.learning.cross_fitting import fit_fold_models
+from tallyfold.operators.learning.hash_search import hashed_neighbours
 from tallyfold.operators.learning.splits import with_folds
 from tallyfold.operators.vision.datasets import labelled_photos
+from tallyfold.sources.sinks import write_csv
 from tallyfold.sources.tables import read_table
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +54,45 @@ def approx_gallery_search(
     return found.select(F.col("id").alias("photo_id"), "rank", "neighbour_id", "neighbour_class", "similarity")
 
 
+def hashed_cosine_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 30, dim: int = 64, every: int = 50, recall: float = 0.95
+) -> DataFrame:
+    """Find similar item vectors through hash buckets, for each id that is divisible by ``every``, among all rows."""
+    items = read_table(spark, data_dir, "embeddings").where(neighbours.searchable(F.col("embedding"), dim))
+    gallery = items.selectExpr("vec_id AS id", "embedding AS vector", "vec_id AS group")
+    found = hashed_neighbours(gallery.where(F.col("id") % every == 0), gallery, k, recall, RANKING_DECIMALS)
+    return found.rows.withColumnRenamed("id", "vec_id")
+
+
+def retrieval_cross_validation(
+    spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.95, output_dir: str | None = None
+) -> DataFrame:
+    """Classify every photo by the vote of similar labelled photos of other people, found through hash buckets.
+
+    The accuracy and macro F1 over the labelled photos are written and logged.
+    """
+    listed = read_table(spark, data_dir, "face_photos")
+    labels = labelled_photos(listed).selectExpr("photo_id AS id", "subject AS group", "class_id AS label")
+    searchable = _embeddings(spark, data_dir).where(neighbours.searchable(F.col("embedding"), PHOTO_DIM))
+    photos = materialize(searchable.join(listed, "photo_id", "left_semi").toDF("id", "vector").join(labels, "id", "left"))
+    gallery = photos.where("label IS NOT NULL")
+    votes = neighbours.neighbour_vote(hashed_neighbours(photos, gallery, k, recall, RANKING_DECIMALS).rows, gallery)
+    judged = materialize(votes.withColumnRenamed("label", "prediction").join(photos.select("id", "label"), "id"))
+
+    confusion = judged.dropna(subset="label").groupBy("label", "prediction").agg(F.count("*").alias("n"))
+    report = materialize(multiclass_summary(confusion).drop("classes"))
+    write_csv(report, f"{output_folder(spark, output_dir, 'retrieval_validation')}/report")
+    logger.info("%s labelled photos: accuracy %s, macro F1 %s", *report.first())
+    return judged.select(
+        F.col("id").alias("photo_id"),
+        F.col("label").alias("class_id"),
+        spaced("neighbours").alias("neighbours"),
+        "best_similarity",
+        F.col("prediction").alias("predicted_class"),
+        "votes",
+    )
+
+
 def cosine_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every photo against the mean embedding of each class, and mark its best class."""
     centres = prototypes.class_prototypes(_labelled_embeddings(spark, data_dir), "class_id", "embedding", PHOTO_DIM)
