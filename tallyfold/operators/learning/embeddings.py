@@ -3,34 +3,31 @@
 A table of vectors has the columns ``id`` and ``vector``.
 """
 
-import math
-
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import PCA, Word2Vec
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.core.running import position, running
+from tallyfold.operators.core.joins import lookup
+from tallyfold.operators.core.running import running, total
+from tallyfold.operators.learning.factorization import Factorization, factorize, logistic_deviance, squared_error
 from tallyfold.operators.learning.fitting import fit_until_settled, training_table
 from tallyfold.operators.learning.splits import DEFAULT_SEED
-from tallyfold.operators.purchases.baskets import basket_segments
+from tallyfold.operators.purchases.baskets import weighted_co_occurrence
 from tallyfold.operators.purchases.sales import product_sales
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
-VECTOR_SCHEMA = "id string, vector array<double>"
 CONTEXT_WINDOW = 541
 MIN_PRODUCT_LINES = 5
-# Longer baskets become several overlapping sentences, so that no row is unbounded.
-SENTENCE_LENGTH = 4000
-# Word2Vec averages one model per partition, and each needs enough lines to learn from.
-WORDS_PER_PARTITION, MAX_PARTITIONS = 60_000, 1024
+# Frequencies are flattened by this power, both to draw noise products and to weigh pairs.
+FLATTENING = 0.75
+# From this weight on, a pair counts in full.
+FULL_PAIR_WEIGHT = 100
+# The table from which noise products are drawn has this many slots for the average product.
+NOISE_SLOTS_PER_PRODUCT = 64
 # An iterative fit has settled when twice the iterations explain less than this share more of the variance.
 SETTLED_GAIN = 0.01
-# Every two ALS blocks exchange factors, so there are only as many as the matrix needs.
-MIN_ALS_BLOCKS = 16
-PAIRS_PER_ALS_BLOCK = 2_000_000
 
 
 def item2vec(
@@ -38,68 +35,72 @@ def item2vec(
     dim: int = 100,
     window: int = CONTEXT_WINDOW,
     min_lines: int = MIN_PRODUCT_LINES,
-    passes: int = 1,
-    partitions: int | None = None,
+    negatives: float = 5,
+    max_passes: int = 48,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Skip-gram vectors, with baskets as sentences, for the base products that have at least ``min_lines`` lines.
 
-    The vectors depend on the number of ``partitions``, which by default follows the number of lines and nothing else.
+    As in Mikolov et al. (2013), the vectors learn to tell a product's true context from ``negatives`` noise products
+    for each context line. Equal examples are counted first and then fitted together, and a product has the same vector
+    as a word and as context. One that never has another such product in its context has the zero vector.
     """
-    n_words = product_sales(log).where(F.col("n_lines") >= min_lines).agg(F.sum("n_lines")).first()[0]
-    if not n_words:
-        return log.sparkSession.createDataFrame([], VECTOR_SCHEMA)
-    learner = Word2Vec(
-        inputCol="products",
-        vectorSize=dim,
-        windowSize=window,
-        minCount=min_lines,
-        maxIter=passes,
-        maxSentenceLength=max(SENTENCE_LENGTH, window) + window,
-        numPartitions=partitions or min(math.ceil(n_words / WORDS_PER_PARTITION), MAX_PARTITIONS),
-        seed=seed,
-    )
-    vectors = learner.fit(basket_sentences(log, window)).getVectors()
-    return vectors.select(F.col("word").alias("id"), vector_to_array("vector").alias("vector"))
-
-
-def basket_sentences(log: DataFrame, window: int = CONTEXT_WINDOW) -> DataFrame:
-    """Baskets as bounded arrays of ``products``, such that any two lines up to ``window`` apart share one.
+    products = materialize(product_sales(log).where(F.col("n_lines") >= min_lines).selectExpr("product id", "n_lines"))
+    contexts = weighted_co_occurrence(log, window).selectExpr("product_a AS id", "product_b AS other", "n_pairs")
+    for side in ("id", "other"):
+        contexts = lookup(contexts, products.selectExpr(f"id AS {side}"), [side], "left_semi")
+    contexts = materialize(contexts)
+    examples = skip_gram_examples(contexts, products, negatives, draws=2 * dim, seed=seed)
+    model = factorize(examples, Factorization(dim, logistic_deviance, 0.002, max_passes=max_passes, seed=seed))
+    release(contexts)
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dim)).alias("vector")
+    return products.join(model, "id", "left").select("id", vector)
+
+
+def skip_gram_examples(
+    contexts: DataFrame, products: DataFrame, negatives: float, draws: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Pairs with their ``weight`` of examples, of which the share ``target`` are true contexts and the rest noise.
 
-    Pairs that lie wholly inside the overlap of two sentences occur in both.
+    ``contexts`` counts the ``n_pairs`` of ``id`` before ``other``, and ``products`` each id's ``n_lines``; both should
+    be stored. Noise follows the flattened frequency. A pair that occurs gets exactly the noise that is expected for it.
+    The others are far too many to list, so each product makes ``draws`` that stand for them, with the same expectation.
     """
-    return basket_segments(log, max(SENTENCE_LENGTH, window), overlap=window)
+    ends = contexts.select(F.explode(F.array("id", "other")).alias("id"), "n_pairs")
+    words = ends.groupBy("id").agg((negatives * F.sum("n_pairs") / 2).alias("n_noise")).join(products, "id")
+    flattened = F.pow("n_lines", FLATTENING)
+    slots_per_unit = NOISE_SLOTS_PER_PRODUCT / (products.agg(F.avg(flattened)).first()[0] or 1)
+    words = materialize(words.select("id", "n_noise", F.ceil(flattened * slots_per_unit).alias("n_slots")))
+    all_slots = words.agg(F.sum("n_slots")).first()[0] or 1
+
+    described = lookup(lookup(contexts, words, ["id"]), words.toDF("other", "other_noise", "other_slots"), ["other"])
+    expected = F.expr("n_noise * other_slots + other_noise * n_slots") / all_slots
+    observed = described.select("id", "other", "n_pairs", expected.alias("expected"))
+
+    own_slots = "explode(sequence(last_slot - n_slots, last_slot - 1)) AS slot"
+    slots = running(words, [], ["id"], last_slot=total(F.col("n_slots"))).selectExpr("id AS other", own_slots)
+    numbered = words.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    hits = numbered.withColumn("slot", F.pmod(F.xxhash64(F.lit(seed), "draw", "id"), all_slots)).join(slots, "slot")
+    drawn = hits.where("id != other").selectExpr(
+        "least(id, other) AS id", "greatest(id, other) AS other", f"n_noise / {draws} AS drawn"
+    )
+
+    n_true, n_noise = F.coalesce(F.sum("n_pairs"), F.lit(0)), F.coalesce(F.sum("expected"), F.sum("drawn"))
+    pairs = observed.unionByName(drawn, allowMissingColumns=True).groupBy("id", "other")
+    return pairs.agg((n_true + n_noise).alias("weight"), (n_true / (n_true + n_noise)).alias("target"))
 
 
 def factorize_co_occurrence(
-    pairs: DataFrame, dim: int = 128, max_iterations: int = 48, ridge: float = 0.02, seed: int = DEFAULT_SEED
+    pairs: DataFrame, dim: int = 128, max_passes: int = 48, ridge: float = 0.015, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Vectors whose dot products fit ``ln(1 + weight)`` of product pairs, by alternating least squares.
+    """Vectors and biases that fit the logarithm of each product pair's ``weight``, as in Pennington et al. (2014).
 
-    The matrix is symmetric, so each product's two factors are averaged, as in Pennington et al. (2014).
+    A pair's squared error counts with ``min(1, weight / 100) ** 0.75``, so that chance meetings say little, and absent
+    pairs play no part. Returns the rows of ``factorize``.
     """
-    spark = pairs.sparkSession
-    pairs = materialize(pairs.select("product_a", "product_b", F.log1p("weight").alias("rating")))
-    products = pairs.select(F.explode(F.array("product_a", "product_b")).alias("id")).distinct()
-    numbers = materialize(running(materialize(products), [], ["id"], number=position()))
-    if numbers.isEmpty():
-        return spark.createDataFrame([], VECTOR_SCHEMA)
-    numbered = pairs.join(numbers.toDF("product_a", "a"), "product_a").join(numbers.toDF("product_b", "b"), "product_b")
-    ratings = training_table(numbered.selectExpr("stack(2, a, b, b, a) AS (user, item)", "rating"))
-    n_pairs, variance = pairs.agg(F.count("*"), F.var_pop("rating")).first()
-    blocks = max(min(spark.sparkContext.defaultParallelism, MIN_ALS_BLOCKS), n_pairs // PAIRS_PER_ALS_BLOCK)
-    learner = ALS(rank=dim, regParam=ridge, seed=seed).setNumBlocks(blocks)
-
-    def squared_error(model: ALSModel) -> float:
-        return model.transform(ratings).agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0]
-
-    def fit(iterations: int) -> ALSModel:
-        return learner.setMaxIter(iterations).fit(ratings)
-
-    model = fit_until_settled(fit, squared_error, 3, max_iterations, SETTLED_GAIN * variance, "The factorisation")
-    factors = model.userFactors.toDF("number", "left").join(model.itemFactors.toDF("number", "right"), "number")
-    mean = F.zip_with("left", "right", lambda left, right: (left + right) / 2)
-    return numbers.join(factors, "number").select("id", mean.alias("vector"))
+    trust = F.pow(F.least(F.col("weight") / FULL_PAIR_WEIGHT, F.lit(1.0)), FLATTENING)
+    weighted = pairs.select("product_a", "product_b", trust, F.log("weight")).toDF("id", "other", "weight", "target")
+    return factorize(weighted, Factorization(dim, squared_error, ridge, max_passes=max_passes, seed=seed))
 
 
 def cluster_items(vectors: DataFrame, k: int = 7, max_iterations: int = 80, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import unit_length
+from tallyfold.functions.arrays import spaced, unit_length
+from tallyfold.functions.numbers import snap_to_zero
 from tallyfold.operators.core.profiling import count_above
 from tallyfold.operators.core.ranking import top_k
-from tallyfold.operators.learning import embeddings
-from tallyfold.operators.learning.neighbours import similar_items
+from tallyfold.operators.learning import embeddings, hierarchy
+from tallyfold.operators.learning.neighbours import nearest_neighbours, neighbour_links, similar_items
 from tallyfold.operators.purchases import baskets
 from tallyfold.operators.purchases.sales import product_sales
-from tallyfold.sources.sinks import write_csv
+from tallyfold.sources.sinks import store, write_csv
 from tallyfold.sources.tables import read_table
 from tallyfold.workspace import materialize, output_folder
 
+# Products whose distances agree to this many decimals merge at once.
+DISTANCE_DECIMALS = 9
+
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each order's base products in file order."""
@@ -56,23 +60,67 @@ def weighted_co_occurrence(
     return baskets.weighted_co_occurrence(read_table(spark, data_dir, "purchase_log"), window)
 
 
-def basket_embedding_study(
-    spark: SparkSession, data_dir: str, *, k: int = 30, passes: int = 1, partitions: int | None = None
-) -> DataFrame:
+def basket_embedding_study(spark: SparkSession, data_dir: str, *, k: int = 30, max_passes: int = 48) -> DataFrame:
     """Learn word vectors for products and list each one's nearest neighbours.
 
     ``in_top_ten`` checks a neighbour against plain counting: is it among the product's ten strongest co-purchases?
     """
     log = read_table(spark, data_dir, "purchase_log")
-    vectors = embeddings.item2vec(log, passes=passes, partitions=partitions)
+    vectors = embeddings.item2vec(log, max_passes=max_passes)
     checked = baskets.neighbour_agreement(_neighbours(vectors, k), log, 10)
     return checked.select("product", "rank", "neighbour", "similarity", F.col("co_purchased").alias("in_top_ten"))
 
 
-def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20, max_iterations: int = 48) -> DataFrame:
+def co_occurrence_embedding(spark: SparkSession, data_dir: str, *, k: int = 20, max_passes: int = 48) -> DataFrame:
     """Learn product vectors by factorising the weighted pair matrix, and list each one's nearest neighbours."""
     pairs = baskets.weighted_co_occurrence(read_table(spark, data_dir, "purchase_log"))
-    return _neighbours(embeddings.factorize_co_occurrence(pairs, max_iterations=max_iterations), k)
+    return _neighbours(embeddings.factorize_co_occurrence(pairs, max_passes=max_passes), k)
+
+
+def co_occurrence_model_export(
+    spark: SparkSession, data_dir: str, *, dim: int = 128, max_passes: int = 48, output_dir: str | None = None
+) -> DataFrame:
+    """Fit a vector and a bias per product to the weighted pair matrix, and store them with the loss that remains.
+
+    The table is written to the folder ``vectors``, where ``similar_products`` can search it.
+    """
+    pairs = baskets.weighted_co_occurrence(read_table(spark, data_dir, "purchase_log"))
+    model = embeddings.factorize_co_occurrence(pairs, dim, max_passes).withColumnRenamed("id", "product")
+    stored = store(model, f"{output_folder(spark, output_dir, 'co_occurrence_model')}/vectors")
+    return stored.withColumns({"vector": spaced("vector"), "loss": snap_to_zero(F.col("loss"))})
+
+
+def similar_products(spark: SparkSession, vectors_dir: str, product: str, *, k: int = 20) -> DataFrame:
+    """List one product's nearest others by cosine, from a stored table of ``product`` and ``vector``."""
+    vectors = spark.read.parquet(vectors_dir).selectExpr("product AS id", "vector")
+    found = nearest_neighbours(vectors.where(F.col("id") == product), vectors, k)
+    return found.withColumnsRenamed({"id": "product", "neighbour_id": "neighbour"})
+
+
+def product_merge_tree(
+    spark: SparkSession, data_dir: str, *, k: int = 30, level: float = 0.25, output_dir: str | None = None
+) -> DataFrame:
+    """Build the whole hierarchy of products from their basket vectors, so that any level of it can be read off.
+
+    A product is linked to its ``k`` nearest others, at a distance of 1 less the cosine, and clusters merge by single
+    linkage. The table is written to the folder ``tree``, and its cut at ``level`` to ``clusters``.
+    """
+    vectors = materialize(embeddings.item2vec(read_table(spark, data_dir, "purchase_log")))
+    merges = hierarchy.merge_tree(neighbour_links(vectors, k, DISTANCE_DECIMALS))
+    folder = output_folder(spark, output_dir, "merge_tree")
+    tree = store(vectors.join(merges, "id", "left").withColumnRenamed("id", "product"), f"{folder}/tree")
+    cut_product_tree(spark, f"{folder}/tree", level=level, output_dir=folder)
+    return tree.withColumn("vector", spaced("vector"))
+
+
+def cut_product_tree(
+    spark: SparkSession, tree_dir: str, *, level: float = 0.25, output_dir: str | None = None
+) -> DataFrame:
+    """Cut a stored product hierarchy at a distance, and write the cluster map that ``cluster_monthly_sales`` reads."""
+    tree = spark.read.parquet(tree_dir).withColumnRenamed("product", "id")
+    clusters = materialize(hierarchy.cut_tree(tree, level).withColumnRenamed("id", "prod_id"))
+    write_csv(clusters, f"{output_folder(spark, output_dir, 'cluster_map')}/clusters")
+    return clusters
 
 
 def product_cluster_map(
@@ -81,7 +129,7 @@ def product_cluster_map(
     *,
     k: int = 7,
     dim: int = 32,
-    max_iterations: int = 48,
+    max_passes: int = 48,
     max_cluster_iterations: int = 80,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -92,7 +140,7 @@ def product_cluster_map(
     """
     log = read_table(spark, data_dir, "purchase_log")
     sold = product_sales(log).where(F.col("n_lines") >= embeddings.MIN_PRODUCT_LINES)
-    vectors = embeddings.factorize_co_occurrence(baskets.weighted_co_occurrence(log), dim, max_iterations)
+    vectors = embeddings.factorize_co_occurrence(baskets.weighted_co_occurrence(log), dim, max_passes)
     direction = F.coalesce(unit_length(F.col("vector")), F.array_repeat(F.lit(0.0), dim))
     directions = sold.join(vectors, F.col("product") == F.col("id"), "left").select(
         F.col("product").alias("prod_id"), "n_lines", direction.alias("vector")
