@@ -5,7 +5,8 @@ A statistic is one of:
 * a name: ``mean``, ``max``, ``min``, ``sum``, ``count``, ``std``, ``skew``, ``median``, ``range``, ``iqr`` for numeric
   columns, and ``nunique``, ``first``, ``last`` for any column;
 * a function from a column to a Spark aggregate, or an aggregating pandas or Arrow UDF;
-* a ``QuantileStatistic``, computed from exact quantiles.
+* a ``QuantileStatistic``, computed from exact quantiles;
+* a ``MergeableStatistic``, written in Python and computed in pieces.
 
 All named statistics come from one aggregation. Quantiles and distinct counts need the values themselves: a group that
 fits a task gathers them in an array, and the few that do not fit go through ``exact_quantiles`` and a distributed
@@ -24,6 +25,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 from tallyfold.functions.arrays import array_sum, let
 from tallyfold.functions.numbers import TOLERANCE
 from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
+from tallyfold.operators.core.mergeable import MergeableStatistic, aggregate_mergeable
 from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.workspace import materialize
 
@@ -62,19 +64,22 @@ class QuantileStatistic:
     finish: Callable[..., Column]
 
 
+CustomStatistic = QuantileStatistic | MergeableStatistic | Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class NamedStatistic:
     """A statistic together with the name its output column gets."""
 
     name: str
-    compute: str | QuantileStatistic | Callable[[Column], Column]
+    compute: str | CustomStatistic
 
 
-Statistic = str | QuantileStatistic | NamedStatistic | Callable[[Column], Column]
+Statistic = str | CustomStatistic | NamedStatistic
 Rule = Mapping[str, Sequence[Statistic]]
 
 
-def custom_statistic(name: str, compute: QuantileStatistic | Callable[[Column], Column]) -> NamedStatistic:
+def custom_statistic(name: str, compute: CustomStatistic) -> NamedStatistic:
     """Name a statistic of your own. Unnamed ones are called ``custom_0``, ``custom_1``, ... across the whole rule."""
     return NamedStatistic(name, compute)
 
@@ -110,7 +115,7 @@ def aggregate_features(
     Nulls, and NaN in numeric statistics, are skipped. Without values ``sum``, ``count`` and ``nunique`` are 0 and the
     other named statistics null. ``std`` is the sample deviation; ``skew`` is bias-corrected, null under three values
     and 0 for constant ones. ``first`` and ``last`` follow ``order_by``. A pandas or Arrow UDF receives a whole group by
-    its nature, so prefer the other kinds of statistic where groups can be huge.
+    its nature, so write a ``MergeableStatistic`` where groups can be huge.
     """
     return Aggregation(rule, prefix, order_by).apply(rows, keys)
 
@@ -126,12 +131,13 @@ class Aggregation:
     ):
         self.prefix, self.order_by, self.units = prefix, order_by, units or {}
         self.features = _features(rule)
+        self.mergeable = {name: how for name, how in self.features.items() if isinstance(how[1], MergeableStatistic)}
         # The series are numbered, and each lists the aggregates and the quantiles that its statistics need.
         self.series, self.parts, self.probabilities = {}, {}, {}
         for column, statistic in self.features.values():
             if statistic in ("first", "last") and not order_by:
                 raise ValueError(f"The statistic {statistic!r} needs order_by.")
-            if statistic in GENERAL_STATISTICS or callable(statistic):
+            if statistic in GENERAL_STATISTICS or _has_own_aggregate(statistic):
                 continue
             series = self.series.setdefault(column, f"_series{len(self.series)}")
             used = re.findall(r"{(\w+)}", FORMULAS[statistic]) if isinstance(statistic, str) else []
@@ -145,7 +151,7 @@ class Aggregation:
     @property
     def gathers_values(self) -> bool:
         """Whether the rule has a statistic that needs a group's values at hand, so that heavy groups matter."""
-        return bool(self.probabilities or self._named("nunique"))
+        return bool(self.probabilities or self.mergeable or self._named("nunique"))
 
     def apply(self, rows: DataFrame, keys: Sequence[str], groups: Groups | None = None) -> DataFrame:
         """Aggregate the rows. ``groups`` may say which of their groups are heavy, if that is known already."""
@@ -155,17 +161,17 @@ class Aggregation:
             raise ValueError(f"The rule asks for numeric statistics of {not_numeric}, which are not numbers.")
         units = {column: self.units.get(column) or unit_of(kind) for column, kind in kinds.items()}
         scaled = {self.series[c]: F.nanvl(in_whole_units(c, unit), F.lit(None)) for c, unit in units.items()}
-        custom = {name: entry for name, entry in self.features.items() if callable(entry[1])}
+        custom = {name: entry for name, entry in self.features.items() if _has_own_aggregate(entry[1])}
         as_given = [column for column, statistic in self.features.values() if statistic in GENERAL_STATISTICS]
         as_given += [column for column, _ in custom.values()] + [self.order_by] * bool(self.order_by)
         rows = rows.withColumns(scaled).select(*dict.fromkeys([*keys, *as_given, *scaled]))
 
         groups = (groups or Groups(rows, keys)) if self.gathers_values else None
+        light, heavy = rows, None
         if groups and groups.heavy_rows:
             rows = materialize(groups.mark(rows))
-            result = self._light(rows.where(~F.col(HEAVY)), keys).unionByName(self._heavy(rows.where(HEAVY), keys))
-        else:
-            result = self._light(rows, keys)
+            light, heavy = rows.where(~F.col(HEAVY)), rows.where(HEAVY)
+        result = self._light(light, keys).unionByName(self._heavy(heavy, keys)) if heavy else self._light(light, keys)
         if self.series:
             result = result.withColumn("_statistics", self._statistics(units))
         # Spark cannot mix Python aggregates with its own, and a caller's distinct aggregate would slow down all others.
@@ -173,10 +179,12 @@ class Aggregation:
             chosen = [
                 statistic(F.col(column)).alias(name)
                 for name, (column, statistic) in custom.items()
-                if hasattr(statistic, "evalType") == in_python
+                if callable(statistic) and hasattr(statistic, "evalType") == in_python
             ]
             if chosen:
                 result = join_groups(result, rows.groupBy(*keys).agg(*chosen), keys)
+        if self.mergeable:
+            result = join_groups(result, aggregate_mergeable(light, heavy, keys, self.mergeable), keys)
         outputs = [self._output(name, kinds) for name in self.features]
         return result.select(*keys, *outputs).toDF(*keys, *[self.prefix + name for name in self.features])
 
@@ -233,7 +241,7 @@ class Aggregation:
 
     def _output(self, name: str, kinds: Mapping[str, DataType]) -> Column | str:
         column, statistic = self.features[name]
-        if statistic in GENERAL_STATISTICS or callable(statistic):
+        if statistic in GENERAL_STATISTICS or _has_own_aggregate(statistic):
             return name
         places = [*FORMULAS, *self.shares]
         start = self.layout.index(self.series[column]) * len(places)
@@ -251,6 +259,10 @@ class Aggregation:
         return {name: column for name, (column, statistic) in self.features.items() if statistic == wanted}
 
 
+def _has_own_aggregate(statistic: Statistic) -> bool:
+    return callable(statistic) or isinstance(statistic, MergeableStatistic)
+
+
 def _figures_of(ascending: Column, shares: Sequence[float]) -> Column:
     """What the ``AGGREGATES`` give for the values in a sorted array, followed by their interpolated quantiles."""
     n = F.size(ascending).cast("double")

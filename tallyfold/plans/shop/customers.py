@@ -7,7 +7,9 @@ from tallyfold.functions.dates import year_month
 from tallyfold.functions.numbers import money
 from tallyfold.operators.core.profiling import histogram
 from tallyfold.operators.core.ranking import top_k
+from tallyfold.operators.core.statistics import aggregate_features
 from tallyfold.operators.purchases import cohorts, sales
+from tallyfold.operators.purchases.habits import HABIT_RULE
 from tallyfold.operators.purchases.labels import SPEND_THRESHOLD
 from tallyfold.operators.purchases.periods import month_span
 from tallyfold.sources.tables import read_table
@@ -32,6 +34,14 @@ def customer_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe how regularly each account buys and how natural its amounts look, to tell people from scripts.
+
+    All guests together count as one account without an id.
+    """
+    return aggregate_features(read_table(spark, data_dir, "purchase_log"), ["customer_id"], HABIT_RULE)
+
+
 def monthly_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each month's exact quartiles of spend per active customer, and the share above the spend threshold."""
     quartiles = sales.monthly_spend_quartiles(read_table(spark, data_dir, "purchase_log"), SPEND_THRESHOLD)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrays import count_up_to, prefix_sums
 from tallyfold.operators.core import joins, profiling, ranking
 from tallyfold.operators.core.groups import MAX_GROUP_ROWS_SETTING, Groups
+from tallyfold.operators.core.mergeable import MergeableStatistic
 from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.operators.core.running import OrderedGroups, highest, lowest, position, previous, running, total
 from tallyfold.operators.core.statistics import (
@@ -112,6 +113,19 @@ def test_callers_statistics_share_one_counter(spark, skewed, either_way):
     np.testing.assert_allclose(result.where("key = 'hot'").first()[1:], expected)
 
 
+def test_a_mergeable_statistic_equals_pandas_and_never_sees_a_heavy_group_whole(spark, skewed, split_groups):
+    def lowest_mode(counts):
+        return counts.sort_index().idxmax() if len(counts) else None
+
+    mode = MergeableStatistic(pd.Series.value_counts, lambda one, other: one.add(other, fill_value=0), lowest_mode)
+    largest_piece = MergeableStatistic(len, max, int, "long")
+    result = aggregate_features(spark.createDataFrame(pa.table(skewed)), ["key"], {"value": [mode, largest_piece, "count"]})
+    found = result.toPandas().fillna({"key": "none"}).set_index("key").sort_index()
+    expected = skewed.fillna({"key": "none"}).groupby("key").value.agg(lambda values: values.mode().min())
+    np.testing.assert_array_equal(found.value_custom_0, expected)
+    assert found.value_custom_1.max() <= 6 < found.value_count["hot"] / 10
+
+
 @pytest.mark.parametrize("rule", [{"name": ["nunique", "first", "last"]}, {"name": [F.count_distinct, F.max, F.min]}])
 def test_a_rule_needs_no_numeric_column(spark, either_way, rule):
     rows = spark.createDataFrame(
