@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tallyfold.functions.catalog import SPEND_BAND_EDGES, edge_bin
 from tallyfold.operators.core.profiling import histogram
 from tallyfold.operators.features import classing
+from tallyfold.operators.features.matrix import feature_matrix
+from tallyfold.operators.features.optimal_classing import optimal_classes
 from tallyfold.operators.learning.splits import DEFAULT_SEED, stratified_folds
 from tallyfold.operators.purchases import labels
+from tallyfold.operators.purchases.periods import PERIOD_PRESETS
 from tallyfold.plans.defaults import TEST_MONTH, TRAIN_MONTH
 from tallyfold.sources.tables import read_table
 
@@ -58,3 +61,11 @@ def coarse_classing(spark: SparkSession, data_dir: str, *, month: str = TRAIN_MO
     """Merge narrow classes of past spend into coarse ones whose share of positive labels rises steadily."""
     profiles = labels.active_month_profile(read_table(spark, data_dir, "purchase_log"), [month])
     return classing.coarse_classes(profiles, F.floor(F.col("sum_m") / width))
+
+
+def feature_matrix_classing(
+    spark: SparkSession, data_dir: str, *, month: str = TRAIN_MONTH, n_fine: int = 20, max_bins: int = 5
+) -> DataFrame:
+    """Screen all 1,764 features: cut each into its most informative coarse classes, and rate those and the feature."""
+    matrix = feature_matrix(read_table(spark, data_dir, "purchase_log"), [month], PERIOD_PRESETS["recent"])
+    return optimal_classes(matrix.rows, matrix.names, n_fine, max_bins)
