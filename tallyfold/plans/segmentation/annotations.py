@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrays import array_sum
 from tallyfold.operators.learning.splits import DEFAULT_SEED, with_folds
 from tallyfold.operators.vision.annotations import annotate_categories, as_documents, category_table, image_table
+from tallyfold.operators.vision.joint_augmentation import STEPS, augment_with_masks
 from tallyfold.operators.vision.masks import compose_masks, latest_images, outlined_images, resize_masks, with_outlines
 from tallyfold.sources.annotations import parse_documents, read_coco, write_coco
 from tallyfold.sources.sinks import append_new
@@ -40,6 +41,27 @@ def segmentation_training_samples(spark: SparkSession, data_dir: str) -> DataFra
     return masks.select("file_name", "height", "width", *targets)
 
 
+def segmentation_joint_augmentation(
+    spark: SparkSession, data_dir: str, *, pictures_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Crop, brighten, warp and flip each annotated image at random, together with its class mask.
+
+    ``pictures_dir`` is a Parquet table of ``file_name`` and ``picture``: the pixels row by row, with all channels from
+    0 to 1. Without it, each class is painted in a grey of its own, which shows how the two stay aligned.
+    """
+    samples = true_masks(read_table(spark, data_dir, "annotation_files"))
+    if pictures_dir:
+        samples = samples.join(spark.read.parquet(pictures_dir).select("file_name", "picture"), "file_name", "left")
+    else:
+        n_greys = F.size("true_presence") + 1
+        samples = samples.withColumn("picture", F.transform("mask", lambda value: (value + 1) / n_greys))
+    return augment_with_masks(samples, ["file_name"], seed=seed).select(
+        *["file_name", "height", "width", _joined("true_presence", "").alias("presence")],
+        *[*STEPS, "contrast", "brightness"],
+        *[_joined(name, " ").alias(name) for name in ("geometry", "mask", "picture")],
+    )
+
+
 def resized_training_masks(spark: SparkSession, data_dir: str, *, height: int = 8, width: int = 8) -> DataFrame:
     """Bring all true masks to one size by nearest neighbour, so that they can be stacked into batches."""
     masks = resize_masks(true_masks(read_table(spark, data_dir, "annotation_files")), height, width)
