@@ -6,11 +6,15 @@ losing an executor loses no intermediate result.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The scans that ``materialize`` has returned, each with the folder that it made for them.
 _SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -63,6 +67,20 @@ def release(*tables: DataFrame) -> None:
             remove_own_folder(table.sparkSession, folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, instead of whenever the driver next collects garbage.
+
+    For a chain of steps that each end in a stored table, this lowers the disk needed from their sum to the largest.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for one that the caller has itself written, as a new folder, in this run."""
     file_system, path = _locate(spark, folder)
