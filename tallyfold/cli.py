@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.catalogue import jobs
 from tallyfold.plans.propensity.config import load_config
+from tallyfold.plans.propensity.stored_models import score_stored_model
 from tallyfold.plans.propensity.submissions import evaluate_submission_files
 from tallyfold.plans.propensity.training import propensity_job
+from tallyfold.plans.shop.baskets import cut_product_tree, similar_products
 from tallyfold.session import build_session
 from tallyfold.sources.csv_files import side_records
 from tallyfold.sources.sinks import write_table
@@ -43,7 +45,14 @@ def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None)
     """One subcommand for each offered job; by default those of the catalogue and those that read the caller's files."""
     parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    on_files = {"propensity": run_propensity, "evaluate": evaluate_submission_files, "side_records": side_records}
+    on_files = {
+        "propensity": run_propensity,
+        "score": score_stored_model,
+        "evaluate": evaluate_submission_files,
+        "side_records": side_records,
+        "similar_products": similar_products,
+        "cut_product_tree": cut_product_tree,
+    }
     for name, job in (offered or on_files | jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
