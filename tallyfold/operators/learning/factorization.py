@@ -44,7 +44,7 @@ def squared_error(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
 
 
 def logistic_deviance(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``PairLoss`` of scores as log-odds against shares from 0 to 1: the cross-entropy above the lowest possible."""
+    """The ``PairLoss`` of log-odds against shares from 0 to 1: the cross-entropy above the lowest possible."""
     chances = probability_of(scores)
     lowest = -sum(share * np.log(np.where(share > 0, share, 1)) for share in (targets, 1 - targets))
     return np.logaddexp(0, scores) - targets * scores - lowest, chances - targets, chances * (1 - chances)
@@ -67,9 +67,10 @@ class Factorization:
 
 
 def factorize(pairs: DataFrame, settings: Factorization) -> DataFrame:
-    """Fit pairs of two different items, ``id`` and ``other``, each listed once with a positive ``weight`` and a ``target``.
+    """Fit pairs of different items, ``id`` and ``other``, each listed once with a positive ``weight`` and a ``target``.
 
-    Returns each item's ``id``, ``n_partners``, ``bias`` and ``vector``, and the weighted ``loss`` of its pairs at those.
+    Returns each item's ``id``, ``n_partners``, ``bias`` and ``vector``, and the weighted ``loss`` of its pairs at
+    those.
     """
     tiles = PairTiles(pairs, settings)
     model, step = tiles.solve(tiles.start()), FULL_STEP
@@ -109,7 +110,7 @@ class PairTiles:
         n_parts = F.ceil(F.count("*") / max_group_rows(spark)).alias("n_parts")
         wide = materialize(directed.groupBy("id").agg(n_parts).where("n_parts > 1"))
         self.has_wide_items = not wide.isEmpty()
-        parted = lookup(directed, wide, ["id"], "left") if self.has_wide_items else directed.selectExpr("*", "1 n_parts")
+        parted = lookup(directed, wide, ["id"], "left")
 
         n_tiles = max(math.ceil(directed.count() / PAIRS_PER_TILE), TILES_PER_TASK * shuffle_partitions(spark))
         tile = F.pmod(F.xxhash64("id", F.pmod(F.xxhash64("other"), "n_parts")), n_tiles)
@@ -130,7 +131,7 @@ class PairTiles:
         return self.routes.select("id", F.array_append(vector, 0.0).alias("factors"))
 
     def solve(self, model: DataFrame) -> DataFrame:
-        """One pass: store each item's ``loss`` and ``penalty`` at its ``factors``, and what its equations ``solved``."""
+        """One pass: store each item's ``loss`` and ``penalty`` at its ``factors``, and the ``solved`` ones."""
         settings, doubles = self.settings, "array<double>"
         schema = f"id {self.id_type}, n_partners long, loss double, penalty double, factors {doubles}, solved {doubles}"
         sent = model.join(self.routes, "id").select(F.explode("tiles").alias("tile"), "id", "factors")
@@ -150,7 +151,7 @@ def _objective(model: DataFrame) -> float:
 
 
 def _pack(pairs: pa.Table) -> pa.Table:
-    """A tile as one row. Its ``owners`` and their ``partners`` are places in ``ids``; ``ends`` cut the pairs by owner."""
+    """A tile as one row. ``owners`` and ``partners`` are places in ``ids``, and ``ends`` cut the pairs by owner."""
     pairs = pairs.sort_by([("id", "ascending"), ("other", "ascending")])
     ids = pa.chunked_array(pairs["id"].chunks + pairs["other"].chunks).unique()
     owners, starts, counts = np.unique(pc.index_in(pairs["id"], ids), return_index=True, return_counts=True)

@@ -91,7 +91,7 @@ def hashed_neighbours(
 
     n_tables = sum(len(tables.planes) for tables in passes)
     share = search.n_compared / max(queries.count() * gallery.count(), 1)
-    logger.info("%d hash tables reach a recall of %.3f and compare %.2f%% of all pairs.", n_tables, reached, 100 * share)
+    logger.info("%d hash tables reach a recall of %.3f with %.2f%% of all pairs.", n_tables, reached, 100 * share)
     return HashedNeighbours(found.drop("level"), n_tables, reached, share)
 
 
@@ -223,7 +223,8 @@ class _BucketSearch:
         """Each query's best ``k`` among its matches and those found ``earlier``, each pair once."""
         if earlier is not None:
             matches = matches.unionByName(earlier.drop("rank"))
-        pairs = matches.groupBy("id", "neighbour_id").agg(*[F.max(name).alias(name) for name in ("similarity", "level")])
+        scores = [F.max(name).alias(name) for name in ("similarity", "level")]
+        pairs = matches.groupBy("id", "neighbour_id").agg(*scores)
         ranked = top_k(pairs, "level", self.k, "neighbour_id", by=["id"])
         return ranked.select("id", "rank", "neighbour_id", "similarity", "level")
 

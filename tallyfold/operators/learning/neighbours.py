@@ -84,7 +84,7 @@ def similar_items(vectors: DataFrame, k: int, decimals: int = COSINE_DECIMALS) -
 
 
 def neighbour_links(vectors: DataFrame, k: int, decimals: int) -> DataFrame:
-    """Links from each row of a stored table to its ``k`` nearest others, at the rounded ``distance`` of 1 less the cosine."""
+    """Links from each row of a stored table to its ``k`` nearest others; ``distance`` is 1 less the rounded cosine."""
     found = _exact_search(vectors, vectors, k, decimals, TILE_ROWS)
     return found.select("id", "neighbour_id", ((10**decimals - F.col("level")) / 10**decimals).alias("distance"))
 

@@ -40,12 +40,12 @@ def augment_with_masks(
 ) -> DataFrame:
     """Crop, brighten, warp and flip each ``picture`` at random, move its ``mask`` along, and record what was done.
 
-    Both list ``height`` times ``width`` pixels row by row, the picture with any number of channels from 0 to 1 for each.
-    They keep their size. The picture is interpolated bilinearly, while the mask takes the nearest pixel and so gains no
-    class. Beyond its border an image is mirrored. Where the lengths do not fit the size, both become null.
+    Both list ``height`` times ``width`` pixels row by row, the picture with any number of channels from 0 to 1 for
+    each. They keep their size. The picture is interpolated bilinearly, while the mask takes the nearest pixel and so
+    gains no class. Beyond its border an image is mirrored. Where the lengths do not fit the size, both become null.
 
-    Adds a flag for each of the ``STEPS``, the ``contrast`` and ``brightness`` applied, and the ``geometry`` (a to f): the
-    pixel (x, y) shows the original at (ax + by + c, dx + ey + f).
+    Adds a flag for each of the ``STEPS``, the ``contrast`` and ``brightness`` applied, and the ``geometry`` (a to f):
+    the pixel (x, y) shows the original at (ax + by + c, dx + ey + f).
     """
 
     def draw(name: str) -> Column:
@@ -56,7 +56,8 @@ def augment_with_masks(
     def within(step: str, name: str, limit: float) -> Column:
         return F.when(flags[step], (2 * draw(name) - 1) * limit).otherwise(0.0)
 
-    warp = dict.fromkeys(["right", "down"], settings.max_shift) | {"zoom": settings.max_zoom, "angle": settings.max_angle}
+    shift = settings.max_shift
+    warp = {"right": shift, "down": shift, "zoom": settings.max_zoom, "angle": settings.max_angle}
     moves = F.struct(
         "height",
         "width",
@@ -106,7 +107,7 @@ def sample_through(mapping: np.ndarray, mask: np.ndarray, picture: np.ndarray) -
     places = []
     for (along_x, along_y, offset), last in zip(mapping[::-1], np.subtract(mask.shape, 1)):
         places.append(last - np.abs((along_x * x + along_y * y + offset) % (2 * last) - last) if last else 0.0 * x)
-    (top, left), (bottom, right), nearest = (to_pixel(places).astype(np.intp) for to_pixel in (np.floor, np.ceil, np.rint))
+    (top, left), (bottom, right), nearest = (snap(places).astype(np.intp) for snap in (np.floor, np.ceil, np.rint))
     down, across = (places[0] - top)[..., None], (places[1] - left)[..., None]
     upper, lower = (picture[row, left] * (1 - across) + picture[row, right] * across for row in (top, bottom))
     return mask[tuple(nearest)], upper * (1 - down) + lower * down

@@ -74,7 +74,8 @@ def retrieval_cross_validation(
     listed = read_table(spark, data_dir, "face_photos")
     labels = labelled_photos(listed).selectExpr("photo_id AS id", "subject AS group", "class_id AS label")
     searchable = _embeddings(spark, data_dir).where(neighbours.searchable(F.col("embedding"), PHOTO_DIM))
-    photos = materialize(searchable.join(listed, "photo_id", "left_semi").toDF("id", "vector").join(labels, "id", "left"))
+    vectors = searchable.join(listed, "photo_id", "left_semi").toDF("id", "vector")
+    photos = materialize(vectors.join(labels, "id", "left"))
     gallery = photos.where("label IS NOT NULL")
     votes = neighbours.neighbour_vote(hashed_neighbours(photos, gallery, k, recall, RANKING_DECIMALS).rows, gallery)
     judged = materialize(votes.withColumnRenamed("label", "prediction").join(photos.select("id", "label"), "id"))

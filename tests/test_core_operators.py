@@ -119,7 +119,8 @@ def test_a_mergeable_statistic_equals_pandas_and_never_sees_a_heavy_group_whole(
 
     mode = MergeableStatistic(pd.Series.value_counts, lambda one, other: one.add(other, fill_value=0), lowest_mode)
     largest_piece = MergeableStatistic(len, max, int, "long")
-    result = aggregate_features(spark.createDataFrame(pa.table(skewed)), ["key"], {"value": [mode, largest_piece, "count"]})
+    rule = {"value": [mode, largest_piece, "count"]}
+    result = aggregate_features(spark.createDataFrame(pa.table(skewed)), ["key"], rule)
     found = result.toPandas().fillna({"key": "none"}).set_index("key").sort_index()
     expected = skewed.fillna({"key": "none"}).groupby("key").value.agg(lambda values: values.mode().min())
     np.testing.assert_array_equal(found.value_custom_0, expected)

@@ -67,7 +67,8 @@ def test_logistic_deviance_is_zero_at_the_target_and_has_the_derivatives_it_stat
     (below, slope_below, _), (above, slope_above, _) = (logistic_deviance(scores + h, targets) for h in (-1e-5, 1e-5))
     loss, slope, curvature = logistic_deviance(scores, targets)
     assert loss[2] == pytest.approx(0) and (loss[[0, 1, 3]] > 0).all()
-    np.testing.assert_allclose(np.array([above - below, slope_above - slope_below]) / 2e-5, [slope, curvature], atol=1e-8)
+    differences = np.array([above - below, slope_above - slope_below]) / 2e-5
+    np.testing.assert_allclose(differences, [slope, curvature], atol=1e-8)
 
 
 def test_noise_is_exact_for_pairs_that_occur_and_unbiased_for_the_others(spark):
@@ -99,11 +100,13 @@ def test_lines_are_context_up_to_the_window_and_a_lone_product_has_no_direction(
 
 
 def test_the_exported_model_has_the_loss_it_reports_and_can_be_searched(spark, tiny_dir, tmp_path):
-    model = baskets.co_occurrence_model_export(spark, tiny_dir, output_dir=str(tmp_path)).toPandas().set_index("product")
+    exported = baskets.co_occurrence_model_export(spark, tiny_dir, output_dir=str(tmp_path))
+    model = exported.toPandas().set_index("product")
     vectors = pd.DataFrame([np.array(text.split(" "), float) for text in model.vector], model.index)
     pairs = query(job_sql("weighted_co_occurrence"), tiny_dir)
     ends = [pairs.product_a, pairs.product_b]
-    scores = np.prod([vectors.loc[end] for end in ends], axis=0).sum(axis=1) + sum(model.bias[end].values for end in ends)
+    scores = np.prod([vectors.loc[end] for end in ends], axis=0).sum(axis=1)
+    scores += sum(model.bias[end].to_numpy() for end in ends)
     trust, wanted = np.minimum(1, pairs.weight / 100) ** 0.75, np.log(pairs.weight)
     losses = pd.Series(np.tile(trust * (scores - wanted) ** 2, 2)).groupby(np.concatenate(ends))
     assert vectors.shape[1] == 128 and model.n_partners.to_dict() == losses.size().to_dict()

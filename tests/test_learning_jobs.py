@@ -88,7 +88,8 @@ def test_the_ranking_is_that_of_the_main_job_and_favours_telling_features(spark,
 
 def test_a_new_session_repeats_the_submission_from_the_stored_model(spark, data_dir, main_run):
     submission, run = main_run
-    scores = stored_models.score_stored_model(spark.newSession(), str(run / "model"), f"{data_dir}/purchase_log.parquet")
+    log_path = f"{data_dir}/purchase_log.parquet"
+    scores = stored_models.score_stored_model(spark.newSession(), str(run / "model"), log_path)
     both = submission.dropna().merge(scores.toPandas(), on="customer_id", how="left")
     assert len(both) > 500 and (both.probability_x == both.probability_y).all()
 
@@ -118,8 +119,9 @@ def test_training_is_paused_and_then_runs_until_patience_ends(spark, data_dir, n
     assert len(scores) == len(november) and (scores.label == scores.truth).all()
     assert (scores.n_trees == scores.best_trees + 60).all()
     folds = [fold for _, fold in scores.groupby("fold")]
-    best, paused = ([pairwise_auc(own.label, own[name]) for own in folds] for name in ("probability", "paused_probability"))
-    assert np.all(np.greater_equal(best, paused)) and np.mean(best) > pairwise_auc(november.truth, november.baseline) - 0.05
+    best = np.array([pairwise_auc(own.label, own.probability) for own in folds])
+    assert (best >= [pairwise_auc(own.label, own.paused_probability) for own in folds]).all()
+    assert best.mean() > pairwise_auc(november.truth, november.baseline) - 0.05
     [run] = tmp_path.glob("run_*")
     assert SpendModel.load(spark, str(run / "model")).trees.sizes() == [own.best_trees.iloc[0] for own in folds]
     np.testing.assert_allclose(read_csv_folder(run / "fold_auc").mean_auc, np.mean(best))

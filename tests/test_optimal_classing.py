@@ -37,7 +37,10 @@ def test_a_rate_that_rises_and_falls_keeps_its_peak(spark, either_way):
     rows = spark.createDataFrame(pa.table({"features": [[value, 7.0] for value in values], "label": labels}))
     columns = ("feature", "bin", "min_value", "max_value", "n_positive", "n_negative")
     assert rows_of(optimal_classes(rows, ["peaked", "flat"]), *columns) == [
-        ("flat", 0, 7, 7, 5, 7), ("peaked", 0, -2, -2, 1, 3), ("peaked", 1, 1, 1.0000002, 3, 1), ("peaked", 2, 5, 5, 1, 3)
+        ("flat", 0, 7, 7, 5, 7),
+        ("peaked", 0, -2, -2, 1, 3),
+        ("peaked", 1, 1, 1.0000002, 3, 1),
+        ("peaked", 2, 5, 5, 1, 3),
     ]
     one_label = optimal_classes(rows.where("label = 0"), ["peaked", "flat"])
     assert rows_of(one_label, "bin", "woe", "feature_iv") == [(0, None, 0)] * 2
