@@ -56,6 +56,12 @@ class Words:
         """Consecutive words, joined by spaces."""
         return self.data[self.starts[position] : self.starts[position + length] - 1]
 
+    def spellings(self) -> pa.DictionaryArray:
+        """The different words, and the number of each word among them."""
+        unspaced = self.starts - np.arange(len(self.starts)), self.data.translate(None, b" ")
+        buffers = [None, *map(pa.py_buffer, unspaced)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and length of every run of ``length`` words. A shorter text with words is one run."""
         lengths = np.minimum(self.counts, length)
@@ -65,10 +71,10 @@ class Words:
         return texts, np.arange(len(texts)) + skipped[texts], lengths[texts]
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole texts as UTF-8, in runs of at most ``SLICE_BYTES`` plus one text. Null is the empty text."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Whole texts as UTF-8, in runs of at most ``slice_bytes`` plus one text. Null is the empty text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield [text or b"" for text in texts[start:end].cast(pa.large_binary()).to_pylist()]
 
