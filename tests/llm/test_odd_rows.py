@@ -19,6 +19,7 @@ from tallyfold.llm.quality import judge_quality, text_statistics
 from tallyfold.llm.secret_scans import scan_secrets
 from tallyfold.llm.sharding import assign_shards, link_equal
 from tallyfold.llm.simhash import add_simhash
+from tallyfold.llm.substring_dedup import remove_repeats
 from tallyfold.llm.tables import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, constant_table
 from tallyfold.llm.tokens import token_pieces
 from tallyfold.llm.url_filters import judge_urls
@@ -40,6 +41,7 @@ ROWS = [
 CLASHING_NAMES = """
     _carried0 _carried1 _salt _right_site _draw _cell _before count place match matches found counts digest address
     token decision site nodes member leader estimate cohort symbols gap first_place copies a.b SHARD kept license
+    key hash start end cut anchors
 """.split()
 
 
@@ -69,6 +71,7 @@ OPERATORS = {
         lambda spark, docs: scan_secrets(docs), "secrets", [("assign", len(LONG_TEXT) - 7, len(LONG_TEXT))], []
     ),
     "html": (lambda spark, docs: extract_main_text(docs), "text", " ".join(LONG_TEXT.split()), ""),
+    "repeats": (lambda spark, docs: remove_repeats(docs), "kept_text", " ".join(LONG_TEXT.split()), ""),
     "simhash": (
         lambda spark, docs: add_simhash(docs).withColumn("simhash", F.expr("simhash = 0")), "simhash", False, True
     ),
