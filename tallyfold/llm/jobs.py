@@ -11,12 +11,15 @@ from tallyfold.llm.decontamination import find_contamination
 from tallyfold.llm.html_extraction import extract_main_text
 from tallyfold.llm.licenses import scan_licenses
 from tallyfold.llm.packing import pack_pieces
+from tallyfold.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from tallyfold.llm.pseudonyms import pseudonymize
 from tallyfold.llm.quality import judge_quality, text_statistics
 from tallyfold.llm.secret_scans import SHAPES, scan_secrets
 from tallyfold.llm.sharding import assign_shards, link_equal
 from tallyfold.llm.simhash import near_duplicate_groups
-from tallyfold.llm.tables import constant_table, read_benchmark, read_documents, read_pages
+from tallyfold.llm.source_divergence import audit_sources
+from tallyfold.llm.substring_dedup import remove_repeats
+from tallyfold.llm.tables import constant_table, read_benchmark, read_conversations, read_documents, read_pages
 from tallyfold.llm.tokens import token_pieces
 from tallyfold.llm.url_filters import judge_urls
 from tallyfold.workspace import materialize
@@ -128,6 +131,28 @@ def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, m
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def source_divergence(spark: SparkSession, data_dir: str, min_docs: int = 10, top_terms: int = 10) -> DataFrame:
+    """Rank, for each source of a language, the other sources by how far their words differ, and its telling terms."""
+    return audit_sources(read_documents(spark, data_dir), min_docs, top_terms)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str, window_words: int = 35) -> DataFrame:
+    """Count the words that each document loses to long repeats anywhere in the corpus, and digest what it keeps."""
+    cleaned = remove_repeats(read_documents(spark, data_dir), window_words)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every opening of the conversations, with how many share it and the tokens that sharing would save."""
+    return trie_report(build_prefix_trie(read_conversations(spark, data_dir)))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each named by its depth and its lowest member, with a digest of those that end there."""
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    return trie.with_end_digests().select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
 def packing_manifest(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of their ids so that no token is shuffled."""
     pieces = token_pieces(docs, tokenizer_file or default_tokenizer_file(), capacity)

@@ -11,6 +11,7 @@ from tallyfold.workspace import stored_bytes
 DOCUMENT_FIELDS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.items())
 PAGE_SCHEMA = "page_id bigint, url string, html string"
+CONVERSATION_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 # Spark makes no split smaller than this, so a table with less for each core would leave cores idle.
 MIN_SPLIT_BYTES = 4 * 2**20
 
@@ -25,6 +26,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, f"{data_dir}/pages.parquet", PAGE_SCHEMA)
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of chat conversations."""
+    return spark.read.schema(CONVERSATION_SCHEMA).parquet(f"{data_dir}/conversations.parquet")
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation items that must not be trained on. Their ids may be numbers or text."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")

@@ -41,6 +41,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_every_corpus_job_is_a_command(spark, tiny_dir, capsys):
     offered = jobs_of(jobs)
-    assert len(offered) == 10
+    assert len(offered) == 13
     cli.main(["benchmark_contamination", tiny_dir, "--window-words", "8"], offered)
     assert "items_sha256" in capsys.readouterr().out
