@@ -23,13 +23,13 @@ from tallyfold.llm.columns import isolate, or_empty, restore
 from tallyfold.llm.fm_index import SEPARATOR, FMIndex
 from tallyfold.llm.words import Words, map_texts, text_slices
 from tallyfold.operators.core.groups import fan_out, max_group_rows, shuffle_partitions
-from tallyfold.operators.core.joins import lookup
+from tallyfold.operators.core.joins import hot_keys, join_salted, lookup
 from tallyfold.workspace import freeing_shuffles, materialize, release
 
 # Building an index takes some forty times the bytes of its passages.
 SHARD_BYTES = 2 * 2**20
-# The most different passages of one anchor that may share a shard, and the most copies of a text that may share a task.
-MAX_ALIKE = 512
+# The most different passages of one anchor that may share a shard, and the most rows of one key that may share a task.
+PASSAGES_PER_ANCHOR, ROWS_PER_KEY = 512, 1024
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -48,7 +48,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         texts = work.select("text", F.lit(1).cast("long").alias("copies"))
         spans = _repeated_spans(texts, window_words, math.ceil(window_words / 3))
-    work = lookup(work.withColumn("key", _digest("text")), spans, ["key"], "left", MAX_ALIKE)
+    work = _join(work.withColumn("key", _digest("text")), spans, "key", "left")
     work = work.withColumns({name: F.coalesce(name, F.array()) for name in ("start", "end")})
     work = work.withColumn("cut", once(_without_spans("text", "start", "end")))
     work = work.select("*", "cut.*", F.arrays_zip("start", "end").alias("removed"))
@@ -60,7 +60,7 @@ def _repeated_spans(texts: DataFrame, window_words: int, anchor_words: int) -> D
     """By the ``key`` of each ``text`` with repeats, where they ``start`` and ``end``. A row counts as ``copies``."""
     passages = _passages(texts, window_words, anchor_words)
     distinct = materialize(passages.groupBy("anchor", "text").agg(F.sum("copies").alias("copies")))
-    limit = min(MAX_ALIKE, max_group_rows(texts.sparkSession))
+    limit = min(PASSAGES_PER_ANCHOR, max_group_rows(texts.sparkSession))
     crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
     if anchor_words == window_words or crowded.isEmpty():
         found = materialize(_search(distinct, window_words))
@@ -70,8 +70,7 @@ def _repeated_spans(texts: DataFrame, window_words: int, anchor_words: int) -> D
         release(by_window)
 
     places = passages.select(F.col("key").alias("owner"), F.col("start").alias("offset"), _digest("text").alias("key"))
-    located = lookup(places, found, ["key"], max_rows=MAX_ALIKE)
-    located = located.select("owner", "offset", F.inline(F.arrays_zip("start", "end")))
+    located = _join(places, found, "key").select("owner", "offset", F.inline(F.arrays_zip("start", "end")))
     spans = materialize(_merged(located.selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")))
     release(passages, distinct, crowded, found)
     return spans
@@ -97,9 +96,9 @@ def _passages(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
     anchored = materialize(anchored.groupBy("hash", "anchors").agg(F.sum("copies").alias("copies")))
     occurrences = anchored.select("hash", "copies", F.explode("anchors").alias("anchor"))
     repeated = materialize(occurrences.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"))
-    wanted = lookup(occurrences.drop("copies"), repeated, ["anchor"], "left_semi", MAX_ALIKE)
+    wanted = _join(occurrences.drop("copies"), repeated, "anchor", "left_semi")
     wanted = materialize(wanted.groupBy("hash").agg(F.collect_set("anchor").alias("anchors")))
-    candidates = lookup(texts, wanted, ["hash"], max_rows=MAX_ALIKE).withColumn("key", _digest("text"))
+    candidates = _join(texts, wanted, "hash").withColumn("key", _digest("text"))
     passages = materialize(candidates.mapInArrow(cut, "key binary, copies long, start long, anchor long, text binary"))
     release(anchored, repeated, wanted)
     return passages
@@ -159,5 +158,10 @@ def _without_spans(text: str, starts: str, ends: str) -> Column:
     return cut_all(text, starts, ends)
 
 
+def _join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Both sides grow with the corpus, so they are shuffled whatever its size, with the hot keys salted."""
+    return join_salted(rows, table, [key], hot_keys(rows, [key], ROWS_PER_KEY), how)
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
