@@ -69,10 +69,12 @@ def hashed_neighbours(
     query if even ``max_tables`` do not reach the recall.
     """
     search = _BucketSearch(k, decimals, tile_rows)
-    queries = materialize(queries.select("id", "vector", "group"))
-    gallery = materialize(_without_surplus_copies(gallery.select("id", "vector", "group"), k))
+    # As stored, everything lies in one bucket, in which a search is exact.
+    columns = ["id", "vector", "group", F.lit(0).alias("bucket")]
+    queries = materialize(queries.select(*columns))
+    gallery = materialize(_without_surplus_copies(gallery.select(*columns), k))
     trial = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(calibration_queries))
-    truth = search.best(search.exact_matches(trial, gallery)).join(trial, "id")
+    truth = search.best(search.matches(trial, gallery)).join(trial, "id")
     # At most k rows for each calibration query.
     truth = truth.join(gallery.selectExpr("id AS neighbour_id", "vector AS neighbour"), "neighbour_id").toArrow()
     passes, reached = _calibrate(gallery, truth, recall, max_tables, seed)
@@ -87,7 +89,7 @@ def hashed_neighbours(
         release(*filter(None, [before]))
     short = queries.join(found.where(F.col("rank") == k), "id", "left_anti") if passes else queries
     if not passes or not short.isEmpty():
-        found = search.best(search.exact_matches(materialize(short), gallery), found)
+        found = search.best(search.matches(materialize(short), gallery), found)
 
     n_tables = sum(len(tables.planes) for tables in passes)
     share = search.n_compared / max(queries.count() * gallery.count(), 1)
@@ -154,7 +156,7 @@ def _calibrate(
         return [], 1.0
     size, random = gallery.count(), np.random.default_rng(seed)
     bits = max(1, math.ceil(math.log2(size / min(math.sqrt(size), MAX_BUCKET_ROWS))))
-    centre = _median_directions(gallery.withColumn("bucket", F.lit(0)))[0]
+    centre = _median_directions(gallery)[0]
     passes, have_met = [], np.zeros(len(truth), bool)
     for made in range(0, max_tables, TABLES_PER_PASS):
         tables = HashTables.draw(random, min(TABLES_PER_PASS, max_tables - made), bits, centre)
@@ -196,10 +198,6 @@ class _BucketSearch:
     def __init__(self, k: int, decimals: int, tile_rows: int):
         self.k, self.decimals, self.tile_rows, self.n_compared = k, decimals, tile_rows, 0
 
-    def exact_matches(self, queries: DataFrame, gallery: DataFrame) -> DataFrame:
-        """The ``matches`` with everything in one bucket."""
-        return self.matches(*(side.withColumn("bucket", F.lit(0)) for side in (queries, gallery)))
-
     def matches(self, queries: DataFrame, gallery: DataFrame) -> DataFrame:
         """Each query's best matches in every tile of its buckets."""
         sides = queries.select("bucket", F.lit(True).alias("asks")).union(gallery.select("bucket", F.lit(False)))
