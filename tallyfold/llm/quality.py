@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import once
@@ -17,25 +17,30 @@ from tallyfold.llm.columns import isolate, restore
 from tallyfold.llm.robust_covariance import chi_squared_quantile, fit_estimates, squared_distance
 from tallyfold.llm.words import Words, map_texts
 from tallyfold.operators.core.joins import lookup
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, release
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 COUNTED_BYTES = {"n_symbols": b"#*$%&|<>", "n_capitals": string.ascii_uppercase.encode(), "n_digits": b"0123456789"}
 UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 STATISTICS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *COUNTED_BYTES)
-# Each feature, transformed towards a normal shape, and the deviation that is unremarkable even in a uniform source.
+# Each feature, transformed towards a normal shape, and the least deviation it is taken to have. The first three vary
+# in any prose, so the fit sets their scale and the floor only keeps it invertible. The others are exactly 0 in most
+# documents, which leaves a robust fit nothing to measure; their floors are the amounts that are unremarkable anywhere.
 FEATURES = {
-    "length": ("ln(n_words)", 1.5),
-    "word_length": ("ln(word_chars / n_words)", 0.06),
+    "length": ("ln(n_words)", 0.1),
+    "word_length": ("ln(word_chars / n_words)", 0.005),
+    "capitals": ("sqrt(n_capitals / word_chars)", 0.01),
     "symbols": ("sqrt(n_symbols / n_words)", 0.06),
-    "capitals": ("sqrt(n_capitals / word_chars)", 0.08),
     "digits": ("sqrt(n_digits / word_chars)", 0.1),
-    # Where no lines repeat, a share of three quarters is an outlier by itself, and one of a third is far from it.
+    # Where no lines repeat, a share of nine tenths is an outlier by itself, and one of a third is far from it.
     "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
 }
-# The cohorts that may judge a document, from the closest to the widest.
+# An average over few words strays further by chance: at 200 words its variance is taken as twice that of a long text.
+NOISE = dict.fromkeys(["word_length", "capitals"], "sqrt(1 + 200 / n_words)")
+# The cohorts that judge a document, from the closest to the widest, and the size at which one has half of the say.
 COHORTS = (("lang", "source"), ("lang",), ())
+HALF_SAY_DOCS = 15
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return restore(work.select("*", "counts.*"), docs, *STATISTICS, "text_hash")
 
 
-def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 50) -> DataFrame:
+def judge_quality(statistics: DataFrame, tail: float = 1e-8) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with a ``lang``, a ``source`` and ``text_statistics``.
 
     A document fails the base rules with fewer than 50 words, as a null or empty one has, or with over half of them in
@@ -58,22 +63,28 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-8, min_cohort: int = 5
     estimate of their language and source. They are kept unless normal data lies further out with a probability below
     ``tail``.
 
+    An estimate from few documents is unsteady, so its say grows smoothly with their number: a half at 15, and 98% at
+    100. On a logarithmic scale, the rest goes in the same way to the distance within the whole language, then to that
+    within the corpus, and last to the distance of an ordinary document.
+
     Equal texts of one source count once in a fit, so that copies cannot pull it their way, and they get the same
-    verdict. A null language or source is a value of its own. A source with fewer than ``min_cohort`` different
-    documents is judged by its whole language, and such a language by the whole corpus. If that is too small as well,
-    ``distance`` is null and only the base rules apply. The input is read twice.
+    verdict. A null language or source is a value of its own. The input is read twice, and may be empty.
     """
     names = list(FEATURES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    scaled = {name: F.when(~failed, F.expr(formula) / unit) for name, (formula, unit) in FEATURES.items()}
+    scaled = {name: F.when(~failed, F.expr(formula) / floor) for name, (formula, floor) in FEATURES.items()}
     work = isolate(statistics, *COHORTS[0], *STATISTICS, "text_hash").withColumns({"base_failed": failed, **scaled})
 
     row_key = F.xxhash64("text_hash", *COHORTS[0]).alias("row_key")
     vectors = materialize(work.where("NOT base_failed").select(*COHORTS[0], row_key, *names).distinct())
-    work = lookup(work, _estimates_by_source(vectors, min_cohort), COHORTS[0], "left")
-    work = work.withColumn("distance", F.sqrt(squared_distance("estimate", names)))
-    is_outlier = F.coalesce(F.col("distance") ** 2 > chi_squared_quantile(1 - tail, len(names)), F.lit(False))
-    return restore(work.withColumn("kept", ~failed & ~is_outlier), statistics, "base_failed", "distance", "kept")
+    work = lookup(work, _judges_by_source(vectors), COHORTS[0], "left")
+    release(vectors)
+    own = f"log1p({squared_distance('judge.estimate', names, NOISE)})"
+    blend = f"(wider, judge) -> judge.say * {own} + (1 - judge.say) * wider"
+    blended = F.expr(f"aggregate(reverse(judges), log1p({len(names)}), {blend})")
+    work = work.withColumn("distance", once(F.when(~failed, F.sqrt(F.expm1(blended)))))
+    is_usual = F.col("distance") ** 2 <= chi_squared_quantile(1 - tail, len(names))
+    return restore(work.withColumn("kept", ~failed & is_usual), statistics, "base_failed", "distance", "kept")
 
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
@@ -81,16 +92,16 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     return restore(judge_quality(text_statistics(isolate(docs, "text", *COHORTS[0])), **options).where("kept"), docs)
 
 
-def _estimates_by_source(vectors: DataFrame, min_cohort: int) -> DataFrame:
-    """For each language and source, the estimate of its closest cohort that is large enough."""
+def _judges_by_source(vectors: DataFrame) -> DataFrame:
+    """For each language and source, each of its cohorts' ``estimate``, with a ``say`` by the documents it adds."""
     cohorts = F.array(*map(_cohort_name, COHORTS))
+    estimates = fit_estimates(vectors.select(F.explode(cohorts).alias("cohort"), "row_key", *FEATURES), list(FEATURES))
     sources = vectors.groupBy(*COHORTS[0]).count().select("*", F.posexplode(cohorts).alias("level", "cohort"))
-    large = sources.groupBy("cohort").agg(F.sum("count").alias("size")).where(F.col("size") >= min_cohort)
-    closest = F.min_by("cohort", "level").alias("cohort")
-    chosen = materialize(sources.join(large, "cohort").groupBy(*COHORTS[0]).agg(closest))
-    members = vectors.select(F.explode(cohorts).alias("cohort"), "row_key", *FEATURES)
-    needed = lookup(members, materialize(chosen.select("cohort").distinct()), ["cohort"], "left_semi")
-    return materialize(lookup(chosen, fit_estimates(needed, list(FEATURES)), ["cohort"]).drop("cohort"))
+    sized = materialize(estimates.join(sources.groupBy("cohort").agg(F.sum("count").alias("size")), "cohort"))
+    added = F.col("size") - F.lag("size", 1, 0).over(Window.partitionBy(*COHORTS[0]).orderBy("level"))
+    judges = lookup(sources, sized, ["cohort"]).withColumn("say", added**2 / (added**2 + HALF_SAY_DOCS**2))
+    by_level = F.sort_array(F.collect_list(F.struct("level", "say", "estimate"))).alias("judges")
+    return materialize(judges.groupBy(*COHORTS[0]).agg(by_level))
 
 
 def _cohort_name(keys: tuple[str, ...]) -> Column:
@@ -123,8 +134,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     def pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return pa.array(left.astype(np.int64) * len(words) + right).dictionary_encode().indices.to_numpy()
 
-    buffers = [None, pa.py_buffer(words.starts), pa.py_buffer(words.data)]
-    spellings = pa.Array.from_buffers(pa.large_binary(), len(words), buffers).dictionary_encode().indices.to_numpy()
+    spellings = words.spellings().indices.to_numpy()
     owners = np.repeat(np.arange(len(words.counts)), words.counts)
     # No two texts share one of these ids, so a run across the end of a text occurs once.
     ids = pair_ids(owners, spellings)

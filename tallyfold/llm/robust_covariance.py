@@ -6,12 +6,12 @@ in FAST-MCD, many starts compete on a small subset, and the winner is then conce
 
 A step over all rows is one partial aggregation: moments are summed in thin shells of distance, and a cohort's inner
 shells make up the half. The identity is added to every scatter (Boudt et al., 2020), so that a feature which is
-constant for most rows is not judged infinitely strictly; features should be scaled with that in mind.
+constant for most rows is not judged infinitely strictly; a feature's unit is thus its least deviation.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.core.groups import fan_out
 from tallyfold.operators.core.joins import lookup
 from tallyfold.operators.learning.splits import uniform
 from tallyfold.workspace import materialize
@@ -29,7 +30,7 @@ SUPPORT = 0.5
 # The final estimate takes back every row within this quantile of the chi-squared distribution.
 REWEIGHTING_QUANTILE = 0.975
 # The size of a subset is that of FAST-MCD.
-START_ROWS, N_STARTS = 300, 10
+START_ROWS, N_POINT_STARTS, N_SIMPLEX_STARTS = 300, 10, 30
 SHELLS_PER_UNIT = 32
 # A cohort has settled when a step lowers the logarithm of its determinant by less than this.
 TOLERANCE = 1e-3
@@ -52,14 +53,15 @@ def fit_estimates(vectors: DataFrame, features: Sequence[str], max_steps: int =
     return reduce(DataFrame.union, finished).select("cohort", "estimate")
 
 
-def squared_distance(estimate: str, features: Sequence[str]) -> Column:
-    """The squared Mahalanobis distance of a row from the estimate in the named column."""
-    offsets = [f"({feature} - {estimate}.center[{index}])" for index, feature in enumerate(features)]
+def squared_distance(estimate: str, features: Sequence[str], noise: Mapping[str, str] | None = None) -> str:
+    """SQL for a row's squared Mahalanobis distance from an estimate. ``noise`` divides the offsets of some features."""
+    divisors = {feature: f" / {factor}" for feature, factor in (noise or {}).items()}
+    offsets = [f"({name} - {estimate}.center[{at}]){divisors.get(name, '')}" for at, name in enumerate(features)]
     axes = [
         " + ".join(f"{estimate}.whitener[{row * len(features) + k}] * {offsets[k]}" for k in range(row + 1))
         for row in range(len(features))
     ]
-    return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
+    return " + ".join(f"pow({axis}, 2)" for axis in axes)
 
 
 def chi_squared_quantile(probability: float, freedom: int) -> float:
@@ -90,13 +92,14 @@ def _starts(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
                 chosen = points[np.argsort((whitened**2).sum(axis=1), kind="stable")[:half]]
 
         # With the identity added, a single point is a valid start, and far more often free of outliers than several.
-        trials = [concentrated(point[None]) for point in (np.median(points, axis=0), *random.choice(points, N_STARTS))]
-        raw, log_det = min(trials, key=lambda trial: trial[1])
+        starts = [point[None] for point in (np.median(points, axis=0), *random.choice(points, N_POINT_STARTS))]
+        starts += list(random.choice(points, (N_SIMPLEX_STARTS, len(features) + 1)))
+        raw, log_det = min(map(concentrated, starts), key=lambda trial: trial[1])
         return _step_row(subset, raw, raw, log_det, False)
 
     sized = lookup(vectors, materialize(vectors.groupBy("cohort").count()), ["cohort"])
     subsets = sized.where(uniform(0, "row_key") * F.col("count") < START_ROWS)
-    return subsets.groupBy("cohort").applyInArrow(best_start, STEP_SCHEMA)
+    return fan_out(subsets, "cohort").groupBy("cohort").applyInArrow(best_start, STEP_SCHEMA)
 
 
 def _concentrate(vectors: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -104,7 +107,8 @@ def _concentrate(vectors: DataFrame, current: DataFrame, features: Sequence[str]
     size = len(features)
     upper = np.triu_indices(size)
     factors = [_consistency_factor(share, size) for share in (SUPPORT, REWEIGHTING_QUANTILE)]
-    last_inlying_shell = math.log1p(chi_squared_quantile(REWEIGHTING_QUANTILE, size)) * SHELLS_PER_UNIT
+    # The shells are counted from the limit of the reweighting, so that none straddles it.
+    limit = math.log1p(chi_squared_quantile(REWEIGHTING_QUANTILE, size))
 
     def from_moments(moments: np.ndarray, factor: float) -> tuple[dict, float]:
         products = np.zeros((size, size))
@@ -116,13 +120,13 @@ def _concentrate(vectors: DataFrame, current: DataFrame, features: Sequence[str]
         moments = np.array(shells["moments"].to_pylist())
         counts = moments[:, 0]
         in_half = np.clip((math.ceil(SUPPORT * counts.sum()) - (np.cumsum(counts) - counts)) / counts, 0, 1)
-        inlying = np.maximum(in_half, shells["shell"].to_numpy() <= last_inlying_shell)
+        inlying = np.maximum(in_half, shells["shell"].to_numpy() <= 0)
         raw, log_det = from_moments(in_half @ moments, factors[0])
         estimate, _ = from_moments(inlying @ moments, factors[1])
         return _step_row(shells, raw, estimate, log_det, abs(shells["log_det"][0].as_py() - log_det) < TOLERANCE)
 
     terms = ["1D", *features, *(f"{features[row]} * {features[column]}" for row, column in zip(*upper))]
-    shell = F.floor(F.log1p(squared_distance("raw", features)) * SHELLS_PER_UNIT).alias("shell")
+    shell = F.ceil((F.log1p(F.expr(squared_distance("raw", features))) - limit) * SHELLS_PER_UNIT).alias("shell")
     shells = lookup(vectors, current.select("cohort", "raw", "log_det"), ["cohort"]).groupBy("cohort", "log_det", shell)
     moments = shells.agg(F.array(*[F.expr(f"sum({term})") for term in terms]).alias("moments"))
     return moments.groupBy("cohort").applyInArrow(step, STEP_SCHEMA)

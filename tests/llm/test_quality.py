@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tallyfold.llm import jobs
-from tallyfold.llm.quality import judge_quality, text_statistics
+from tallyfold.llm.quality import STATISTICS, judge_quality, text_statistics
 from tallyfold.llm.robust_covariance import chi_squared_quantile, fit_estimates
 from tallyfold.llm.tables import DOCUMENT_SCHEMA
 from tests.llm.corpus import by_id, documents, prose, sample_rows, table
@@ -41,8 +42,8 @@ def test_base_rules_hold_at_their_bounds(spark):
         return " ".join(["again"] * n_repeated + [f"w{at}" for at in range(n_words - n_repeated)])
 
     judged = judge_quality(text_statistics(documents(spark, [text(49, 0), text(50, 0), text(50, 25), text(50, 26)])))
-    expected = [(0, True, False, None), (1, False, True, None), (2, False, True, None), (3, True, False, None)]
-    assert rows_of(judged, "doc_id", "base_failed", "kept", "distance") == expected
+    expected = [(0, True, False, True), (1, False, True, False), (2, False, True, False), (3, True, False, True)]
+    assert rows_of(judged.selectExpr("doc_id", "base_failed", "kept", "distance IS NULL AS unjudged")) == expected
 
 
 def test_chi_squared_quantiles_match_the_tables():
@@ -65,6 +66,42 @@ def test_estimates_ignore_a_third_of_outliers(spark, shuffled_joins):
     )
 
 
+def test_a_small_cohort_gets_the_estimate_of_exhaustive_search(spark):
+    def estimate(chosen, factor):
+        return chosen.mean(axis=0), factor * np.cov(chosen.T, bias=True) + np.eye(2)
+
+    rng = np.random.default_rng(1)
+    points = np.vstack([rng.normal(size=(9, 2)) @ [[30, 20], [0, 10]], rng.normal([90, -90], 40, (3, 2))])
+    # In two dimensions, the consistency factor of the inner share s is s / (s + (1 - s) ln(1 - s)).
+    half_factor, final_factor = (share / (share + (1 - share) * np.log(1 - share)) for share in (0.5, 0.975))
+    halves = (estimate(np.array(half), half_factor) for half in combinations(points, 6))
+    center, scatter = min(halves, key=lambda fit: np.linalg.det(fit[1]))
+    distances = ((points - center) @ np.linalg.inv(scatter) * (points - center)).sum(axis=1)
+    center, scatter = estimate(points[distances <= chi_squared_quantile(0.975, 2)], final_factor)
+
+    rows = [(at, "small", *point) for at, point in enumerate(points.tolist())]
+    found = fit_estimates(table(spark, rows, "row_key long, cohort string, x double, y double"), ["x", "y"]).first()[1]
+    whitener = np.reshape(found.whitener, (2, 2))
+    np.testing.assert_allclose([found.center, *np.linalg.inv(whitener.T @ whitener)], [center, *scatter], rtol=1e-4)
+
+
+def test_a_broken_correlation_is_rejected_and_one_more_document_changes_little(spark):
+    def counted(source, doc_id, wordiness, formality):
+        chars = round(5000 * np.exp(0.2 * wordiness))
+        capitals = round(chars * (0.3 + 0.15 * formality) ** 2)
+        return doc_id, "en", source, 1000, chars, 10, 0, 0, 0, capitals, 0, doc_id
+
+    # Long words go with many capitals. Document 0 has a usual amount of each, but not together.
+    styles = [(0.7, -0.7), *((value, value) for value in np.random.default_rng(0).uniform(-1, 1, 49))]
+    rows = [counted(str(size), at, *style) for size in (49, 50) for at, style in enumerate(styles[:size])]
+    counts = ", ".join(f"{name} long" for name in (*STATISTICS, "text_hash"))
+    schema = f"doc_id long, lang string, source string, {counts}"
+    judged = judge_quality(table(spark, rows, schema)).toPandas()
+    assert (judged.kept == (judged.doc_id > 0)).all()
+    distances = judged.pivot(index="doc_id", columns="source", values="distance").dropna()
+    np.testing.assert_allclose(distances["49"], distances["50"], rtol=0.05, atol=0.3)
+
+
 def test_each_source_is_judged_by_what_is_usual_for_it(spark):
     def tabular(seed):
         return prose(seed).replace(" ", " | ")
