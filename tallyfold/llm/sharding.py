@@ -1,8 +1,9 @@
 """Dealing documents into equally long shards that keep linked documents together (Ugander and Backstrom, 2013).
 
-Linked documents start evenly spread. In each round every one of them finds the shard with most of its neighbours, and
-quotas decide who moves: opposite moves are exchanged one for one, and a shard's free room is shared among the rest.
-Documents without links have no preference, so they fill what is left at the end.
+Each linked document first takes the lowest label among itself and its neighbours, and those with equal labels start
+side by side. In each round every one of them then finds the shard with most of its neighbours, and quotas decide who
+moves: opposite moves are exchanged one for one, and a shard's free room is shared among the rest. Documents without
+links have no preference, so they fill what is left at the end.
 """
 
 import logging
@@ -10,13 +11,15 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import constant_array, count_up_to
 from tallyfold.llm.columns import isolate, restore
+from tallyfold.operators.core.components import connected_components
 from tallyfold.operators.core.joins import hot_keys, join_salted, lookup
 from tallyfold.operators.core.ranking import shuffled_places
+from tallyfold.operators.core.running import running, total
 from tallyfold.workspace import materialize, release
 
 log = logging.getLogger(__name__)
@@ -43,7 +46,8 @@ def assign_shards(
 
     Every row gets a slot of its own. Links count once in either direction; those to oneself or to an unknown, null or
     repeated id are ignored, and rows with such ids are placed like unlinked ones. Ties fall by a hash of the id and
-    ``seed``, whatever the partitioning. ``docs`` is read several times, so pass a stored table without the texts.
+    ``seed``, whatever the partitioning. ``docs`` is read several times, so pass a stored table without the texts. An
+    empty table gives an empty table.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -52,9 +56,7 @@ def assign_shards(
     capacities = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
     edges, hot = _usable_edges(work, links)
-    degrees = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree")))
-    dealt = shuffled_places(degrees, [], ["doc_id"], seed=seed, unique=True)
-    placement = materialize(dealt.select("doc_id", "degree", (F.col("place") % n_shards).cast("int").alias("shard")))
+    placement = _start(edges, capacities, seed)
     placement, room = _propagate(edges, hot, placement, capacities, min_gain, max_rounds, seed)
     return restore(_fill(work, placement, capacities, room, seed), docs, "shard", "slot")
 
@@ -70,6 +72,39 @@ def _usable_edges(docs: DataFrame, links: DataFrame) -> tuple[DataFrame, list[in
     return materialize(edges.distinct()), hot
 
 
+def _start(edges: DataFrame, capacities: Sequence[int], seed: int) -> DataFrame:
+    """Lay the groups of equal labels along the slots of all shards, each followed by its share of the free room.
+
+    A small group that crosses a border can gather in that room later. A large one could not, so it begins at the next
+    border if that saves it a shard and its own share of the room allows.
+    """
+    label = F.least(F.min("other_id"), F.col("doc_id")).alias("label")
+    linked = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("degree"), label))
+    n_linked, ends, size = max(linked.count(), 1), constant_array(accumulate(capacities), "bigint"), F.col("count")
+
+    def shard_of(slot: Column) -> Column:
+        return count_up_to(ends, slot, len(capacities))
+
+    def stretched(place: str) -> Column:
+        return F.expr(f"CAST({place} AS DECIMAL(19)) * {sum(capacities)} div {n_linked}")
+
+    # Connected groups follow each other, and most closely those whose own labels lead to the same document.
+    related = linked.selectExpr("doc_id AS node", "label AS family").join(connected_components(edges), "node")
+    related = related.select(F.col("node").alias("label"), "family", F.xxhash64(F.lit(seed), "root").alias("draw"))
+    groups = linked.groupBy("label").count().join(related, "label")
+    groups = materialize(groups.select("label", "count", F.struct("draw", "family", "label").alias("order")))
+    laid = running(groups, [], ["order"], through=total(size))
+    first, limit = stretched("through - count"), stretched("through")
+    border = F.get(ends, shard_of(first))
+    is_large, is_cut = limit - first > capacities[0], border - first <= (size - 1) % capacities[0]
+    start = F.when(is_large & is_cut & (border + size <= limit), border).otherwise(first)
+    starts = materialize(laid.select("label", start.alias("start")))
+    members = lookup(shuffled_places(linked, ["label"], ["doc_id"], seed=seed, unique=True), starts, ["label"])
+    placement = materialize(members.select("doc_id", "degree", shard_of(F.expr("start + place")).alias("shard")))
+    release(linked, groups, starts)
+    return placement
+
+
 def _propagate(
     edges: DataFrame,
     hot: Sequence[int],

@@ -3,10 +3,15 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
-from tallyfold.llm import jobs
+import pytest
+
+from tallyfold.llm import jobs, sharding
 from tallyfold.llm.sharding import assign_shards, link_equal
-from tests.llm.corpus import sample_rows, table
+from tallyfold.operators.core.ranking import shuffled_places
+from tallyfold.workspace import materialize
+from tests.llm.corpus import documents, sample_rows, table
 from tests.support import rows_of
 
 
@@ -38,7 +43,36 @@ def test_a_group_larger_than_a_shard_fills_one_and_leaves_pairs_whole(spark, shu
     assert all(shard[n] == shard[n + 1] for n in range(100, 160, 2))
 
 
-def test_communities_are_found_by_exchanges_when_no_room_is_free(spark):
+def test_groups_stay_whole_when_no_room_is_free_and_a_large_one_takes_few_shards(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "id % 800 AS five", "if(id % 10 = 0 AND id < 3000, 0, id) AS big")
+    shard = checked_shards(assign_shards(docs, link_equal(docs, "five"), 40), 40)
+    assert all(shard[n] == shard[n % 800] for n in range(4000))
+    shard = checked_shards(assign_shards(docs, link_equal(docs, "big"), 40), 40)
+    assert len({shard[n] for n in range(0, 3000, 10)}) == 3
+
+
+def test_a_small_graph_gets_the_best_cut_of_all(spark):
+    links = [*combinations([0, 3, 4, 7, 8], 2), *combinations([1, 2, 5, 6], 2), (0, 5), (1, 8), (6, 9)]
+    docs = spark.range(12).toDF("doc_id")
+    shard = checked_shards(assign_shards(docs, table(spark, links, "doc_id long, other_id long"), 2), 2)
+    best = min(sum((a in half) != (b in half) for a, b in links) for half in combinations(range(12), 6))
+    assert sum(shard[a] != shard[b] for a, b in links) == best
+
+
+def test_a_null_text_is_sharded_as_the_empty_one(spark, tmp_path):
+    documents(spark, [None, "a", "", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(jobs.balanced_shards(spark, str(tmp_path), 2), "doc_id", "size", "text_crc32", "shard")
+    assert rows[0][1:3] == (16, 0) and rows[0][1:] == rows[2][1:]
+
+
+@pytest.mark.parametrize("start", ["by labels", "scattered"])
+def test_communities_are_found_by_exchanges_when_no_room_is_free(spark, monkeypatch, start):
+    def scattered(edges, capacities, seed):
+        dealt = shuffled_places(edges.groupBy("doc_id").count(), [], ["doc_id"], seed=seed, unique=True)
+        return materialize(dealt.selectExpr("doc_id", "count AS degree", f"int(place % {len(capacities)}) AS shard"))
+
+    if start == "scattered":
+        monkeypatch.setattr(sharding, "_start", scattered)
     rng = random.Random(0)
     links = [(n, n // 30 * 30 + rng.randrange(30)) for n in range(120) for _ in range(6)]
     docs = table(spark, [(n,) for n in range(120)], "doc_id long")
