@@ -26,8 +26,10 @@ ROOT = 0
 ATTENUATION = 0.9
 # What is left of the importance of text outside the article, on a page that marks one.
 OUTSIDE_ARTICLE = 0.4
-# How much more text it takes to be a page's core from inside something that is named like furniture.
-FURNITURE_HANDICAP = 100
+# What is left of the importance of a branch whose name only contains a word for furniture.
+SUSPECT = 0.7
+# How much more text it takes to be a page's core from inside furniture, and if all pages of the host have that text.
+FURNITURE_HANDICAP, TEMPLATE_HANDICAP = 100, 1000
 PAGES_PER_TASK = 4096
 # A node on this share of a host's pages is sent to all of them; a rarer one only to the pages that have it.
 COMMON_SHARE = 0.02
@@ -65,7 +67,8 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
     space, and blocks are joined in page order by two line feeds.
 
     A null or empty page has an empty text. A page whose URL is null or has no host is judged by its markup alone. Pages
-    of any length and depth are read whole, repeated rows stay repeated, and the first of equal cores wins.
+    of any length and depth are read whole, repeated rows stay repeated, and the first of equal cores wins. An empty
+    table gives an empty table.
     """
 
     def main_texts(htmls: pa.Array, sites: pa.Array, nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
@@ -169,18 +172,26 @@ def _main_text(page: str | None, tree: Mapping[int, Importance], threshold: floa
     weights = {element: _markup_weight(element, chars[element], marks_article) for element in elements}
     own = {element: known[element].content * weights[element] for element in elements}
 
-    core = _core(elements, {element: chars[element] * (own[element] + weights[element] / 100) for element in elements})
+    scores = {element: chars[element] * (own[element] + weights[element] / TEMPLATE_HANDICAP) for element in elements}
+    core = _core(elements, scores, {} if marks_article else tree)
     if not core:
         return ""
     bar = threshold * sum(chars[e] * own[e] for e in core) / sum(chars[e] for e in core) - 1e-9
-    composite = _composite_importance(elements, chars, own, known)
-    kept, ancestor = set(core), core[0]
+    composite, peak = _composite_importance(elements, chars, own, known)
+    kept, in_tables, in_core, ancestor = set(core), set(), {core[0]}, core[0]
     while ancestor := ancestor.parent:
         kept.add(ancestor)
     for element in elements:
-        if element.parent in kept and not element.is_furniture and composite[element] >= bar:
-            kept.add(element)
-    with_text = set(core) | {element for element in kept if own[element] >= bar and weights[element] >= threshold}
+        if element.parent in in_core:
+            in_core.add(element)
+        if element.parent in kept and element not in kept and not element.is_furniture:
+            # Within the article, a fixed layout and fixed labels say nothing against a branch whose values vary.
+            varies = (element.in_article or element in in_core) and peak[element] >= bar
+            if element.parent in in_tables or (varies and element.tag == "table"):
+                in_tables.add(element)
+            if varies or element in in_tables or composite[element] >= bar:
+                kept.add(element)
+    with_text = {*core, *in_tables, *(e for e in kept if own[e] >= bar and weights[e] >= threshold)}
     return "\n\n".join(text for owner, text in blocks if owner in with_text)
 
 
@@ -192,18 +203,21 @@ def _markup_weight(element: Element, n_chars: int, page_marks_article: bool) ->
     return unlinked * (OUTSIDE_ARTICLE if page_marks_article and element.tag != "h1" else 1.0)
 
 
-def _core(elements: list[Element], scores: Mapping[Element, float]) -> list[Element]:
+def _core(elements: list[Element], scores: Mapping[Element, float], tree: Mapping[int, Importance]) -> list[Element]:
     """The container whose prose scores highest, followed by that prose; nothing if the page has only furniture.
 
     A wrapper of the whole page may be a form, or named like furniture (``sidebar-layout``), so those only handicap.
+    Furniture itself, of any tag, competes too if the ``tree`` has seen it hold paragraphs from page to page.
     """
-    container, factor, members = {}, {None: 1.0}, defaultdict(list)
+    container, factor, members, totals = {}, {None: 1.0}, defaultdict(list), defaultdict(float)
     for element in elements:
-        container[element] = container[element.parent] if element.is_prose else element
-        handicap = (element.tag not in FURNITURE_TAGS) / FURNITURE_HANDICAP if element.is_furniture else 1
-        factor[element] = factor[element.parent] * handicap
-        members[container[element]].append(element)
-    totals = {e: factor[e] * sum(map(scores.get, prose)) for e, prose in members.items() if not e.is_furniture}
+        container[element] = home = container[element.parent] if element.is_prose else element
+        members[home].append(element)
+        factor[element] = factor[element.parent] / (FURNITURE_HANDICAP if element.is_furniture else 1)
+        if not home.is_furniture or ("p" in home.child_labels and home.node in tree):
+            totals[home] += factor[element] * scores[element]
+        elif element.tag in FURNITURE_TAGS:
+            factor[element] = 0.0
     best = max(totals, key=lambda e: totals[e] * (FURNITURE_HANDICAP / 2 if e.in_article else 1))
     return members[best] if totals[best] > 0 else []
 
@@ -213,15 +227,20 @@ def _composite_importance(
     chars: Mapping[Element, int],
     own: Mapping[Element, float],
     known: Mapping[Element, Importance],
-) -> dict[Element, float]:
-    """Each branch's presentation importance, mixed with the importance of its text and children by their length."""
+) -> tuple[dict[Element, float], dict[Element, float]]:
+    """Each branch's presentation importance, mixed with the importance of its text and children by their length.
+
+    Beside it, the importance of the most important text in each branch.
+    """
     length = defaultdict(int, chars)
     mass = defaultdict(float, {element: chars[element] * own[element] for element in elements})
-    composite = {}
+    composite, peak = {}, defaultdict(float, {element: own[element] for element in elements if chars[element]})
     for element in reversed(elements):
-        _, presentation, weight = known[element]
-        composite[element] = weight * presentation + (1 - weight) * mass[element] / max(length[element], 1)
+        (_, presentation, weight), trust = known[element], SUSPECT if element.is_suspect else 1.0
+        composite[element] = trust * (weight * presentation + (1 - weight) * mass[element] / max(length[element], 1))
+        peak[element] *= trust
         if not element.is_furniture:
             length[element.parent] += length[element]
             mass[element.parent] += length[element] * composite[element]
-    return composite
+            peak[element.parent] = max(peak[element.parent], peak[element])
+    return composite, peak

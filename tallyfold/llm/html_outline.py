@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -40,10 +40,20 @@ CLOSED_BY = {
 # The tags, and the words in an id, class or role, by which pages mark what is not their article.
 FURNITURE_TAGS = set("aside button dialog footer header label menu nav select svg".split())
 FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup "
+    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that leave a name one of furniture, as in "ad-slot". With any other, as in "share-price", it is only suspect.
+LAYOUT_WORDS = set(
+    "area articles bar block body bottom box buttons container content form global icons inner item items layout left "
+    "link links list main page panel post posts primary right section signup site slot thread top unit user wrap "
+    "wrapper".split()
+)
+CONTENT_NAMES = set("article content entry main post story".split())
+# What tells who wrote a reader's comment or when: this markup or these words, in a short first block.
+BYLINE_TAGS, BYLINE_CHARS = {"cite", "time"}, 80
+BYLINE_WORDS = re.compile(r"\b(?:ago|says|wrote)\b|\d[./-]\d\d?[./-]\d\d")
 # Class names that tell what an element has or is about, not what it is.
 MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 
@@ -57,6 +67,7 @@ class Element:
     parent: "Element | None" = None
     is_prose: bool = False
     is_furniture: bool = False
+    is_suspect: bool = False
     in_article: bool = False
     child_labels: Counter = field(default_factory=Counter)
     link_chars: int = 0
@@ -95,7 +106,9 @@ def outline(page: str | None) -> tuple[list[Element], list[tuple[Element, str]]]
             elements.append(element)
             stack.append(element)
             open_tags[tag] += 1
-    return elements, [(owner, text) for owner, parts in blocks if (text := " ".join("".join(parts).split()))]
+    blocks = [(owner, text) for owner, parts in blocks if (text := " ".join("".join(parts).split()))]
+    _mark_comments(elements, blocks)
+    return elements, blocks
 
 
 def digest(text: str) -> int:
@@ -107,27 +120,62 @@ def _child(parent: Element, tag: str, attributes: str) -> Element | None:
     """Count a start tag among its parent's children, and make its element unless it is plain inline markup."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     names = _names(tag, values) if values and parent.tag != "pre" else []
-    label = ".".join([tag, *names])
+    label = ".".join([tag, *(word for name in names for word in name)])
     parent.child_labels[label] += 1
     is_furniture = _is_furniture(tag, names, values, parent.in_article)
     if tag not in BLOCK_TAGS and not is_furniture:
         return None
     position = 0 if tag in PROSE_TAGS else parent.child_labels[label]
+    is_suspect = not all(map(FURNITURE_WORDS.isdisjoint, names))
     in_article = parent.in_article or tag in ("article", "main") or values.get("role") == "main"
     node = digest(f"{parent.node}/{label}/{position}")
-    return Element(tag, node, parent, tag in PROSE_TAGS and not is_furniture, is_furniture, in_article)
+    return Element(tag, node, parent, tag in PROSE_TAGS and not is_furniture, is_furniture, is_suspect, in_article)
 
 
-def _names(tag: str, values: dict[str, str]) -> list[str]:
-    """The words that say what an element is. The id of a heading only repeats its text."""
+def _names(tag: str, values: dict[str, str]) -> list[list[str]]:
+    """The words of each name that says what an element is. The id of a heading only repeats its text."""
     naming = ("class", "role") if tag in HEADING_TAGS else ("id", "class", "role")
-    return re.findall("[a-z]+", MODIFIER.sub("", " ".join(values.get(name, "") for name in naming)))
+    names = MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
+    return [re.findall("[a-z]+", name) for name in names.split()]
 
 
-def _is_furniture(tag: str, names: list[str], values: dict[str, str], in_article: bool) -> bool:
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or not FURNITURE_WORDS.isdisjoint(names):
+def _is_furniture(tag: str, names: list[list[str]], values: dict[str, str], in_article: bool) -> bool:
+    """Whether it is hidden or wholly named as furniture, unless another of its names says that it holds the content."""
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
-    if tag == "header" or "header" in names:
+    telling = [words for name in names if (words := set(name) - LAYOUT_WORDS)]
+    if any(words <= FURNITURE_WORDS for words in telling):
+        return in_article or CONTENT_NAMES.isdisjoint(map("-".join, names))
+    if tag == "header" or any("header" in words for words in telling):
         return not in_article
     return tag in FURNITURE_TAGS or tag == "form"
+
+
+def _mark_comments(elements: list[Element], blocks: list[tuple[Element, str]]) -> None:
+    """Take as furniture, whatever their names, two or more records with a byline each that end a longer text."""
+    bylines = {number for number, block in enumerate(blocks) if _is_byline(*block)}
+    if len(bylines) < 2:
+        return
+    first, last, records = defaultdict(lambda: len(blocks)), defaultdict(int), defaultdict(list)
+    for number, (owner, _) in enumerate(blocks):
+        first[owner], last[owner] = min(first[owner], number), number
+    for element in reversed(elements):
+        parent = element.parent
+        if not element.is_furniture:
+            first[parent], last[parent] = min(first[parent], first[element]), max(last[parent], last[element])
+        if element.tag in ("article", "div", "li") and first[element] in bylines and last[element] > first[element]:
+            records[parent].append(element)
+    for thread in (own for own in records.values() if len(own) > 1):
+        start, end = first[thread[-1]], last[thread[0]]
+        start -= start > 0 and blocks[start - 1][0].tag in HEADING_TAGS
+        while (host := thread[0].parent) and first[host] >= start and last[host] == end:
+            thread = [host]
+        if host and last[host] == end:
+            for element in thread:
+                element.is_furniture, element.is_prose = True, False
+
+
+def _is_byline(owner: Element, text: str) -> bool:
+    if len(text) > BYLINE_CHARS or owner.tag in HEADING_TAGS:
+        return False
+    return bool(BYLINE_WORDS.search(text)) or any(label.split(".")[0] in BYLINE_TAGS for label in owner.child_labels)

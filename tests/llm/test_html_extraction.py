@@ -2,8 +2,11 @@
 
 import html
 import math
+import random
 import re
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallyfold.llm import jobs
@@ -61,6 +64,44 @@ def test_importances_worked_out_by_hand(spark):
     assert nodes[paragraph.node] == pytest.approx((1 - math.log(2, 4) / 3, 0.75, 1 - 0.9**3))
 
 
+def test_importances_equal_a_plain_style_tree_on_a_random_site(spark):
+    def random_branch(depth):
+        tags = rng.sample(["div", "section", "figure"], rng.randrange(3) if depth < 3 else 0)
+        text = rng.choice(["", "same", "other", f"word{rng.randrange(30)}"])
+        return text, {tag: random_branch(depth + 1) for tag in tags}
+
+    def merged(branch, path=()):
+        text, children = branch
+        styles[path].append(tuple(children))
+        texts[path] += [text] * bool(text)
+        return text + "".join(f"<{tag}>{merged(child, (*path, tag))}</{tag}>" for tag, child in children.items())
+
+    def entropy(counts, base):
+        return -sum(count / sum(counts) * math.log(count / sum(counts), base) for count in counts)
+
+    rng, styles, texts, expected = random.Random(0), defaultdict(list), defaultdict(list), []
+    [tree] = site_style_trees(site(spark, [merged(random_branch(0)) for _ in range(40)])).collect()
+    for path, seen in styles.items():
+        if len(seen) > 1:
+            spreads = [entropy([1] * count, len(seen)) for count in Counter(texts[path]).values()] or [0]
+            presentation = entropy(Counter(seen).values(), len(seen))
+            expected.append((1 - sum(spreads) / len(spreads), presentation, 1 - 0.9 ** len(set(seen))))
+    found = [node[1:] for node in tree.nodes]
+    assert len(found) > 15 and sorted(np.round(found, 9).tolist()) == sorted(np.round(expected, 9).tolist())
+
+
+def test_a_table_of_the_article_stays_whole_if_its_values_vary(spark):
+    rows = [f"<table><tr><th>Energy</th><td>{n} kcal</td></tr></table><div>Print this</div>" for n in range(5)]
+    pages = [f"<article><p>{prose(n, 20)}{row}</article>" for n, row in enumerate(rows)]
+    assert texts_of(site(spark, pages)) == [f"{prose(n, 20)}\n\nEnergy\n\n{n} kcal" for n in range(5)]
+
+
+def test_the_tree_overrules_markup_that_calls_the_only_varying_prose_furniture(spark):
+    pages = [f"<div>{prose(900, 27)}</div><aside><p>{prose(n, 20)}</aside>" for n in range(5)]
+    assert texts_of(site(spark, pages)) == [prose(n, 20) for n in range(5)]
+    assert texts_of(site(spark, pages[:1])) == [prose(900, 27)]
+
+
 MARKED_UP = {
     "<p>a&amp;b &lt;p&gt; &#233;&#x1F600;&nbsp;c &amp;lt;</p>": "a&b <p> é😀 c &lt;",
     "<P>one\n  <B>t</b>wo<br>three<p>1 < 2 <a href='>'>link</a> and more": "one two three\n\n1 < 2 link and more",
@@ -75,6 +116,17 @@ MARKED_UP = {
     "<div><a href=/>Home</a> | <a href=/x>About</a></div><div>Story<p hidden>x</div>": "Story",
     "<table><tr><td>a<td>b<tr><td>c</table></span></div>": "a\n\nb\n\nc",
     "<nav>Home</nav><div class=ad>Buy</div><article> </article><footer>End</footer>": "",
+    "<article class='post comments-open'><h1>Title</h1><p>Body": "Title\n\nBody",
+    "<div class='content sidebar-left'><h1>Title</h1><p>Body</div><div class=sidebar-left><p>More": "Title\n\nBody",
+    "<article><p>Up to <span class='share-price'>12 euros</span> today.<section id='related-work'><p>Others": (
+        "Up to 12 euros today.\n\nOthers"
+    ),
+    "<article><p>Body<div id='disqus_thread'><p>Nice</div><ol class='commentlist'><li>Thanks</ol>": "Body",
+    "<article><h1>Title</h1><p>Body<div><h3>2 thoughts</h3><div><div>Kim says:</div><p>Well put, I think</div>"
+    "<div><div><cite>Lee</cite></div><p>Not at all, if you ask me</div></div></article>": "Title\n\nBody",
+    "<article><p>Before<ul><li><time>1990</time><p>One<li><time>1991</time><p>Two</ul><p>After</article>": (
+        "Before\n\n1990\n\nOne\n\n1991\n\nTwo\n\nAfter"
+    ),
     "&#" + "9" * 5000 + ";&#xD800;": "\ufffd\ufffd",
     "<div>" * 5000 + "deep": "deep",
     '<p>cut <a href="' + "<x " * 20_000: "cut",
