@@ -47,7 +47,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     that overlap only the best attested counts, because a part of one licence may resemble another.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the other two are null. Texts of any length
-    are scanned whole, and repeated rows stay repeated.
+    are scanned whole, repeated rows stay repeated, and an empty table gives an empty table.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The lowest Dice coefficient must lie above 0 and be at most 1.")
@@ -64,7 +64,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
         def among(possible: Column) -> Column:
             sets = F.transform(_passages(text, run_lengths), lambda passage: F.array_distinct(_bigrams(passage)))
             closest = F.transform(F.filter(sets, may_match), lambda bigrams: _closest(bigrams, possible, min_dice))
-            in_runs = _best_of_overlapping(_matching_runs(text, possible, min_dice))
+            in_runs = _matching_runs(text, possible, min_dice).match
             return F.when(F.size(possible) > 0, F.concat(F.array_compact(closest), in_runs))
 
         def if_signed(bigrams: Column) -> Column:
@@ -98,7 +98,7 @@ def _possible_templates(bigrams: Column, templates: Column, min_dice: float) ->
 
 
 def _matching_runs(text: Column, templates: Column, min_dice: float) -> Column:
-    """Each run of pieces (lines, cut at the ends of sentences) with a ``match``, and its ``first`` and ``last`` piece.
+    """The best runs of pieces (lines, cut at the ends of sentences) with their ``match``, ``first`` and ``last`` piece.
 
     One pass keeps the ``recent`` different bigrams, latest first. The bigrams of a run that ends at the current piece
     are the first ``size`` of these. Runs of equal size are equal sets and only the shortest goes on, so the templates
@@ -130,7 +130,7 @@ def _matching_runs(text: Column, templates: Column, min_dice: float) -> Column:
                 return F.struct(match.alias("match"), one.first.alias("first"), piece.number.alias("last"))
 
             found = F.filter(F.transform(window.runs, located), lambda one: one.match.isNotNull())
-            return F.when(F.size(possible) > 0, F.concat(state.found, found)).otherwise(state.found)
+            return F.when(F.size(possible) > 0, _with_better_runs(state.found, found)).otherwise(state.found)
 
         def next_state(window: Column) -> Column:
             found = let(_possible_templates(window.recent, templates, min_dice), lambda some: compared(window, some))
@@ -144,17 +144,26 @@ def _matching_runs(text: Column, templates: Column, min_dice: float) -> Column:
     return F.aggregate(_pieces(text), start, step).found
 
 
-def _best_of_overlapping(runs: Column) -> Column:
-    """The matches of the runs, from the best attested and shortest on, that overlap no run taken before them."""
+def _with_better_runs(earlier: Column, offered: Column) -> Column:
+    """Take each run that ends at the current piece, in place of those it overlaps, if it is better attested or shorter.
 
-    def ranked(run: Column) -> Column:
-        return F.struct(_attested(run.match).alias("rank"), (run.last - run.first).alias("length"), run.alias("run"))
+    Of many equal matches, only the first tells what the text states and only the last can stand in a new run's way. The
+    others are let go, so a text of thousands of notices carries no more along than one of two.
+    """
+
+    def rank(run: Column) -> Column:
+        return F.struct(_attested(run.match).alias("attested"), (run.last - run.first).alias("length"))
 
     def take(taken: Column, run: Column) -> Column:
-        overlaps = F.exists(taken, lambda other: (other.first <= run.last) & (run.first <= other.last))
-        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
+        def stays(other: Column, index: Column) -> Column:
+            is_first = (other.match != run.match) | (F.array_position(taken.match, run.match) == index + 1)
+            return (other.last < run.first) & is_first
+
+        is_beaten = F.exists(taken, lambda other: (run.first <= other.last) & (rank(other) <= rank(run)))
+        return F.when(is_beaten, taken).otherwise(F.concat(F.filter(taken, stays), F.array(run)))
 
-    return F.aggregate(F.sort_array(F.transform(runs, ranked)).run, F.array().cast(f"array<{RUN_TYPE}>"), take).match
+    ranked = F.transform(offered, lambda run: F.struct(rank(run).alias("rank"), run.alias("run")))
+    return F.aggregate(F.sort_array(ranked).run, earlier, take)
 
 
 def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:

@@ -118,4 +118,5 @@ def test_the_best_run_equals_that_of_comparing_all_runs(spark):
 def test_a_template_of_many_paragraphs_is_found_inside_a_longer_text(spark):
     terms = "\n\n".join(prose(seed, 18) for seed in range(12))
     docs = documents(spark, [f"{prose(50, 400)}\n\n{terms}\n\n{prose(51, 400)}"])
-    assert rows_of(scan_licenses(docs, [Template("Long-1.0", f"\n{terms}\n\n")]), "license", "dice") == [("Long-1.0", 1)]
+    found = scan_licenses(docs, [Template("Long-1.0", f"\n{terms}\n\n")])
+    assert rows_of(found, "license", "dice") == [("Long-1.0", 1)]
