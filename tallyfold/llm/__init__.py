@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scrubbing, packing and sharding.
 
 An operator returns one row for each row it is given, unless it says otherwise. Columns that it does not read pass
-through unchanged, whatever their names; one that has the name of a result column is replaced by that result.
+through unchanged, whatever their names; one that has the name of a result column is replaced by that result. Texts
+are always read whole, and an empty table gives an empty table.
 """

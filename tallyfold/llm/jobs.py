@@ -27,7 +27,6 @@ from tallyfold.workspace import materialize
 log = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.tallyfold.pseudonymSecret"
-TRIAL_SECRET = "public secret for trial runs"
 TOKENIZER_NAME = "byte_bpe_50k.json"
 RECORD_OVERHEAD_BYTES = 16
 SITE_RULES = [
@@ -72,9 +71,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: in
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, trial_secret: str | None = None) -> DataFrame:
     """Give each text with pseudonyms for its personal numbers, dates and addresses, and how many of each it had."""
-    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), pseudonym_secret(spark))
+    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), pseudonym_secret(spark, trial_secret))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, tail: float = 1e-8) -> DataFrame:
@@ -166,12 +165,14 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def pseudonym_secret(spark: SparkSession) -> str:
-    """The session's secret for pseudonyms. Without one a public secret is used, which protects nobody."""
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        log.warning("%s is not set, so anyone can undo these pseudonyms.", SECRET_SETTING)
-    return secret or TRIAL_SECRET
+def pseudonym_secret(spark: SparkSession, trial_secret: str | None = None) -> str:
+    """The session's secret for pseudonyms. There is no default; only a trial run may name one to fall back on."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    if not trial_secret:
+        raise RuntimeError(f"Set {SECRET_SETTING} to a secret of your own.")
+    log.warning("%s is not set, so anyone who knows the trial secret can undo these pseudonyms.", SECRET_SETTING)
+    return trial_secret
 
 
 def _sha256(parts: Column | str) -> Column:

@@ -3,15 +3,17 @@
 A validated value is written as symbols, each with its own radix, and a Feistel network permutes those. A permutation
 maps equal values to equal pseudonyms and different values to different ones, so records stay linked across documents
 without a lookup table or a shuffle. Check digits are computed anew, so a pseudonym passes the same validation.
+
+The kinds are searched one after another, the most certain first. Only a value that passes its validation is set aside,
+behind a mark, so a lookalike of one kind never hides a value of another.
 """
 
 import hashlib
-import string
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import let, once, prefix_sums
@@ -22,7 +24,14 @@ Permutation = Callable[[Column, Column], Column]
 FEISTEL_ROUNDS = 10
 # The 73,049 days from 1900 to 2099, as two symbols.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+# A day is permuted again until it can be written as its date was. At least a fifth of all days can, in any layout.
+MAX_DAY_STEPS = 160
+# A character is replaced by another of its range: digits, and the cases of Latin, Greek and Cyrillic letters.
+SYMBOL_RANGES = ("0-9", "A-Z", "a-z", "À-Ö", "Ø-ß", "à-ö", "ø-ÿ", "Ā-ž", "α-ω", "А-Я", "а-я")
+SYMBOLS = "".join(SYMBOL_RANGES)
+# The marks are characters for private use. One that a text already has is set aside like a value, and so comes back.
+FIRST_MARK = 0xE000
+REDACTION_SETTING = "spark.sql.redaction.string.regex"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # A number stands alone if it is no part of a word or of a longer dotted number. The T before a time of day is no word.
 NUMBER_START, NUMBER_END = r"(?<!\w)(?<!\d\.)", r"(?!(?!T\d\d:)\w|\.\d)"
@@ -49,18 +58,22 @@ KNOWN_IBAN = "|".join(
     rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
 )
 OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)"
+# Small letters count only in a known country's IBAN whose groups are whole, or prose would pass for one now and then.
+SMALL_IBAN = rf"(?=[a-z]{{2}}\d\d(?: ?[a-z\d]{{4}}){{2}})(?:{KNOWN_IBAN.lower()})"
 CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-ISO_DATE = r"(?:19|20)\d\d-\d\d-\d\d"
-# A card may start at any group of a run, as when a year comes before it. Possessive, so a long run needs no stack.
-FURTHER_GROUPS = rf"(?:[ -](?!{ISO_DATE}{NUMBER_END})\d{{4,6}}{NUMBER_END})*+"
-PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z\d.-]{1,253}\.[A-Za-z]{2,24}",
-    "iban": rf"(?=[A-Z]{{2}}\d)(?:{KNOWN_IBAN}|{OTHER_IBAN})",
-    "card": CARD + FURTHER_GROUPS,
+YEAR = r"(?:19|20)\d\d"
+NUMBERS = {
+    "iban": rf"(?=[A-Z]{{2}}\d\d(?! [A-Z]{{2}}\d\d))(?:{KNOWN_IBAN}|{OTHER_IBAN})|{SMALL_IBAN}",
+    "date": rf"{YEAR}(?:-\d\d-\d\d|/\d\d?/\d\d?)|(?:\d\d?\.\d\d?\.|\d\d?/\d\d?/){YEAR}",
+    "ipv4": rf"{OCTET}(?:\.{OCTET}){{3}}",
+    # A card may start at any group of a run, as when a year comes before it. Possessive, so a long run needs no stack.
+    "card": rf"{CARD}(?:[ -]\d{{4,6}}{NUMBER_END})*+",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
-    "ipv4": rf"{OCTET}(?:\.{OCTET}){{3}}",
-    "date": rf"{ISO_DATE}|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d",
+}
+PATTERNS = {
+    "email": rf"(?<![{SYMBOLS}_.%+-])[{SYMBOLS}_.%+-]{{1,64}}+@[A-Za-z\d.-]{{1,253}}\.[A-Za-z]{{2,24}}",
+    **{kind: f"{NUMBER_START}(?:{pattern}){NUMBER_END}" for kind, pattern in NUMBERS.items()},
 }
 
 
@@ -68,46 +81,38 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(PATT
     """Rewrite ``text`` with pseudonyms for the chosen ``kinds`` of values, and count each kind in ``n_<kind>``.
 
     Cards must pass the Luhn check and IBANs that modulo 97; social security numbers and IPv4 addresses must be in
-    range, and dates real days from 1900 to 2099. Anything else stays as it is. A pseudonym keeps the length,
-    separators and letter case of its value, and also a card's first digit, the country of an IBAN or phone number
-    and the domain of an address. Values that differ only in separators, case or date format stay linked.
+    range, and dates real days from 1900 to 2099. Anything else stays as it is, and of valid values that overlap, the
+    kind that comes first in ``PATTERNS`` counts. A pseudonym keeps the length, separators and letter case of its value,
+    and also a card's first digit, the country of an IBAN or phone number and the domain of an address.
+
+    Values that differ only in separators, case or date format stay linked. A slashed date is read month first unless
+    it cannot be. That day-first form, and one without leading zeros, cannot show every day; such a date is linked to
+    its equals, but to its other spellings only where their pseudonym fits it.
 
     A null text stays null and an empty one empty, both with counts of 0. Rows are rewritten one by one and whole, so
-    repeated rows stay repeated. Whoever can read ``secret``, or the query plan, can undo the pseudonyms.
+    repeated rows stay repeated and an empty table stays empty. Whoever has ``secret`` can undo the pseudonyms, so the
+    session is told to redact the key from the plans that it prints and logs.
     """
     if not secret or not kinds or not set(kinds) <= PATTERNS.keys():
         raise ValueError(f"Give a secret, and kinds out of {', '.join(PATTERNS)}.")
-    key = hashlib.sha256(secret.encode()).hexdigest()
-    chosen = [kind for kind in PATTERNS if kind in kinds]
-    numbers = "|".join(PATTERNS[kind] for kind in chosen if kind != "email") or "(?!)"
-    anywhere = "|".join([PATTERNS["email"]] * ("email" in chosen) + [f"{NUMBER_START}(?:{numbers}){NUMBER_END}"])
-
-    def replace(value: Column) -> Column:
-        options = [
-            F.when(
-                value.rlike(f"^(?:{PATTERNS[kind]})$"),
-                F.struct(
-                    F.lit(kind).alias("kind"),
-                    REWRITERS[kind](value, partial(feistel, key=f"{key}/{kind}")).alias("pseudonym"),
-                    value.alias("value"),
-                ),
-            )
-            for kind in chosen
-        ]
-        return F.coalesce(*options)
-
-    def count(kind: str) -> Column:
-        replaced = F.filter("found", lambda one: (one.kind == kind) & one.pseudonym.isNotNull())
-        if kind == "card":
-            replaced = F.flatten(F.transform(replaced, lambda one: _valid_cards(one.value)))
-        return F.size(replaced).cast("long")
+    key, text = hashlib.sha256(secret.encode()).hexdigest(), F.col("text")
+    _redact_keys(docs.sparkSession)
+    marks = {kind: chr(FIRST_MARK + number) for number, kind in enumerate(PATTERNS) if kind in kinds}
+
+    work = isolate(docs, "text").withColumn("has_values", once(text.rlike(r"[\d@]")))
+    for kind, mark in marks.items():
+        set_aside = _set_aside(text, kind, mark, partial(feistel, key=f"{key}/{kind}"))
+        nothing = _marked(text, F.array().cast("array<string>"))
+        work = work.withColumn(kind, once(F.when(F.col("has_values"), set_aside).otherwise(nothing)))
+        work = work.withColumns({"text": F.col(kind).text, kind: F.col(kind).pseudonyms})
+
+    def put_back(marked: Column, kind: Column) -> Column:
+        return F.when(F.size(kind.pseudonyms) > 0, _refill(marked, kind.text, kind.pseudonyms)).otherwise(marked)
 
-    values = F.when(F.col("text").rlike(r"[\d@]"), _all(F.col("text"), anywhere)).otherwise(F.array())
-    work = isolate(docs, "text").withColumn("found", once(F.transform(values, replace)))
-    pseudonyms = F.transform("found", lambda one: F.coalesce(one.pseudonym, one.value))
-    rewritten = F.when(F.size("found") > 0, _refill(F.col("text"), anywhere, pseudonyms)).otherwise(F.col("text"))
-    results = {"text": rewritten, **{f"n_{kind}": count(kind) for kind in chosen}}
-    return restore(work.withColumns(results), docs, *results)
+    by_mark = F.array(*[_marked(F.lit(mark), F.col(kind)) for kind, mark in marks.items()])
+    rewritten = F.aggregate(by_mark, text, put_back)
+    counts = {f"n_{kind}": F.size(F.array_remove(kind, mark)).cast("long") for kind, mark in marks.items()}
+    return restore(work.withColumns({"text": rewritten, **counts}), docs, "text", *counts)
 
 
 def feistel(symbols: Column, radices: Column, key: str) -> Column:
@@ -132,6 +137,38 @@ def feistel(symbols: Column, radices: Column, key: str) -> Column:
     return let(radices, permute)
 
 
+def _redact_keys(spark: SparkSession) -> None:
+    keys, redacted = f"[0-9a-f]{{64}}(?=/(?:{'|'.join(PATTERNS)}))", spark.conf.get(REDACTION_SETTING, None)
+    redacted = redacted or spark.sparkContext.getConf().get("spark.redaction.string.regex") or keys
+    spark.conf.set(REDACTION_SETTING, redacted if keys in redacted else f"{keys}|{redacted}")
+
+
+def _marked(text: Column, pseudonyms: Column) -> Column:
+    """A ``text`` with marks, and the ``pseudonyms`` that belong in their places."""
+    return F.struct(text.alias("text"), pseudonyms.alias("pseudonyms"))
+
+
+def _set_aside(text: Column, kind: str, mark: str, permute: Permutation) -> Column:
+    """The text ``_marked`` at the valid values of one kind."""
+    pattern = f"{PATTERNS[kind]}|{mark}"
+
+    def of_single(candidate: Column, pseudonym: Column) -> Column:
+        return _marked(F.nvl2(pseudonym, F.lit(mark), candidate), F.array_compact(F.array(pseudonym)))
+
+    def of_candidate(candidate: Column) -> Column:
+        if kind == "card":
+            validated = _cards(candidate, mark, permute)
+        else:
+            validated = let(REWRITERS[kind](candidate, permute), lambda pseudonym: of_single(candidate, pseudonym))
+        return F.when(candidate == mark, of_single(candidate, candidate)).otherwise(validated)
+
+    def of_all(found: Column) -> Column:
+        marked = F.when(F.size(found) > 0, _refill(text, pattern, found.text)).otherwise(text)
+        return _marked(marked, F.flatten(found.pseudonyms))
+
+    return let(F.transform(_all(text, pattern), of_candidate), of_all)
+
+
 def _email(value: Column, permute: Permutation) -> Column:
     mailbox = _scramble(F.substring_index(value, "@", 1), permute)
     return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
@@ -149,18 +186,20 @@ def _iban(value: Column, permute: Permutation) -> Column:
     return F.when(with_check_digits(old_account) == value, let(_scramble(old_account, permute), with_check_digits))
 
 
-def _card(value: Column, permute: Permutation) -> Column:
-    """Rewrite every card in a run of groups of digits. The groups between cards stay."""
+def _cards(run: Column, mark: str, permute: Permutation) -> Column:
+    """A run of groups of digits ``_marked`` at each of its cards. The groups between cards stay."""
 
-    def append(done: Column, card: Column) -> Column:
+    def pseudonym(card: Column) -> Column:
         body = F.concat(F.left(card.number, F.lit(1)), _scramble(F.substr(_card_body(card.number), F.lit(2)), permute))
-        gap = F.substr(value, F.length(done) + 1, card.start - F.length(done))
-        return F.concat(done, gap, let(body, _with_luhn_digit))
+        return let(body, _with_luhn_digit)
+
+    def without(rest: Column, card: Column) -> Column:
+        return F.overlay(rest, F.lit(mark), card.start + 1, F.length(card.number))
 
-    def finish(done: Column) -> Column:
-        return F.when(done != "", F.concat(done, F.substr(value, F.length(done) + 1)))
+    def set_aside(cards: Column) -> Column:
+        return _marked(F.aggregate(F.reverse(cards), run, without), F.transform(cards, pseudonym))
 
-    return F.aggregate(_valid_cards(value), F.lit(""), append, finish)
+    return let(_valid_cards(run), set_aside)
 
 
 def _valid_cards(run: Column) -> Column:
@@ -214,41 +253,60 @@ def _ipv4(value: Column, permute: Permutation) -> Column:
 
 
 def _date(value: Column, permute: Permutation) -> Column:
-    def moved(day: Column) -> Column:
+    """Walking along the permutation's cycle to the next day that fits the layout permutes the days that do."""
+    fields, mark = F.split(value, r"\D"), F.regexp_substr(value, F.lit(r"\D"))
+    must_be_day = (mark == "/") & fields[0].cast("int").between(13, 31)
+    places = F.when(F.length(fields[0]) == 4, F.lit([0, 1, 2])).when((mark == ".") | must_be_day, F.lit([2, 1, 0]))
+
+    def next_day(day: Column) -> Column:
         number, width = F.datediff(day, F.lit(FIRST_DAY)), DAY_RADICES[1]
         symbols = permute(F.array((number / width).cast("int"), number % width), F.lit(list(DAY_RADICES)))
-        return F.when(day.isNotNull(), let(symbols, lambda new: F.date_add(F.lit(FIRST_DAY), new[0] * width + new[1])))
+        return let(symbols, lambda new: F.date_add(F.lit(FIRST_DAY), new[0] * width + new[1]))
+
+    def walk(order: Column) -> Column:
+        def tried(day: Column) -> Column:
+            parts = F.array(F.year(day), F.month(day), F.day(day)).cast("array<string>")
+            bare = F.transform(fields, lambda _, place: parts[(F.array_position(order, place) - 1).cast("int")])
+            padded = F.zip_with(bare, fields, lambda new, old: F.lpad(new, F.greatest(*map(F.length, (new, old))), "0"))
+            written = F.call_function("concat_ws", mark, padded)
+            fits = (F.length(written) == F.length(value)) & (~must_be_day | (F.day(day) > 12))
+            return F.struct(F.when(~fits, day).alias("day"), F.when(fits, written).alias("written"))
+
+        def step(state: Column, _: Column) -> Column:
+            return F.when(state.day.isNull(), state).otherwise(let(next_day(state.day), tried))
 
-    def rewritten(layout: str) -> Column:
-        fields = [F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
-        return F.date_format(let(F.concat_ws("-", *fields).try_cast("date"), moved), layout)
+        day = F.array_join(F.transform(order, lambda place: fields[place]), "-").try_cast("date")
+        start = F.struct(day.alias("day"), F.lit(None).cast("string").alias("written"))
+        return F.aggregate(F.array_repeat(F.lit(0), MAX_DAY_STEPS), start, step).written
 
-    return F.coalesce(*[F.when(value.contains(mark), rewritten(layout)) for mark, layout in DATE_FORMATS.items()])
+    # Where the year, the month and the day stand.
+    return let(places.otherwise(F.lit([2, 0, 1])), walk)
 
 
 # Each gives the pseudonym of a value that matches its kind's pattern, or null if the value is not valid.
-REWRITERS = {"email": _email, "iban": _iban, "card": _card, "ssn": _ssn, "phone": _phone, "ipv4": _ipv4, "date": _date}
+REWRITERS = {"email": _email, "iban": _iban, "date": _date, "ipv4": _ipv4, "ssn": _ssn, "phone": _phone}
 
 
 def _scramble(value: Column, permute: Permutation) -> Column:
-    """Permute the digits and ASCII letters of a value. Digits stay digits, and letters keep their case."""
+    """Permute the digits and letters of a value, each within its ``SYMBOL_RANGES``."""
+    alphabets = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, _, last in SYMBOL_RANGES]
 
-    def zero(character: Column) -> Column:
-        return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+    def located(character: Column) -> Column:
+        alphabet = F.filter(F.lit(alphabets), lambda own: own.contains(character))[0]
+        return let(alphabet, lambda own: F.struct(own.alias("alphabet"), (F.instr(own, character) - 1).alias("symbol")))
 
-    def scrambled(characters: Column) -> Column:
-        symbols = F.transform(characters, lambda character: F.ascii(character) - zero(character))
-        radices = F.transform(characters, lambda c: F.when(c >= "A", len(string.ascii_lowercase)).otherwise(10))
-        return F.zip_with(characters, permute(symbols, radices), lambda old, symbol: F.char(zero(old) + symbol))
+    def scrambled(old: Column) -> Column:
+        symbols = permute(old.symbol, F.transform(old.alphabet, lambda alphabet: F.length(alphabet)))
+        return F.zip_with(old.alphabet, symbols, lambda alphabet, symbol: F.substring(alphabet, symbol + 1, 1))
 
-    return _refill(value, r"[A-Za-z\d]", let(_all(value, r"[A-Za-z\d]"), scrambled))
+    return _refill(value, f"[{SYMBOLS}]", let(F.transform(_all(value, f"[{SYMBOLS}]"), located), scrambled))
 
 
 def _all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _refill(text: Column, pattern: str, replacements: Column) -> Column:
+def _refill(text: Column, pattern: Column | str, replacements: Column) -> Column:
     """Put the replacements, in order, where the pattern matches."""
     gaps = F.split(text, pattern)
     return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")

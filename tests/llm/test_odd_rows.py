@@ -18,7 +18,7 @@ from tallyfold.llm.pseudonyms import pseudonymize
 from tallyfold.llm.quality import judge_quality, text_statistics
 from tallyfold.llm.secret_scans import scan_secrets
 from tallyfold.llm.sharding import assign_shards, link_equal
-from tallyfold.llm.simhash import add_simhash
+from tallyfold.llm.simhash import add_simhash, near_duplicate_groups
 from tallyfold.llm.substring_dedup import remove_repeats
 from tallyfold.llm.tables import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, constant_table
 from tallyfold.llm.tokens import token_pieces
@@ -142,6 +142,12 @@ def test_stage_copes_with_odd_rows_and_with_none(spark, odd, tmp_path, written_p
     assert stage(spark, odd.limit(0), str(tmp_path)).collect() == []
 
 
+def test_near_duplicate_groups_ignore_clashing_columns_and_may_be_empty(odd):
+    groups = near_duplicate_groups(odd).select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, groups)) == Counter([(1, 1), (2, 2), (3, 2), (None, 2), (None, None), *[(4, 4)] * 3])
+    assert near_duplicate_groups(odd.limit(0)).collect() == []
+
+
 def test_broken_utf8_is_read_as_the_replacement_character(spark):
     # The bytes are corrupted on purpose.
     broken = spark.range(1).selectExpr("id AS doc_id", "'x://a' AS url", "string(X'61FF62') AS text", "text AS html")

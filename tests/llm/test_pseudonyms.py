@@ -1,7 +1,10 @@
 """Pseudonyms are valid, keep their format and their links, and are a permutation. All values here are made up."""
 
+import hashlib
 import ipaddress
+import random
 import re
+import struct
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm import jobs
 from tallyfold.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.corpus import by_id, documents, sample_rows
+from tests.support import physical_plan
 
 
 def digits(value: str) -> str:
@@ -42,7 +46,12 @@ VALID = [
     ("phone", "+1 (202) 555-0143", re.compile(r"\+1 ").match),
     ("phone", "+44 20 7946 0958", re.compile(r"\+44 ").match),
     ("ipv4", "192.0.2.15", ipaddress.ip_address),
+    ("iban", "gb82 west 1234 5698 7654 32", passes_mod_97),
     ("date", "2000-02-29", date.fromisoformat),
+    ("date", "25/12/1990", lambda new: datetime.strptime(new, "%d/%m/%Y").day > 12),
+    ("date", "1990/12/25", lambda new: datetime.strptime(new, "%Y/%m/%d")),
+    ("date", "3/5/1990", lambda new: datetime.strptime(new, "%m/%d/%Y")),
+    ("date", "3.11.1990", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("email", "Jo.Nobody7@example.com", re.compile(r".*@example\.com").fullmatch),
 ]
 
@@ -60,6 +69,7 @@ def test_valid_values_become_other_valid_values_of_the_same_shape(spark):
 def test_a_neighbouring_number_or_time_does_not_hide_a_value(spark):
     card, iban, day = values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "1987-06-05"]
     settings = [(card, "in 2024 {}"), (card, "{} 2027"), (card, "2023 2024 {} 1227."), (card, "{0} {0}")]
+    settings += [(card, "AB12 {}"), (card, "ref 555 123 {}"), (iban, "AB12 {}")]
     settings += [(iban, "{} 12 times"), (iban, "{} 2024"), (day, "{}T08:30:00Z")]
     pseudonyms = dict(zip(values, rewritten(spark, values)))
     assert all(new != old for old, new in pseudonyms.items())
@@ -78,6 +88,48 @@ def test_every_card_in_a_run_of_groups_is_rewritten_and_counted(spark):
     assert found == [(setting.format(*pseudonyms), n_cards) for setting, n_cards in settings.items()]
 
 
+def plain_scramble(value: str, kind: str) -> str:
+    key, state = hashlib.sha256(b"made up").hexdigest(), [int(digit) for digit in digits(value)]
+    for number in range(1, 11):
+        message = ",".join(map(str, [f"{key}/{kind}", number, *[10] * len(state), *state[1 - number % 2 :: 2]]))
+        steps = struct.unpack(">32H", hashlib.sha512(message.encode()).digest())
+        state[number % 2 :: 2] = [(digit + step) % 10 for digit, step in zip(state[number % 2 :: 2], steps)]
+    return re.sub(r"\d", lambda _: str(state.pop(0)), value)
+
+
+def test_random_texts_equal_a_plain_network_whatever_precedes_a_value(spark):
+    def completed(body):
+        return next(body + digit for digit in "0123456789" if passes_luhn(body + digit))
+
+    def card():
+        body = re.sub("#", lambda _: rng.choice("0123456789"), rng.choice(["### #### #### ###", "#" * 14]))
+        return completed(f"4{body}"), completed(f"4{plain_scramble(body, 'card')}")
+
+    def phone():
+        number = re.sub("#", lambda _: rng.choice("0123456789"), "(###) ###-####")
+        return number, plain_scramble(number, "phone")
+
+    rng, texts = random.Random(0), []
+    # No IBAN has the check digits 00 or 01, so these lookalikes cannot pass by chance.
+    befores = ["AB01 ", "ref 555 123 ", "DE00 ", "+44 20 ", "13/13/", "é ", "\ue004\ue006 ", "\n"]
+    for _ in range(60):
+        parts = [(rng.choice(befores), rng.choice([card, phone])()) for _ in range(rng.randrange(1, 5))]
+        texts.append([", ".join(before + pair[side] for before, pair in parts) for side in (0, 1)])
+    assert rewritten(spark, [old for old, _ in texts]) == [new for _, new in texts]
+
+
+def test_a_whole_mailbox_with_accents_is_rewritten(spark):
+    [new] = rewritten(spark, ["josé.garcía@example.org"])
+    assert re.fullmatch(r"(?!jos)[a-z]{3}[à-ö]\.(?!garc)[a-z]{4}[à-ö][a-z]@example\.org", new)
+
+
+def test_there_is_no_default_secret_and_no_key_in_the_plan(spark, data_dir):
+    with pytest.raises(RuntimeError, match=jobs.SECRET_SETTING):
+        jobs.pseudonymized_documents(spark, data_dir)
+    plan = physical_plan(jobs.pseudonymized_documents(spark, data_dir, "made up"))
+    assert "/card" in plan and hashlib.sha256(b"made up").hexdigest() not in plan
+
+
 def test_lookalikes_stay(spark):
     values = ["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-12-3456", "1.2.3.4.5", "256.1.1.1", "1900-02-29"]
     values += [
@@ -121,7 +173,7 @@ def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, data_
     personal = re.compile(r"[\w.]+@|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b|\b\d{16}\b", re.ASCII)
     n_values = 0
     for row, new in zip(
-        sample_rows(data_dir, "documents"), by_id(jobs.pseudonymized_documents(spark, data_dir), "text")
+        sample_rows(data_dir, "documents"), by_id(jobs.pseudonymized_documents(spark, data_dir, "made up"), "text")
     ):
         values = [value for value in personal.findall(row["text"]) if not value.isdigit() or passes_luhn(value)]
         assert personal.sub("", new) == personal.sub("", row["text"]) and not any(value in new for value in values)
