@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and all but the last return the columns of ``documents``; further
-columns are ignored. An empty table passes through every stage as an empty table.
+columns are ignored. Every stage reads texts whole, however long, and passes an empty table on as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,10 @@ from tallyfold.llm.pseudonyms import pseudonymize
 from tallyfold.llm.quality import drop_low_quality
 from tallyfold.llm.simhash import drop_near_duplicates
 from tallyfold.llm.tables import DOCUMENT_FIELDS, read_benchmark, read_documents
-from tallyfold.workspace import materialize, release
+from tallyfold.workspace import freeing_shuffles, materialize, release
+
+# Used, with a warning, only if the session has no secret of its own. It protects nobody.
+TRIAL_SECRET = "public secret for trial runs"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms for personal data. Every row stays, a null text as null, and ``n_chars`` still holds."""
-    return pseudonymize(docs.select(*DOCUMENT_FIELDS), pseudonym_secret(spark)).select(*DOCUMENT_FIELDS)
+    return pseudonymize(docs.select(*DOCUMENT_FIELDS), pseudonym_secret(spark, TRIAL_SECRET)).select(*DOCUMENT_FIELDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with freeing_shuffles(spark):
+            before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
