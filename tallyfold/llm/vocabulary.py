@@ -30,7 +30,9 @@ RANGE_BYTES, MIN_RANGE_TERMS, MAX_RANGES, PROBES_PER_RANGE = 2**20, 1024, 4096,
 ARC_BYTES = 17
 # A vocabulary that is not broadcast is sent to at least this many tasks, so that no range is left to one.
 MIN_COPIES = 8
-COUNT_SCHEMA = "lang string, source string, count long, ordinal long"
+# A source's counts travel as arrays, each for a block of this many ordinals.
+BLOCK_ORDINALS = 2**14
+BLOCK_SCHEMA = "lang string, source string, block long, ordinal_list array<long>, count_list array<long>"
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,9 @@ class Vocabulary:
         """
         n_bytes = ARC_BYTES * (self.transducers.agg(F.sum(F.size("arcs"))).first()[0] or 0)
         count = self._count_in_place if n_bytes <= max_broadcast_bytes(docs.sparkSession) else self._count_by_range
-        counted = count(_labelled_texts(docs, "lang", "source"))
-        return counted.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
+        blocks = fan_out(count(_labelled_texts(docs, "lang", "source")), "lang", "source", "block")
+        schema = "lang string, source string, ordinal long, count long"
+        return blocks.groupBy("lang", "source", "block").applyInArrow(_add_blocks, schema)
 
     def spell(self, ordinals: DataFrame) -> DataFrame:
         """Each distinct ``ordinal`` with its ``term``."""
@@ -117,9 +120,9 @@ class Vocabulary:
                     if number in shared.value:
                         ordinals[places] = _walk(shared.value[number], ranges.bases[number], terms.keys.take(places))
                 counts, places = terms.tally(ordinals != ABSENT)
-                yield counts.append_column("ordinal", ordinals[places])
+                yield from _in_blocks(counts, ordinals[places])
 
-        return texts.mapInArrow(count, COUNT_SCHEMA)
+        return texts.mapInArrow(count, BLOCK_SCHEMA)
 
     def _count_by_range(self, texts: DataFrame) -> DataFrame:
         ranges = self.ranges
@@ -140,7 +143,7 @@ class Vocabulary:
                         continue
                     entries = pa.RecordBatch.from_struct_array(parcel.values)
                     ordinals = _walk(transducer, ranges.bases[number], entries["key"])
-                    yield entries.drop_columns("key").append_column("ordinal", ordinals).filter(ordinals != ABSENT)
+                    yield from _in_blocks(entries.filter(ordinals != ABSENT), ordinals[ordinals != ABSENT])
 
         n_copies = max(MIN_COPIES, shuffle_partitions(texts.sparkSession) // len(ranges.bases))
         entry = "struct<lang: string, source: string, count: long, key: binary>"
@@ -149,7 +152,7 @@ class Vocabulary:
         both = sent.withColumn("copy", F.pmod(F.hash("parcel"), n_copies)).unionByName(copies, allowMissingColumns=True)
         # A task meets each transducer just before its parcels, and so holds one at a time.
         in_turn = fan_out(both, "range", "copy").sortWithinPartitions("range", F.col("parcel").isNotNull())
-        return in_turn.mapInArrow(count, COUNT_SCHEMA)
+        return in_turn.mapInArrow(count, BLOCK_SCHEMA)
 
 
 class _Terms:
@@ -196,6 +199,22 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"key": terms.keys, "n_docs": np.bincount(terms.distinct(np.arange(len(terms.rows)))[0])})
 
 
+def _in_blocks(counts: pa.RecordBatch, ordinals: np.ndarray) -> list[pa.RecordBatch]:
+    rows = pa.table(counts.append_column("ordinal", ordinals).append_column("block", ordinals // BLOCK_ORDINALS))
+    blocks = rows.group_by(["lang", "source", "block"], use_threads=False)
+    return blocks.aggregate([("ordinal", "list"), ("count", "list")]).to_batches()
+
+
+def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of one source and block, added up as they stream in."""
+    sums, first = np.zeros(BLOCK_ORDINALS, np.int64), key[2].as_py() * BLOCK_ORDINALS
+    for batch in batches:
+        np.add.at(sums, batch["ordinal_list"].flatten().to_numpy() - first, batch["count_list"].flatten().to_numpy())
+    used = np.flatnonzero(sums)
+    group = {"lang": pa.repeat(key[0], len(used)), "source": pa.repeat(key[1], len(used))}
+    yield pa.record_batch(group | {"ordinal": first + used, "count": sums[used]})
+
+
 def _even_cuts(keys: DataFrame) -> list[bytes]:
     """Keys that cut a stored vocabulary into about equal ranges, from a bounded probe. No ordinal depends on them."""
     n_terms, n_bytes = keys.agg(F.count("*"), F.sum(F.length("key"))).first()
