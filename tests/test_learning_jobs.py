@@ -176,14 +176,17 @@ def test_every_training_customer_gets_one_held_out_score(spark, data_dir, novemb
     np.testing.assert_allclose(reported, pairwise_auc(scores.label, scores.probability))
 
 
-def test_importances_are_shares_of_each_fold(spark, data_dir):
+def test_importances_are_shares_of_each_fold(spark, data_dir, full_matrix):
     importances = training.fold_feature_importance(spark, data_dir).toPandas()
     table = importances.pivot(index="feature", columns="fold", values="importance")
     assert table.shape == (164, 10) and {"w6_total_diff_mean", "w6_order_ts_last", "mean_cat"} < set(table.index)
     assert (table >= 0).all().all()
     np.testing.assert_allclose(table.sum(), 1)
     np.testing.assert_allclose(importances.groupby("feature").mean_importance.max(), table.mean(axis=1))
-    assert {"sum_m", "count_m", "w6_total_sum"} & set(table.mean(axis=1).nlargest(3).index)
+    # Many features nearly repeat each other, so the leaders are judged by what each tells alone, not by their names.
+    labels, features = full_matrix
+    leaders = [pairwise_auc(labels, features[name]) for name in table.mean(axis=1).nlargest(3).index]
+    assert min(leaders) > pairwise_auc(labels, features.sum_m) - 0.02
 
 
 def test_setting_search_marks_the_best_trial(spark, data_dir, november):
