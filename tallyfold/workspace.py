@@ -6,8 +6,9 @@ losing an executor loses no intermediate result.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 # The scans that ``materialize`` has returned, each with the folder that it made for them.
 _SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables made so far by the innermost running ``materialize_step`` of this thread.
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,9 +60,20 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     file_system.deleteOnExit(path)
     table = (read_in or spark).read.schema(rows.schema).parquet(folder)
     _SCRATCH_FOLDERS[table] = folder
+    _STEP_TABLES.get([]).append(table)
     return table
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``materialize`` what ``step(*arguments)`` returns, then free every scratch table that it made on the way."""
+    made, context = [], copy_context()
+    context.run(_STEP_TABLES.set, made)
+    try:
+        return materialize(context.run(step, *arguments))
+    finally:
+        release(*made)
+
+
 def release(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Anything that ``materialize`` did not return is left alone."""
     for table in tables:
