@@ -59,14 +59,24 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, patience: int = 6,
 
 
 def round_solution(uses: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int) -> Plan:
-    """Round the uses down, largest first, and place by best fit what that leaves over."""
+    """The shorter of two plans: the uses rounded down, and then also up, largest remainder first, while pieces last.
+
+    In both, best fit places what is left over.
+    """
     left, rounded = dict(histogram), []
-    for configuration, use in sorted(uses.items(), key=lambda item: -item[1]):
-        if count := min(math.floor(use + TOLERANCE), *(left[length] // copies for length, copies in configuration)):
+
+    def take(configuration: Configuration, wanted: int) -> None:
+        if wanted and (count := min(wanted, *(left[length] // copies for length, copies in configuration))):
             rounded.append((configuration, count))
             for length, copies in configuration:
                 left[length] -= count * copies
-    return best_fit(left, capacity, rounded)
+
+    for configuration in sorted(uses, key=uses.get, reverse=True):
+        take(configuration, math.floor(uses[configuration] + TOLERANCE))
+    rounded_down = best_fit(left, capacity, rounded)
+    for configuration in sorted(uses, key=lambda candidate: (uses[candidate] + TOLERANCE) % 1, reverse=True):
+        take(configuration, 1)
+    return min(rounded_down, best_fit(left, capacity, rounded), key=lambda plan: sum(count for _, count in plan))
 
 
 def solve_program(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[Configuration, float], int]]:

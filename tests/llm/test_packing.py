@@ -31,6 +31,16 @@ def brute_force(texts, capacity, file=None):
     return pieces
 
 
+def fewest_sequences(lengths, capacity, loads=()) -> int:
+    """The best of all ways to put each piece into an open sequence or a new one."""
+    if not lengths:
+        return len(loads)
+    slots = (*loads, 0)
+    fitting = [place for place, load in enumerate(slots) if load + lengths[0] <= capacity]
+    options = {tuple(sorted((*loads[:place], slots[place] + lengths[0], *loads[place + 1 :]))) for place in fitting}
+    return min(fewest_sequences(lengths[1:], capacity, option) for option in options)
+
+
 def n_sequences(plan) -> int:
     return sum(count for _, count in plan)
 
@@ -71,6 +81,16 @@ def test_a_plan_holds_exactly_the_pieces(histogram):
     assert all(bound <= n_sequences(plan) for _, bound in islice(solve_program(histogram, 30), 30))
 
 
+def test_small_plans_are_as_short_as_exhaustive_search_finds():
+    rng, missed_by_best_fit = random.Random(0), 0
+    for _ in range(150):
+        lengths = sorted((rng.randint(6, 17) for _ in range(rng.randint(1, 10))), reverse=True)
+        fewest = fewest_sequences(lengths, 30)
+        assert n_sequences(plan_packing(Counter(lengths), 30)) == fewest, lengths
+        missed_by_best_fit += n_sequences(best_fit(Counter(lengths), 30)) > fewest
+    assert missed_by_best_fit > 0
+
+
 def test_the_program_finds_the_optimum_that_best_fit_misses():
     histogram = {1025: 6000, 514: 6000, 513: 6000, 510: 12_000}
     assert n_sequences(best_fit(histogram, 2048)) == 11_000
