@@ -16,8 +16,9 @@ from tallyfold.functions.arrays import once
 from tallyfold.llm.columns import isolate, restore
 from tallyfold.llm.robust_covariance import chi_squared_quantile, fit_estimates, squared_distance
 from tallyfold.llm.words import Words, map_texts
+from tallyfold.operators.core.exclusion import exclude
 from tallyfold.operators.core.joins import lookup
-from tallyfold.workspace import materialize, release
+from tallyfold.workspace import materialize, materialize_step, release
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 COUNTED_BYTES = {"n_symbols": b"#*$%&|<>", "n_capitals": string.ascii_uppercase.encode(), "n_digits": b"0123456789"}
@@ -88,8 +89,18 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-8) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The documents that ``judge_quality`` keeps. Texts are counted a second time, which costs less than a shuffle."""
-    return restore(judge_quality(text_statistics(isolate(docs, "text", *COHORTS[0])), **options).where("kept"), docs)
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Each text is counted once. Only its statistics are stored, beside a SHA-256 digest by which it is found again.
+    """
+    keys = [*COHORTS[0], "digest"]
+    work = isolate(docs, "text", *COHORTS[0]).withColumn("digest", once(F.unhex(F.sha2("text", 256))))
+
+    def rejected() -> DataFrame:
+        statistics = materialize(text_statistics(work.select("text", *keys)).drop("text"))
+        return judge_quality(statistics, **options).where("NOT kept").select(*keys).distinct()
+
+    return restore(exclude(work, materialize_step(rejected), keys), docs)
 
 
 def _judges_by_source(vectors: DataFrame) -> DataFrame:

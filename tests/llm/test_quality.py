@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyfold.llm import jobs
-from tallyfold.llm.quality import STATISTICS, judge_quality, text_statistics
+from tallyfold.llm.quality import STATISTICS, drop_low_quality, judge_quality, text_statistics
 from tallyfold.llm.robust_covariance import chi_squared_quantile, fit_estimates
 from tallyfold.llm.tables import DOCUMENT_SCHEMA
 from tests.llm.corpus import by_id, documents, prose, sample_rows, table
@@ -129,6 +129,15 @@ def test_repeated_lines_alone_reject_a_text_only_when_they_are_extreme(spark):
     assert found == [(at, False, at != 81) for at in range(82)]
 
 
+def test_dropping_follows_the_verdicts_without_counting_a_text_again(spark, shuffled_joins):
+    junk = prose(99).replace(" ", "### ")
+    texts = [*(prose(seed, 100 + seed) for seed in range(40)), None, "", *[junk] * 20]
+    rows = [(at, text, "en", None, "mine") for at, text in enumerate(texts)]
+    kept = drop_low_quality(table(spark, rows, "doc_id long, text string, lang string, source string, digest string"))
+    assert rows_of(kept) == rows[:40]
+    assert "EvalPython" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sample_verdicts_agree_with_labels_that_the_fit_never_saw(spark, data_dir):
     found = {row.doc_id: row for row in jobs.quality_verdicts(spark, data_dir).collect()}
     for row in sample_rows(data_dir, "documents"):
