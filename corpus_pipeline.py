@@ -12,7 +12,7 @@ from tallyfold.llm.pseudonyms import pseudonymize
 from tallyfold.llm.quality import drop_low_quality
 from tallyfold.llm.simhash import drop_near_duplicates
 from tallyfold.llm.tables import DOCUMENT_FIELDS, read_benchmark, read_documents
-from tallyfold.workspace import freeing_shuffles, materialize, release
+from tallyfold.workspace import freeing_shuffles, materialize_step, release
 
 # Used, with a warning, only if the session has no secret of its own. It protects nobody.
 TRIAL_SECRET = "public secret for trial runs"
@@ -63,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again.
+
+    A stage's input, scratch tables and shuffle files are freed as soon as its result is stored.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         with freeing_shuffles(spark):
-            before, docs = docs, materialize(stage(spark, docs, sf_dir))
+            before, docs = docs, materialize_step(stage, spark, docs, sf_dir)
         release(before)
     return docs

@@ -23,9 +23,10 @@ from tallyfold.functions.arrays import constant_array
 from tallyfold.llm.columns import isolate, restore
 from tallyfold.llm.words import Words, map_texts
 from tallyfold.operators.core.components import connected_components
+from tallyfold.operators.core.exclusion import exclude
 from tallyfold.operators.core.groups import shuffle_partitions
 from tallyfold.operators.core.joins import lookup
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, materialize_step
 
 HASH_SEED = 42
 # Beyond this distance a fingerprint has hundreds of thousands of variants.
@@ -63,13 +64,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Null ids come last. Among rows with the same id a hash of the text decides, and of those that share both, one stays.
     """
-    members = _members(docs, shingle_words)
-    grouped = lookup(members, _leaders(members, max_distance), ["simhash"]).groupBy("member", "leader").count()
-    leads = F.col("member") == F.col("leader")
-    surplus = materialize(grouped.where(~leads | (F.col("count") > 1)).select("member", leads.alias("leads")))
-
+    surplus = materialize_step(_surplus, docs, shingle_words, max_distance)
     work = _with_member(isolate(docs, "doc_id", "text"))
-    kept = lookup(work, surplus.select("member"), ["member"], "left_anti")
+    kept = exclude(work, surplus, ["member"])
     repeated_leaders = surplus.where("leads").select("member")
     if not repeated_leaders.isEmpty():
         kept = kept.unionByName(lookup(work, repeated_leaders, ["member"], "left_semi").dropDuplicates(["member"]))
@@ -131,6 +128,14 @@ def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
     return materialize(lookup(shared, leaders, ["root"]).select("simhash", "leader"))
 
 
+def _surplus(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each ``member`` with a row too many: all that do not lead their group, and any repeated one that ``leads``."""
+    members = _members(docs, shingle_words)
+    grouped = lookup(members, _leaders(members, max_distance), ["simhash"]).groupBy("member", "leader").count()
+    leads = F.col("member") == F.col("leader")
+    return grouped.where(~leads | (F.col("count") > 1)).select("member", leads.alias("leads"))
+
+
 def _masks(max_bits: int) -> list[int]:
     """Every signed 64-bit number with at most this many bits set."""
     bits = [2**bit for bit in range(63)] + [-(2**63)]
