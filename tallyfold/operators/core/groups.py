@@ -13,6 +13,8 @@ DEFAULT_MAX_GROUP_ROWS = 65_536
 PROBES_PER_FULL_GROUP = 256
 # The column that marks the rows of a heavy group.
 HEAVY = "_heavy"
+# The column that numbers the parts into which a heavy group was dealt; null in the other groups.
+PART = "_group_part"
 
 
 class Groups:
@@ -41,6 +43,11 @@ class Groups:
         """The marked rows of the heavy groups."""
         return self.mark(rows).where(HEAVY)
 
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """The marked rows, partitioned by the keys and ``PART``. A hash of the column ``by`` spreads heavy groups."""
+        part = F.when(F.col(HEAVY), F.pmod(F.xxhash64(by), shuffle_partitions(rows.sparkSession)))
+        return self.mark(rows).withColumn(PART, part).repartition(*self.keys, PART)
+
     def _heavy_groups(self) -> DataFrame:
         spark = self.probe.sparkSession
         sizes = self.probe.groupBy(*self.keys).agg((F.count("*") / probe_share(max_group_rows(spark))).alias("_size"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyfold.functions.arrays import count_up_to
-from tallyfold.operators.core.groups import HEAVY, Groups, max_group_rows, probe_share, shuffle_partitions
+from tallyfold.operators.core.groups import HEAVY, PART, Groups, max_group_rows, probe_share, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 65_536
@@ -66,7 +66,7 @@ def running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **out
 
     The input is read more than once, so materialize it first if it is costly.
     """
-    return OrderedGroups(rows, keys, order_by).accumulate(rows, outputs).drop(HEAVY)
+    return OrderedGroups(rows, keys, order_by).accumulate(rows, outputs).drop(HEAVY, PART)
 
 
 class OrderedGroups(Groups):
@@ -78,13 +78,13 @@ class OrderedGroups(Groups):
         self.range_number = self._cut() if self.heavy_rows else F.lit(0)
 
     def accumulate(self, rows: DataFrame, outputs: Mapping[str, Running], source: DataFrame | None = None) -> DataFrame:
-        """Add running values. The result is marked, and without heavy groups it is partitioned by the keys.
+        """Add running values. The result is marked and partitioned by the keys, and by ``PART`` if any is heavy.
 
         ``source`` may name a cheaper table with the same rows and the outputs' inputs, from which to take the carries.
         """
         if not self.heavy_rows:
-            return _add_windows(self.mark(rows), self.keys, self.order_by, outputs)
-        ranged = self.mark(rows).withColumn("_range", F.when(F.col(HEAVY), self.range_number))
+            return _add_windows(self.mark(rows.drop(PART)), self.keys, self.order_by, outputs)
+        ranged = self.mark(rows).withColumn(PART, F.when(F.col(HEAVY), self.range_number))
         carries = self._carries(rows if source is None else source, outputs)
         seeded = ranged.withColumn("_is_row", F.lit(True)).unionByName(carries, allowMissingColumns=True)
         is_row = F.col("_is_row")
@@ -92,17 +92,17 @@ class OrderedGroups(Groups):
             name: Running(F.when(is_row, run.value).otherwise(F.col(f"_carry.{name}")), run.combine, run.inclusive)
             for name, run in outputs.items()
         }
-        result = _add_windows(seeded, [*self.keys, "_range"], ["_is_row", *self.order_by], seeded_outputs)
-        return result.where(is_row).drop("_is_row", "_range", "_carry")
+        result = _add_windows(seeded, [*self.keys, PART], ["_is_row", *self.order_by], seeded_outputs)
+        return result.where(is_row).drop("_is_row", "_carry")
 
     def _carries(self, rows: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
         """One row for each range of each heavy group, holding what the group's earlier ranges add up to."""
         order = F.col(self.order_by[0]) if len(self.order_by) == 1 else F.struct(*self.order_by)
-        ranges = self.only_heavy(rows).groupBy(*self.keys, self.range_number.alias("_range"))
-        summaries = ranges.agg(*[run.summary(order) for run in outputs.values()]).toDF(*self.keys, "_range", *outputs)
+        ranges = self.only_heavy(rows).groupBy(*self.keys, self.range_number.alias(PART))
+        summaries = ranges.agg(*[run.summary(order) for run in outputs.values()]).toDF(*self.keys, PART, *outputs)
         earlier = {name: Running(F.col(name), run.combine, inclusive=False) for name, run in outputs.items()}
-        carried = _add_windows(summaries, self.keys, ["_range"], earlier)
-        return carried.select(*self.keys, "_range", F.struct(*outputs).alias("_carry"), F.lit(False).alias("_is_row"))
+        carried = _add_windows(summaries, self.keys, [PART], earlier)
+        return carried.select(*self.keys, PART, F.struct(*outputs).alias("_carry"), F.lit(False).alias("_is_row"))
 
     def _cut(self) -> Column:
         """Number ranges of the first order column, at cut points from a bounded probe as in range partitioning."""

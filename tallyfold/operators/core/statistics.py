@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from tallyfold.functions.arrays import array_sum, let
 from tallyfold.functions.numbers import TOLERANCE
-from tallyfold.operators.core.groups import HEAVY, Groups, join_groups
+from tallyfold.operators.core.groups import HEAVY, PART, Groups, join_groups
 from tallyfold.operators.core.mergeable import MergeableStatistic, aggregate_mergeable
 from tallyfold.operators.core.quantiles import exact_quantiles
 from tallyfold.workspace import materialize
@@ -54,6 +54,8 @@ FORMULAS = {
 }
 NUMERIC_STATISTICS = tuple(FORMULAS)
 QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+# The rows of heavy groups pass through the aggregation of the others in bundles of this many.
+BUNDLE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,11 @@ class Aggregation:
         return bool(self.probabilities or self.mergeable or self._named("nunique"))
 
     def apply(self, rows: DataFrame, keys: Sequence[str], groups: Groups | None = None) -> DataFrame:
-        """Aggregate the rows. ``groups`` may say which of their groups are heavy, if that is known already."""
+        """Aggregate the rows. ``groups`` may say which of their groups are heavy, if that is known already.
+
+        Only the rows of heavy groups are stored. That takes a pass of its own, unless the ``groups`` have marked the
+        rows and dealt them by ``PART``, which pays where they are costly to compute.
+        """
         kinds = {column: rows.schema[column].dataType for column in self.series}
         not_numeric = [column for column, kind in kinds.items() if not isinstance(kind, NumericType)]
         if not_numeric:
@@ -164,14 +170,19 @@ class Aggregation:
         custom = {name: entry for name, entry in self.features.items() if _has_own_aggregate(entry[1])}
         as_given = [column for column, statistic in self.features.values() if statistic in GENERAL_STATISTICS]
         as_given += [column for column, _ in custom.values()] + [self.order_by] * bool(self.order_by)
-        rows = rows.withColumns(scaled).select(*dict.fromkeys([*keys, *as_given, *scaled]))
+        marks = [HEAVY, PART] if groups and PART in rows.columns else []
+        rows = rows.withColumns(scaled).select(*dict.fromkeys([*keys, *as_given, *scaled, *marks]))
 
         groups = (groups or Groups(rows, keys)) if self.gathers_values else None
-        light, heavy = rows, None
-        if groups and groups.heavy_rows:
-            rows = materialize(groups.mark(rows))
-            light, heavy = rows.where(~F.col(HEAVY)), rows.where(HEAVY)
-        result = self._light(light, keys).unionByName(self._heavy(heavy, keys)) if heavy else self._light(light, keys)
+        if not (groups and groups.heavy_rows):
+            light, heavy, result = rows, None, self._light(rows, keys)
+        elif marks:
+            light, (heavy, result) = rows.where(~F.col(HEAVY)), self._set_heavy_aside(rows, keys)
+        else:
+            light, heavy = groups.mark(rows).where(~F.col(HEAVY)), materialize(groups.only_heavy(rows))
+            result = self._light(light, keys)
+        if heavy:
+            result = result.unionByName(self._heavy(heavy, keys))
         if self.series:
             result = result.withColumn("_statistics", self._statistics(units))
         # Spark cannot mix Python aggregates with its own, and a caller's distinct aggregate would slow down all others.
@@ -188,14 +199,28 @@ class Aggregation:
         outputs = [self._output(name, kinds) for name in self.features]
         return result.select(*keys, *outputs).toDF(*keys, *[self.prefix + name for name in self.features])
 
-    def _light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _set_heavy_aside(self, dealt: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the heavy groups and the aggregates of the others, stored in one pass without a shuffle.
+
+        Bundles are formed and written within a task, so it does not matter if a repeated task forms them otherwise.
+        """
+        is_heavy, values = F.col(HEAVY), [name for name in dealt.columns if name not in (*keys, HEAVY, PART)]
+        apart = {name: F.when(~is_heavy, F.col(f"`{name}`")) for name in values}
+        apart["_row"] = F.when(is_heavy, F.struct(*[f"`{name}`" for name in values]))
+        apart["_bundle"] = F.when(is_heavy, F.expr(f"monotonically_increasing_id() div {BUNDLE_ROWS}"))
+        both = self._light(dealt.withColumns(apart), [*keys, PART, "_bundle"], ["collect_list(_row) AS _rows"])
+        both = materialize(both.drop(PART))
+        heavy = both.where("_bundle IS NOT NULL").select(*keys, F.inline("_rows"))
+        return heavy, both.where("_bundle IS NULL").drop("_bundle", "_rows")
+
+    def _light(self, rows: DataFrame, keys: Sequence[str], more: Sequence[str] = ()) -> DataFrame:
         """A series that is gathered for its quantiles takes all its figures from that array, which is much cheaper."""
         gathered = [f"sort_array(collect_list({series})) AS {series}" for series in self.probabilities]
         gathered += [f"bigint(size(collect_set(`{c}`))) AS `{name}`" for name, c in self._named("nunique").items()]
         others = [series for series in self.parts if series not in self.probabilities]
         sorted_values = F.array(*self.probabilities).cast("array<array<double>>")
         figures = F.transform(sorted_values, lambda ascending: _figures_of(ascending, self.shares))
-        aggregated = self._aggregate(rows, keys, others, gathered)
+        aggregated = self._aggregate(rows, keys, others, [*gathered, *more])
         return aggregated.withColumn("_figures", F.concat(figures, F.array(*others))).drop(*self.parts)
 
     def _heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import epoch_seconds, midnight
-from tallyfold.operators.core.groups import HEAVY, Groups, probe_of, spread_scan
+from tallyfold.operators.core.groups import HEAVY, PART, Groups, probe_of, spread_scan
 from tallyfold.operators.core.running import OrderedGroups, previous, total
 from tallyfold.operators.core.statistics import NUMERIC_STATISTICS, Aggregation, Rule, in_whole_units, unit_of
 from tallyfold.operators.purchases.periods import Period, filter_period
@@ -68,7 +68,7 @@ def with_series(lines: DataFrame, wanted: Collection[str]) -> DataFrame:
     probe = materialize(probe_of(lines, [*_by_key(wanted), "line_no"]))
     for key, names in _by_key(wanted).items():
         rows = _add_series(OrderedGroups(lines, [key], ["line_no"], probe), rows, lines, names)
-    return rows.drop(HEAVY)
+    return rows.drop(HEAVY, PART)
 
 
 def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, prefix: str = "") -> DataFrame:
@@ -102,6 +102,8 @@ def features_by_window(log: DataFrame, windows: Sequence[Bounds], rule: Rule, pr
         rows = _add_series(customers, rows, copies, per_customer, "_")
     else:
         customers = Groups(copies, keys, probe)
+        is_dealt = customers.heavy_rows and aggregation.gathers_values
+        rows = customers.deal(rows, "line_no") if is_dealt else rows.drop(PART)
     series = rows.withColumns({name: F.col(name) / unit for name, unit in units.items()})
     return aggregation.apply(series, keys, customers)
 

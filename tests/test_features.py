@@ -1,18 +1,23 @@
 """The feature matrix against a brute-force version, and the steps that prepare features for a model."""
 
 import math
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyfold.catalogue import job_sql
+from tallyfold.operators.core import statistics as aggregation
+from tallyfold.operators.core.mergeable import MergeableStatistic
 from tallyfold.operators.features import preprocessing
 from tallyfold.operators.features.matrix import feature_matrix, require_same_features
-from tallyfold.operators.features.windows import DEFAULT_RULE
+from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
 from tallyfold.operators.purchases.periods import Period
 from tallyfold.plans.propensity import features, labels
 from tallyfold.sources.tables import read_table
+from tallyfold.workspace import materialize
 from tests.support import describe, query, rows_of, run_sql
 
 DAY_SPANS = [(7, 0), (14, 7), (30, 14)]
@@ -41,6 +46,24 @@ def brute_force_matrix(data_dir: str, month: str) -> pd.DataFrame:
     return matrix.join(profile.set_index("customer_id")[["count_m", "sum_m", "mean_m", "mean_cat"]]).sort_index()
 
 
+@pytest.mark.parametrize("series", ["total", "cumsum_total_by_prod_id", "cumsum_total_by_cust_id"])
+def test_only_the_lines_of_a_heavy_customer_are_stored(spark, split_groups, monkeypatch, series):
+    customers = [0] * 300 + list(range(1, 101)) * 4
+    lines = [(at, f"p{own}", datetime(2011, 5, 5), own, Decimal(at % 17)) for at, own in enumerate(customers)]
+    schema = "line_no long, product_id string, order_date timestamp_ntz, customer_id long, total decimal(18, 2)"
+    stored = []
+    monkeypatch.setattr(aggregation, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    n_values = MergeableStatistic(partial=len, merge=int.__add__, finish=float)
+    rule = {series: ["median", "nunique", "last", n_values]}
+    found = features_by_window(spark.createDataFrame(lines, schema), [(date(2011, 5, 1), date(2011, 6, 1))], rule)
+
+    totals = pd.Series(np.arange(len(lines)) % 17)
+    values = totals if series == "total" else totals.groupby(customers).cumsum()
+    expected = values.groupby(customers).agg(["median", "nunique", "last", "size"])
+    assert rows_of(found.drop("window")) == list(expected.itertuples(name=None))
+    assert sum(table.count() for table in stored) <= 300
+
+
 def test_written_matrices_and_their_description_equal_brute_force(spark, rough_dir, either_way, tmp_path):
     described = features.feature_matrix_build(spark, rough_dir, output_dir=str(tmp_path)).toPandas()
     assert len(described) == 2 * 1764
