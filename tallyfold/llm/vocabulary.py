@@ -130,10 +130,9 @@ class Vocabulary:
         def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for terms in _Terms.of(batches):
                 counts, places = terms.tally(np.ones(len(terms.keys), bool))
-                entries = counts.append_column("key", terms.keys.take(places)).to_struct_array()
+                entries = counts.append_column("key", terms.keys.take(places))
                 for number, own in _places_by_number(ranges.numbers_of(terms.keys)[places]):
-                    parcel = pa.ListArray.from_arrays([0, len(own)], entries.take(own))
-                    yield pa.record_batch({"range": np.array([number], np.int32), "parcel": parcel})
+                    yield pa.record_batch({"range": np.array([number], np.int32), "parcel": [_pack(entries.take(own))]})
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -141,13 +140,12 @@ class Vocabulary:
                     if not parcel.is_valid:
                         transducer = Transducer.of_row(batch, at)
                         continue
-                    entries = pa.RecordBatch.from_struct_array(parcel.values)
-                    ordinals = _walk(transducer, ranges.bases[number], entries["key"])
-                    yield from _in_blocks(entries.filter(ordinals != ABSENT), ordinals[ordinals != ABSENT])
+                    counts, keys = _unpack(parcel.as_py())
+                    ordinals = _walk(transducer, ranges.bases[number], keys.dictionary)[keys.indices.to_numpy()]
+                    yield from _in_blocks(counts.filter(ordinals != ABSENT), ordinals[ordinals != ABSENT])
 
         n_copies = max(MIN_COPIES, shuffle_partitions(texts.sparkSession) // len(ranges.bases))
-        entry = "struct<lang: string, source: string, count: long, key: binary>"
-        sent = texts.mapInArrow(parcels, f"range int, parcel array<{entry}>")
+        sent = texts.mapInArrow(parcels, "range int, parcel binary")
         copies = self.transducers.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
         both = sent.withColumn("copy", F.pmod(F.hash("parcel"), n_copies)).unionByName(copies, allowMissingColumns=True)
         # A task meets each transducer just before its parcels, and so holds one at a time.
@@ -199,6 +197,23 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"key": terms.keys, "n_docs": np.bincount(terms.distinct(np.arange(len(terms.rows)))[0])})
 
 
+def _pack(entries: pa.RecordBatch) -> bytes:
+    """Counts by ``lang``, ``source`` and ``key`` as compressed columns, in which each text is spelled out once."""
+    coded = {name: entries[name].dictionary_encode() for name in ("lang", "source", "key")}
+    coded, sink = pa.record_batch(coded | {"count": entries["count"]}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, coded.schema, options=options) as stream:
+        stream.write(coded)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(parcel: bytes) -> tuple[pa.RecordBatch, pa.DictionaryArray]:
+    """The counts that ``_pack`` was given and, apart from them, their keys."""
+    coded = pa.ipc.open_stream(parcel).read_next_batch()
+    labels = {name: coded[name].dictionary_decode() for name in ("lang", "source")}
+    return pa.record_batch(labels | {"count": coded["count"]}), coded["key"]
+
+
 def _in_blocks(counts: pa.RecordBatch, ordinals: np.ndarray) -> list[pa.RecordBatch]:
     rows = pa.table(counts.append_column("ordinal", ordinals).append_column("block", ordinals // BLOCK_ORDINALS))
     blocks = rows.group_by(["lang", "source", "block"], use_threads=False)
