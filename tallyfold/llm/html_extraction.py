@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import isolate, restore, url_parts
 from tallyfold.llm.html_outline import FURNITURE_TAGS, Element, digest, outline
-from tallyfold.operators.core.joins import lookup
+from tallyfold.operators.core.joins import fits_broadcast, lookup
 from tallyfold.workspace import materialize, release
 
 ROOT = 0
@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
     table gives an empty table.
     """
 
-    def main_texts(htmls: pa.Array, sites: pa.Array, nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
+    def main_texts(htmls: pa.Array, sites: pa.Array, nodes: pa.Array, own_nodes: pa.Array) -> pa.Array:
         common = {}
 
         def of_page(page: pa.Scalar, site: int | None, shared: pa.Scalar, own: pa.Scalar) -> str:
@@ -80,19 +80,21 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
             tree = ChainMap(_importances(own), common[site]) if own.is_valid else common[site]
             return _main_text(page.as_py(), tree, threshold)
 
-        return pa.array(map(of_page, htmls, sites.to_pylist(), nodes, rare_nodes), pa.string(), size=len(htmls))
+        return pa.array(map(of_page, htmls, sites.to_pylist(), nodes, own_nodes), pa.string(), size=len(htmls))
 
     sighted = _sighted(pages)
     if trees is None:
         sighted = materialize(sighted)
         trees = _merge_into_trees(sighted, COMMON_SHARE)
-    rare_nodes = _rare_nodes_by_page(sighted, trees)
+    by_site, by_page = trees.where("rare_node IS NULL").select("site", "nodes"), _rare_nodes_by_page(sighted, trees)
+    if not fits_broadcast(by_site):
+        # Each page then gets all its nodes in one row, so that the markup is shuffled once and not for both tables.
+        by_site, by_page = by_site.limit(0), _with_common_nodes(by_page, sighted, by_site)
     release(sighted)
 
     work = isolate(pages, "url", "html").withColumns(_page_columns())
-    work = lookup(work, rare_nodes, ["site", "page"], "left", PAGES_PER_TASK)
-    work = lookup(work, trees.where("rare_node IS NULL").select("site", "nodes"), ["site"], "left", PAGES_PER_TASK)
-    text = F.arrow_udf(main_texts, "string")("html", "site", "nodes", "rare_nodes")
+    work = lookup(work, by_page, ["site", "page"], "left", PAGES_PER_TASK).join(F.broadcast(by_site), "site", "left")
+    text = F.arrow_udf(main_texts, "string")("html", "site", "nodes", "own_nodes")
     return restore(work.withColumn("text", text), pages, "text")
 
 
@@ -126,12 +128,23 @@ def _merge_into_trees(sighted: DataFrame, min_share: float) -> DataFrame:
 
 
 def _rare_nodes_by_page(sighted: DataFrame, trees: DataFrame) -> DataFrame:
-    """One row for each different page that has ``rare_nodes``, with the importances of just these."""
+    """One row for each different page that has rare nodes, with the importances of just these as ``own_nodes``."""
     rare = trees.where("rare_node IS NOT NULL")
     rare = rare.select("site", F.col("rare_node").alias("node"), F.col("nodes")[0].alias("importance"))
     places = sighted.select("site", "page", F.inline("sightings")).where("is_style").select("site", "page", "node")
     by_page = lookup(places, rare, ["site", "node"]).groupBy("site", "page")
-    return materialize(by_page.agg(F.collect_set("importance").alias("rare_nodes")))
+    return materialize(by_page.agg(F.collect_set("importance").alias("own_nodes")))
+
+
+def _with_common_nodes(rare_nodes: DataFrame, sighted: DataFrame, by_site: DataFrame) -> DataFrame:
+    """One row for each different page, whose ``own_nodes`` are the rare and the common ones that it has."""
+    places = sighted.selectExpr("site", "page", "array_distinct(sightings.node) AS places")
+    is_on_page = F.filter("nodes", lambda known: F.array_contains("places", known.node)).alias("own_nodes")
+    common = lookup(places, by_site, ["site"], max_rows=PAGES_PER_TASK).select("site", "page", is_on_page)
+    merged = F.flatten(F.collect_set("own_nodes")).alias("own_nodes")
+    by_page = materialize(common.union(rare_nodes).groupBy("site", "page").agg(merged))
+    release(rare_nodes)
+    return by_page
 
 
 def _importances(nodes: pa.Scalar) -> dict[int, Importance]:

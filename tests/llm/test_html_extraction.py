@@ -44,7 +44,10 @@ def test_a_minority_layout_of_a_large_host_loses_its_template(spark, request, jo
     minority = [f"<div>{prose(900, 27)}</div><div><p>{text}</div><div>{prose(901, 200)}</div>" for text in articles]
     others = [prose(seed, 20) for seed in range(1000, 2600)]
     pages = site(spark, minority + [f"<section><p>{text}</section>" for text in others])
-    assert texts_of(pages) == articles + others
+    extracted = extract_main_text(pages)
+    if joins == "shuffled":
+        assert extracted._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert by_id(extracted, "text", "page_id") == articles + others
     trees = site_style_trees(pages)
     assert max(len(tree.nodes) for tree in trees.collect()) == 3
     assert by_id(extract_main_text(site(spark, minority[:2]), trees), "text", "page_id") == articles[:2]
