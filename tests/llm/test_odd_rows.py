@@ -68,7 +68,7 @@ OPERATORS = {
     "packing": (placed, "offset", None, None),
     "urls": (urls, "verdict", "block", "allow"),
     "secrets": (
-        lambda spark, docs: scan_secrets(docs), "secrets", [("assign", len(LONG_TEXT) - 7, len(LONG_TEXT))], []
+        lambda spark, docs: scan_secrets(docs), "secrets", [("assign", len(LONG_TEXT) - 16, len(LONG_TEXT))], []
     ),
     "html": (lambda spark, docs: extract_main_text(docs), "text", " ".join(LONG_TEXT.split()), ""),
     "repeats": (lambda spark, docs: remove_repeats(docs), "kept_text", " ".join(LONG_TEXT.split()), ""),
