@@ -3,13 +3,16 @@
 import contextlib
 import io
 import re
+import uuid
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.catalogue import with_shared_tables
 
@@ -92,3 +95,22 @@ def physical_plan(result: DataFrame) -> str:
 def assert_scalable_plan(result: DataFrame) -> None:
     """No join compares all pairs of rows, and no Python runs row by row."""
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@contextlib.contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """The ``rows`` and ``bytes`` that the jobs of a block write to shuffles, known once the block has ended."""
+    context, tag, written = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    status, tracker = context._jsc.sc(), context.statusTracker()
+    status.listenerBus().waitUntilEmpty()
+    jobs = status.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = status.statusStore().lastStageAttempt(number)
+            written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    assert written["rows"], "No shuffle was recorded."

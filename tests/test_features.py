@@ -1,7 +1,8 @@
 """The feature matrix against a brute-force version, and the steps that prepare features for a model."""
 
 import math
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -11,14 +12,14 @@ import pytest
 from tallyfold.catalogue import job_sql
 from tallyfold.operators.core import statistics as aggregation
 from tallyfold.operators.core.mergeable import MergeableStatistic
-from tallyfold.operators.features import preprocessing
+from tallyfold.operators.features import preprocessing, sweeps
 from tallyfold.operators.features.matrix import feature_matrix, require_same_features
 from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
 from tallyfold.operators.purchases.periods import Period
 from tallyfold.plans.propensity import features, labels
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import SCHEMAS, read_table
 from tallyfold.workspace import materialize
-from tests.support import describe, query, rows_of, run_sql
+from tests.support import describe, query, rows_of, run_sql, shuffled
 
 DAY_SPANS = [(7, 0), (14, 7), (30, 14)]
 MONTH_SPANS = [(2, 1), (3, 2), (6, 3), (6, 0), (9, 6), (12, 9), (15, 12), (22, 0)]
@@ -64,6 +65,39 @@ def test_only_the_lines_of_a_heavy_customer_are_stored(spark, split_groups, monk
     assert sum(table.count() for table in stored) <= 300
 
 
+def uneven_log(spark, n_lines: int, huge: bool = False):
+    """Lines out of date order, with gaps in every column, orders that customers share, and one large customer."""
+    rng = random.Random(0)
+
+    def some_line(line_no: int) -> list:
+        customer, time = rng.choice([0, rng.randrange(40)]), datetime(2011, 1, 1) + timedelta(rng.randrange(600) / 2)
+        price, total = (Decimal(rng.randrange(-500, 9000)) / 100 for _ in range(2))
+        quantity = 2**58 if huge and line_no == 7 else rng.randrange(4)
+        fields = [f"o{rng.randrange(90)}", f"p{rng.randrange(9)}", "", quantity, time, price, customer, total]
+        return [line_no, *(None if rng.random() < 0.1 else field for field in fields)]
+
+    return spark.createDataFrame(list(map(some_line, range(n_lines))), SCHEMAS["purchase_log"])
+
+
+@pytest.mark.parametrize(
+    "rule", [DEFAULT_RULE, {"cumsum_price_by_order_id": ["sum", "first"], "total_diff": ["last"], "price": ["std"]}]
+)
+def test_sweeps_give_the_statistics_of_lines_that_are_copied_into_their_windows(spark, request, rule):
+    log = materialize(uneven_log(spark, 900, huge=True))
+    windows = [Period(*span).bounds("2011-11") for span in [("d", 9, 0), ("m", 3, 1), ("m", 9, 4), ("m", 8, 0)]]
+    expected = np.array(rows_of(features_by_window(log, windows, rule)), float)
+    np.testing.assert_allclose(np.array(rows_of(sweeps.swept_features(log, windows, rule)), float), expected, 1e-9)
+    request.getfixturevalue("split_groups")
+    np.testing.assert_allclose(np.array(rows_of(sweeps.swept_features(log, windows, rule)), float), expected, 1e-9)
+
+
+def test_a_matrix_shuffles_a_line_once_per_key_however_many_periods_hold_it(spark):
+    log, periods = materialize(uneven_log(spark, 5000)), [Period("m", back, 0) for back in range(10, 16)]
+    with shuffled(spark) as written:
+        feature_matrix(log, ["2011-11"], periods)
+    assert written["rows"] < 4 * 5000
+
+
 def test_written_matrices_and_their_description_equal_brute_force(spark, rough_dir, either_way, tmp_path):
     described = features.feature_matrix_build(spark, rough_dir, output_dir=str(tmp_path)).toPandas()
     assert len(described) == 2 * 1764
