@@ -11,11 +11,14 @@ from tallyfold.workspace import exists, materialize
 
 logger = logging.getLogger(__name__)
 
+# A CSV file whose fields may hold line breaks cannot be split, so one task has to read all of it.
+CSV_ROWS_PER_FILE = 250_000
+
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV part files, each with a header."""
+    """Write CSV part files of bounded length, each with a header."""
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", **DIALECT}
-    rows.write.partitionBy(*partition_by).options(**options).csv(folder)
+    rows.write.partitionBy(*partition_by).options(**options, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(folder)
     logger.info("Wrote %s", folder)
 
 

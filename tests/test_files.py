@@ -221,3 +221,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
+
+
+def test_a_long_partition_is_written_as_csv_files_of_bounded_length(spark, tmp_path):
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("concat('line\\nbreak ', id) AS ImageID")
+    write_csv(rows, str(tmp_path / "images"))
+    read = read_side_table(spark, str(tmp_path / "images"), "images", multi_line=True)
+    sizes = rows_of(read.groupBy(F.input_file_name()).count(), "count")
+    assert max(sizes) <= (250_000,) and read.exceptAll(rows).isEmpty() and read.count() == 600_000
