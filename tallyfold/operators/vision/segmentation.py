@@ -1,8 +1,8 @@
 """The stored outputs of multi-head segmentation networks: masks, ensembles and validation.
 
 An output row holds one network's (``fold``) ``logits`` for one image, ordered by head, class, y and x, and its
-``presence`` probability for each class. These tensors dwarf everything else, so NumPy reduces each of them to masks or
-per-class sums where it lies. Removing copies, joining and aggregating then happen in Spark, on the reduced rows.
+``presence`` probability for each class. These tensors dwarf everything else, so each of them is reduced to masks, means
+or per-class sums where it lies. Removing copies, joining and aggregating then happen on the reduced rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -93,15 +93,21 @@ def head_means(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, ste
     if any(count not in range(1, N_HEADS + 1) for count in (default, *per_fold.values())):
         raise ValueError(f"A network has 1 to {N_HEADS} heads to average.")
     exceptions = [F.when(F.col("fold") == int(fold), count) for fold, count in per_fold.items()]
+    count, n_pixels = F.coalesce(*exceptions, F.lit(default)), F.col("height") * F.col("width")
+    columns, head_range = _thinned("width", step), range(max(default, *per_fold.values(), 1))
 
-    @F.arrow_udf("array<double>")
-    def average(logits: pa.Array, presence: pa.Array, widths: pa.Array, counts: pa.Array) -> pa.Array:
-        gated = zip(gate_scores(logits, presence, widths), counts.to_pylist())
-        return from_vectors(
-            [scores[:n, :, ::step, ::step].mean(axis=0).transpose(1, 2, 0).ravel() for scores, n in gated]
-        )
+    def class_means(place: Column) -> Column:
+        def mean(gate: Column, index: Column) -> Column:
+            logits = [F.col("logits")[(head * N_CLASSES + index) * n_pixels + place] for head in head_range]
+            scores = [logit.cast("double") * gate for logit in logits]
+            return sum(F.when(count > head, score).otherwise(0.0) for head, score in enumerate(scores)) / count
+
+        return F.transform("presence", mean)
 
-    return _reduce_copies(outputs, average("logits", "presence", "width", F.coalesce(*exceptions, F.lit(default))))
+    # An Arrow batch of whole tensors would fill a Python worker's memory; these expressions hold one row at a time.
+    pixels = F.sequence(F.lit(0), _thinned("height", step) * columns - 1)
+    places = F.transform(pixels, lambda at: ((at / columns).cast("int") * F.col("width") + at % columns) * step)
+    return _reduce_copies(outputs, F.flatten(F.transform(places, class_means)))
 
 
 def pixel_scores(outputs: DataFrame, heads: int | Mapping[int, int] = N_HEADS, step: int = 1) -> DataFrame:

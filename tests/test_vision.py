@@ -12,7 +12,7 @@ from tallyfold.operators.vision.augmentation import Augmentation, augment_photos
 from tallyfold.plans.photos import classifiers
 from tallyfold.plans.photos.datasets import photo_augmentation, photo_dataset_labels
 from tallyfold.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 
 NO_CHANGES = Augmentation(**{field.name: 0.0 for field in fields(Augmentation) if field.name.endswith("chance")})
 PHOTO = np.random.default_rng(0).integers(60, 190, (12, 12, 3), dtype=np.uint8)
@@ -134,3 +134,15 @@ def test_anchor_distances_of_a_hot_group_grow_with_its_size(spark, shuffled_join
     )
     pairs = [(0, b) for b in range(1, 200)] + [(a, a + 1) for a in range(200, 300, 2)]
     assert found == [(a, b, (b * b - a * a) ** 2 / 4, (b - a) ** 2) for a, b in pairs]
+
+
+@pytest.mark.parametrize("heads, counts, step", [(5, (5, 5), 1), (4, (4, 4), 1), ({1: 4}, (5, 4), 2)])
+def test_heads_are_averaged_without_sending_tensors_to_python(spark, heads, counts, step):
+    rng = np.random.default_rng(0)
+    logits, presence = rng.normal(size=(5, 12, 3, 5)).astype(np.float32), rng.random(12, np.float32)
+    rows = [("a.jpg", "test", fold, 3, 5, presence.tolist(), logits.ravel().tolist()) for fold in (0, 1)]
+    means = segmentation.head_means(spark.createDataFrame(rows, SCHEMAS["segmenter_outputs"]), heads, step)
+    scores = (logits * presence.astype(float)[:, None, None])[..., ::step, ::step]
+    expected = [scores[:count].mean(axis=0).transpose(1, 2, 0).ravel().tolist() for count in counts]
+    assert rows_of(means, "fold", "reduced") == list(enumerate(expected))
+    assert "EvalPython" not in physical_plan(means)
