@@ -2,10 +2,11 @@
 
 Each feature is cut into fine classes of about equally many rows, by exact ranks. Information value is a sum over bins,
 so dynamic programming finds the best way to group neighbouring fine classes. It needs only their label counts, and all
-features share one scan and the same few shuffles.
+features share one scan and one large shuffle, in which their values travel as sorted columns.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import array_sum, constant_array
-from tallyfold.functions.batches import to_vectors
+from tallyfold.functions.batches import to_matrix, to_vectors
 from tallyfold.functions.numbers import TOLERANCE, is_present, snap_to_zero
-from tallyfold.operators.core.groups import fan_out
+from tallyfold.operators.core.groups import fan_out, max_group_rows
 from tallyfold.operators.core.running import running, total
+from tallyfold.operators.features.matrix import VALUES_PER_TASK
 from tallyfold.operators.features.preprocessing import MISSING_VALUE
 from tallyfold.workspace import materialize
 
 # Values that agree to this many decimals differ only by the order of additions, and share a rank.
 VALUE_DECIMALS = 6
+# So many values in sorted columns weigh as much in a task as one ordinary row of a group.
+VALUES_PER_ROW = 16
+PROBES_PER_RANGE = 64
 BIN_TYPE = "struct<first: int, last: int, n_positive: bigint, n_negative: bigint, woe: double, iv: double>"
 
 
@@ -61,17 +66,13 @@ def fine_classes(rows: DataFrame, n_fine: int, fill: float = MISSING_VALUE) -> D
 
     Of ``n`` rows, one whose value is above that of ``r`` others is in the class ``floor(n_fine * r / n)``.
     """
-    value, is_positive, fill = F.col("value"), F.col("label") == 1, F.lit(float(fill))
-    cells = rows.select("label", F.posexplode("features").alias("place", "value"))
-    cells = cells.withColumn("value", F.when(is_present(value), value).otherwise(fill))
-    counts = [F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative")]
-    values = cells.groupBy("place", "value").agg(*counts).withColumns({"min_value": value, "max_value": value})
-
+    n_rows = max(rows.count(), 1)
+    values, level = _value_runs(rows, n_rows, n_fine, float(fill)), F.round("min_value", VALUE_DECIMALS).alias("level")
     merged = {"min_value": F.min, "max_value": F.max, "n_positive": F.sum, "n_negative": F.sum}
     merged = [how(name).alias(name) for name, how in merged.items()]
-    levels = materialize(values.groupBy("place", F.round(value, VALUE_DECIMALS).alias("level")).agg(*merged))
+    levels = materialize(values.groupBy("place", level).agg(*merged))
     ranked = running(levels, ["place"], ["level"], through=total(F.col("n_positive") + F.col("n_negative")))
-    fine = F.expr(f"{n_fine} * (through - n_positive - n_negative) div {max(rows.count(), 1)}").alias("fine")
+    fine = F.expr(f"{n_fine} * (through - n_positive - n_negative) div {n_rows}").alias("fine")
     return ranked.groupBy("place", fine).agg(*merged)
 
 
@@ -102,6 +103,69 @@ def best_grouping(positives: np.ndarray, negatives: np.ndarray, max_bins: int) -
     return cuts
 
 
+def _value_runs(rows: DataFrame, n_rows: int, n_fine: int, fill: float) -> DataFrame:
+    """The extreme values and label counts of runs of a feature's values that are sure to share a fine class.
+
+    A feature with too many values for a task is cut into ranges. Each batch of rows sends a range its counted values
+    and how many it has ``below`` them, from which their ranks follow.
+    """
+    cuts = _range_cuts(rows, n_rows, fill)
+    borders = -(-np.arange(1, n_fine) * n_rows // n_fine)
+    kinds = {"place": "long", "range": "long", "below": "long", "values": "binary", "counts": "binary"}
+
+    def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parcels, labels = [], batch["label"].to_numpy(zero_copy_only=False)
+            for place, column in enumerate(to_matrix(batch["features"]).T):
+                values, counts = _tally(np.where(np.isnan(column), fill, column) + 0.0, [labels == 1, labels == 0])
+                bounds, counts = [0, *values.searchsorted(cuts.get(place, [])), len(values)], counts.astype(np.int32)
+                for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+                    columns = values[start:end].tobytes(), counts[:, start:end].tobytes()
+                    parcels.append((place, number, int(counts[:, :start].sum()), *columns))
+            if parcels:
+                yield pa.record_batch(list(map(list, zip(*parcels))), list(kinds))
+
+    schema = ", ".join(map(" ".join, kinds.items()))
+    parcels = rows.selectExpr("int(label)", "cast(features AS array<double>)").mapInArrow(transpose, schema)
+    n_values = sum(n_rows * size for (size,) in rows.select(F.size("features")).take(1))
+    ranges = fan_out(parcels, "place", "range", min_tasks=n_values // VALUES_PER_TASK).groupBy("place", "range")
+    schema = "place int, min_value double, max_value double, n_positive long, n_negative long"
+    return ranges.applyInArrow(lambda own: _runs_of_range(own, borders), schema)
+
+
+def _range_cuts(rows: DataFrame, n_rows: int, fill: float) -> dict[int, np.ndarray]:
+    """The values at which the feature at each place is cut, from a probe. They share out work and change no result."""
+    n_ranges = math.ceil(n_rows / (VALUES_PER_ROW * max_group_rows(rows.sparkSession)))
+    if n_ranges == 1:
+        return {}
+    probe = rows.sample(min(1.0, PROBES_PER_RANGE * n_ranges / n_rows), seed=0).select(F.posexplode("features"))
+    value = F.when(is_present(F.col("col")), F.col("col")).otherwise(fill)
+    cuts = probe.groupBy("pos").agg(F.percentile_approx(value, [number / n_ranges for number in range(1, n_ranges)]))
+    return {place: np.array(own) for place, own in cuts.collect()}
+
+
+def _runs_of_range(parcels: pa.Table, borders: np.ndarray) -> pa.Table:
+    """A value that might round like the one at a border's rank, or at an end of the range, is a run of its own."""
+    values = np.frombuffer(b"".join(parcels["values"].to_pylist()))
+    counts = np.hstack([np.frombuffer(own, np.int32).reshape(2, -1) for own in parcels["counts"].to_pylist()])
+    values, counts = _tally(values, counts)
+    reached, is_cut = parcels["below"].to_numpy().sum() + counts.sum(axis=0).cumsum(), np.zeros(len(values) + 1, bool)
+    at_borders, reach = reached.searchsorted(borders, "right"), 2 * 10.0**-VALUE_DECIMALS
+    for value in [*values[:1], *values[at_borders[at_borders < len(values)]], *values[-1:]]:
+        is_cut[values.searchsorted(value - reach) : values.searchsorted(value + reach, "right") + 1] = True
+    cuts = np.flatnonzero(is_cut)
+    positives, negatives = (np.diff(np.append(0, own.cumsum())[cuts]) for own in counts)
+    runs = {"place": np.full(len(positives), parcels["place"][0].as_py(), np.int32)}
+    runs |= {"min_value": values[cuts[:-1]], "max_value": values[cuts[1:] - 1]}
+    return pa.table(runs | {"n_positive": positives, "n_negative": negatives})
+
+
+def _tally(values: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in rising order, and each row of ``counts`` added up by them."""
+    different, places = np.unique(values, return_inverse=True)
+    return different, np.array([np.bincount(places, own) for own in counts], np.int64)
+
+
 def _rated_bins(positives: np.ndarray, negatives: np.ndarray, max_bins: int) -> list[dict]:
     cuts = np.array(best_grouping(positives, negatives, max_bins), np.int32)
     counts = [np.add.reduceat(own, cuts[:-1]) for own in (positives, negatives)]

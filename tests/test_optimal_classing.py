@@ -3,14 +3,15 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyfold.operators.features.optimal_classing import best_grouping, optimal_classes
+from tallyfold.operators.features.optimal_classing import best_grouping, fine_classes, optimal_classes
 from tallyfold.plans.propensity.labels import feature_matrix_classing
-from tests.support import rows_of
+from tests.support import rows_of, shuffled
 
 
 def exhaustive(positives: np.ndarray, negatives: np.ndarray, max_bins: int) -> tuple[list[int], float]:
@@ -46,6 +47,23 @@ def test_a_rate_that_rises_and_falls_keeps_its_peak(spark, either_way):
     assert rows_of(one_label, "bin", "woe", "feature_iv") == [(0, None, 0)] * 2
 
 
+def test_fine_classes_follow_exact_ranks_without_a_shuffled_row_for_each_value(spark, either_way):
+    rng, n_rows = np.random.default_rng(0), 3000
+    labels, values = rng.integers(0, 2, n_rows), rng.normal(size=(n_rows, 8))
+    values[:, 0] = values[:, 0].round(1) + 1e-8 * values[:, 1]
+    values[rng.random(n_rows) < 0.6, 1] = np.nan
+    values[:, 2] *= 1e-5
+    rows = spark.createDataFrame(pa.table({"features": values.tolist(), "label": labels})).coalesce(2)
+    with shuffled(spark) as written:
+        found = sorted(map(tuple, fine_classes(rows, 20).collect()))
+    expected = [
+        (place, fine, own.min(), own.max(), labels[own.index].sum(), (1 - labels[own.index]).sum())
+        for place, column in pd.DataFrame(values).fillna(-2).items()
+        for fine, own in column.groupby(20 * (column.round(6).rank(method="min") - 1) // n_rows)
+    ]
+    assert found == expected and written["rows"] < values.size / 2
+
+
 def test_the_whole_matrix_is_classed(spark, data_dir, full_matrix):
     labels, features = full_matrix
     found = feature_matrix_classing(spark, data_dir).toPandas().sort_values("bin").groupby("feature")
