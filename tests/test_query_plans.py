@@ -7,10 +7,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyfold.catalogue import jobs
 from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
+from tallyfold.operators.learning.boosting import BoostingSettings
 from tallyfold.operators.purchases.labels import spend_labels
 from tallyfold.operators.purchases.periods import PERIOD_PRESETS
 from tallyfold.operators.vision.masks import stored_for_joins
 from tallyfold.operators.vision.segmentation import class_sums, head_fold_ensemble
+from tallyfold.plans.propensity.training import customer_folds
 from tallyfold.plans.segmentation.annotations import true_masks
 from tallyfold.sources.tables import read_table
 from tests.support import physical_plan
@@ -59,6 +61,13 @@ def test_heavy_groups_under_all_three_keys_take_five_scans_of_the_log(spark, tin
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
+def test_a_fit_reads_its_folded_rows_without_joining_them_again(spark, shuffled_joins):
+    rows = spark.range(200).selectExpr("id AS customer_id", "int(id % 2) AS label", "array(double(id)) AS features")
+    folded = customer_folds(rows, BoostingSettings())
+    assert not re.search("Join|Exchange", physical_plan(folded))
+    assert [row["count"] for row in folded.groupBy("fold", "label").count().collect()] == [10] * 20
+
+
 def test_the_mask_ensemble_takes_one_shuffle(spark, data_dir):
     masks = head_fold_ensemble(read_table(spark, data_dir, "segmenter_outputs"))
     assert count_steps(physical_plan(masks), "Exchange") == 1
