@@ -6,16 +6,20 @@ crowded bucket is divided again by planes through its own median, and one that i
 
 How many tables it takes depends on the data, so it is measured: some queries are searched exactly, and tables are added
 until enough of their true neighbours share a bucket with them. Only then are all queries hashed and compared, once.
+
+A row that is both a query and in the gallery travels to a bucket once. The first few tables give each query a floor,
+the last of its best matches so far, and later tables return only what reaches that.
 """
 
 import logging
 import math
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.batches import from_matrix, to_matrix
@@ -24,7 +28,7 @@ from tallyfold.operators.core.joins import lookup
 from tallyfold.operators.core.ranking import top_k
 from tallyfold.operators.learning.neighbours import BLOCK_COSINES, COSINE_DECIMALS, TILE_ROWS, best_in_block, unit_rows
 from tallyfold.operators.learning.splits import DEFAULT_SEED
-from tallyfold.workspace import materialize, release
+from tallyfold.workspace import freeing_shuffles, materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +38,9 @@ MAX_BUCKET_ROWS = 1024
 CROWDING, MAX_CROWDED_PER_TABLE = 4, 256
 # Tables are made and searched this many at a time, which bounds the copies of a vector in one shuffle.
 TABLES_PER_PASS = 32
+TABLES_WITHOUT_FLOORS = 4
+# A task sorts so many copies of vectors without spilling.
+COPIES_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +81,7 @@ def hashed_neighbours(
     queries = materialize(queries.select(*columns))
     gallery = materialize(_without_surplus_copies(gallery.select(*columns), k))
     trial = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(calibration_queries))
-    truth = search.best(search.matches(trial, gallery)).join(trial, "id")
+    truth = search.best(search.matches(_members(trial, gallery))).join(trial, "id")
     # At most k rows for each calibration query.
     truth = truth.join(gallery.selectExpr("id AS neighbour_id", "vector AS neighbour"), "neighbour_id").toArrow()
     passes, reached = _calibrate(gallery, truth, recall, max_tables, seed)
@@ -82,14 +89,19 @@ def hashed_neighbours(
         logger.warning("%d hash tables reach a recall of only %.3f, so the search is exact.", max_tables, reached)
         passes, reached = [], 1.0
 
-    found = None
-    for tables in passes:
-        hashed = [side.withColumn("bucket", F.explode(tables.buckets_of("vector"))) for side in (queries, gallery)]
-        before, found = found, materialize(search.best(search.matches(*hashed), found))
-        release(*filter(None, [before]))
+    found, members = None, _members(queries, gallery) if passes else None
+    for number, tables in enumerate(passes):
+        n_first = len(tables.planes) if number else min(TABLES_WITHOUT_FLOORS, len(tables.planes))
+        for start, end in pairwise(sorted({0, n_first, len(tables.planes)})):
+            floored = _with_floors(members, found, k) if found else None
+            buckets = F.explode(F.slice(tables.buckets_of("vector"), start + 1, end - start))
+            with freeing_shuffles(gallery.sparkSession):
+                matches = search.matches((floored or members).withColumn("bucket", buckets))
+                before, found = found, materialize(search.best(matches, found))
+            release(*filter(None, [before, floored]))
     short = queries.join(found.where(F.col("rank") == k), "id", "left_anti") if passes else queries
     if not passes or not short.isEmpty():
-        found = search.best(search.matches(materialize(short), gallery), found)
+        found = search.best(search.matches(_members(short, gallery)), found)
 
     n_tables = sum(len(tables.planes) for tables in passes)
     share = search.n_compared / max(queries.count() * gallery.count(), 1)
@@ -192,28 +204,48 @@ def _without_surplus_copies(gallery: DataFrame, k: int) -> DataFrame:
     return gallery
 
 
+def _members(queries: DataFrame, gallery: DataFrame) -> DataFrame:
+    """Each row of both tables, stored once, with whether it ``asks``, whether it ``answers``, and no ``floor`` yet."""
+    both = queries.withColumn("asks", F.lit(True)).unionByName(gallery.withColumn("asks", F.lit(False)))
+    roles = [F.bool_or("asks").alias("asks"), F.bool_or(~F.col("asks")).alias("answers")]
+    return materialize(both.groupBy(*gallery.columns).agg(*roles).withColumn("floor", F.lit(-1.0)))
+
+
+def _with_floors(members: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The members, stored with the similarity of their ``k``-th match as their ``floor``."""
+    floors = found.where(F.col("rank") == k).selectExpr("id", "similarity AS floor")
+    return materialize(members.drop("floor").join(floors, "id", "left").fillna(-1.0, ["floor"]))
+
+
 class _BucketSearch:
     """Compares queries with the gallery rows of the same ``bucket``, and counts the comparisons."""
 
     def __init__(self, k: int, decimals: int, tile_rows: int):
         self.k, self.decimals, self.tile_rows, self.n_compared = k, decimals, tile_rows, 0
 
-    def matches(self, queries: DataFrame, gallery: DataFrame) -> DataFrame:
-        """Each query's best matches in every tile of its buckets."""
-        sides = queries.select("bucket", F.lit(True).alias("asks")).union(gallery.select("bucket", F.lit(False)))
-        counts = [F.count_if("asks").alias("row"), F.count_if(~F.col("asks")).alias("column")]
-        sizes = materialize(sides.groupBy("bucket").agg(*counts).where("row > 0 AND column > 0"))
-        self.n_compared += sizes.agg(F.sum(F.col("row").cast("double") * F.col("column"))).first()[0] or 0
-
-        def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-            n_own, n_other = (F.ceil(F.col(count) / self.tile_rows) for count in (own, other))
-            placed = lookup(side, sizes, ["bucket"]).withColumn(own, F.pmod(F.xxhash64("id"), n_own))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-            return fan_out(copied, "bucket", "row", "column").groupBy("bucket", "row", "column")
-
-        k, decimals, id_type = self.k, self.decimals, gallery.schema["id"].dataType.simpleString()
-        return tiled(queries, "row", "column").cogroup(tiled(gallery, "column", "row")).applyInArrow(
-            lambda visitors, residents: _best_of_other_groups(visitors, residents, k, decimals),
+    def matches(self, members: DataFrame) -> DataFrame:
+        """Each asking member's best matches that reach its floor, in every tile of its buckets."""
+        counts = [F.count_if("asks").alias("n_asking"), F.count_if("answers").alias("n_answering")]
+        sizes = materialize(members.groupBy("bucket").agg(*counts).where("n_asking > 0 AND n_answering > 0"))
+        work = sizes.selectExpr("sum(double(n_asking) * n_answering)", "sum(greatest(n_asking, n_answering))")
+        n_compared, n_copies = (amount or 0 for amount in work.first())
+        self.n_compared += n_compared
+
+        # A bucket's tiles form a grid. A member asks along one of its rows and answers along one of its columns.
+        height, width = (F.ceil(F.col(count) / self.tile_rows) for count in ("n_asking", "n_answering"))
+        row, column = (F.pmod(F.xxhash64("id"), length) for length in (height, width))
+        along_row = F.when(F.col("asks"), F.sequence(row * width, (row + 1) * width - 1))
+        along_column = F.when(F.col("answers"), F.sequence(column, height * width - 1, width))
+        tiles = F.array_distinct(F.flatten(F.array_compact(F.array(along_row, along_column))))
+        copies = lookup(members, sizes, ["bucket"]).withColumn("tile", F.explode(tiles))
+        asks = (F.col("asks") & (F.floor(F.col("tile") / width) == row)).alias("asks")
+        answers = (F.col("answers") & (F.col("tile") % width == column)).alias("answers")
+        copies = copies.select("bucket", "tile", "id", "vector", "group", "floor", asks, answers)
+
+        k, decimals, id_type = self.k, self.decimals, members.schema["id"].dataType.simpleString()
+        tiled = fan_out(copies, "bucket", "tile", min_tasks=n_copies // COPIES_PER_TASK)
+        return tiled.groupBy("bucket", "tile").applyInArrow(
+            lambda tile: _best_of_other_groups(tile, k, decimals),
             f"id {id_type}, neighbour_id {id_type}, similarity double, level long",
         )
 
@@ -227,17 +259,20 @@ class _BucketSearch:
         return ranked.select("id", "rank", "neighbour_id", "similarity", "level")
 
 
-def _best_of_other_groups(queries: pa.Table, gallery: pa.Table, k: int, decimals: int) -> pa.Table:
-    gallery = gallery.sort_by("id")
+def _best_of_other_groups(tile: pa.Table, k: int, decimals: int) -> pa.Table:
+    queries, gallery = tile.filter(tile["asks"]), tile.filter(tile["answers"]).sort_by("id")
+    if not len(queries) or not len(gallery):
+        no_ids = dict.fromkeys(["id", "neighbour_id"], tile["id"][:0])
+        return pa.table(no_ids | {"similarity": np.empty(0), "level": np.empty(0, np.int64)})
     visitors, residents = (unit_rows(to_matrix(side["vector"])) for side in (queries, gallery))
     known = gallery["group"].drop_null().unique()
     own_groups = pc.index_in(queries["group"], known).fill_null(-1).to_numpy()
     groups = pc.index_in(gallery["group"], known).fill_null(-2).to_numpy()
-    blocks, step = [], math.ceil(BLOCK_COSINES / len(residents))
+    blocks, step, floors = [], math.ceil(BLOCK_COSINES / len(residents)), queries["floor"].to_numpy()
     for start in range(0, len(visitors), step):
         part = slice(start, start + step)
         cosines = np.where(own_groups[part, None] == groups, -np.inf, visitors[part] @ residents.T)
-        rows, *rest = best_in_block(cosines, np.arange(len(residents)), np.full(len(cosines), -1.0), k, decimals)
+        rows, *rest = best_in_block(cosines, np.arange(len(residents)), floors[part], k, decimals)
         blocks.append((start + rows, *rest))
     rows, columns, similarity, level = map(np.concatenate, zip(*blocks))
     ids = {"id": queries["id"].take(rows), "neighbour_id": gallery["id"].take(columns)}

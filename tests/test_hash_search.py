@@ -9,7 +9,7 @@ import pytest
 from tallyfold.catalogue import job_sql
 from tallyfold.operators.learning.hash_search import hashed_neighbours
 from tallyfold.plans.photos import retrieval
-from tests.support import query, read_csv_folder, rows_of
+from tests.support import query, read_csv_folder, rows_of, shuffled
 
 
 def vector_table(spark, vectors, groups):
@@ -35,6 +35,14 @@ def test_recall_holds_beyond_the_calibration_while_a_crowd_is_divided(spark):
     assert found.rows.count() == 5 * 9000 and found.n_tables > 1 and found.share_compared < found.n_tables / 9 / 4
 
 
+def test_a_table_costs_few_shuffled_rows_for_each_vector(spark):
+    ids = np.arange(3000)
+    table = vector_table(spark, np.random.default_rng(2).normal(size=(3000, 16)), ids)
+    with shuffled(spark) as written:
+        found = hashed_neighbours(table, table, 5)
+    assert found.n_tables > 16 and written["rows"] < 5 * found.n_tables * len(ids)
+
+
 @pytest.mark.parametrize("max_tables", [1, 512])
 def test_copies_and_large_groups_still_leave_every_query_its_neighbours(spark, max_tables, shuffled_joins):
     rng, ids = np.random.default_rng(1), np.arange(60)
