@@ -13,7 +13,7 @@ from tallyfold.catalogue import job_sql
 from tallyfold.operators.core import statistics as aggregation
 from tallyfold.operators.core.mergeable import MergeableStatistic
 from tallyfold.operators.features import preprocessing, sweeps
-from tallyfold.operators.features.matrix import feature_matrix, require_same_features
+from tallyfold.operators.features.matrix import FeatureMatrix, feature_matrix, require_same_features
 from tallyfold.operators.features.windows import DEFAULT_RULE, features_by_window
 from tallyfold.operators.purchases.periods import Period
 from tallyfold.plans.propensity import features, labels
@@ -133,6 +133,15 @@ def test_each_period_has_its_own_rule_and_sees_only_the_past(spark, rough_dir):
         feature_matrix(log, ["2011-11"], periods, rules[:2])
 
 
+@pytest.mark.parametrize("names", ["abcde", "deab", "ecca", ""])
+def test_features_are_selected_in_any_order_without_an_interpreted_lambda(spark, names):
+    values = dict(zip("abcde", [1.0, None, 3.0, 4.0, None]))
+    rows = materialize(spark.createDataFrame([(list(values.values()),)], "features array<double>"))
+    chosen = FeatureMatrix(rows, tuple(values)).select(list(names)).rows
+    assert chosen.first().features == [values[name] for name in names]
+    assert "lambda" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_categories_are_coded_in_code_point_order(spark, either_way):
     texts = ["", "B", "a", "a ", "b", "é", "～", "😀"]
     rows = spark.createDataFrame([*enumerate(texts), (8, None), (9, "a")], "id int, text string")
