@@ -41,6 +41,13 @@ def test_the_ranking_builds_only_the_month_that_it_fits(spark, tiny_dir, built,
     assert built == [(["2011-11"], False)]
 
 
+def test_the_blend_frees_its_training_matrix_before_it_builds_the_next(spark, tiny_dir, built, monkeypatch):
+    monkeypatch.setattr(training, "PERIOD_PRESETS", {"short": PERIODS, "long": (Period("m", 9, 3), *PERIODS)})
+    blend = training.propensity_preset_blend_job(spark, tiny_dir, model=SMALL_MODEL).toPandas().dropna()
+    assert len(blend) and list(blend.probability) == list((blend.p_short + blend.p_long) / 2)
+    assert built == [(["2011-11"], False), (["2011-12"], False)]
+
+
 def test_a_month_built_alone_has_the_rows_of_the_joint_matrix(spark, rough_dir):
     log, months = read_table(spark, rough_dir, "purchase_log"), ["2011-11", "2011-12"]
     joint = feature_matrix(log, months, PERIODS, RULES)
