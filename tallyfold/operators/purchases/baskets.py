@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.core.groups import fan_out, max_group_rows
 from tallyfold.operators.core.ranking import top_k
-from tallyfold.operators.core.running import position, running
+from tallyfold.operators.core.running import OrderedGroups, position
+from tallyfold.operators.purchases.pairs import sums_by_distance, sums_of_lines
 from tallyfold.operators.purchases.sales import merchandise_lines
 from tallyfold.workspace import materialize
 
@@ -50,7 +51,14 @@ def basket_segments(log: DataFrame, length: int, overlap: int) -> DataFrame:
     if overlap > length:
         raise ValueError("Segments cannot overlap by more than their length.")
     lines = merchandise_lines(log).select("order_id", "line_no", "product")
-    placed = running(lines, ["order_id"], ["line_no"], place=position())
+    orders = OrderedGroups(lines, ["order_id"], ["line_no"])
+    if not orders.heavy_rows:
+        # Every basket fits a task, so its lines need no shuffle of their own to be numbered.
+        whole = fan_out(lines, "order_id").groupBy("order_id").agg(_in_order("line_no", "product").alias("products"))
+        numbered = whole.selectExpr("*", f"explode(sequence(0L, (size(products) - 1) div {length})) AS segment")
+        products = f"slice(products, int(segment * {length} + 1), {length + overlap}) AS products"
+        return numbered.selectExpr("order_id", "segment", products)
+    placed = orders.accumulate(lines, {"place": position()}).select("order_id", "place", "product")
     own = F.expr(f"(place - 1) div {length}")
     also_earlier = (own > 0) & (F.col("place") - own * length <= overlap)
     segments = F.when(also_earlier, F.array(own - 1, own)).otherwise(F.array(own))
@@ -70,16 +78,11 @@ def weighted_co_occurrence(log: DataFrame, window: int = CO_OCCURRENCE_WINDOW) -
 
     One row per unordered pair, ``product_a`` before ``product_b``, with its ``weight`` and the ``n_pairs`` added.
     """
-    products, start, distance = F.col("products"), F.col("start"), F.col("distance")
-    segments = basket_segments(log, window, window)
-    starts = segments.select("products", F.posexplode(F.slice(products, 1, window)).alias("start", "left"))
-    reach = F.least(F.size(products) - 1 - start, F.lit(window))
-    pairs = starts.where(reach > 0).select("*", F.explode(F.sequence(F.lit(1), reach)).alias("distance"))
-    pairs = pairs.select("left", F.get(products, start + distance).alias("right"), "distance")
+    pairs = sums_by_distance(basket_segments(log, window, window), window)
     return (
-        pairs.where(F.col("left") != F.col("right"))
-        .groupBy(F.least("left", "right").alias("product_a"), F.greatest("left", "right").alias("product_b"))
-        .agg(F.sum(1.0 / distance).alias("weight"), F.count("*").alias("n_pairs"))
+        pairs.where(F.col("first") != F.col("second"))
+        .groupBy(F.least("first", "second").alias("product_a"), F.greatest("first", "second").alias("product_b"))
+        .agg(F.sum("weight").alias("weight"), F.sum(F.col("n_pairs").cast("long")).alias("n_pairs"))
     )
 
 
@@ -112,9 +115,9 @@ def top_co_purchases(log: DataFrame, k: int, wide_items: int = WIDE_BASKET_ITEMS
 def _pair_counts(narrow_items: DataFrame) -> DataFrame:
     contents = F.collect_list(F.struct("item", "n_lines")).alias("contents")
     narrow = fan_out(narrow_items, "order_id").groupBy("order_id").agg(contents)
-    anchored = narrow.select(F.explode("contents.item").alias("anchor"), "contents")
-    pairs = anchored.select("anchor", F.inline("contents"))
-    return pairs.groupBy("anchor", "item").agg(F.sum("n_lines").alias("n_lines"))
+    pairs = sums_of_lines(narrow.selectExpr("contents.item AS products", "contents.n_lines AS n_lines"))
+    named = pairs.toDF("anchor", "item", "n_lines")
+    return named.groupBy("anchor", "item").agg(F.sum(F.col("n_lines").cast("long")).alias("n_lines"))
 
 
 def _add_wide_baskets(narrow_counts: DataFrame, wide_items: DataFrame, k: int) -> DataFrame:

@@ -11,12 +11,12 @@ from tallyfold.catalogue import job_sql
 from tallyfold.functions.catalog import base_product_id, spend_band
 from tallyfold.functions.dates import epoch_features
 from tallyfold.operators.features.windows import row_differences, running_totals, window_features
-from tallyfold.operators.purchases import baskets, clusters, forecasting, labels
+from tallyfold.operators.purchases import baskets, clusters, forecasting, labels, pairs
 from tallyfold.operators.purchases.periods import Period, filter_lookback, filter_months
 from tallyfold.plans.shop import exploration, forecasts
 from tallyfold.sources.tables import SCHEMAS, read_table
 from tests.rough_tables import line
-from tests.support import assert_matches_sql, query, rows_of
+from tests.support import assert_matches_sql, query, rows_of, shuffled
 
 LAST_MONTH = Period("m", 1, 0)
 
@@ -115,6 +115,26 @@ def test_the_leaders_of_wide_baskets_are_dealt_into_bounded_tiles(spark, tiny_di
     assert_matches_sql(top.select("anchor", "rank", "item", "n_lines"), job_sql("co_purchase_top"), tiny_dir)
 
 
+@pytest.mark.parametrize("dense_cells", [0, pairs.MAX_DENSE_CELLS])
+def test_pair_sums_are_exact_for_small_and_for_large_catalogues(spark, tiny_dir, monkeypatch, dense_cells):
+    for name, value in {"MAX_DENSE_CELLS": dense_cells, "LINES_PER_CHUNK": 200, "PAIRS_PER_STEP": 500}.items():
+        monkeypatch.setattr(pairs, name, value)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    log = read_table(session, tiny_dir, "purchase_log")
+    assert_matches_sql(baskets.weighted_co_occurrence(log), job_sql("weighted_co_occurrence"), tiny_dir)
+    top = baskets.top_co_purchases(log, 30).select("anchor", "rank", "item", "n_lines")
+    assert_matches_sql(top, job_sql("co_purchase_top"), tiny_dir)
+
+
+def test_lines_of_ordinary_baskets_are_shuffled_once_for_their_pairs(spark):
+    columns = "id AS line_no", "string(id div 20) AS order_id", "string(10000 + id % 2) AS product_id"
+    with shuffled(spark) as written:
+        found = rows_of(baskets.weighted_co_occurrence(spark.range(4000).selectExpr(*columns), window=3))
+    assert found == [("10000", "10001", pytest.approx(200 * (19 + 17 / 3)), 200 * (19 + 17))]
+    assert written["rows"] < 1.1 * 4000
+
+
 def test_strict_cluster_lookup_fails_on_an_unmapped_product(spark):
     mapped = spark.createDataFrame([(1, "22423", 3)], SCHEMAS["product_clusters"])
     codes = spark.createDataFrame([("22423",), ("POST",), ("85099",)], "code string")
